@@ -10,8 +10,8 @@ from duebook.functions.dates import whole_seconds_between
 from duebook.functions.expressions import derive, first_match, literal, named
 from duebook.functions.money import total
 from duebook.functions.ratios import percentage
-from duebook.operators.grouping import Grouping
-from duebook.operators.ordered import with_lower_median
+from duebook.operators.grouping import Grouping, join_lookup
+from duebook.operators.ordered import OrderedGroups
 from duebook.sources.scratch import reusable
 
 TRACKED_COLUMNS = ("vendor_num", "cost_center", "status", "invoice_amount", "amount_paid")
@@ -74,7 +74,6 @@ def status_dwell_times(changes: DataFrame) -> DataFrame:
         .groupBy("status", *named(seconds=whole_seconds_between("started_at", "ended_at")))
         .agg(*named(finished="count(ended_at)", ongoing="count_if(ended_at IS NULL)"))
     )
-    by_status = Grouping.measure(lengths, "status")
     measures = named(
         finished_spells="sum(finished)",
         ongoing_spells="sum(ongoing)",
@@ -83,8 +82,9 @@ def status_dwell_times(changes: DataFrame) -> DataFrame:
         max_seconds="max(seconds)",
     )
     return (
-        with_lower_median(lengths, by_status, "seconds", median="median", size="size", weight="finished")
-        .groupBy("status")
+        OrderedGroups.of(lengths, Grouping.measure(lengths, "status"), "seconds")
+        .with_lower_median("median", weight="finished")
+        .rows.groupBy("status")
         .agg(*measures)
     )
 
@@ -107,8 +107,7 @@ def aging_migration(enriched: DataFrame, changes: DataFrame, later: date) -> Dat
     )
     of_bucket = "sum(invoice_count) OVER (PARTITION BY from_bucket)"
     return (
-        Grouping.measure(opening, "invoice_num")
-        .join(opening, changed, "left")
+        join_lookup(opening, changed, ["invoice_num"], "left")
         .groupBy("from_bucket", *named(to_state="coalesce(changed_to, aged_to)"))
         .agg(*named(invoice_count="count(*)", opening_balance_usd=total("outstanding_amount_usd")))
         .transform(derive, share_pct=percentage("invoice_count", of_bucket))

@@ -7,7 +7,7 @@ from duebook.functions.expressions import derive, first_match, flag, named
 from duebook.functions.money import as_total
 from duebook.functions.text import strip
 from duebook.operators.grouping import Grouping
-from duebook.operators.ordered import with_cumulative_sum, with_lower_median
+from duebook.operators.ordered import OrderedGroups, with_cumulative_sum
 from duebook.schema import MONEY
 
 
@@ -21,19 +21,22 @@ def invoice_amount_outliers(
     keys = ["vendor_num", "currency"]
     billed = invoices.where("invoice_amount > 0").dropna(subset=keys)
     billed = billed.select("invoice_num", *keys, "invoice_amount")
-    grouping = Grouping.measure(billed, *keys)
-
-    centred = with_lower_median(billed, grouping, "invoice_amount", median="centre", size="group_size")
-    centred = derive(centred, excess="invoice_amount - centre")
-    spread = with_lower_median(centred, grouping, "abs(excess)", median="spread", size="group_size")
-    figures = named(
-        median_amount=f"CAST(centre AS {MONEY})",
-        median_deviation=f"CAST(spread AS {MONEY})",
-        score="double(excess) / double(spread)",
+    return (
+        OrderedGroups.of(billed, Grouping.measure(billed, *keys), "invoice_amount")
+        .with_lower_median("median_amount")
+        .where(f"group_size >= {min_invoices}")
+        .derive(excess=f"CAST(invoice_amount - median_amount AS {MONEY})")
+        .reordered("abs(excess)")
+        .with_lower_median("median_deviation")
+        .rows.where(f"median_deviation > 0 AND excess > median_deviation * {deviations}")
+        .selectExpr(
+            *billed.columns,
+            "group_size",
+            "median_amount",
+            "median_deviation",
+            "double(excess) / double(median_deviation) AS score",
+        )
     )
-    return spread.where(
-        f"group_size >= {min_invoices} AND spread > 0 AND excess > spread * {deviations}"
-    ).select(*billed.columns, "group_size", *figures)
 
 
 def po_billing_check(invoices: DataFrame, purchase_orders: DataFrame) -> DataFrame:
@@ -63,16 +66,10 @@ def po_billing_check(invoices: DataFrame, purchase_orders: DataFrame) -> DataFra
     checked = by_order.join(billed, orders, "left").select(
         *reported, "posting_date", *named(mismatch=mismatch)
     )
-    accumulated = with_cumulative_sum(
-        checked,
-        by_order,
-        order="posting_date",
-        value="IF(mismatch IS NULL, coalesce(invoice_amount, 0), 0)",
-        cumulative="so_far",
-        overall="in_all",
-    )
+    counted = "IF(mismatch IS NULL, coalesce(invoice_amount, 0), 0)"
+    accumulated = with_cumulative_sum(checked, by_order, order="posting_date", value=counted)
     verdict = named(
-        billed_to_date=f"IF(mismatch IS NULL, {as_total('so_far')}, NULL)",
-        outcome="coalesce(mismatch, IF(so_far > order_amount, 'over_billed', 'matched'))",
+        billed_to_date=f"IF(mismatch IS NULL, {as_total('cumulative')}, NULL)",
+        outcome="coalesce(mismatch, IF(cumulative > order_amount, 'over_billed', 'matched'))",
     )
     return accumulated.select(*reported, *verdict)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from duebook.enrichment.rules import HAS_BALANCE, IS_PAID
 from duebook.functions.dates import parse_date
-from duebook.functions.expressions import derive, identifier, literal, named, one_of
+from duebook.functions.expressions import derive, identifier, literal, named, nth, one_of
 from duebook.functions.text import has_content
 from duebook.schema import DATE_COLUMNS
 from duebook.settings import DEFAULT_SETTINGS, Settings
+from duebook.sizing import on_all_cores
 
 # The ways in which an exported status or flag can contradict the invoice's amounts and dates.
 CONTRADICTIONS = {
@@ -31,12 +32,18 @@ def unknown_currencies(invoices: DataFrame, settings: Settings = DEFAULT_SETTING
 
 
 def duplicate_invoice_numbers(invoices: DataFrame) -> DataFrame:
-    """The invoice numbers on several rows, null included. One distinct row means exact copies."""
+    """The invoice numbers on several rows, null included. One distinct row means exact copies.
+
+    Rows of one number are told apart by a 128-bit fingerprint, a fifth of what they would take to
+    shuffle. A hash skips nulls, so it is also told where they are.
+    """
+    content = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, invoices.columns))
+    fingerprint = named(high=f"xxhash64(1, {content})", low=f"xxhash64(2, {content})")
     return (
-        invoices.groupBy(*map(identifier, invoices.columns))
-        .agg(*named(_copies="count(*)"))
+        invoices.groupBy("invoice_num", *fingerprint)
+        .agg(*named(copies="count(*)"))
         .groupBy("invoice_num")
-        .agg(*named(occurrences="sum(_copies)", distinct_rows="count(*)"))
+        .agg(*named(occurrences="sum(copies)", distinct_rows="count(*)"))
         .where("occurrences > 1")
     )
 
@@ -58,7 +65,8 @@ def column_profile(invoices: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     texts = [name for name, sql_type in invoices.dtypes if sql_type == "string"]
     values = ", ".join(f"string({identifier(name)})" for name in names)
     frequencies = (
-        invoices.selectExpr(f"posexplode(array({values})) AS (position, value)")
+        on_all_cores(invoices)
+        .selectExpr(f"posexplode(array({values})) AS (position, value)")
         .groupBy("position", "value")
         .agg(*named(occurrences="count(*)"))
     )
@@ -81,7 +89,7 @@ def column_profile(invoices: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
     )
     return (
         frequencies.unionByName(every_column, allowMissingColumns=True)
-        .transform(derive, column_name=f"elt(position + 1, {', '.join(map(literal, names))})")
+        .transform(derive, column_name=nth("position + 1", names))
         .groupBy("column_name")
         .agg(*measures)
     )

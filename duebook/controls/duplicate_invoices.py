@@ -51,7 +51,7 @@ def near_duplicate_references(invoices: DataFrame) -> DataFrame:
     bills = invoices.where("invoice_amount > 0").select(
         *block, *named(id="invoice_num", text=match_key("invoice_reference"))
     )
-    return close_pairs(bills.dropna(), block).toDF("invoice_a", "invoice_b", "edit_distance")
+    return close_pairs(bills, block).toDF("invoice_a", "invoice_b", "edit_distance")
 
 
 def duplicate_invoice_cases(invoices: DataFrame) -> DataFrame:

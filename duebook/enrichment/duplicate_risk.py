@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, flag
-from duebook.operators.grouping import Grouping
-from duebook.operators.ordered import OrderedGroups
+from duebook.operators.predecessor import with_predecessor
 from duebook.schema import INVOICE
 
 DUPLICATE_WINDOW_DAYS = 30
@@ -18,17 +17,17 @@ def flag_duplicate_risk(invoices: DataFrame) -> DataFrame:
     ordered by number and then by their other columns, so the input's order does not matter.
     Needs parsed dates.
     """
-    leading = ("vendor_num", "posting_date", "invoice_num")
-    present = set(invoices.columns)
-    tie_breakers = [name for name in INVOICE if name in present and name not in leading]
-    by_vendor = Grouping.measure(invoices, "vendor_num")
-    neighbours = (
-        OrderedGroups.of(invoices, by_vendor, "posting_date", "invoice_num", *tie_breakers)
-        .with_previous(_before="struct(invoice_amount, posting_date)")
-        .rows
+    order = ["posting_date", "invoice_num"]
+    others = set(invoices.columns) - {"vendor_num", *order}
+    compared = with_predecessor(
+        invoices,
+        key="vendor_num",
+        order=order,
+        tie_breakers=[name for name in INVOICE if name in others],
+        value="struct(invoice_amount, posting_date)",
     )
     repeats = flag(
         "vendor_num IS NOT NULL AND invoice_amount = _before.invoice_amount"
         f" AND datediff(posting_date, _before.posting_date) <= {DUPLICATE_WINDOW_DAYS}"
     )
-    return derive(neighbours, duplicate_risk_flag=repeats).drop("_before")
+    return derive(compared, duplicate_risk_flag=repeats).drop("_before")

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.expressions import derive, first_match, literal
+from duebook.functions.expressions import derive, first_match, literal, nth
 
 
 class Issue(NamedTuple):
@@ -29,6 +29,7 @@ ISSUES = (
     Issue("Invoice In Review", "Amber", "status = 'In Review'"),
     Issue("Blocked Invoice", "Red", "status = 'Blocked'"),
 )
+_NO_ISSUE = Issue("", "", "true")
 
 # The sort position of each urgency, and that of an invoice without an issue.
 URGENCY_SORT = {"Red": 1, "Amber": 2, "Yellow": 3}
@@ -43,11 +44,13 @@ def urgency_sort(urgency: str) -> str:
 
 def classify_exceptions(invoices: DataFrame) -> DataFrame:
     """Add the issue and its urgency, both empty text if there is none. Needs all other flags."""
-    labelled = derive(
-        invoices,
-        issue_type=first_match([(i.condition, literal(i.label)) for i in ISSUES], "''"),
-        urgency_level=first_match([(i.condition, literal(i.urgency)) for i in ISSUES], "''"),
-    )
+    outcomes = (*ISSUES, _NO_ISSUE)
+    first = first_match((issue.condition, str(n)) for n, issue in enumerate(outcomes, start=1))
+    sorts = [URGENCY_SORT.get(issue.urgency, NO_URGENCY_SORT) for issue in outcomes]
     return derive(
-        labelled, is_exception="issue_type != ''", urgency_sort=urgency_sort("urgency_level")
-    )
+        derive(invoices, _issue=first),
+        is_exception=f"_issue <= {len(ISSUES)}",
+        issue_type=nth("_issue", [issue.label for issue in outcomes]),
+        urgency_level=nth("_issue", [issue.urgency for issue in outcomes]),
+        urgency_sort=nth("_issue", sorts),
+    ).drop("_issue")

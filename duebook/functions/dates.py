@@ -1,11 +1,11 @@
 """Calendar expressions. None of them depends on the session's time zone or locale."""
 
-from duebook.functions.expressions import literal
+from duebook.functions.expressions import literal, nth
 from duebook.settings import ISO_DATE_FORMAT
 
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_ISO_DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ISO_DATE_SHAPE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 def parse_date(text: str, date_format: str = ISO_DATE_FORMAT) -> str:
@@ -18,7 +18,7 @@ def parse_date(text: str, date_format: str = ISO_DATE_FORMAT) -> str:
 
 def month_name(day: str) -> str:
     """The English three-letter month, like ``Jan``."""
-    return f"elt(month({day}), {', '.join(map(literal, MONTH_NAMES))})"
+    return nth(f"month({day})", MONTH_NAMES)
 
 
 def month_label(day: str) -> str:

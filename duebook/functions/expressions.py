@@ -32,6 +32,17 @@ def one_of(value: str, choices: Iterable[str | int]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def array_of(values: Iterable[str | int]) -> str:
+    """The values as an array literal."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def nth(position: str, values: Iterable[str | int]) -> str:
+    """The value at a position that counts from 1; null if the position is."""
+    # In ANSI mode, plain element_at on a literal array answers a null position with the last value.
+    return f"try_element_at({array_of(values)}, {position})"
+
+
 def flag(condition: str) -> str:
     """The condition as a flag that is never null: a test on a missing value fails."""
     return f"coalesce({condition}, false)"

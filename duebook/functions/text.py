@@ -3,6 +3,7 @@
 from duebook.functions.expressions import literal
 
 _VISIBLE_CHARACTER = literal(r"(?U)\S")
+_NOT_ASCII_ALPHANUMERIC = literal(r"\P{Alnum}")
 _OUTER_WHITE_SPACE = literal(r"(?U)^\s+|(?<!\s)\s+\z")
 
 
@@ -18,4 +19,4 @@ def strip(text: str) -> str:
 
 def match_key(text: str) -> str:
     """What survives retyping: the ASCII letters and digits, in upper case. Null if there are none."""
-    return f"nullif(upper(regexp_replace({text}, '[^A-Za-z0-9]+', '')), '')"
+    return f"nullif(upper(regexp_replace({text}, {_NOT_ASCII_ALPHANUMERIC}, '')), '')"

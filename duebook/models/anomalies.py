@@ -3,26 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.expressions import derive, literal, named
+from duebook.functions.expressions import derive, named, nth
 from duebook.functions.text import has_content
 from duebook.operators.grouping import Grouping
-from duebook.sources.scratch import reusable
+from duebook.sizing import on_all_cores
+from duebook.sources.scratch import materialize
 
-_BINS = 1024
-_PRIOR_INVOICES = 5
-
-
-def _magnitude(value: str) -> str:
-    return f"sign({value}) * ceil(log1p(abs({value})))"
-
-
-# The aspects in which an invoice can stand out. Numbers are compared by order of magnitude.
+# The aspects in which an invoice can stand out. Amounts and days are compared by their order of
+# magnitude, for which asinh serves as a logarithm that allows for zero and negative values.
 ASPECTS = {
-    "amount": _magnitude("invoice_amount_usd"),
+    "amount": "rint(asinh(invoice_amount_usd))",
     "share_paid": "rint(4 * try_divide(double(amount_paid), double(invoice_amount)))",
-    "posting_delay": _magnitude("datediff(posting_date, invoice_date)"),
-    "days_allowed": _magnitude("datediff(due_date, posting_date)"),
-    "days_to_pay": _magnitude("datediff(payment_date, posting_date)"),
+    "posting_delay": "rint(asinh(datediff(posting_date, invoice_date)))",
+    "days_allowed": "rint(asinh(datediff(due_date, posting_date)))",
+    "days_to_pay": "rint(asinh(datediff(payment_date, posting_date)))",
     "terms": "payment_terms",
     "currency": "currency",
     "expense_type": "expense_type",
@@ -30,9 +24,13 @@ ASPECTS = {
     "purchase_order": has_content("po_number"),
 }
 
+_BINS = 1024
+_PRIOR_INVOICES = 5
+_IDENTITY = ("invoice_num", "vendor_num", "posting_date", "invoice_amount_usd")
+
 
 def score_anomalies(invoices: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, which is 0 for a wholly typical invoice, and its ``main_reason``.
+    """Each invoice's ``anomaly_score``, 0 if it is wholly typical, and its ``main_reason``.
 
     This is a histogram-based outlier score (Goldstein and Dengel, 2012) per vendor. For each aspect
     it adds the logarithm of how much rarer the invoice's value is than the vendor's usual one. The
@@ -40,47 +38,41 @@ def score_anomalies(invoices: DataFrame) -> DataFrame:
     history. Values are hashed into a fixed number of bins, which bounds each vendor's profile.
     Needs parsed dates and dollar amounts.
     """
-    bins = [
-        f"{number * _BINS} + int(pmod(xxhash64({value}), {_BINS}))"
-        for number, value in enumerate(ASPECTS.values())
-    ]
-    binned = derive(invoices, _bins=f"array({', '.join(bins)})")
-    rarities = ", ".join(f"_profile[_bins[{number}]]" for number in range(len(ASPECTS)))
-    score = " + ".join(f"_rarities[{number}]" for number in range(len(ASPECTS)))
-    rarest = "int(array_position(_rarities, array_max(_rarities)))"
-    reason = f"IF({score} > 0, elt({rarest}, {', '.join(map(literal, ASPECTS))}), NULL)"
-    return (
-        Grouping.measure(invoices, "vendor_num")
-        .join_groups(binned, _profiles(binned))
-        .transform(derive, _rarities=f"array({rarities})")
-        .transform(derive, anomaly_score=score, main_reason=reason)
-        .drop("_bins", "_profile", "_rarities")
-    )
+    bins = {
+        aspect: f"{number * _BINS} + int(pmod(xxhash64({value}), {_BINS}))"
+        for number, (aspect, value) in enumerate(ASPECTS.items())
+    }
+    binned = materialize(on_all_cores(invoices.select(*_IDENTITY, *named(**bins))))
+    profiled = Grouping.measure(binned, "vendor_num").join_groups(binned, _profiles(binned))
+    rarities = ", ".join(f"{aspect}_rarity[{aspect}]" for aspect in ASPECTS)
+    score = " + ".join(f"rarities[{number}]" for number in range(len(ASPECTS)))
+    rarest = nth("int(array_position(rarities, array_max(rarities)))", ASPECTS)
+    verdict = named(anomaly_score=score, main_reason=f"IF({score} > 0, {rarest}, NULL)")
+    return derive(profiled, rarities=f"array({rarities})").select(*_IDENTITY, *verdict)
 
 
 def _profiles(binned: DataFrame) -> DataFrame:
-    """Per vendor, a map from each bin that it uses to that bin's rarity."""
-    counts = reusable(
-        binned.selectExpr("vendor_num", "explode(_bins) AS bin")
-        .groupBy("vendor_num", "bin")
-        .agg(*named(invoices="count(*)"))
-        .transform(derive, aspect=f"bin div {_BINS}")
-    )
-    overall = (
-        counts.groupBy("aspect", "bin")
-        .agg(*named(invoices="sum(invoices)"))
-        .selectExpr(
-            "bin",
-            "invoices / sum(invoices) OVER (PARTITION BY aspect) AS share",
-            "max(invoices) OVER (PARTITION BY aspect) / sum(invoices) OVER (PARTITION BY aspect) AS top_share",
-        )
+    """Per vendor and aspect, a map from each bin that the vendor uses to that bin's rarity."""
+    uses = binned.selectExpr("vendor_num", f"explode(array({', '.join(ASPECTS)})) AS bin")
+    aspect = f"bin div {_BINS}"
+    priors = (
+        uses.groupBy("bin")
+        .agg(*named(prior=f"{_PRIOR_INVOICES} * count(*) / sum(count(*)) OVER (PARTITION BY {aspect})"))
+        .transform(derive, top_prior=f"max(prior) OVER (PARTITION BY {aspect})")
     )
-    usual = f"greatest(max(support) OVER (PARTITION BY vendor_num, aspect), {_PRIOR_INVOICES} * top_share)"
+    usual = f"greatest(max(support) OVER (PARTITION BY vendor_num, {aspect}), top_prior)"
+    entries = "collect_list(struct(bin, rarity))"
+    maps = {
+        f"{name}_rarity": f"map_from_entries({entries} FILTER (WHERE {aspect} = {number}))"
+        for number, name in enumerate(ASPECTS)
+    }
     return (
-        counts.join(F.broadcast(overall), "bin")
-        .transform(derive, support=f"invoices - 1 + {_PRIOR_INVOICES} * share")
+        uses.groupBy("vendor_num", "bin")
+        .agg(*named(invoices="count(*)"))
         .repartition("vendor_num")
+        .join(F.broadcast(priors), "bin")
+        .transform(derive, support="invoices - 1 + prior")
         .transform(derive, rarity=f"ln({usual} / support)")
         .groupBy("vendor_num")
-        .agg(*named(_profile="map_from_entries(collect_list(struct(bin, rarity)))"))
+        .agg(*named(**maps))
     )

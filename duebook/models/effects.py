@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, named
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import join_lookup
 from duebook.sources.scratch import materialize, store
 
 
@@ -55,16 +55,14 @@ class EffectsModel:
         scored = derive(cells, _score="0D")
         for level, key in enumerate(self._keys):
             effects = scored.groupBy(*named(key=key)).agg(*named(effect=effect))
-            stored = store(effects, self._table(level))
-            scored = _add_effects(scored, Grouping.measure(cells, key), stored)
+            scored = _add_effects(scored, key, store(effects, self._table(level)))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the stored model's prediction, which is never null, as a column."""
-        keyed = derive(rows, _score="0D", **self._keys)
-        scored = keyed
+        reader = rows.sparkSession.read.schema("key string, effect double")
+        scored = derive(rows, _score="0D", **self._keys)
         for level, key in enumerate(self._keys):
-            effects = rows.sparkSession.read.schema("key string, effect double").parquet(self._table(level))
-            scored = _add_effects(scored, Grouping.measure(keyed, key), effects)
+            scored = _add_effects(scored, key, reader.parquet(self._table(level)))
         return derive(scored, **{name: self.link.to_mean.format("_score")}).drop("_score", *self._keys)
 
     @property
@@ -81,6 +79,6 @@ def group_key(parts: Sequence[str]) -> str:
     return f"concat_ws(' | ', {', '.join(values)})" if values else "'(all)'"
 
 
-def _add_effects(rows: DataFrame, grouping: Grouping, effects: DataFrame) -> DataFrame:
-    joined = grouping.join(rows, effects.toDF(*grouping.keys, "_effect"), "left")
+def _add_effects(rows: DataFrame, key: str, effects: DataFrame) -> DataFrame:
+    joined = join_lookup(rows, effects.toDF(key, "_effect"), [key], "left")
     return derive(joined, _score="_score + coalesce(_effect, 0)").drop("_effect")

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, literal, named
 from duebook.functions.text import match_key
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import join_lookup
 
 # Business names tend to run "<proper name> <trade> <legal form>", so the second word hints at the
 # trade of a vendor that has no history yet.
-_SECOND_WORD = literal(r"^[^\p{L}]*[\p{L}\p{M}]+[^\p{L}\p{M}]+([\p{L}\p{M}]+)")
+_SECOND_WORD = literal(r"^\s*+\S++\s++(\S++)")
 
 CLUES = {
     "vendor": "vendor_num",
-    "trade": match_key(f"regexp_extract(vendor_name, {_SECOND_WORD})"),
+    "trade": match_key(f"regexp_extract(replace(vendor_name, '-', ' '), {_SECOND_WORD})"),
     "cost_center": "cost_center",
     "any_invoice": "'(all)'",
 }
@@ -52,13 +52,12 @@ class ExpenseTypeModel:
     def score(self, invoices: DataFrame) -> DataFrame:
         """Add ``suggested_expense_type`` and ``confidence``; null only if nothing was learned."""
         model = invoices.sparkSession.read.schema(_LAYOUT).parquet(self._folder)
-        keyed = derive(invoices, **{f"_{clue}": value for clue, value in CLUES.items()})
-        joined = keyed
+        joined = derive(invoices, **{f"_{clue}": value for clue, value in CLUES.items()})
         for clue in CLUES:
             lookup = model.where(f"clue = {literal(clue)}").selectExpr(
                 f"value AS _{clue}", f"suggestion AS _by_{clue}"
             )
-            joined = Grouping.measure(keyed, f"_{clue}").join(joined, lookup, "left")
+            joined = join_lookup(joined, lookup, [f"_{clue}"], "left")
         surest = f"greatest({', '.join(f'_by_{clue}' for clue in CLUES)})"
         return derive(
             joined, suggested_expense_type=f"{surest}.expense_type", confidence=f"{surest}.confidence"

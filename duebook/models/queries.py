@@ -82,6 +82,4 @@ def invoice_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each invoice is for its vendor, and in what respect most."""
-    return anomalies.score_anomalies(converted_invoices(spark, folder)).select(
-        "invoice_num", "vendor_num", "posting_date", "invoice_amount_usd", "anomaly_score", "main_reason"
-    )
+    return anomalies.score_anomalies(converted_invoices(spark, folder))

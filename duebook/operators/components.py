@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.expressions import named
-from duebook.operators.grouping import Grouping
+from duebook.functions.expressions import derive, named
+from duebook.operators.grouping import Grouping, join_lookup
 from duebook.sizing import task_rows
 from duebook.sources.scratch import materialize, reusable
 
@@ -51,18 +51,19 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders."""
-    relabelled = _relabel(_relabel(edges, "a", leaders), "b", leaders, sampled_from=edges)
-    return relabelled.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
+    return (
+        _relabel(reusable(_relabel(edges, "a", leaders)), "b", leaders)
+        .where("a != b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+    )
 
 
-def _relabel(
-    rows: DataFrame, column: str, leaders: DataFrame, sampled_from: DataFrame | None = None
-) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     lookup = leaders.selectExpr(f"node AS {column}", "leader AS replacement")
-    joined = Grouping.measure(sampled_from or rows, column).join(rows, lookup, "left")
-    others = [name for name in rows.columns if name != column]
-    return joined.selectExpr(*others, f"coalesce(replacement, {column}) AS {column}")
+    joined = join_lookup(rows, lookup, [column], "left")
+    return derive(joined, **{column: f"coalesce(replacement, {column})"}).drop("replacement")
 
 
 def _label_small_graph(edges: DataFrame) -> DataFrame:

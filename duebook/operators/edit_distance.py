@@ -1,21 +1,17 @@
 """An exact self-join on texts that are at most two edits apart."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, named
 from duebook.operators.grouping import Grouping
-from duebook.sources.scratch import reusable
+from duebook.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-_CHUNKS = 6
-_SMALL_BLOCK_ROWS = 32
-
 # How a text can line up with a partner that is no longer: by how many characters it is longer,
-# and how far that moves the stretch between the two edits.
+# and how far the first edit moves the stretch before the second.
 _ALIGNMENTS = [
     (longer_by, shift)
     for longer_by in range(MAX_EDITS + 1)
@@ -28,24 +24,26 @@ _UNCHANGED = [(0, 0)]
 def close_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     """Pair rows with different ``id`` that agree in the block columns and nearly in ``text``.
 
-    Returns ``id_a`` < ``id_b`` and the least ``distance`` between their rows. No value may be null.
+    Returns ``id_a`` < ``id_b`` and the least ``distance`` between their rows. Nulls match nothing.
 
-    Only rows that share a signature are compared. Cut a text into six chunks: two edits spoil at
-    most two of them, so the other four recur in any close text. Each choice of four is a signature,
-    and no pair can be missed. Where a block has only a few rows it is cheaper to give them all one.
+    Only rows that share a signature are compared. Cut a text into chunks: two edits spoil at most
+    two of them, so the others recur in any close text. Each way of leaving out two chunks is a
+    signature, and no pair can be missed. More chunks make signatures more selective but also more
+    numerous, so a block gets one more chunk each time it is ten times as large.
     """
-    sized = Grouping.measure(rows, *block).with_aggregates(rows, block_rows="count(*)")
-    crowded = reusable(derive(sized.where("block_rows > 1").distinct(), size="length(text)"))
-
-    def signed(side: str, alignments: list[tuple[int, int]]) -> DataFrame:
-        signatures = f"IF(block_rows <= {_SMALL_BLOCK_ROWS}, array(0L), {_signatures(alignments)})"
-        return crowded.selectExpr(
-            *block, f"struct(id, text, size) AS {side}", f"explode({signatures}) AS signature"
-        )
-
+    rows = rows.dropna(subset=list(block))
+    crowded = materialize(
+        Grouping.measure(rows, *block)
+        .with_aggregates(rows, block_rows="count(*)")
+        .where("block_rows > 1 AND id IS NOT NULL AND text IS NOT NULL")
+        .distinct()
+        .transform(derive, size="length(text)", chunks=f"{MAX_EDITS} + int(log10(block_rows / 2))")
+    )
+    shorter = _signed(crowded, _UNCHANGED).selectExpr("signature", "struct(id, text, size) AS a", *block)
+    longer = _signed(crowded, _ALIGNMENTS).selectExpr("signature", "struct(id, text, size) AS b", *block)
+    # Spark's size estimates ignore explode, so without the hint it might broadcast the signatures.
     return (
-        signed("a", _UNCHANGED)
-        .join(signed("b", _ALIGNMENTS), [*block, "signature"])
+        shorter.join(longer.hint("merge"), ["signature", *block])
         .where("a.size < b.size AND a.id != b.id OR a.size = b.size AND a.id < b.id")
         .transform(derive, distance=f"levenshtein(a.text, b.text, {MAX_EDITS})")
         .where("distance >= 0")
@@ -54,21 +52,21 @@ def close_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
     )
 
 
-def _signatures(alignments: list[tuple[int, int]]) -> str:
-    """Hashes of what lies before, between and after any two chunks of each possible partner."""
-    layouts = ", ".join(
-        f"struct({first} AS one, {second} AS two, {longer_by} AS longer_by, {shift} AS shift)"
-        for first, second in combinations(range(_CHUNKS), 2)
-        for longer_by, shift in alignments
-    )
-    partner_size = "(size - layout.longer_by)"
+def _signed(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
+    """One row per ``signature``: what lies before, between and after two of a partner's chunks."""
+    partner_size = "(size - longer_by)"
 
     def start(chunk: str) -> str:
-        return f"int(({chunk}) * {partner_size} div {_CHUNKS})"
+        return f"int(({chunk}) * {partner_size} div chunks)"
 
-    gap_start, gap_end = start("layout.one + 1"), start("layout.two")
-    before = f"substr(text, 1, {start('layout.one')})"
-    between = f"substr(text, 1 + {gap_start} + layout.shift, {gap_end} - {gap_start})"
-    after = f"substr(text, 1 + {start('layout.two + 1')} + layout.longer_by)"
-    signature = f"xxhash64({partner_size}, {before}, {between}, {after})"
-    return f"array_distinct(transform(array({layouts}), layout -> {signature}))"
+    before = f"substr(text, 1, {start('one')})"
+    between = f"substr(text, 1 + {start('one + 1')} + shift, {start('two')} - {start('one + 1')})"
+    after = f"substr(text, 1 + {start('two + 1')} + longer_by)"
+    ways = ", ".join(f"struct({longer} AS longer_by, {shift} AS shift)" for longer, shift in alignments)
+    return (
+        texts.selectExpr("*", "explode(sequence(0, chunks - 2)) AS one")
+        .selectExpr("*", "explode(sequence(one + 1, chunks - 1)) AS two")
+        .selectExpr("*", f"inline(array({ways}))")
+        .where("shift = 0 OR two > one + 1")
+        .transform(derive, signature=f"xxhash64({partner_size}, one, two, {before}, {between}, {after})")
+    )

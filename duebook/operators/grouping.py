@@ -6,26 +6,32 @@ the key columns, and only their rows take the slower, spread-out path. The sampl
 is divided and has no bearing on any result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.expressions import derive, named, one_of
-from duebook.sizing import is_small, shuffle_partitions, task_rows
+from duebook.sizing import fits_broadcast, is_small, shuffle_partitions, task_rows
 
 _SAMPLED_ROWS_PER_TASK = 100
+_SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, and the hashes of those key values that are too frequent for one task.
+    """A way of grouping rows, and which of its groups are too large for one task.
 
-    Without key columns, all rows form one group.
+    Attributes:
+        keys: The key columns. Without any, all rows form one group.
+        hot: The hashes of the large groups' keys.
+        hot_rows: An estimate of the rows in all those groups.
     """
 
     keys: tuple[str, ...]
     hot: tuple[int, ...] = ()
+    hot_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Grouping":
@@ -43,7 +49,8 @@ class Grouping:
         large = sample.rollup("key_hash").count().where(F.col("count") > limit * rate)
         sizes = dict(large.orderBy(F.desc("count")).take(partitions + 1))
         fair_share = sizes.pop(None, 0) / partitions
-        return cls(keys, tuple(key_hash for key_hash, size in sizes.items() if size > fair_share))
+        hot = {key_hash: size for key_hash, size in sizes.items() if size > fair_share}
+        return cls(keys, tuple(hot), round(sum(hot.values()) / rate))
 
     @property
     def is_hot(self) -> str:
@@ -82,9 +89,18 @@ class Grouping:
     def _salted_join(self, rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
         if self.hot:
             # Unlike a random salt, the partition number is the same when a lost task runs again.
-            salts = shuffle_partitions(rows.sparkSession)
+            salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
             rows = derive(rows, _salt=f"IF({self.is_hot}, spark_partition_id() % {salts}, 0)")
             lookup = derive(lookup, _salt=f"explode(sequence(0, IF({self.is_hot}, {salts - 1}, 0)))")
             on = [*on, "_salt"]
         repeated = [key for key in self.keys if key not in on]
         return rows.join(lookup.drop(*repeated), on, how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``Grouping.join``, but looks for hot keys only if the lookup is too large to broadcast."""
+    if is_small(rows) or fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    return Grouping.measure(rows, *keys).join(rows, lookup, how)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, named
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import join_lookup
 from duebook.sources.scratch import materialize
 
 
@@ -14,7 +14,7 @@ def trace_to_top(links: DataFrame) -> DataFrame:
     a loop, it is the least node on the loop. The depth counts the links until it is first reached.
     """
     parents = links.selectExpr("node AS parent", "true AS parent_exists")
-    links = Grouping.measure(links, "parent").join(links, parents, "left")
+    links = join_lookup(links, parents, ["parent"], "left")
     traced = _climb(links.selectExpr("node", "IF(parent_exists, parent, NULL) AS parent"))
 
     # A jump can go round a loop several times. Cut each loop at its top and count the links again.
@@ -57,5 +57,4 @@ def _extend(climbing: DataFrame, paths: DataFrame) -> DataFrame:
         arrived=f"onward.arrived OR {closes_loop}",
         looped=f"onward.looped OR {closes_loop}",
     )
-    joined = Grouping.measure(climbing, "reached").join(climbing, onward)
-    return joined.select("node", "parent", *extended)
+    return join_lookup(climbing, onward, ["reached"]).select("node", "parent", *extended)

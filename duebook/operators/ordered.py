@@ -2,16 +2,19 @@
 
 A plain window sorts each group in one task. Here the rows of hot groups are first cut into
 consecutive slices of their order. Every slice is windowed on its own, and what it needs to know
-about the other slices, one value each, is joined back. Without hot groups this is a plain window.
+about the other slices, one value each, is joined back. All other groups get the plain window.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.expressions import derive, named
 from duebook.operators.grouping import Grouping
+from duebook.sizing import shuffle_partitions
 from duebook.sources.scratch import materialize
 
 _THROUGH_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -19,45 +22,50 @@ _BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-@dataclass(frozen=True)
-class _SlicedWindow:
+class _WindowFunction(NamedTuple):
     """A window function in four parts, as SQL templates over a value ``x`` and a window ``w``."""
 
-    within_slice: str
+    over_rows: str
     slice_summary: str
-    across_slices: str
+    over_summaries: str
     combined: str
 
 
-_PREVIOUS = _SlicedWindow(
-    within_slice="lag({x}) IGNORE NULLS OVER ({w})",
-    slice_summary="max_by({x}, IF({x} IS NULL, NULL, _position))",
-    across_slices="lag({x}) IGNORE NULLS OVER ({w})",
+_PREVIOUS = _WindowFunction(
+    over_rows="lag({x}) IGNORE NULLS OVER ({w})",
+    slice_summary="max_by({x}, IF(({x}) IS NULL, NULL, _position))",
+    over_summaries="lag({x}) IGNORE NULLS OVER ({w})",
     combined="coalesce({own}, {carried})",
 )
-_NEXT = _SlicedWindow(
-    within_slice="lead({x}) IGNORE NULLS OVER ({w})",
-    slice_summary="min_by({x}, IF({x} IS NULL, NULL, _position))",
-    across_slices="lead({x}) IGNORE NULLS OVER ({w})",
+_NEXT = _WindowFunction(
+    over_rows="lead({x}) IGNORE NULLS OVER ({w})",
+    slice_summary="min_by({x}, IF(({x}) IS NULL, NULL, _position))",
+    over_summaries="lead({x}) IGNORE NULLS OVER ({w})",
     combined="coalesce({own}, {carried})",
 )
-_RUNNING_SUM = _SlicedWindow(
-    within_slice="sum({x}) OVER ({w} " + _THROUGH_CURRENT + ")",
+_RUNNING_SUM = _WindowFunction(
+    over_rows="sum({x}) OVER ({w} " + _THROUGH_CURRENT + ")",
     slice_summary="sum({x})",
-    across_slices="sum({x}) OVER ({w} " + _BEFORE_CURRENT + ")",
+    over_summaries="sum({x}) OVER ({w} " + _BEFORE_CURRENT + ")",
     combined="coalesce({own} + {carried}, {own}, {carried})",
 )
-_RUNNING_MIN = _SlicedWindow(
-    within_slice="min({x}) OVER ({w} " + _THROUGH_CURRENT + ")",
+_RUNNING_MIN = _WindowFunction(
+    over_rows="min({x}) OVER ({w} " + _THROUGH_CURRENT + ")",
     slice_summary="min({x})",
-    across_slices="min({x}) OVER ({w} " + _BEFORE_CURRENT + ")",
+    over_summaries="min({x}) OVER ({w} " + _BEFORE_CURRENT + ")",
     combined="least({own}, {carried})",
 )
-_GROUP_SUM = _SlicedWindow(
-    within_slice="sum({x}) OVER ({w} " + _ALL + ")",
+_GROUP_SUM = _WindowFunction(
+    over_rows="sum({x}) OVER ({w} " + _ALL + ")",
     slice_summary="sum({x})",
-    across_slices="sum({x}) OVER ({w} " + _ALL + ")",
-    combined="coalesce({carried}, {own})",
+    over_summaries="sum({x}) OVER ({w} " + _ALL + ")",
+    combined="{carried}",
+)
+_GROUP_MIN = _WindowFunction(
+    over_rows="min({x}) OVER ({w} " + _ALL + ")",
+    slice_summary="min({x})",
+    over_summaries="min({x}) OVER ({w} " + _ALL + ")",
+    combined="{carried}",
 )
 
 
@@ -65,133 +73,151 @@ _GROUP_SUM = _SlicedWindow(
 class OrderedGroups:
     """Rows in groups and in order. Chain the methods, then take ``rows``."""
 
-    _rows: DataFrame
     _grouping: Grouping
     _order: tuple[str, ...]
+    _ordinary: DataFrame
+    _hot: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, grouping: Grouping, *order: str) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, grouping: Grouping, *order: str) -> Self:
         """Order each group by the given expressions, all ascending and with nulls last."""
-        if grouping.hot:
-            sliced = _cut_into_slices(rows.where(grouping.is_hot), grouping.keys, order)
-            others = rows.where(f"NOT {grouping.is_hot}")
-            rows = others.unionByName(sliced, allowMissingColumns=True)
-        return cls(rows, grouping, order)
+        if not grouping.hot:
+            return cls(grouping, order, rows, None)
+        ordinary, hot = rows.where(f"NOT {grouping.is_hot}"), rows.where(grouping.is_hot)
+        return cls(grouping, order, ordinary, hot).reordered(*order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop("_slice", "_position") if self._grouping.hot else self._rows
+        if self._hot is None:
+            return self._ordinary
+        return self._ordinary.unionByName(self._hot.drop("_slice", "_position"))
+
+    def reordered(self, *order: str) -> Self:
+        """The same groups in another order. Only the hot ones are shuffled again."""
+        hot = None if self._hot is None else _cut_into_slices(self._hot, self._grouping.keys, order)
+        return replace(self, _order=order, _hot=hot)
 
-    def where(self, condition: str) -> "OrderedGroups":
+    def where(self, condition: str) -> Self:
         """Keep some rows. Later steps see only those."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._transform(lambda rows: rows.where(condition))
 
-    def derive(self, **expressions: str) -> "OrderedGroups":
+    def derive(self, **expressions: str) -> Self:
         """Add columns that are computed row by row."""
-        return replace(self, _rows=derive(self._rows, **expressions))
+        return self._transform(lambda rows: derive(rows, **expressions))
 
-    def with_previous(self, **values: str) -> "OrderedGroups":
-        """Add the last non-null value before each row. A struct is never null, so is never skipped."""
+    def with_previous(self, **values: str) -> Self:
+        """Add the last non-null value before each row. Wrap a value in a struct to skip nothing."""
         return self._with_window(_PREVIOUS, values)
 
-    def with_next(self, **values: str) -> "OrderedGroups":
+    def with_next(self, **values: str) -> Self:
         """Add the first non-null value after each row."""
         return self._with_window(_NEXT, values)
 
-    def with_running_sums(self, **values: str) -> "OrderedGroups":
+    def with_running_sums(self, **values: str) -> Self:
         """Add the sum up to and including each row. Rows that tie take consecutive turns."""
         return self._with_window(_RUNNING_SUM, values)
 
-    def with_running_minimums(self, **values: str) -> "OrderedGroups":
+    def with_running_minimums(self, **values: str) -> Self:
         """Add the least value up to and including each row."""
         return self._with_window(_RUNNING_MIN, values)
 
-    def with_group_sums(self, **values: str) -> "OrderedGroups":
+    def with_group_sums(self, **values: str) -> Self:
         """Add the sum over each row's whole group."""
         return self._with_window(_GROUP_SUM, values)
 
-    def _with_window(self, function: _SlicedWindow, values: dict[str, str]) -> "OrderedGroups":
-        own = {name: function.within_slice.format(x=x, w=self._window) for name, x in values.items()}
-        rows = derive(self._rows, **own)
-        if self._grouping.hot:
-            combined = {
-                name: function.combined.format(own=name, carried=f"_carried.{name}")
-                for name in values
-            }
-            rows = rows.join(F.broadcast(self._carried(function, values)), "_slice", "left")
-            rows = derive(rows, **combined).drop("_carried")
-        return replace(self, _rows=rows)
-
-    def _carried(self, function: _SlicedWindow, values: dict[str, str]) -> DataFrame:
-        """What each slice takes from the others of its group: under two rows per shuffle partition."""
-        summaries = {name: function.slice_summary.format(x=f"({x})") for name, x in values.items()}
-        slices = f"{self._grouping.partition_clause} ORDER BY _slice"
-        carried = [f"{function.across_slices.format(x=name, w=slices)} AS {name}" for name in values]
+    def with_lower_median(self, name: str, weight: str = "1") -> Self:
+        """Add the exact median of what the group is ordered by, and its ``group_size``.
+
+        Of two middle values this is the lower. A row stands for ``weight`` occurrences of its
+        value, and a null value must have weight 0.
+        """
+        upper_half = f"IF(_through * 2 >= group_size, {self._order[0]}, NULL)"
         return (
-            self._rows.where("_slice IS NOT NULL")
-            .groupBy(*self._grouping.keys, "_slice")
-            .agg(*named(**summaries))
-            .selectExpr("_slice", f"struct({', '.join(carried)}) AS _carried")
+            self.with_running_sums(_through=weight)
+            .with_group_sums(group_size=weight)
+            ._with_window(_GROUP_MIN, {name: upper_half})
+            ._transform(lambda rows: rows.drop("_through"))
         )
 
-    @property
-    def _window(self) -> str:
+    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        hot = None if self._hot is None else step(self._hot)
+        return replace(self, _ordinary=step(self._ordinary), _hot=hot)
+
+    def _with_window(self, function: _WindowFunction, values: dict[str, str]) -> Self:
+        def over(window: str) -> dict[str, str]:
+            return {name: function.over_rows.format(x=x, w=window) for name, x in values.items()}
+
         order = ", ".join(f"{term} NULLS LAST" for term in self._order)
-        if not self._grouping.hot:
-            return f"{self._grouping.partition_clause} ORDER BY {order}"
-        keys = ", ".join([*self._grouping.keys, "_slice"])
-        return f"PARTITION BY {keys} ORDER BY _position, {order}"
+        whole_group = f"{self._grouping.partition_clause} ORDER BY {order}"
+        ordinary = derive(self._ordinary, **over(whole_group))
+        if self._hot is None:
+            return replace(self, _ordinary=ordinary)
+
+        combined = {
+            name: function.combined.format(own=name, carried=f"_carried.{name}") for name in values
+        }
+        # The explicit partition count keeps adaptive execution from merging the slices again.
+        hot = (
+            self._hot.repartition(shuffle_partitions(self._hot.sparkSession), "_slice")
+            .transform(derive, **over("PARTITION BY _slice ORDER BY _position"))
+            .join(F.broadcast(self._carried(function, values)), "_slice")
+            .transform(derive, **combined)
+            .drop("_carried")
+        )
+        return replace(self, _ordinary=ordinary, _hot=hot)
+
+    def _carried(self, function: _WindowFunction, values: dict[str, str]) -> DataFrame:
+        """What each slice takes from the others of its group.
+
+        There are fewer than two slices per shuffle partition, however many rows there are.
+        """
+        summaries = {name: function.slice_summary.format(x=x) for name, x in values.items()}
+        slices = f"{self._grouping.partition_clause} ORDER BY _slice"
+        fields = [f"{function.over_summaries.format(x=x, w=slices)} AS {x}" for x in values]
+        return (
+            self._hot.groupBy(*self._grouping.keys, "_slice")
+            .agg(*named(**summaries))
+            .selectExpr("_slice", f"struct({', '.join(fields)}) AS _carried")
+        )
 
 
 def _cut_into_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
-    """Give each row the range partition it falls in as its ``_slice``, and its ``_position``.
+    """Sort the rows. A ``_slice`` is a group's part of a partition; ``_position`` rises within it.
 
-    The input partition breaks ties, so that even a run of identical rows is cut. Range bounds come
-    from a sample; writing the rows fixes them for every reader and for every retry.
+    Partition bounds come from a sample, so the rows are written: that fixes the slices for every
+    reader and for every retry.
     """
-    sort_keys = [F.expr(term).asc_nulls_last() for term in (*keys, *order)]
-    ranged = rows.repartitionByRange(*sort_keys, F.spark_partition_id())
-    return materialize(
-        derive(
-            ranged.sortWithinPartitions(*sort_keys),
-            _slice=f"struct({', '.join(['spark_partition_id() AS _number', *keys])})",
-            _position="monotonically_increasing_id()",
-        )
-    )
+    in_order = sort_evenly(rows, *[F.expr(term).asc_nulls_last() for term in (*keys, *order)])
+    slice_id = f"struct({', '.join(['spark_partition_id() AS _number', *keys])})"
+    return materialize(derive(in_order, _slice=slice_id, _position="monotonically_increasing_id()"))
 
 
-def with_cumulative_sum(
-    rows: DataFrame, grouping: Grouping, order: str, value: str, *, cumulative: str, overall: str
-) -> DataFrame:
-    """Add the sum of a value through each row, with ties sharing one sum, and its group's total."""
-    if not grouping.hot:
-        window = f"{grouping.partition_clause} ORDER BY {order} NULLS LAST"
-        sums = {cumulative: f"OVER ({window})", overall: f"OVER ({window} {_ALL})"}
-        return derive(rows, **{name: f"sum({value}) {over}" for name, over in sums.items()})
-    rows = materialize(derive(rows, _step=order))
-    steps = rows.groupBy(*grouping.keys, "_step").agg(*named(_amount=f"sum({value})"))
-    sums = (
-        OrderedGroups.of(steps, grouping, "_step")
-        .with_running_sums(**{cumulative: "_amount"})
-        .with_group_sums(**{overall: "_amount"})
-        .rows.drop("_amount")
-    )
-    return Grouping.measure(rows, *grouping.keys, "_step").join_groups(rows, sums).drop("_step")
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort, letting the input partition break ties so that equal rows need not share one task."""
+    return rows.orderBy(*order, F.spark_partition_id())
 
 
-def with_lower_median(
-    rows: DataFrame, grouping: Grouping, value: str, *, median: str, size: str, weight: str = "1"
-) -> DataFrame:
-    """Add each group's exact median, the lower of two middle values, and its size.
+def with_cumulative_sum(rows: DataFrame, grouping: Grouping, order: str, value: str) -> DataFrame:
+    """Add a value's sum through each row as ``cumulative``, and over its group as ``overall``.
 
-    A row stands for ``weight`` occurrences of its value. A null value must have weight 0.
+    Rows that tie in the order share one cumulative sum.
     """
-    is_middle = f"(_through - {weight}) * 2 < {size} AND _through * 2 >= {size}"
-    return (
-        OrderedGroups.of(rows, grouping, value)
-        .with_running_sums(_through=weight)
-        .with_group_sums(**{size: weight})
-        .with_group_sums(**{median: f"IF({is_middle}, {value}, NULL)"})
-        .rows.drop("_through")
+    if not grouping.hot:
+        window = f"{grouping.partition_clause} ORDER BY {order} NULLS LAST"
+        return derive(
+            rows,
+            cumulative=f"sum({value}) OVER ({window})",
+            overall=f"sum({value}) OVER ({window} {_ALL})",
+        )
+    hot = materialize(derive(rows.where(grouping.is_hot), _step=order))
+    steps = hot.groupBy(*grouping.keys, "_step").agg(*named(_amount=f"sum({value})"))
+    sums = (
+        OrderedGroups.of(steps, Grouping.measure(steps, *grouping.keys), "_step")
+        .with_running_sums(cumulative="_amount")
+        .with_group_sums(overall="_amount")
+        .rows.drop("_amount")
     )
+    summed = Grouping.measure(hot, *grouping.keys, "_step").join_groups(hot, sums).drop("_step")
+    ordinary = rows.where(f"NOT {grouping.is_hot}")
+    return with_cumulative_sum(ordinary, Grouping(grouping.keys), order, value).unionByName(summed)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.expressions import derive, named
-from duebook.sources.scratch import reusable
+from duebook.sizing import on_all_cores
+from duebook.sources.scratch import materialize
 
-# The set sizes that are indexed by triples of trigrams. Longer names would have too many triples.
-_FEWEST_FOR_TRIPLES, _MOST_FOR_TRIPLES = 3, 40
+# Names with more trigrams than this would have too many triples, so they meet on single ones.
+_MOST_FOR_TRIPLES = 40
 
 
 def similar_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
@@ -23,23 +24,28 @@ def similar_pairs(names: DataFrame, threshold: Fraction) -> DataFrame:
     triple of their rarest trigrams: a common ending such as "LIMITED" brings no candidates, and no
     pair is missed.
     """
-    sets = derive(
-        reusable(_rarest_first(names)),
-        overlap_with_larger=_ceiling("size", 2 * threshold / (1 + threshold)),
-        overlap_with_smaller=_ceiling("size", threshold),
-    )
-    smaller = _signatures(sets, "a", overlap="overlap_with_larger", least_size="size")
-    larger = _signatures(sets, "b", overlap="overlap_with_smaller", least_size="overlap_with_smaller")
-    shared = f"size(array_intersect({_trigrams('a.name')}, {_trigrams('b.name')}))"
+    # Two names are similar enough when they share this part of the sum of their sizes.
+    part_shared = threshold / (1 + threshold)
+    with_triples = range(1 // part_shared + 1, _MOST_FOR_TRIPLES + 1)
+
+    sets = on_all_cores(materialize(_rarest_first(names)))
+    as_smaller = derive(sets, overlap=_ceiling("size", 2 * part_shared), least_size="size")
+    smallest_partner = _ceiling("size", threshold)
+    as_larger = derive(sets, overlap=smallest_partner, least_size=smallest_partner)
+    smaller = _signatures(as_smaller, with_triples).toDF("name_a", "size_a", "signature")
+    larger = _signatures(as_larger, with_triples).toDF("name_b", "size_b", "signature")
+
+    shared = f"size(array_intersect({_trigrams('name_a')}, {_trigrams('name_b')}))"
+    # Spark's size estimates ignore explode, so without the hint it might broadcast the signatures.
     return (
-        smaller.join(larger, "signature")
-        .where("a < b")
-        .select("a", "b")
-        .distinct()
+        smaller.join(larger.hint("merge"), "signature")
+        .where("size_a < size_b OR size_a = size_b AND name_a < name_b")
+        .where(f"size_a >= {_ceiling('size_b', threshold)}")
+        .groupBy("name_a", "name_b")
+        .agg(*named(sizes="max(size_a + size_b)"))
         .transform(derive, shared=shared)
-        .transform(derive, either="a.size + b.size - shared")
-        .where(f"shared * {threshold.denominator} >= either * {threshold.numerator}")
-        .selectExpr("a.name AS name_a", "b.name AS name_b", "shared / either AS similarity")
+        .where(f"shared >= {_ceiling('sizes', part_shared)}")
+        .selectExpr("name_a", "name_b", "shared / (sizes - shared) AS similarity")
     )
 
 
@@ -52,7 +58,7 @@ def _ceiling(count: str, share: Fraction) -> str:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name with its trigrams as ``tokens``, numbers that sort by frequency, and their count."""
+    """Each name with its trigrams as ``tokens``, which sort by frequency, and their ``size``."""
     uses = names.selectExpr("name", f"explode({_trigrams('name')}) AS trigram")
     # There are only 36^3 possible trigrams, which bounds the broadcast.
     tokens = uses.groupBy("trigram").agg(
@@ -61,19 +67,24 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     return (
         uses.join(F.broadcast(tokens), "trigram")
         .groupBy("name")
-        .agg(*named(tokens="sort_array(collect_list(token))", size="count(*)"))
+        .agg(*named(tokens="sort_array(collect_list(token))", size="int(count(*))"))
     )
 
 
-def _signatures(sets: DataFrame, side: str, overlap: str, least_size: str) -> DataFrame:
-    """The signatures for pairs that overlap that much and whose smaller set has at least that size."""
-    sets = sets.selectExpr("*", f"struct(size, name) AS {side}", f"int(size - {overlap}) AS spare")
+def _signatures(sets: DataFrame, with_triples: range) -> DataFrame:
+    """Each name's signatures for pairs that share at least ``overlap`` trigrams.
+
+    The smaller set of a pair, which has from ``least_size`` to ``size`` trigrams, decides whether
+    the two meet on triples or on single trigrams. Near the boundary a name needs both kinds.
+    """
     triples = (
-        sets.where(f"size >= {_FEWEST_FOR_TRIPLES} AND {least_size} <= {_MOST_FOR_TRIPLES}")
-        .selectExpr("*", "explode(sequence(0, spare)) AS i")
-        .selectExpr("*", "explode(sequence(i + 1, spare + 1)) AS j")
-        .selectExpr("*", "explode(sequence(j + 1, spare + 2)) AS k")
-        .selectExpr(side, "xxhash64(tokens[i], tokens[j], tokens[k]) AS signature")
+        sets.where(f"size >= {with_triples.start} AND least_size < {with_triples.stop}")
+        .transform(derive, spare="size - greatest(overlap, 3)")
+        .transform(derive, i="explode(sequence(0, spare))")
+        .transform(derive, j="explode(sequence(i + 1, spare + 1))")
+        .transform(derive, k="explode(sequence(j + 1, spare + 2))")
+        .selectExpr("name", "size", "xxhash64(tokens[i], tokens[j], tokens[k])")
     )
-    singles = sets.where(f"{least_size} < {_FEWEST_FOR_TRIPLES} OR size > {_MOST_FOR_TRIPLES}")
-    return triples.union(singles.selectExpr(side, "explode(slice(tokens, 1, spare + 1))"))
+    others = sets.where(f"least_size < {with_triples.start} OR size >= {with_triples.stop}")
+    singles = others.selectExpr("name", "size", "explode(slice(tokens, 1, size - overlap + 1))")
+    return triples.union(singles)

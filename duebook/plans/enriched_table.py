@@ -7,7 +7,7 @@ from duebook.enrichment.duplicate_risk import DUPLICATE_WINDOW_DAYS
 from duebook.enrichment.enrich import enrich_invoices
 from duebook.enrichment.rules import parse_dates
 from duebook.functions.expressions import derive, named
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import join_lookup
 from duebook.schema import ENRICHED_INVOICE, INVOICE, INVOICE_CHANGE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.batch_tables import UpsertTable
@@ -47,11 +47,8 @@ class EnrichedTable:
         news = materialize(parse_dates(self._unapplied(changes), self._settings))
         added = derive(news, row_id="'invoice ' || invoice_num")
         current = self._current()
-        replaced = materialize(
-            Grouping.measure(current, "invoice_num")
-            .join(current, news.select("invoice_num"), "left_semi")
-            .select("row_id", "update_id", "vendor_num", "posting_date")
-        )
+        outdated = join_lookup(current, news.select("invoice_num"), ["invoice_num"], "left_semi")
+        replaced = materialize(outdated.select("row_id", "update_id", "vendor_num", "posting_date"))
         inserted = added.where(f"NOT {IS_DELETE}").selectExpr(*_CARRIED)
         neighbours = _neighbours(current, replaced.unionByName(inserted, allowMissingColumns=True))
         neighbourhood = neighbours.join(replaced, "row_id", "left_anti").unionByName(
@@ -97,4 +94,4 @@ def _neighbours(current: DataFrame, touched: DataFrame) -> DataFrame:
         .agg(*named(is_affected="max(step) >= 0"))
     )
     rows = current.selectExpr(*_CARRIED, "duplicate_risk_flag AS was_flagged", f"{_PERIOD} AS period")
-    return Grouping.measure(rows, "vendor_num", "period").join(rows, periods).drop("period")
+    return join_lookup(rows, periods, ["vendor_num", "period"]).drop("period")

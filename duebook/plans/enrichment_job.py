@@ -11,6 +11,7 @@ from duebook.controls.data_quality import unknown_currencies
 from duebook.enrichment.duplicate_risk import flag_duplicate_risk
 from duebook.enrichment.enrich import restate
 from duebook.enrichment.rules import parse_dates
+from duebook.operators.ordered import sort_evenly
 from duebook.plans.notices import listing
 from duebook.reports.kpis import currency_mix, kpi_measures
 from duebook.settings import DEFAULT_SETTINGS, Settings
@@ -48,7 +49,7 @@ def run_enrichment(
 
     # Sorting before the other columns are derived halves what the sort has to move.
     export_order = F.asc_nulls_last("posting_date"), F.asc_nulls_last("invoice_num")
-    enriched = restate(flag_duplicate_risk(invoices).orderBy(*export_order), settings)
+    enriched = restate(sort_evenly(flag_duplicate_risk(invoices), *export_order), settings)
     observed = Observation()
     write_csv(enriched.observe(observed, *kpi_measures()), target)
 

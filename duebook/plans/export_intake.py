@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.expressions import derive, literal
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import join_lookup
 from duebook.operators.top import latest_per_key
 from duebook.schema import EXPORT_LINE, TYPED_INVOICE
 from duebook.sources.batch_tables import BatchLog
@@ -37,7 +37,7 @@ class ExportIntake:
         earlier_loads = self._files.batches()
         if earlier_loads:
             accepted = self._files.read().where("is_valid").select("file_name")
-            lines = Grouping.measure(lines, "file_name").join(lines, accepted, "left_anti")
+            lines = join_lookup(lines, accepted, ["file_name"], "left_anti")
         name = f"{len(earlier_loads):08d}"
         records = derive(parse_records(lines), outcome="IF(reason IS NULL, 'accepted', 'quarantined')")
         self._records.write(name, records, partition_by=["outcome"])

@@ -24,9 +24,18 @@ def required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_invoice_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The typed invoices accepted from the branch exports."""
+    return _load_exports(spark, folder).invoices()
+
+
+def export_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the branch exports that were set aside, with their text and the reason."""
+    return _load_exports(spark, folder).quarantine()
+
+
+def _load_exports(spark: SparkSession, folder: str) -> ExportIntake:
     intake = ExportIntake(spark, scratch_folder(spark))
     intake.load(Ledger(spark, folder).export_lines)
-    return intake.invoices()
+    return intake
 
 
 def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from duebook.enrichment.rules import IS_PAID
 from duebook.functions.expressions import derive, named
 from duebook.functions.ratios import mean, percentage
 from duebook.operators.grouping import Grouping
-from duebook.operators.ordered import with_cumulative_sum
+from duebook.operators.ordered import sort_evenly, with_cumulative_sum
 from duebook.sources.scratch import reusable
 
 PARETO_SHARE_PCT = 80
@@ -83,16 +83,11 @@ def pareto_vendor_spend(enriched: DataFrame) -> DataFrame:
         enriched.groupBy("vendor_name").agg(*named(total_spend_usd="sum(invoice_amount_usd)"))
     )
     ranked = with_cumulative_sum(
-        spends,
-        Grouping.measure(spends),
-        order="-total_spend_usd",
-        value="total_spend_usd",
-        cumulative="spend_so_far",
-        overall="all_spend",
+        spends, Grouping.measure(spends), order="-total_spend_usd", value="total_spend_usd"
     )
     shares = named(
-        spend_pct=percentage("total_spend_usd", "all_spend", places=2),
-        cumulative_pct=percentage("spend_so_far", "all_spend", places=2),
+        spend_pct=percentage("total_spend_usd", "overall", places=2),
+        cumulative_pct=percentage("cumulative", "overall", places=2),
     )
     return derive(
         ranked.select("vendor_name", "total_spend_usd", *shares),
@@ -135,7 +130,7 @@ def longest_blocked_invoices(enriched: DataFrame) -> DataFrame:
         enriched.where("status = 'Blocked'")
         .select("invoice_num", "vendor_name", "expense_type", *columns)
         .transform(reusable)
-        .orderBy(F.desc("days_blocked"), "invoice_num")
+        .transform(sort_evenly, F.desc("days_blocked"), "invoice_num")
     )
 
 

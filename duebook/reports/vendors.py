@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from duebook.enrichment.rules import IS_PAID
-from duebook.functions.expressions import derive, named
+from duebook.functions.expressions import named
 from duebook.functions.money import as_total, total
 from duebook.functions.ratios import percentage
 from duebook.operators.grouping import Grouping
@@ -42,20 +42,14 @@ def vendor_scorecard(enriched: DataFrame, vendors: DataFrame) -> DataFrame:
         .groupBy("vendor_num")
         .agg(*per_vendor)
     )
-    ranked = with_cumulative_sum(
-        scores,
-        Grouping.measure(scores),
-        order="spend_usd",
-        value="1",
-        cumulative="spending_no_more",
-        overall="all_vendors",
-    )
-    return ranked.join(vendors.select("vendor_num", "vendor_name"), "vendor_num", "left").selectExpr(
+    ranked = with_cumulative_sum(scores, Grouping.measure(scores), order="spend_usd", value="1")
+    names = vendors.select("vendor_num", "vendor_name")
+    return ranked.join(names, "vendor_num", "left").selectExpr(
         "vendor_num",
         "vendor_name",
         "invoice_count",
         "spend_usd",
-        "1 + all_vendors - spending_no_more AS spend_rank",
+        "1 + overall - cumulative AS spend_rank",
         "overdue_usd",
         "on_time_rate_pct",
         "discount_capture_rate_pct",

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.duebook.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 1_000_000
 
-_STORED_BYTES_PER_ROW = 32
+# A cautious figure: ledger rows take about four times as much in Parquet.
+_STORED_BYTES_PER_ROW = 8
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The number of rows below which spreading them over several tasks costs more than it saves."""
+    """The number of rows below which spreading them over tasks costs more than it saves."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
@@ -27,3 +28,15 @@ def is_small(rows: DataFrame) -> bool:
     limit = task_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows pass Spark's own size check for being broadcast in a join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small table, which one task would read, before much work is done on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows

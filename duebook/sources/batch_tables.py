@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import join_lookup
 from duebook.operators.top import latest_per_key
 from duebook.schema import ddl
 from duebook.sources.filesystem import Location
@@ -116,10 +116,9 @@ class UpsertTable:
         if not self.is_loaded:
             return self._winners(merged)
         initial = self._initial.read()
-        by_key = Grouping.measure(initial, self._key)
         if keys is not None:
-            initial = by_key.join(initial, keys, "left_semi")
-        untouched = by_key.join(initial, merged.select(self._key), "left_anti")
+            initial = join_lookup(initial, keys, [self._key], "left_semi")
+        untouched = join_lookup(initial, merged.select(self._key), [self._key], "left_anti")
         return self._winners(merged).unionByName(untouched)
 
     def _winners(self, rows: DataFrame) -> DataFrame:

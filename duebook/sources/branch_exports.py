@@ -4,15 +4,14 @@ A record is one line. Fields are separated by commas and may be enclosed in doub
 inner quotes doubled. Each line is parsed on its own, so a file of any size is spread over tasks.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.dates import parse_date
-from duebook.functions.expressions import derive, first_match, literal, named
-from duebook.operators.grouping import Grouping
+from duebook.functions.expressions import array_of, derive, first_match, literal, named
+from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
 from duebook.schema import AMOUNT_COLUMNS, MONEY, REQUIRED_COLUMNS, TYPED_INVOICE
+from duebook.sizing import on_all_cores
 
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
@@ -42,7 +41,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: whether its header has all required columns, and which it lacks."""
-    missing = f"coalesce(missing, {_names(REQUIRED_COLUMNS)})"
+    missing = f"coalesce(missing, {array_of(REQUIRED_COLUMNS)})"
     findings = named(
         is_valid=f"size({missing}) = 0",
         missing_count=f"size({missing})",
@@ -65,10 +64,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
             "file_name",
             "header",
             "size(names) AS width",
-            f"transform({_names(TYPED_INVOICE)}, n -> int(array_position(names, n)) - 1) AS places",
+            f"transform({array_of(TYPED_INVOICE)}, n -> int(array_position(names, n)) - 1) AS places",
         )
     )
-    body = lines.where("line_no != 1 AND line_text != ''")
+    body = on_all_cores(lines.where("line_no != 1 AND line_text != ''"))
     fields = {name: f"get(fields, places[{index}])" for index, name in enumerate(TYPED_INVOICE)}
     reason = first_match(
         [
@@ -79,8 +78,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
     typed = {name: _typed(name, sql_type) for name, sql_type in TYPED_INVOICE.items()}
     return (
-        Grouping.measure(body, "file_name")
-        .join(body, layouts)
+        join_lookup(body, layouts, ["file_name"])
         .where(f"{_UNMARKED_LINE} != header")
         .transform(derive, fields=_fields("line_text"))
         .transform(derive, **fields)
@@ -99,14 +97,10 @@ def _headers(lines: DataFrame) -> DataFrame:
         lines.where("line_no = 1")
         .select("file_name", *named(header=_UNMARKED_LINE))
         .transform(derive, names=_fields("header"))
-        .transform(derive, missing=f"array_except({_names(REQUIRED_COLUMNS)}, names)")
+        .transform(derive, missing=f"array_except({array_of(REQUIRED_COLUMNS)}, names)")
     )
 
 
-def _names(columns: Iterable[str]) -> str:
-    return f"array({', '.join(map(literal, columns))})"
-
-
 def _fields(line: str) -> str:
     """The line's values, unquoted and with null for empty. Lines without quotes are simply split."""
     raw = (

@@ -6,6 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook import schema
+from duebook.functions.expressions import derive
+from duebook.sources.csv_files import read_invoice_csv
+
+
+def read_invoices(spark: SparkSession, path: str) -> DataFrame:
+    """Read a raw invoice export: as Parquet if the path ends in ``.parquet``, and else as CSV.
+
+    Raises:
+        ValueError: If required columns are missing.
+    """
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_invoice_csv(spark, path)
+    invoices = spark.read.parquet(path)
+    schema.require_columns(invoices.columns)
+    amounts = {name: f"CAST({name} AS {schema.MONEY})" for name in schema.AMOUNT_COLUMNS}
+    return derive(invoices, **amounts)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from duebook.changes.feed import IS_INSERT
 from duebook.enrichment.duplicate_risk import DUPLICATE_WINDOW_DAYS
 from duebook.enrichment.rules import parse_dates
 from duebook.functions.expressions import named
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
 from duebook.schema import INVOICE_CHANGE, TYPED_INVOICE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
@@ -34,11 +34,10 @@ class DuplicateAlertStream(MicroBatchJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
-        super().__init__(folder)
+        super().__init__(spark, folder, settings)
         self._exported = BatchLog(spark, f"{folder}/exported", _INSERT)
         self._inserts = BatchLog(spark, f"{folder}/inserts", _INSERT)
         self._alerts = UpsertTable(spark, f"{folder}/alerts", _ALERT, "update_id", ["match_count"])
-        self._settings = settings
 
     def load(self, export: DataFrame) -> None:
         """Remember an export's invoices, unless one is known already. Call this before starting."""
@@ -49,17 +48,16 @@ class DuplicateAlertStream(MicroBatchJob):
         new = append_unseen(self._inserts, name, arrived, "update_id")
         charges = new.groupBy(*_CHARGE).agg(*named(first_new=f"min({_ARRIVAL})"))
         known = self._exported.read().union(self._inserts.read())
-        by_charge = Grouping.measure(known, *_CHARGE)
-        related = reusable(by_charge.join(known, charges))
+        related = reusable(join_lookup(known, charges, _CHARGE))
         in_question = related.where(f"{_ARRIVAL} >= first_new")
-        self._alerts.merge(name, _alerts(in_question, related, by_charge))
+        self._alerts.merge(name, _alerts(in_question, related))
 
     def read(self) -> DataFrame:
         """Each insert with a match: how many invoice numbers match, and the least of them."""
         return self._alerts.read()
 
 
-def _alerts(inserts: DataFrame, known: DataFrame, by_charge: Grouping) -> DataFrame:
+def _alerts(inserts: DataFrame, known: DataFrame) -> DataFrame:
     """Count each insert's matches without pairing it with them.
 
     Inserts of one charge and posting day have the same candidates. These are listed once, each
@@ -68,7 +66,7 @@ def _alerts(inserts: DataFrame, known: DataFrame, by_charge: Grouping) -> DataFr
     """
     days = inserts.selectExpr(*_CHARGE, "posting_date AS day").distinct()
     candidates = (
-        by_charge.join(known, days)
+        join_lookup(known, days, _CHARGE)
         .where(f"abs(datediff(posting_date, day)) <= {DUPLICATE_WINDOW_DAYS}")
         .groupBy(*_CHARGE, "day", *named(number="invoice_num"))
         .agg(*named(arrival=f"min({_ARRIVAL})"))

@@ -1,7 +1,7 @@
 """Streams that keep invoice tables: enriching new exports, and following the change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.enrichment.enrich import enrich_rows
 from duebook.enrichment.rules import convert_to_usd
@@ -10,45 +10,49 @@ from duebook.functions.money import balance
 from duebook.plans.invoice_table import InvoiceTable
 from duebook.schema import ENRICHED_INVOICE, ddl, require_columns
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.streaming.job import MicroBatchJob, start_stream
+from duebook.streaming.job import MicroBatchJob, StreamingJob
 
-_NEEDS_OTHER_ROWS = {"duplicate_risk_flag", "is_exception", "issue_type", "urgency_level", "urgency_sort"}
+_NEEDS_OTHER_ROWS = {
+    "duplicate_risk_flag",
+    "is_exception",
+    "issue_type",
+    "urgency_level",
+    "urgency_sort",
+}
 
 
-class EnrichmentStream:
+class EnrichmentStream(StreamingJob):
     """Enriches raw invoices as they arrive, and appends each to a table exactly once.
 
     The duplicate flag and the exception columns are left out: a later file could change them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
-        self._spark, self._folder, self._settings = spark, folder, settings
-        self._table = f"{folder}/invoices"
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the stream at an interval such as ``"5 minutes"``, or catch up with it once."""
-        require_columns(stream.columns)
-        writer = enrich_rows(stream, self._settings).writeStream.format("parquet")
-        return start_stream(writer.option("path", self._table), self._folder, every)
-
     def read(self) -> DataFrame:
         """The invoices of all complete micro-batches."""
         layout = {name: t for name, t in ENRICHED_INVOICE.items() if name not in _NEEDS_OTHER_ROWS}
-        return self._spark.read.schema(ddl(layout)).parquet(self._table)
+        return self._spark.read.schema(ddl(layout)).parquet(f"{self._folder}/invoices")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        require_columns(stream.columns)
+        writer = enrich_rows(stream, self._settings).writeStream
+        return writer.format("parquet").option("path", f"{self._folder}/invoices")
 
 
 class UpsertStream(MicroBatchJob):
-    """Merges a stream of changes into ``table``, which starts empty unless an export is loaded."""
+    """Merges a stream of changes into an invoice table."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
-        super().__init__(folder)
-        self.table = InvoiceTable(spark, f"{folder}/invoices")
-        self._settings = settings
+        super().__init__(spark, folder, settings)
+        self._table = InvoiceTable(spark, f"{folder}/invoices")
+
+    def load(self, export: DataFrame) -> None:
+        """Start from this export, unless the table has one already. Without one it starts empty."""
+        self._table.load(export)
 
     def process(self, batch: DataFrame, name: str) -> None:
-        self.table.merge(name, batch)
+        self._table.merge(name, batch)
 
     def read(self) -> DataFrame:
         """Each current invoice with its last change and its ``balance_usd``."""
-        converted = convert_to_usd(self.table.with_last_change(), self._settings)
+        converted = convert_to_usd(self._table.with_last_change(), self._settings)
         return derive(converted, balance_usd=balance("invoice_amount_usd", "amount_paid_usd"))

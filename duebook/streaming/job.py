@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duebook.functions.expressions import literal
 from duebook.schema import ddl
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sizing import is_small
 from duebook.sources.batch_tables import BatchLog
 
@@ -27,32 +28,38 @@ def arriving_files(
     return reader.parquet(inbox)
 
 
-def start_stream(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
-    """Start from the folder's checkpoint. Without an interval, catch up and then stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-
-
-class MicroBatchJob(ABC):
+class StreamingJob(ABC):
     """A job whose tables and checkpoint share one folder. Start it again there and it resumes."""
 
-    def __init__(self, folder: str):
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
+        self._spark, self._folder, self._settings = spark, folder, settings
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or catch up with it once."""
-        writer = stream.writeStream.foreachBatch(
-            lambda batch, number: self.process(batch, f"{number:012d}")
-        )
-        return start_stream(writer, self._folder, every)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self._writer(stream).option("checkpointLocation", f"{self._folder}/checkpoint")
+        return writer.trigger(**trigger).start()
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result as of the last complete micro-batch."""
+
+    @abstractmethod
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The stream, connected to the job's sink."""
+
+
+class MicroBatchJob(StreamingJob):
+    """A streaming job that updates its tables from each micro-batch."""
 
     @abstractmethod
     def process(self, batch: DataFrame, name: str) -> None:
         """Take in one micro-batch. After a stop, the last one is offered again under its name."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The job's result as of the last complete micro-batch."""
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(
+            lambda batch, number: self.process(batch, f"{number:012d}")
+        )
 
 
 def near(history: DataFrame, batch: DataFrame, column: str, reach: int = 0) -> DataFrame:

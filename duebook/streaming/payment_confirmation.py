@@ -6,6 +6,7 @@ from duebook.changes.feed import IS_DELETE
 from duebook.enrichment.rules import IS_PAID
 from duebook.functions.expressions import derive
 from duebook.schema import INVOICE_CHANGE, MONEY, PAYMENT, pick
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.batch_tables import BatchLog
 from duebook.streaming.job import MicroBatchJob, append_unseen, near
 
@@ -33,8 +34,8 @@ class PaymentConfirmationStream(MicroBatchJob):
     Whichever of the two arrives second makes the match, however late it is.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
+        super().__init__(spark, folder, settings)
         self._claims = BatchLog(spark, f"{folder}/claims", _CLAIM | _DAY)
         self._payments = BatchLog(spark, f"{folder}/payments", _CLEARED | _DAY)
         self._confirmed = BatchLog(spark, f"{folder}/confirmed", _CLAIM | _BANK_DETAILS)

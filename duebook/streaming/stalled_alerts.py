@@ -8,8 +8,9 @@ from duebook.changes.feed import CHANGE_ORDER
 from duebook.changes.history import status_spells
 from duebook.enrichment.rules import HOLD_LIMIT_DAYS, IS_HELD
 from duebook.functions.expressions import derive, first_match, literal, named
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import join_lookup
 from duebook.schema import INVOICE_CHANGE, pick
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.batch_tables import BatchLog, UpsertTable
 from duebook.sources.scratch import reusable
 from duebook.streaming.job import MicroBatchJob
@@ -27,8 +28,8 @@ class StalledAlertStream(MicroBatchJob):
     holds of its own invoices again, which lets a late change shorten, split or extend one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
+        super().__init__(spark, folder, settings)
         self._statuses = BatchLog(spark, f"{folder}/statuses", _STATUS_CHANGE)
         self._holds = UpsertTable(
             spark,
@@ -41,9 +42,7 @@ class StalledAlertStream(MicroBatchJob):
     def process(self, batch: DataFrame, name: str) -> None:
         touched = self._statuses.append(name, batch).select("invoice_num").distinct()
         everything = self._statuses.read()
-        history = reusable(
-            Grouping.measure(everything, "invoice_num").join(everything, touched, "left_semi")
-        )
+        history = reusable(join_lookup(everything, touched, ["invoice_num"], "left_semi"))
         limit = first_match(
             (f"status = {literal(status)}", f"INTERVAL {days} DAYS")
             for status, days in HOLD_LIMIT_DAYS.items()

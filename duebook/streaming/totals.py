@@ -38,12 +38,11 @@ class OverdueExposureStream(MicroBatchJob):
     _OPENING = "0"
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
-        super().__init__(folder)
+        super().__init__(spark, folder, settings)
         self._contributions = UpsertTable(
             spark, f"{folder}/contributions", _CONTRIBUTION, "invoice_num", CHANGE_ORDER
         )
         self._totals = BatchLog(spark, f"{folder}/totals", _EXPOSURE)
-        self._settings = settings
 
     def load(self, export: DataFrame) -> None:
         """Take the opening totals from an export. Once there are totals, this does nothing."""
@@ -97,12 +96,11 @@ class DailyActivityStream(MicroBatchJob):
         settings: Settings = DEFAULT_SETTINGS,
         late_after_hours: int = 72,
     ):
-        super().__init__(folder)
+        super().__init__(spark, folder, settings)
         self._counted = BatchLog(spark, f"{folder}/counted", {"update_id": "bigint"} | _ACTIVITY)
         self._late = BatchLog(spark, f"{folder}/late_changes", INVOICE_CHANGE)
         self._figures = BatchLog(spark, f"{folder}/daily_figures", _ACTIVITY)
         self._is_late = f"sent_at > changed_at + INTERVAL {late_after_hours} HOURS"
-        self._settings = settings
 
     def process(self, batch: DataFrame, name: str) -> None:
         append_unseen(self._late, name, batch.where(self._is_late), "update_id")

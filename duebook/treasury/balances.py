@@ -9,7 +9,9 @@ from duebook.enrichment.rules import HAS_BALANCE, IS_UNSETTLED, NOT_VOIDED, agin
 from duebook.functions.dates import month_index, month_start
 from duebook.functions.expressions import derive, flag, literal, named
 from duebook.functions.money import as_total, total
-from duebook.operators.grouping import Grouping
+from duebook.functions.ratios import mean
+from duebook.operators.grouping import join_lookup
+from duebook.schema import MONEY_TOTAL
 from duebook.settings import REPORTING_DATE
 
 HISTORY_MONTHS = 18
@@ -19,6 +21,13 @@ def _months_before(snapshot: date, day: str) -> str:
     return f"({month_index(literal(snapshot))} - {month_index(day)})"
 
 
+def _at_month_ends(spans: DataFrame, snapshot: date) -> DataFrame:
+    """Repeat each row per ``month_end`` from ``oldest`` to ``newest`` months before the snapshot."""
+    months_ago = "explode(IF(newest <= oldest, sequence(newest, oldest), NULL))"
+    month_end = f"last_day(add_months({literal(snapshot)}, -months_ago))"
+    return derive(derive(spans, months_ago=months_ago), month_end=month_end)
+
+
 def month_end_aging_history(
     enriched: DataFrame, snapshot: date = REPORTING_DATE, months: int = HISTORY_MONTHS
 ) -> DataFrame:
@@ -34,20 +43,12 @@ def month_end_aging_history(
         newest=f"IF({closed_from} < 0, 0, {closed_from} + 1)",
     )
     paid_later = flag("payment_date > month_end")
+    balance = f"invoice_amount_usd - IF({paid_later}, 0, amount_paid_usd)"
     return (
-        derive(spans, months_ago="explode(IF(newest <= oldest, sequence(newest, oldest), NULL))")
-        .transform(derive, month_end=f"last_day(add_months({literal(snapshot)}, -months_ago))")
+        _at_month_ends(spans, snapshot)
         .where(f"invoice_amount > IF({paid_later}, 0, amount_paid)")
         .groupBy("month_end", *named(aging_bucket=aging_bucket("datediff(month_end, due_date)")))
-        .agg(
-            *named(
-                invoice_count="count(*)",
-                balance_usd=(
-                    f"CAST(sum(invoice_amount_usd - IF({paid_later}, 0, amount_paid_usd))"
-                    " AS decimal(28,2))"
-                ),
-            )
-        )
+        .agg(*named(invoice_count="count(*)", balance_usd=f"CAST(sum({balance}) AS {MONEY_TOTAL})"))
     )
 
 
@@ -88,6 +89,27 @@ def payables_rollforward(
     )
 
 
+def month_end_accruals(
+    enriched: DataFrame, snapshot: date = REPORTING_DATE, months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """What each company had been billed but had not yet posted at each month end.
+
+    These are the liabilities that the close should have accrued, so they show how far cut-off
+    understated the payables.
+    """
+    spans = derive(
+        enriched.where(f"{NOT_VOIDED} AND invoice_date < posting_date"),
+        oldest=f"least({_months_before(snapshot, 'invoice_date')}, {months - 1})",
+        newest=f"greatest({_months_before(snapshot, 'posting_date')} + 1, 0)",
+    )
+    measures = named(
+        invoice_count="count(*)",
+        unposted_usd=total("invoice_amount_usd"),
+        avg_days_until_posted=mean("datediff(posting_date, month_end)"),
+    )
+    return _at_month_ends(spans, snapshot).groupBy("company_code", "month_end").agg(*measures)
+
+
 def fx_revaluation(
     invoices: DataFrame, market_rates: DataFrame, snapshot: date = REPORTING_DATE
 ) -> DataFrame:
@@ -132,8 +154,7 @@ def fx_revaluation(
         closing_usd=total("round(balance * closing_rate, 2)"),
     )
     return (
-        Grouping.measure(balances, "currency", "rate_day")
-        .join(balances, daily_rates, "left")
+        join_lookup(balances, daily_rates, ["currency", "rate_day"], "left")
         .groupBy("company_code", "currency")
         .agg(*measures)
         .transform(derive, unrealised_loss_usd=as_total("closing_usd - booked_usd"))

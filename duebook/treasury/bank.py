@@ -51,6 +51,35 @@ def payment_reconciliation(
     )
 
 
+def double_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """The invoices for which the bank sent the same amount twice, with what can be reclaimed.
+
+    That is what was cleared, net of refunds, beyond the invoice amount. So two equal instalments
+    are no finding, nor is a second payment that came back. Rows that share a number count as one
+    bill each per different amount.
+    """
+    keys = ["invoice_num", "currency"]
+    transfers = named(
+        payment_count="sum(IF(amount > 0, times, 0))",
+        bank_paid=total("amount * times"),
+        first_paid_at="min(IF(amount > 0, first_time, NULL))",
+        has_repeat="bool_or(amount > 0 AND times > 1)",
+    )
+    paid_twice = (
+        payments.select("payment_id", *keys, "amount", "paid_at")
+        .distinct()
+        .groupBy(*keys, "amount")
+        .agg(*named(times="count(*)", first_time="min(paid_at)"))
+        .groupBy(*keys)
+        .agg(*transfers)
+        .where("has_repeat")
+        .drop("has_repeat")
+    )
+    billed = invoices.groupBy(*keys).agg(*named(billed=as_total("sum(DISTINCT invoice_amount)")))
+    compared = derive(billed.join(paid_twice, keys), recoverable=as_total("bank_paid - billed"))
+    return compared.where("recoverable > 0")
+
+
 def apply_unassigned_payments(
     invoices: DataFrame, payments: DataFrame, snapshot: date = REPORTING_DATE
 ) -> DataFrame:
@@ -72,20 +101,18 @@ def apply_unassigned_payments(
         .agg(*named(amount="max(invoice_amount - amount_paid)", due_date="min(due_date)"))
     )
     entries = reusable(credits.unionByName(debts, allowMissingColumns=True).dropna(subset=ACCOUNT))
-    by_account = Grouping.measure(entries, *ACCOUNT)
+    own_payment = "IF(is_debt, NULL, struct(payment_id, ends_at))"
+    own_debt = "IF(is_debt, struct(invoice_num, ends_at), NULL)"
 
-    # Debts have no paid_at and sort after the payments, so each knows whether any money reaches it.
-    stretches = (
-        OrderedGroups.of(entries, by_account, "paid_at", "payment_id", "due_date", "invoice_num")
+    # Debts have no paid_at and sort after the payments, so each knows whether money reaches it.
+    turns = "paid_at", "payment_id", "due_date", "invoice_num"
+    overlaps = (
+        OrderedGroups.of(entries, Grouping.measure(entries, *ACCOUNT), *turns)
         .derive(is_debt="payment_id IS NULL")
         .with_running_sums(paid="IF(is_debt, 0, amount)", owed="IF(is_debt, amount, 0)")
         .derive(ends_at="IF(is_debt, owed, paid)", starts_at="IF(is_debt, owed, paid) - amount")
-        .rows.where("starts_at < paid")
-    )
-    own_payment = "IF(is_debt, NULL, struct(payment_id, ends_at))"
-    own_debt = "IF(is_debt, struct(invoice_num, ends_at), NULL)"
-    overlaps = (
-        OrderedGroups.of(stretches, by_account, "starts_at", "is_debt")
+        .where("starts_at < paid")
+        .reordered("starts_at", "is_debt")
         .with_previous(payment=own_payment, debt=own_debt)
         .derive(payment=f"coalesce({own_payment}, payment)", debt=f"coalesce({own_debt}, debt)")
         .derive(filled_to="least(payment.ends_at, debt.ends_at)")

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from duebook.enrichment.rules import IS_HELD, IS_PAID, IS_UNSETTLED, NOT_VOIDED
 from duebook.functions.expressions import derive, flag, literal, named
 from duebook.functions.money import as_total, to_usd, total
+from duebook.functions.text import strip
 from duebook.operators.budget import select_within_budget
 from duebook.operators.grouping import Grouping
+from duebook.operators.ordered import sort_evenly
 from duebook.settings import REPORTING_DATE
 from duebook.sources.scratch import reusable
 
@@ -39,6 +41,34 @@ def cash_requirements(invoices: DataFrame, snapshot: date = REPORTING_DATE) -> D
     )
 
 
+def open_order_commitments(invoices: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """What each company has ordered but not yet been billed for, per currency.
+
+    This cash is still to come on top of the unpaid invoices. Only invoices in the order's currency
+    and from its vendor use it up. An order without a limit is counted but adds no amount.
+    """
+    keys = ["po_number", "vendor_num", "currency"]
+    billed = (
+        derive(invoices.where(NOT_VOIDED), po_number=strip("po_number"))
+        .groupBy(*keys)
+        .agg(*named(billed="sum(invoice_amount)"))
+    )
+    measures = named(
+        open_orders="count(remaining)",
+        unbilled_orders="count_if(remaining IS NOT NULL AND billed IS NULL)",
+        unlimited_orders="count_if(remaining IS NULL)",
+        open_amount=total("remaining"),
+        oldest_order_date="min(order_date)",
+    )
+    return (
+        purchase_orders.join(billed, keys, "left")
+        .transform(derive, remaining="order_amount - coalesce(billed, 0)")
+        .where("remaining > 0 OR remaining IS NULL")
+        .groupBy("company_code", "currency")
+        .agg(*measures)
+    )
+
+
 def discount_opportunities(enriched: DataFrame, snapshot: date = REPORTING_DATE) -> DataFrame:
     """The unpaid invoices whose discount can still be taken, nearest deadline first."""
     figures = named(
@@ -52,7 +82,7 @@ def discount_opportunities(enriched: DataFrame, snapshot: date = REPORTING_DATE)
         .select("invoice_num", "vendor_name", "discount_due_date", *figures)
         .where("days_left >= 0")
         .transform(reusable)
-        .orderBy("days_left", F.desc("discount_usd"), "invoice_num")
+        .transform(sort_evenly, "days_left", F.desc("discount_usd"), "invoice_num")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from duebook.enrichment.rules import IS_HELD, IS_PAID, IS_UNSETTLED
 from duebook.functions.expressions import derive, first_match, flag, literal, named
 from duebook.functions.text import match_key
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
 from duebook.operators.top import top_per_group
 from duebook.schema import MONEY
@@ -59,8 +59,7 @@ def _open_bills(invoices: DataFrame, lumps: DataFrame) -> DataFrame:
     )
     unsettled = invoices.where(f"{IS_UNSETTLED} AND invoice_num IS NOT NULL")
     return (
-        Grouping.measure(unsettled, "vendor_num")
-        .join(unsettled, lumps.select("vendor_num").distinct(), "left_semi")
+        join_lookup(unsettled, lumps.select("vendor_num").distinct(), ["vendor_num"], "left_semi")
         .groupBy("vendor_num", "invoice_num")
         .agg(*details)
         .transform(derive, bill="struct(invoice_num, balance)")

@@ -14,6 +14,12 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return bank.payment_reconciliation(ledger.invoices, ledger.payments)
 
 
+def double_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoices that the bank paid twice, with the amount to reclaim."""
+    ledger = Ledger(spark, folder)
+    return bank.double_payments(ledger.invoices, ledger.payments)
+
+
 def apply_unassigned_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The payments that name no invoice, applied to each vendor's oldest debts."""
     payments = Ledger(spark, folder).payments
@@ -31,6 +37,12 @@ def cash_requirements(spark: SparkSession, folder: str) -> DataFrame:
     return cash.cash_requirements(dated_invoices(spark, folder))
 
 
+def open_order_commitments(spark: SparkSession, folder: str) -> DataFrame:
+    """The approved order amounts that have not been billed yet, per company and currency."""
+    ledger = Ledger(spark, folder)
+    return cash.open_order_commitments(ledger.invoices, ledger.purchase_orders)
+
+
 def discount_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     """The early-payment discounts that can still be taken."""
     return cash.discount_opportunities(assess_discounts(aged_invoices(spark, folder)))
@@ -56,6 +68,11 @@ def payables_rollforward(spark: SparkSession, folder: str) -> DataFrame:
     return balances.payables_rollforward(converted_invoices(spark, folder))
 
 
+def month_end_accruals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's billed but unposted invoices at each of the last 18 month ends."""
+    return balances.month_end_accruals(converted_invoices(spark, folder))
+
+
 def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:
     """The unrealised loss on unpaid foreign balances, per company and currency."""
     rates = Ledger(spark, folder).market_rates
