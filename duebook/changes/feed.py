@@ -17,5 +17,5 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 
 
 def timelines(changes: DataFrame) -> OrderedGroups:
-    """Each invoice number's changes in the order in which they happened. Copies lie side by side."""
+    """Each invoice number's changes in the order in which they happened, copies side by side."""
     return OrderedGroups.of(changes, Grouping.measure(changes, "invoice_num"), *CHANGE_ORDER)

@@ -50,9 +50,10 @@ def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
 
 
 def status_spells(changes: DataFrame) -> DataFrame:
-    """Each unbroken stay of an invoice in one status: ``started_at`` and, unless ongoing, ``ended_at``.
+    """Each unbroken stay of an invoice in one status, from ``started_at`` to ``ended_at``.
 
-    ``update_id`` is that of its first change. A delete or a null status ends a stay and begins none.
+    The end is null while it goes on, and ``update_id`` is that of its first change. A delete or a
+    null status ends a stay and begins none.
     """
     statuses = changes.select(
         "invoice_num", *CHANGE_ORDER, *named(status=f"IF({IS_DELETE}, NULL, status)")
@@ -103,7 +104,9 @@ def aging_migration(enriched: DataFrame, changes: DataFrame, later: date) -> Dat
         changes.where(f"date(changed_at) <= {literal(later)}").transform(derive, changed_to=state)
     ).select("invoice_num", "changed_to")
     opening = enriched.where(IS_UNSETTLED).select(
-        "invoice_num", "outstanding_amount_usd", *named(from_bucket="aging_bucket", aged_to=bucket_then)
+        "invoice_num",
+        "outstanding_amount_usd",
+        *named(from_bucket="aging_bucket", aged_to=bucket_then),
     )
     of_bucket = "sum(invoice_count) OVER (PARTITION BY from_bucket)"
     return (

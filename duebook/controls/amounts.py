@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from duebook.enrichment.rules import NOT_VOIDED
 from duebook.functions.expressions import derive, first_match, flag, named
 from duebook.functions.money import as_total
-from duebook.functions.text import strip
+from duebook.functions.text import has_content, strip
 from duebook.operators.grouping import Grouping
 from duebook.operators.ordered import OrderedGroups, with_cumulative_sum
 from duebook.schema import MONEY
@@ -45,12 +45,8 @@ def po_billing_check(invoices: DataFrame, purchase_orders: DataFrame) -> DataFra
     ``billed_to_date`` adds up the order's invoices that pass the first three tests, through this
     one's posting date. Undated invoices count as posted last. Needs parsed dates.
     """
-    billed = (
-        invoices.where(NOT_VOIDED)
-        .select("invoice_num", "po_number", "invoice_amount", "vendor_num", "currency", "posting_date")
-        .transform(derive, po_number=strip("po_number"))
-        .where("po_number != ''")
-    )
+    billed = invoices.where(f"{NOT_VOIDED} AND {has_content('po_number')}")
+    billed = derive(billed, po_number=strip("po_number"))
     orders = purchase_orders.selectExpr(
         "po_number", "order_amount", "struct(vendor_num, currency) AS agreed"
     )

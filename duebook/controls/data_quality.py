@@ -78,7 +78,8 @@ def column_profile(invoices: DataFrame, settings: Settings = DEFAULT_SETTINGS) -
         return f"sum(IF({condition}, occurrences, 0))"
 
     is_text, is_date = one_of("column_name", texts), one_of("column_name", DATE_COLUMNS)
-    unparsed = f"{is_date} AND value IS NOT NULL AND {parse_date('value', settings.date_format)} IS NULL"
+    parsed = parse_date("value", settings.date_format)
+    unparsed = f"{is_date} AND value IS NOT NULL AND {parsed} IS NULL"
     blank = f"NOT {has_content('value')}"
     measures = named(
         null_count=occurrences("value IS NULL"),

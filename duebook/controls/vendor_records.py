@@ -78,5 +78,5 @@ def similar_vendor_names(vendors: DataFrame, threshold: Fraction = NAME_SIMILARI
         .join(records.toDF("one", "name_a"), "name_a")
         .join(records.toDF("other", "name_b"), "name_b")
         .where("name_a != name_b OR one < other")
-        .selectExpr("least(one, other) AS vendor_a", "greatest(one, other) AS vendor_b", "similarity")
+        .select(*named(vendor_a="least(one, other)", vendor_b="greatest(one, other)"), "similarity")
     )

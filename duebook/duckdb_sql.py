@@ -21,4 +21,5 @@ def _expand(path: Path) -> str:
     template = Template(path.read_text(encoding="utf-8"))
     candidates = [*Path(__file__).parent.rglob("*.sql"), *path.parent.glob("*.sql")]
     statements = {candidate.stem: candidate for candidate in candidates}
-    return template.substitute({name: _expand(statements[name]) for name in template.get_identifiers()})
+    included = {name: _expand(statements[name]) for name in template.get_identifiers()}
+    return template.substitute(included)

@@ -38,4 +38,4 @@ def month_index(day: str) -> str:
 
 def whole_seconds_between(start: str, end: str) -> str:
     """The seconds from one timestamp to a later one, rounded down."""
-    return f"({end} - {start}) div INTERVAL 1 SECOND"
+    return f"(({end} - {start}) div INTERVAL 1 SECOND)"

@@ -29,7 +29,7 @@ def literal(value: str | int | float | date) -> str:
 
 def one_of(value: str, choices: Iterable[str | int]) -> str:
     """Whether the value is among the choices; null if the value is."""
-    return f"{value} IN ({', '.join(map(literal, choices))})"
+    return f"({value} IN ({', '.join(map(literal, choices))}))"
 
 
 def array_of(values: Iterable[str | int]) -> str:

@@ -8,7 +8,7 @@ from duebook.schema import MONEY, MONEY_TOTAL
 
 def reporting_rate(currency: str, rates: Mapping[str, float]) -> str:
     """Dollars per unit of the currency: 1 for a code without a rate, null without a code."""
-    known = [(f"{currency} = {literal(code)}", literal(float(rate))) for code, rate in rates.items()]
+    known = [(f"{currency} = {literal(code)}", literal(float(rates[code]))) for code in rates]
     return first_match([*known, (f"{currency} IS NOT NULL", "1D")])
 
 
@@ -32,5 +32,5 @@ def as_total(amount: str) -> str:
 
 
 def total(amount: str, where: str | None = None) -> str:
-    """The sum of the amounts, optionally of some rows only. It is 0 when there is nothing to add."""
+    """The sum of the amounts, optionally of some rows only. With nothing to add, it is 0."""
     return as_total(f"sum(IF({where}, {amount}, NULL))" if where else f"sum({amount})")

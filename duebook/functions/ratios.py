@@ -6,7 +6,7 @@ def _rounded_ratio(numerator: str, denominator: str, places: int, scale: int = 1
     # A floating-point quotient could fall on either side of an exact half.
     shift = 10 ** (places + 1)
     digits = f"CAST({numerator} AS decimal(30,2)) * {scale * shift} div nullif({denominator}, 0)"
-    return f"round({digits}, -1) / {shift}D"
+    return f"(round({digits}, -1) / {shift}D)"
 
 
 def percentage(part: str, whole: str, places: int = 1) -> str:

@@ -9,7 +9,7 @@ _OUTER_WHITE_SPACE = literal(r"(?U)^\s+|(?<!\s)\s+\z")
 
 def has_content(text: str) -> str:
     """Whether the text holds anything but white space; null if the text is."""
-    return f"{text} RLIKE {_VISIBLE_CHARACTER}"
+    return f"({text} RLIKE {_VISIBLE_CHARACTER})"
 
 
 def strip(text: str) -> str:
@@ -18,5 +18,5 @@ def strip(text: str) -> str:
 
 
 def match_key(text: str) -> str:
-    """What survives retyping: the ASCII letters and digits, in upper case. Null if there are none."""
+    """What survives retyping: the ASCII letters and digits in upper case, or null without any."""
     return f"nullif(upper(regexp_replace({text}, {_NOT_ASCII_ALPHANUMERIC}, '')), '')"

@@ -55,9 +55,11 @@ def _profiles(binned: DataFrame) -> DataFrame:
     """Per vendor and aspect, a map from each bin that the vendor uses to that bin's rarity."""
     uses = binned.selectExpr("vendor_num", f"explode(array({', '.join(ASPECTS)})) AS bin")
     aspect = f"bin div {_BINS}"
+    overall_share = f"count(*) / sum(count(*)) OVER (PARTITION BY {aspect})"
+    # One row per bin, which bounds the broadcast.
     priors = (
         uses.groupBy("bin")
-        .agg(*named(prior=f"{_PRIOR_INVOICES} * count(*) / sum(count(*)) OVER (PARTITION BY {aspect})"))
+        .agg(*named(prior=f"{_PRIOR_INVOICES} * {overall_share}"))
         .transform(derive, top_prior=f"max(prior) OVER (PARTITION BY {aspect})")
     )
     usual = f"greatest(max(support) OVER (PARTITION BY vendor_num, {aspect}), top_prior)"

@@ -41,7 +41,7 @@ class EffectsModel:
     prior_rows: float
 
     def fit(self, rows: DataFrame, target: str) -> None:
-        """Learn the target from the rows where it is not null, in one pass over them, and store it."""
+        """Learn the target in one pass over the rows where it is not null, and store the model."""
         cells = materialize(
             derive(rows, _target=f"double({target})", **self._keys)
             .where("_target IS NOT NULL")
@@ -63,7 +63,8 @@ class EffectsModel:
         scored = derive(rows, _score="0D", **self._keys)
         for level, key in enumerate(self._keys):
             scored = _add_effects(scored, key, reader.parquet(self._table(level)))
-        return derive(scored, **{name: self.link.to_mean.format("_score")}).drop("_score", *self._keys)
+        predicted = derive(scored, **{name: self.link.to_mean.format("_score")})
+        return predicted.drop("_score", *self._keys)
 
     @property
     def _keys(self) -> dict[str, str]:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.expressions import derive, literal, named
 from duebook.functions.text import match_key
 from duebook.operators.grouping import join_lookup
+from duebook.sources.scratch import store
 
 # Business names tend to run "<proper name> <trade> <legal form>", so the second word hints at the
 # trade of a vendor that has no history yet.
@@ -28,7 +29,7 @@ class ExpenseTypeModel:
     """
 
     def __init__(self, folder: str):
-        self._folder = folder
+        self._table = f"{folder}/clues"
 
     def fit(self, invoices: DataFrame) -> "ExpenseTypeModel":
         """Learn from the invoices that have an expense type, and store the model."""
@@ -46,19 +47,18 @@ class ExpenseTypeModel:
             .groupBy("clue", "value")
             .agg(*named(suggestion=suggestion))
         )
-        model.write.parquet(self._folder, mode="overwrite")
+        store(model, self._table)
         return self
 
     def score(self, invoices: DataFrame) -> DataFrame:
         """Add ``suggested_expense_type`` and ``confidence``; null only if nothing was learned."""
-        model = invoices.sparkSession.read.schema(_LAYOUT).parquet(self._folder)
-        joined = derive(invoices, **{f"_{clue}": value for clue, value in CLUES.items()})
-        for clue in CLUES:
-            lookup = model.where(f"clue = {literal(clue)}").selectExpr(
-                f"value AS _{clue}", f"suggestion AS _by_{clue}"
-            )
-            joined = join_lookup(joined, lookup, [f"_{clue}"], "left")
-        surest = f"greatest({', '.join(f'_by_{clue}' for clue in CLUES)})"
+        model = invoices.sparkSession.read.schema(_LAYOUT).parquet(self._table)
+        scored = derive(invoices, _best="NULL")
+        for clue, value in CLUES.items():
+            lookup = model.where(f"clue = {literal(clue)}").select("value", "suggestion")
+            keyed = derive(scored, _value=value)
+            joined = join_lookup(keyed, lookup.toDF("_value", "_offer"), ["_value"], "left")
+            scored = derive(joined, _best="greatest(_best, _offer)").drop("_value", "_offer")
         return derive(
-            joined, suggested_expense_type=f"{surest}.expense_type", confidence=f"{surest}.confidence"
-        ).drop(*[f"{prefix}{clue}" for clue in CLUES for prefix in ("_", "_by_")])
+            scored, suggested_expense_type="_best.expense_type", confidence="_best.confidence"
+        ).drop("_best")

@@ -36,7 +36,9 @@ def late_payment_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each recent invoice's probability of being paid late."""
     past, recent = _past_and_recent(spark, folder)
     scored = LatePaymentModel(scratch_folder(spark)).fit(past).score(recent)
-    return scored.select("invoice_num", "vendor_num", *named(paid_late=PAID_LATE), "late_probability")
+    return scored.select(
+        "invoice_num", "vendor_num", *named(paid_late=PAID_LATE), "late_probability"
+    )
 
 
 def payment_date_prediction(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from duebook.functions.expressions import derive, named
 from duebook.sources.scratch import materialize
 
+_MEAN_SIZE = "try_divide(double(sum(abs(invoice_amount_usd))), count(invoice_amount_usd))"
+
 FEATURES = {
     "log_invoices": "ln(count(*))",
-    "log_amount": "coalesce(log1p(double(sum(abs(invoice_amount_usd))) / count(invoice_amount_usd)), 0)",
+    "log_amount": f"coalesce(log1p({_MEAN_SIZE}), 0)",
     "late_share": "count_if(late_payment_flag) / count(*)",
     "overdue_share": "count_if(is_overdue) / count(*)",
 }
@@ -24,12 +26,12 @@ def vendor_segments(enriched: DataFrame, segments: int = 5, seed: int = 0) -> Da
     vendors = materialize(
         enriched.where("vendor_num IS NOT NULL").groupBy("vendor_num").agg(*named(**FEATURES))
     )
-    moments = {name: f"struct(avg({name}) AS mean, stddev_pop({name}) AS spread)" for name in FEATURES}
+    moments = {x: f"struct(avg({x}) AS mean, stddev_pop({x}) AS spread)" for x in FEATURES}
     overall = vendors.agg(*named(vendors="count(*)", **moments)).first()
     if not overall.vendors:
         return derive(vendors, segment="0")
 
-    scaled = [(F.col(name) - overall[name].mean) / (overall[name].spread or 1.0) for name in FEATURES]
+    scaled = [(F.col(x) - overall[x].mean) / (overall[x].spread or 1.0) for x in FEATURES]
     points = vendors.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

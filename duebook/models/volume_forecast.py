@@ -19,7 +19,7 @@ _KIND_OF_DAY = f"weekday(day) + IF(datediff(last_day(day), day) < {_CLOSING_DAYS
 def forecast_invoice_volume(invoices: DataFrame, first_day: date, days: int) -> DataFrame:
     """Each company's forecast for ``days`` days, learned only from postings before the first.
 
-    Beside it stand the actual count, as far as there is one, and the plain mean of the last 28 days.
+    Beside it stand the actual count, as far as there is one, and the mean of the last 28 days.
 
     A forecast is the company's level over the last eight weeks, times a weight for the kind of day:
     its weekday, and whether it is one of the month's last three. The weights come from the last

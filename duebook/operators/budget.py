@@ -39,20 +39,20 @@ def select_within_budget(items: DataFrame, grouping: Grouping, order: Sequence[s
 
 
 def _spend_half(pending: DataFrame, grouping: Grouping, order: Sequence[str]) -> DataFrame:
-    """Decide each group's items up to its first surprise, after which at most half of ``_left`` is.
+    """Decide each group's items up to its first surprise, which leaves under half of ``_left``.
 
     An item is cheap if it costs at most half of what is left at the start. The guess is that cheap
     items fit and others do not. The first item to prove it wrong is the surprise: a cheap one that
     does not fit, or a dear one that does. Later items stay undecided if they are still affordable.
     """
-    surprise = "IF(_cheap = _fits, NULL, struct(_turn AS turn, _before - IF(_fits, cost, 0) AS rest))"
+    aftermath = "struct(_turn AS turn, _before - IF(_fits, cost, 0) AS rest)"
     guessed = (
         OrderedGroups.of(pending, grouping, *order)
         .derive(_cheap="cost * 2 <= _left")
         .with_running_sums(_turn="1", _cheap_costs="IF(_cheap, cost, 0)")
         .derive(_before="_left - _cheap_costs + IF(_cheap, cost, 0)")
         .derive(_fits="cost <= _before")
-        .with_running_minimums(_surprise=surprise)
+        .with_running_minimums(_surprise=f"IF(_cheap = _fits, NULL, {aftermath})")
     )
     cases = [
         ("_surprise IS NULL OR _turn = _surprise.turn", "_fits"),

@@ -39,11 +39,12 @@ def close_pairs(rows: DataFrame, block: Sequence[str]) -> DataFrame:
         .distinct()
         .transform(derive, size="length(text)", chunks=f"{MAX_EDITS} + int(log10(block_rows / 2))")
     )
-    shorter = _signed(crowded, _UNCHANGED).selectExpr("signature", "struct(id, text, size) AS a", *block)
-    longer = _signed(crowded, _ALIGNMENTS).selectExpr("signature", "struct(id, text, size) AS b", *block)
+    keys = ["signature", *block]
+    shorter = _signed(crowded, _UNCHANGED).selectExpr(*keys, "struct(id, text, size) AS a")
+    longer = _signed(crowded, _ALIGNMENTS).selectExpr(*keys, "struct(id, text, size) AS b")
     # Spark's size estimates ignore explode, so without the hint it might broadcast the signatures.
     return (
-        shorter.join(longer.hint("merge"), ["signature", *block])
+        shorter.join(longer.hint("merge"), keys)
         .where("a.size < b.size AND a.id != b.id OR a.size = b.size AND a.id < b.id")
         .transform(derive, distance=f"levenshtein(a.text, b.text, {MAX_EDITS})")
         .where("distance >= 0")
@@ -62,11 +63,12 @@ def _signed(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
     before = f"substr(text, 1, {start('one')})"
     between = f"substr(text, 1 + {start('one + 1')} + shift, {start('two')} - {start('one + 1')})"
     after = f"substr(text, 1 + {start('two + 1')} + longer_by)"
-    ways = ", ".join(f"struct({longer} AS longer_by, {shift} AS shift)" for longer, shift in alignments)
+    signature = f"xxhash64({partner_size}, one, two, {before}, {between}, {after})"
+    ways = ", ".join(f"struct({longer_by}, {shift})" for longer_by, shift in alignments)
     return (
         texts.selectExpr("*", "explode(sequence(0, chunks - 2)) AS one")
         .selectExpr("*", "explode(sequence(one + 1, chunks - 1)) AS two")
-        .selectExpr("*", f"inline(array({ways}))")
+        .selectExpr("*", f"inline(array({ways})) AS (longer_by, shift)")
         .where("shift = 0 OR two > one + 1")
-        .transform(derive, signature=f"xxhash64({partner_size}, one, two, {before}, {between}, {after})")
+        .transform(derive, signature=signature)
     )

@@ -35,7 +35,7 @@ class Grouping:
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Grouping":
-        """Find the keys that hold more than a task's worth of rows and more than a partition's share.
+        """Find the keys with more than a task's worth of rows and a partition's share of them.
 
         This runs one job unless the input is small, so pass rows that are cheap to scan. The result
         also serves for anything derived from them. By definition there are fewer hot keys than
@@ -86,12 +86,15 @@ class Grouping:
         over = f"OVER ({self.partition_clause})"
         return derive(rows, **{name: f"{call} {over}" for name, call in aggregates.items()})
 
-    def _salted_join(self, rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+    def _salted_join(
+        self, rows: DataFrame, lookup: DataFrame, on: list[str], how: str
+    ) -> DataFrame:
         if self.hot:
             # Unlike a random salt, the partition number is the same when a lost task runs again.
             salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
             rows = derive(rows, _salt=f"IF({self.is_hot}, spark_partition_id() % {salts}, 0)")
-            lookup = derive(lookup, _salt=f"explode(sequence(0, IF({self.is_hot}, {salts - 1}, 0)))")
+            last_salt = f"IF({self.is_hot}, {salts - 1}, 0)"
+            lookup = derive(lookup, _salt=f"explode(sequence(0, {last_salt}))")
             on = [*on, "_salt"]
         repeated = [key for key in self.keys if key not in on]
         return rows.join(lookup.drop(*repeated), on, how).drop("_salt")
@@ -100,7 +103,7 @@ class Grouping:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like ``Grouping.join``, but looks for hot keys only if the lookup is too large to broadcast."""
+    """Like ``Grouping.join``, but looks for hot keys only if the lookup cannot be broadcast."""
     if is_small(rows) or fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     return Grouping.measure(rows, *keys).join(rows, lookup, how)

@@ -40,7 +40,7 @@ def run_analysis(
 ) -> DataFrame:
     """Write the eight reports on the enriched CSV at ``source``, and return their manifest.
 
-    The invoices stay available to SQL as ``ap_data``. Repeated numbers draw a warning but all count.
+    The invoices stay available to SQL as ``ap_data``. Repeated numbers only draw a warning.
 
     Raises:
         FileNotFoundError: If the enrichment job has not written ``source`` yet.

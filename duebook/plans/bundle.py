@@ -18,7 +18,7 @@ FILE_FORMATS = ("parquet", "csv")
 
 @dataclass(frozen=True)
 class Report:
-    """A function of enriched invoices, its title, and the column whose sum lets a reader check it."""
+    """A function of enriched invoices, its title, and the column whose sum serves to check it."""
 
     build: Callable[[DataFrame], DataFrame]
     title: str

@@ -89,9 +89,9 @@ def _neighbours(current: DataFrame, touched: DataFrame) -> DataFrame:
     ``is_affected``. The period before is read only to be compared with.
     """
     periods = reusable(
-        touched.selectExpr("vendor_num", f"{_PERIOD} AS touched", "explode(array(-1, 0, 1)) AS step")
-        .groupBy("vendor_num", *named(period="touched + step"))
+        derive(touched, step="explode(array(-1, 0, 1))")
+        .groupBy("vendor_num", *named(period=f"{_PERIOD} + step"))
         .agg(*named(is_affected="max(step) >= 0"))
     )
-    rows = current.selectExpr(*_CARRIED, "duplicate_risk_flag AS was_flagged", f"{_PERIOD} AS period")
+    rows = current.select(*_CARRIED, *named(was_flagged="duplicate_risk_flag", period=_PERIOD))
     return join_lookup(rows, periods, ["vendor_num", "period"]).drop("period")

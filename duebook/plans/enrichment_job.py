@@ -39,10 +39,12 @@ def run_enrichment(
 
     Raises:
         ValueError: Before any work, if required columns are missing or if replacing the target
-            would destroy the source.
+            would destroy the source or anything else but an earlier output.
     """
-    if Location(spark, target).contains(Location(spark, source)):
+    output = Location(spark, target)
+    if output.contains(Location(spark, source)):
         raise ValueError(f"The output folder {target} would replace the input {source}.")
+    output.require_replaceable()
     invoices = reusable(parse_dates(read_invoice_csv(spark, source), settings))
     if codes := listing(unknown_currencies(invoices, settings).orderBy("currency")):
         log.warning("Currencies without a rate are converted at 1: %s", codes)

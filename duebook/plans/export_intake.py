@@ -39,7 +39,8 @@ class ExportIntake:
             accepted = self._files.read().where("is_valid").select("file_name")
             lines = join_lookup(lines, accepted, ["file_name"], "left_anti")
         name = f"{len(earlier_loads):08d}"
-        records = derive(parse_records(lines), outcome="IF(reason IS NULL, 'accepted', 'quarantined')")
+        outcome = "IF(reason IS NULL, 'accepted', 'quarantined')"
+        records = derive(parse_records(lines), outcome=outcome)
         self._records.write(name, records, partition_by=["outcome"])
         self._files.write(name, derive(check_headers(lines), load_name=literal(name)))
 

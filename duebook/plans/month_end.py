@@ -16,6 +16,7 @@ from duebook.reports.questions import exception_summary
 from duebook.schema import require_columns
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.filesystem import Location
+from duebook.sources.scratch import store
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +93,7 @@ class _Run:
         return self._invoices.sparkSession.read.parquet(self._partition("enriched", snapshot))
 
     def _write(self, rows: DataFrame, table: str, snapshot: date) -> None:
-        rows.write.parquet(self._partition(table, snapshot), mode="overwrite")
+        store(rows, self._partition(table, snapshot))
 
     def _partition(self, table: str, snapshot: date) -> str:
         return f"{self._folder}/{table}/snapshot_date={snapshot}"

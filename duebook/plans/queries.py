@@ -61,7 +61,7 @@ def merge_invoice_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Balances, duplicate flags and issues in an enriched table that the change feed has updated."""
+    """Balances, duplicate flags and issues in an enriched table updated from the change feed."""
     ledger = Ledger(spark, folder)
     table = EnrichedTable(spark, scratch_folder(spark), DEFAULT_SETTINGS.at(FOLLOW_UP_DATE))
     table.load(ledger.invoices)

@@ -86,7 +86,7 @@ def review_blocked_monitor(enriched: DataFrame) -> DataFrame:
 
 
 def exception_worklist(enriched: DataFrame, length: int = 25) -> DataFrame:
-    """Each company's and cost center's most pressing unsettled exceptions: by urgency, then size."""
+    """The most pressing unsettled exceptions per company and cost center: by urgency, then size."""
     pressing_first = "urgency_sort, balance_usd DESC, invoice_num NULLS LAST, issue_type"
     exceptions = derive(
         enriched.where(f"is_exception AND {IS_UNSETTLED}"), balance_usd="outstanding_amount_usd"

@@ -17,20 +17,18 @@ def payment_percentiles(enriched: DataFrame, accuracy: int = 2000) -> DataFrame:
     Each estimate is one of the group's n values, at most n / ``accuracy`` places from the true one.
     """
     measures = ("days_to_pay", "invoice_amount_usd")
-    summaries = {
-        measure: (
-            f"struct(count({measure}) AS value_count,"
-            f" percentile_approx(double({measure}), array(0.5, 0.9, 0.99), {accuracy}) AS estimates)"
-        )
-        for measure in measures
-    }
+
+    def summary(measure: str) -> str:
+        estimates = f"percentile_approx(double({measure}), array(0.5, 0.9, 0.99), {accuracy})"
+        return f"struct(count({measure}) AS value_count, {estimates} AS estimates)"
+
     percentiles = named(
         p50="summary.estimates[0]", p90="summary.estimates[1]", p99="summary.estimates[2]"
     )
     return (
         enriched.where(IS_PAID)
         .groupBy("expense_type")
-        .agg(*named(**summaries))
+        .agg(*named(**{measure: summary(measure) for measure in measures}))
         .unpivot("expense_type", measures, "measure", "summary")
         .select("expense_type", "measure", "summary.value_count", *percentiles)
         .where("value_count > 0")

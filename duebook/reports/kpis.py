@@ -10,7 +10,7 @@ from duebook.functions.ratios import mean, percentage
 
 
 def kpi_summary(enriched: DataFrame) -> DataFrame:
-    """One row on spend, overdue exposure, payment speed, discounts, order matching and exceptions."""
+    """One row on spend, overdue exposure, payment speed, discounts, orders and exceptions."""
     return enriched.agg(*kpi_measures())
 
 

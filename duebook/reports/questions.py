@@ -1,4 +1,4 @@
-"""The eight standing business questions. Each takes enriched invoices and returns a sorted report."""
+"""The eight standing business questions. Each turns enriched invoices into a sorted report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def late_payment_frequency(enriched: DataFrame) -> DataFrame:
         punctuality(enriched, "vendor_name")
         .where("late > 0")
         .select("vendor_name", *columns, "avg_days_to_pay")
-        .orderBy(F.desc("late_rate_pct"), "vendor_name")
+        .orderBy(F.desc("late_rate_pct"), F.asc_nulls_last("vendor_name"))
     )
 
 
@@ -54,7 +54,7 @@ def days_to_pay_by_expense(enriched: DataFrame) -> DataFrame:
         enriched.where(f"{IS_PAID} AND days_to_pay IS NOT NULL")
         .groupBy("expense_type")
         .agg(*measures)
-        .orderBy("avg_days_to_pay", "expense_type")
+        .orderBy("avg_days_to_pay", F.asc_nulls_last("expense_type"))
     )
 
 
@@ -70,7 +70,7 @@ def overdue_by_cost_center(enriched: DataFrame) -> DataFrame:
         enriched.where("is_overdue")
         .groupBy("cost_center")
         .agg(*measures)
-        .orderBy(F.desc("overdue_exposure_usd"), "cost_center")
+        .orderBy(F.desc("overdue_exposure_usd"), F.asc_nulls_last("cost_center"))
     )
 
 
@@ -92,7 +92,7 @@ def pareto_vendor_spend(enriched: DataFrame) -> DataFrame:
     return derive(
         ranked.select("vendor_name", "total_spend_usd", *shares),
         in_top_80=f"IF(cumulative_pct <= {PARETO_SHARE_PCT}, 'Yes', 'No')",
-    ).orderBy(F.desc("total_spend_usd"), "vendor_name")
+    ).orderBy(F.desc("total_spend_usd"), F.asc_nulls_last("vendor_name"))
 
 
 def missed_discount_by_vendor(enriched: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def missed_discount_by_vendor(enriched: DataFrame) -> DataFrame:
         enriched.where("is_discount_eligible")
         .groupBy("vendor_name")
         .agg(*measures)
-        .orderBy(F.desc("value_missed_usd"), "vendor_name")
+        .orderBy(F.desc("value_missed_usd"), F.asc_nulls_last("vendor_name"))
     )
 
 
@@ -130,7 +130,7 @@ def longest_blocked_invoices(enriched: DataFrame) -> DataFrame:
         enriched.where("status = 'Blocked'")
         .select("invoice_num", "vendor_name", "expense_type", *columns)
         .transform(reusable)
-        .transform(sort_evenly, F.desc("days_blocked"), "invoice_num")
+        .transform(sort_evenly, F.desc("days_blocked"), F.asc_nulls_last("invoice_num"))
     )
 
 

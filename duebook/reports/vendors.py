@@ -14,7 +14,7 @@ from duebook.sources.scratch import reusable
 
 
 def vendor_scorecard(enriched: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Each vendor's spend rank, punctuality, discount capture, order matching and commonest issue."""
+    """Each vendor's spend rank, punctuality, discount capture, order matching and top issue."""
     per_issue = named(
         invoices="count(*)",
         spend="sum(invoice_amount_usd)",
@@ -33,11 +33,11 @@ def vendor_scorecard(enriched: DataFrame, vendors: DataFrame) -> DataFrame:
         on_time_rate_pct=percentage("sum(paid - late)", "sum(paid)"),
         discount_capture_rate_pct=percentage("sum(captured)", "sum(captured + missed)"),
         first_pass_rate_pct=percentage("sum(first_pass)", "sum(po_based)"),
-        top_issue="min_by(issue_type, struct(-invoices, issue_type)) FILTER (WHERE issue_type != '')",
+        top_issue="min_by(issue_type, struct(-invoices, issue_type)) FILTER (WHERE is_exception)",
     )
     scores = reusable(
         enriched.where("vendor_num IS NOT NULL")
-        .groupBy("vendor_num", "issue_type")
+        .groupBy("vendor_num", "is_exception", "issue_type")
         .agg(*per_issue)
         .groupBy("vendor_num")
         .agg(*per_vendor)

@@ -1 +1 @@
-"""Reading and writing: ledger tables, CSV exports, and the folders in which jobs keep their work."""
+"""Reading and writing: ledger tables, CSV exports, and the folders where jobs keep their work."""

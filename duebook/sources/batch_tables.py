@@ -89,7 +89,7 @@ class UpsertTable:
         return bool(self._initial.batches())
 
     def load(self, rows: DataFrame) -> None:
-        """Store the initial rows unless there are some already. Their keys may repeat or be null."""
+        """Store the initial rows, unless that has been done. Their keys may repeat or be null."""
         self._initial.append("all", rows)
 
     def labels(self) -> list[str]:

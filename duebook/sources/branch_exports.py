@@ -25,7 +25,7 @@ _UNMARKED_LINE = f"IF(startswith(line_text, {_BYTE_ORDER_MARK}), substr(line_tex
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at a path as rows of ``file_name`` (in full), ``line_no`` and ``line_text``."""
+    """Text files as rows of ``file_name`` (the full path), ``line_no`` and ``line_text``."""
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block",
@@ -54,24 +54,21 @@ def check_headers(lines: DataFrame) -> DataFrame:
 def parse_records(lines: DataFrame) -> DataFrame:
     """The records of all files with a valid header, in the 27 typed invoice columns.
 
-    A record that cannot be trusted has a ``reason`` and keeps its ``line_text``; for all others both
-    are null. Empty lines and repeats of the header are no records.
+    A record that cannot be trusted has a ``reason`` and keeps its ``line_text``; for all others
+    both are null. Empty lines and repeats of the header are no records.
     """
+    places = f"transform({array_of(TYPED_INVOICE)}, name -> int(array_position(names, name)) - 1)"
     layouts = (
         _headers(lines)
         .where("size(missing) = 0")
-        .selectExpr(
-            "file_name",
-            "header",
-            "size(names) AS width",
-            f"transform({array_of(TYPED_INVOICE)}, n -> int(array_position(names, n)) - 1) AS places",
-        )
+        .select("file_name", "header", *named(width="size(names)", places=places))
     )
     body = on_all_cores(lines.where("line_no != 1 AND line_text != ''"))
     fields = {name: f"get(fields, places[{index}])" for index, name in enumerate(TYPED_INVOICE)}
+    badly_quoted = f"{_has_quote('line_text')} AND line_text NOT RLIKE {_WELL_QUOTED_LINE}"
     reason = first_match(
         [
-            (f"contains(line_text, '\"') AND line_text NOT RLIKE {_WELL_QUOTED_LINE}", "'bad_quoting'"),
+            (badly_quoted, "'bad_quoting'"),
             ("size(fields) != width", "'wrong_field_count'"),
             *[(f"{name} NOT RLIKE {_AMOUNT}", literal(f"bad_{name}")) for name in AMOUNT_COLUMNS],
         ]
@@ -101,10 +98,14 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _has_quote(line: str) -> str:
+    return f"""contains({line}, '"')"""
+
+
 def _fields(line: str) -> str:
-    """The line's values, unquoted and with null for empty. Lines without quotes are simply split."""
+    """The line's values, unquoted and with null for empty. A line without quotes is just split."""
     raw = (
-        f"IF(contains({line}, '\"'),"
+        f"IF({_has_quote(line)},"
         f" regexp_extract_all({line} || ',', {_FIELD_AND_COMMA}), split({line}, ','))"
     )
     value = first_match(

@@ -1,4 +1,4 @@
-"""Invoice CSV files. Text survives a round trip unchanged, except that empty text comes back null."""
+"""Invoice CSV files. Text survives a round trip unchanged, but empty text comes back null."""
 
 from collections.abc import Mapping
 
@@ -66,5 +66,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers and ISO dates, replacing an earlier one.
 
     Sorted rows stay sorted when the files are taken in the order of their names.
+
+    Raises:
+        ValueError: If the path holds anything but an earlier table.
     """
+    Location(rows.sparkSession, path).require_replaceable()
     rows.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)

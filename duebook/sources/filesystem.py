@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_TABLE_FILES = ("part-", "_", ".")
+
 
 class Location:
     """A file or folder, addressed as Spark's readers and writers address it."""
@@ -30,6 +32,11 @@ class Location:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def require_replaceable(self) -> None:
+        """Raise a ``ValueError`` if anything is here but the files of a table that Spark wrote."""
+        if others := [name for name in self.children() if not name.startswith(_TABLE_FILES)]:
+            raise ValueError(f"Refusing to replace {self.path}, which holds {others[0]!r}.")
+
     def touch(self) -> None:
         """Create an empty file here, along with the folders above it."""
         self._files.create(self._hadoop_path).close()

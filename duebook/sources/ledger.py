@@ -26,7 +26,7 @@ def read_invoices(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ledger:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder, in the layouts of ``duebook.schema``."""
+    """Reads ``<folder>/<table>.parquet``, a file or a folder, as laid out in ``duebook.schema``."""
 
     spark: SparkSession
     folder: str

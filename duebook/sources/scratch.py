@@ -16,7 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach and that lasts as long as the application."""
+    """A new, empty folder that all executors can reach. It lasts as long as the application."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
@@ -27,6 +27,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a Parquet table, replacing an earlier one, and return that table."""
+    Location(rows.sparkSession, path).require_replaceable()
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

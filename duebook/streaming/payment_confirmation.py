@@ -55,9 +55,8 @@ class PaymentConfirmationStream(MicroBatchJob):
         complete = self._confirmed.batches()
         confirmed = self._confirmed.read(complete)
         unconfirmed = self._claims.read(complete).join(confirmed, "update_id", "left_anti")
-        return confirmed.unionByName(unconfirmed, allowMissingColumns=True).select(
-            "update_id", "payment_id", "invoice_num", "changed_at", "amount_paid", "paid_at", "bank_amount"
-        )
+        outcomes = confirmed.unionByName(unconfirmed.drop(*_DAY), allowMissingColumns=True)
+        return outcomes.selectExpr("update_id", "payment_id", "* EXCEPT (update_id, payment_id)")
 
 
 def _confirm(claims: DataFrame, payments: DataFrame) -> DataFrame:

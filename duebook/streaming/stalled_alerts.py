@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.changes.feed import CHANGE_ORDER
 from duebook.changes.history import status_spells
 from duebook.enrichment.rules import HOLD_LIMIT_DAYS, IS_HELD
-from duebook.functions.expressions import derive, first_match, literal, named
+from duebook.functions.expressions import derive, first_match, literal
 from duebook.operators.grouping import join_lookup
 from duebook.schema import INVOICE_CHANGE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
@@ -47,8 +47,12 @@ class StalledAlertStream(MicroBatchJob):
             (f"status = {literal(status)}", f"INTERVAL {days} DAYS")
             for status, days in HOLD_LIMIT_DAYS.items()
         )
-        times = named(held_since="started_at", alert_at=f"started_at + {limit}", released_at="ended_at")
-        holds = status_spells(history).where(IS_HELD).select("update_id", "invoice_num", "status", *times)
+        holds = derive(
+            status_spells(history).where(IS_HELD),
+            held_since="started_at",
+            alert_at=f"started_at + {limit}",
+            released_at="ended_at",
+        )
         # A change that no longer begins a hold keeps only its empty row, which withdraws the alert.
         withdrawals = history.where(IS_HELD).select("update_id")
         revised = holds.unionByName(withdrawals, allowMissingColumns=True)
@@ -57,5 +61,6 @@ class StalledAlertStream(MicroBatchJob):
     def read(self, now: datetime | None = None) -> DataFrame:
         """The alerts that fell due before ``now`` (UTC), judged by the changes made before then."""
         moment = literal(now or datetime.now(UTC).replace(tzinfo=None))
-        holds = derive(self._holds.read(), released_at=f"IF(released_at < {moment}, released_at, NULL)")
+        released = f"IF(released_at < {moment}, released_at, NULL)"
+        holds = derive(self._holds.read(), released_at=released)
         return holds.where(f"alert_at < coalesce(released_at, {moment})").select(*_ALERT)

@@ -22,7 +22,7 @@ def _months_before(snapshot: date, day: str) -> str:
 
 
 def _at_month_ends(spans: DataFrame, snapshot: date) -> DataFrame:
-    """Repeat each row per ``month_end`` from ``oldest`` to ``newest`` months before the snapshot."""
+    """Repeat each row per ``month_end``, ``oldest`` to ``newest`` months before the snapshot."""
     months_ago = "explode(IF(newest <= oldest, sequence(newest, oldest), NULL))"
     month_end = f"last_day(add_months({literal(snapshot)}, -months_ago))"
     return derive(derive(spans, months_ago=months_ago), month_end=month_end)
@@ -60,12 +60,10 @@ def payables_rollforward(
     A paid amount without a payment date counts as paid on posting. ``days_payable`` is the closing
     balance in days of that month's invoicing.
     """
+    posting = "posting_date, invoice_amount_usd, NULL"
+    payment = "coalesce(payment_date, posting_date), NULL, amount_paid_usd"
     movements = enriched.where(f"{NOT_VOIDED} AND posting_date IS NOT NULL").selectExpr(
-        "company_code",
-        "inline(array("
-        " struct(posting_date AS day, invoice_amount_usd AS invoiced, NULL AS paid),"
-        " struct(coalesce(payment_date, posting_date) AS day, NULL AS invoiced, amount_paid_usd AS paid)"
-        "))",
+        "company_code", f"stack(2, {posting}, {payment}) AS (day, invoiced, paid)"
     )
     sums = named(invoiced=total("invoiced"), paid=total("paid"))
     active_months = movements.groupBy(

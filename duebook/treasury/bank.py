@@ -28,7 +28,8 @@ def payment_reconciliation(
     Where a number is on several rows, the greatest paid amount stands for the ledger.
     """
     booked = invoices.selectExpr("invoice_num", "coalesce(amount_paid, 0) AS booked")
-    cleared = _cleared_by(payments, snapshot).select("invoice_num", "payment_id", "amount").distinct()
+    cleared = _cleared_by(payments, snapshot).select("invoice_num", "payment_id", "amount")
+    difference = as_total("bank_paid - coalesce(ledger_paid, 0)")
     outcome = first_match(
         [
             ("ledger_paid IS NULL", "'not_in_ledger'"),
@@ -42,11 +43,11 @@ def payment_reconciliation(
         ledger_paid="max(booked)", bank_paid=total("amount"), payment_count="count(payment_id)"
     )
     return (
-        booked.unionByName(cleared, allowMissingColumns=True)
+        booked.unionByName(cleared.distinct(), allowMissingColumns=True)
         .where("invoice_num IS NOT NULL")
         .groupBy("invoice_num")
         .agg(*sides)
-        .transform(derive, difference=as_total("bank_paid - coalesce(ledger_paid, 0)"), outcome=outcome)
+        .transform(derive, difference=difference, outcome=outcome)
         .where("outcome IS NOT NULL")
     )
 
@@ -83,11 +84,12 @@ def double_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
 def apply_unassigned_payments(
     invoices: DataFrame, payments: DataFrame, snapshot: date = REPORTING_DATE
 ) -> DataFrame:
-    """Apply payments that name no invoice to the vendor's debts in that currency, earliest due first.
+    """Apply payments that name no invoice to the vendor's debts in that currency, oldest first.
 
     Payments and debts are each laid end to end along one line of money. A payment goes to the debts
     that its stretch overlaps, and every overlap begins where one of the two does. So one sorted
-    pass finds them all, without pairing a vendor's payments with all of its debts. Needs parsed dates.
+    pass finds them all, without pairing a vendor's payments with all of its debts.
+    Needs parsed dates.
     """
     credits = (
         _cleared_by(payments, snapshot)

@@ -77,12 +77,13 @@ def discount_opportunities(enriched: DataFrame, snapshot: date = REPORTING_DATE)
         balance_usd="outstanding_amount_usd",
         is_held=IS_HELD,
     )
+    urgent_first = "days_left", F.desc("discount_usd"), F.asc_nulls_last("invoice_num")
     return (
         enriched.where(f"{IS_UNSETTLED} AND NOT {flag(IS_PAID)} AND is_discount_eligible")
         .select("invoice_num", "vendor_name", "discount_due_date", *figures)
         .where("days_left >= 0")
         .transform(reusable)
-        .transform(sort_evenly, "days_left", F.desc("discount_usd"), "invoice_num")
+        .transform(sort_evenly, *urgent_first)
     )
 
 
@@ -110,7 +111,8 @@ def payment_run_proposal(
     by_company = Grouping.measure(candidates, "company_code")
     budget = as_total(f"(owed * {100 * share.numerator} div {share.denominator}) * 0.01")
     items = derive(by_company.with_aggregates(candidates, owed="sum(cost)"), budget=budget)
-    return select_within_budget(items.drop("owed"), by_company, ["due_date", "invoice_num"]).selectExpr(
+    proposal = select_within_budget(items.drop("owed"), by_company, ["due_date", "invoice_num"])
+    return proposal.selectExpr(
         "invoice_num",
         "company_code",
         "due_date",

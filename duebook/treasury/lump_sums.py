@@ -67,7 +67,7 @@ def _open_bills(invoices: DataFrame, lumps: DataFrame) -> DataFrame:
 
 
 def _look_back(seekers: DataFrame, offers: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each seeking payment the latest ``offer`` with its keys by its ``day``, and their number."""
+    """Give each payment the latest ``offer`` with its keys up to its ``day``, and their number."""
     events = reusable(offers.unionByName(seekers, allowMissingColumns=True))
     return (
         OrderedGroups.of(events, Grouping.measure(events, *keys), "day", "offer")
@@ -78,7 +78,7 @@ def _look_back(seekers: DataFrame, offers: DataFrame, keys: list[str]) -> DataFr
 
 
 def _match_notes(lumps: DataFrame, bills: DataFrame) -> DataFrame:
-    """Per payment, the ``quoted`` bills and their total. A word means the latest bill that it fits."""
+    """Per payment, the ``quoted`` bills and their total. A word means the latest bill it fits."""
     words = (
         derive(lumps, word=f"explode(split(remittance_text, {_NOTE_SEPARATORS}))")
         .select("payment_id", *ACCOUNT, "day", *named(alias=match_key("word")))
@@ -86,7 +86,10 @@ def _match_notes(lumps: DataFrame, bills: DataFrame) -> DataFrame:
     )
     aliases = f"reference, right(reference, {SHORT_REFERENCE_LENGTH}), {match_key('invoice_num')}"
     offers = bills.selectExpr(
-        "vendor_num", "day", "struct(bill, currency) AS offer", f"explode(array({aliases})) AS alias"
+        "vendor_num",
+        "day",
+        "struct(bill, currency) AS offer",
+        f"explode(array({aliases})) AS alias",
     )
     return (
         _look_back(words, offers.where("alias IS NOT NULL"), ["vendor_num", "alias"])

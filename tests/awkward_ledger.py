@@ -115,7 +115,8 @@ class AwkwardLedger(random.Random):
 
     def payment(self, number):
         paid_at = self.moment(datetime(2025, 6, 1))
-        payee = {"vendor_num": self.key("V", 35), "invoice_num": self.choice([self.key("N", 60), None])}
+        invoice_num = self.choice([self.key("N", 60), None])
+        payee = {"vendor_num": self.key("V", 35), "invoice_num": invoice_num}
         return self.with_nulls(payee | {"remittance_text": self.choice(_REFERENCES)}) | {
             "payment_id": number,
             "paid_at": paid_at,

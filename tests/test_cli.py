@@ -45,8 +45,8 @@ def test_reporting_commands(tmp_path, data_dir, run, export):
     assert run("dashboard", export, tmp_path / "views", "--format", "csv").count() == 9
     history = run("month-end", export, tmp_path / "closes", "2025-07-31")
     assert values(history, "overdue_count") == [2]
-    answer = run("sql", export, "SELECT sum(invoice_amount_usd) usd FROM ap_data", "--rate", "GBP=2")
-    assert values(answer, "usd") == [300]
+    question = "SELECT sum(invoice_amount_usd) AS usd FROM ap_data"
+    assert values(run("sql", export, question, "--rate", "GBP=2"), "usd") == [300]
     assert "USD" in values(run("query", "currency_mix", data_dir / "sf0.001"), "currency")
 
 

@@ -81,7 +81,8 @@ def test_analysis_writes_eight_ordered_reports(spark, export, tmp_path, caplog):
     manifest = run_analysis(spark, enriched, str(tmp_path), "csv").collect()
     assert "occur more than once" in caplog.text
     for report, entry in zip(REPORTS, manifest, strict=True):
-        expected = [row[report.control_column] for row in report.build(spark.table("ap_data")).collect()]
+        rows = report.build(spark.table("ap_data")).collect()
+        expected = [row[report.control_column] for row in rows]
         written = [record[report.control_column] for record in csv_records(tmp_path / entry.report)]
         assert [Decimal(text) if text else None for text in written] == expected
         assert (entry.row_count, entry.control_total) == (len(written), sum(filter(None, expected)))
@@ -166,7 +167,8 @@ def test_merging_resumes_and_picks_up_additions_to_a_month(spark, tmp_path):
 def test_an_enriched_table_equals_a_fresh_enrichment_after_any_batches(spark, tmp_path):
     ledger = AwkwardLedger(2).tables()
     export = frame(spark, schema.INVOICE, ledger["ap_invoices"])
-    table, plain = EnrichedTable(spark, str(tmp_path / "a")), InvoiceTable(spark, str(tmp_path / "b"))
+    table = EnrichedTable(spark, str(tmp_path / "enriched"))
+    plain = InvoiceTable(spark, str(tmp_path / "plain"))
     table.load(export)
     plain.load(export)
     for batch in (0, 1, 2, 0):

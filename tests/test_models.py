@@ -104,7 +104,8 @@ def test_suggestions_fall_back_from_vendor_to_trade_to_the_commonest(spark, tmp_
     haulier = {"vendor_num": "H", "vendor_name": "Swift Haulage", "expense_type": "Freight"}
     model = ExpenseTypeModel(str(tmp_path))
     model.fit(prepared(spark, *[haulier] * 3, *[{"expense_type": "Rent"}] * 4))
-    miscoded, newcomer = {"vendor_num": "H", "expense_type": "Rent"}, {"vendor_name": "Slow-HAULAGE"}
+    miscoded = {"vendor_num": "H", "expense_type": "Rent"}
+    newcomer = {"vendor_name": "Slow-HAULAGE"}
     scored = model.score(prepared(spark, miscoded, newcomer, BLANK | {"invoice_num": "I2"}))
     suggestions = values(scored.orderBy("invoice_num"), "suggested_expense_type", "confidence")
     assert suggestions == [("Freight", 0.75), ("Freight", 0.75), ("Rent", 0.5)]

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
+from statistics import median_low
 
 import pytest
 
@@ -28,10 +29,8 @@ def rng():
 @pytest.fixture
 def skewed(spark, rng):
     """600 rows in turn order, of which key ``hot`` and the null key hold a third each."""
-    rows = [
-        (rng.choice(["hot", None, f"k{rng.randrange(60)}"]), turn, rng.choice([None, None, turn % 9]))
-        for turn in range(600)
-    ]
+    keys = [rng.choice(["hot", None, f"k{rng.randrange(60)}"]) for _ in range(600)]
+    rows = [(key, turn, rng.choice([None, None, turn % 9])) for turn, key in enumerate(keys)]
     layout = {"key": "string", "turn": "int", "value": "int"}
     return rows, frame(spark, layout, rng.sample(rows, len(rows)))
 
@@ -79,8 +78,8 @@ def test_window_functions(skewed, at_either_size):
         previous = next((v for t, v in reversed(group.items()) if t < turn), None)
         following = next((v for t, v in group.items() if t > turn), None)
         running = (sum(so_far), min(so_far)) if so_far else (None, None)
-        whole = (sum(ordered), len(group), ordered[(len(group) - 1) // 2]) if group else (None, 0, None)
-        return key, turn, value, previous, following, *running, *whole
+        overall, median = (sum(ordered), median_low(ordered)) if group else (None, None)
+        return key, turn, value, previous, following, *running, overall, len(group), median
 
     assert_same_rows(result.rows.collect(), [expected(*row) for row in rows])
 

@@ -25,7 +25,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     rows = [*zip(texts, reversed(texts), strict=True), ("x" * 100_000, None), (None, None)]
     layout = {"first": "string", "last": "string"}
     csv_files.write_csv(frame(spark, layout, [*rows, ("", "x")]), str(tmp_path))
-    assert_same_rows(csv_files.read_csv(spark, str(tmp_path), layout).collect(), [*rows, (None, "x")])
+    read = csv_files.read_csv(spark, str(tmp_path), layout)
+    assert_same_rows(read.collect(), [*rows, (None, "x")])
 
 
 def test_enriched_invoices_survive_a_csv_round_trip(spark, data_dir, tmp_path):
@@ -57,6 +58,15 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path), {}).collect()
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(ValueError, match="Refusing to replace"):
+            csv_files.write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_floating_point_amounts_in_parquet_become_money(spark, tmp_path):
     path = str(tmp_path / "export.parquet")
     raw = invoices(spark, {}).selectExpr("* EXCEPT (amount_paid)", "0.1D + 0.2D AS amount_paid")
@@ -94,8 +104,10 @@ def test_upserts_hold_through_compaction(spark, tmp_path, monkeypatch):
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark, tmp_path):
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with configured(spark, settings), configured(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
+    with (
+        configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        configured(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}),
+    ):
         rows = scratch.materialize(spark.range(3))
     assert rows.count() == 3
     assert all(str(tmp_path) in file for file in rows.inputFiles())
