@@ -1,4 +1,4 @@
-"""What the change feed says about the past: versions, time spent in a status, and aging moves."""
+"""What the change feed says about the past: versions, paths through statuses, and aging moves."""
 
 from datetime import date, datetime
 
@@ -9,10 +9,10 @@ from duebook.enrichment.rules import IS_UNSETTLED, aging_bucket
 from duebook.functions.dates import whole_seconds_between
 from duebook.functions.expressions import derive, first_match, literal, named
 from duebook.functions.money import total
-from duebook.functions.ratios import percentage
+from duebook.functions.ratios import mean, percentage
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
-from duebook.sources.scratch import reusable
+from duebook.sources.scratch import reusable, scratch_scope, store
 
 TRACKED_COLUMNS = ("vendor_num", "cost_center", "status", "invoice_amount", "amount_paid")
 
@@ -43,6 +43,12 @@ def version_history(changes: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
+def write_version_history(changes: DataFrame, path: str) -> DataFrame:
+    """Rebuild the stored history table from the whole feed, and return it."""
+    return store(version_history(changes), path)
+
+
 def versions_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The versions that were valid at a moment: at most one per invoice."""
     instant = literal(moment)
@@ -90,6 +96,34 @@ def status_dwell_times(changes: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(changes: DataFrame) -> DataFrame:
+    """How often invoices move from each status to each other one, and after how long.
+
+    This is the process as it really runs, with its rework loops and the steps that should never
+    happen, such as out of Paid. ``share_pct`` is of all moves out of that status. A delete counts
+    as the status Deleted, and a change without a status is passed over.
+    """
+    status = f"IF({IS_DELETE}, 'Deleted', status)"
+    statuses = changes.select("invoice_num", *CHANGE_ORDER, *named(status=status))
+    moves = (
+        timelines(statuses.where("status IS NOT NULL"))
+        .with_previous(from_status="status")
+        .where("from_status IS DISTINCT FROM status")
+        .with_previous(entered_at="changed_at")
+        .rows.where("from_status IS NOT NULL")
+    )
+    measures = named(
+        move_count="count(*)",
+        avg_seconds_before=mean(whole_seconds_between("entered_at", "changed_at")),
+    )
+    moves_out = "sum(move_count) OVER (PARTITION BY from_status)"
+    return (
+        moves.groupBy("from_status", *named(to_status="status"))
+        .agg(*measures)
+        .transform(derive, share_pct=percentage("move_count", moves_out))
+    )
+
+
 def aging_migration(enriched: DataFrame, changes: DataFrame, later: date) -> DataFrame:
     """Where each aging bucket's unsettled invoices stand at a later date: gone, settled or older.
 

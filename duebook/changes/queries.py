@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.changes import history
-from duebook.enrichment.queries import aged_invoices
+from duebook.enrichment.ledger import EnrichedLedger
 from duebook.enrichment.rules import parse_dates
-from duebook.settings import FOLLOW_UP_DATE
+from duebook.settings import DEFAULT_SETTINGS, FOLLOW_UP_MONTHS, Settings
 from duebook.sources.ledger import Ledger
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import scratch_folder
 
 
 def invoice_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of every invoice's versions and their validity periods."""
-    return materialize(history.version_history(Ledger(spark, folder).changes))
+    return history.write_version_history(Ledger(spark, folder).changes, scratch_folder(spark))
 
 
 def status_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,15 @@ def status_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
     return history.status_dwell_times(Ledger(spark, folder).changes)
 
 
-def aging_migration(spark: SparkSession, folder: str) -> DataFrame:
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and how soon, invoices move from each status to each other one."""
+    return history.status_transitions(Ledger(spark, folder).changes)
+
+
+def aging_migration(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Where each aging bucket's balances stand two months after the snapshot."""
-    changes = parse_dates(Ledger(spark, folder).changes)
-    return history.aging_migration(aged_invoices(spark, folder), changes, FOLLOW_UP_DATE)
+    ledger = EnrichedLedger(spark, folder, settings)
+    changes = parse_dates(ledger.changes, settings)
+    return history.aging_migration(ledger.aged, changes, settings.month_end(FOLLOW_UP_MONTHS))

@@ -1,16 +1,18 @@
 """The command line: one subcommand per job. Cluster settings come from ``spark-submit``."""
 
 import argparse
-import inspect
 import logging
+from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
-from importlib import import_module
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook import schema
+from duebook import catalog, schema
+from duebook.changes.history import versions_at, write_version_history
 from duebook.enrichment.enrich import enrich_invoices
+from duebook.enrichment.rules import convert_to_usd, parse_dates
 from duebook.plans.analysis_job import run_analysis
 from duebook.plans.bundle import FILE_FORMATS
 from duebook.plans.dashboard_job import refresh_dashboard
@@ -20,28 +22,16 @@ from duebook.plans.export_intake import ExportIntake
 from duebook.plans.invoice_table import InvoiceTable
 from duebook.plans.month_end import read_kpi_history, run_month_end
 from duebook.reports.adhoc import ask
+from duebook.reports.estimates import VendorSketchTable
 from duebook.settings import ISO_DATE_FORMAT, REPORTING_DATE, REPORTING_RATES, Settings
 from duebook.sources.branch_exports import read_lines
 from duebook.sources.ledger import read_invoices
 from duebook.sources.scratch import reusable
-from duebook.streaming.duplicate_alerts import DuplicateAlertStream
-from duebook.streaming.invoices import EnrichmentStream, UpsertStream
 from duebook.streaming.job import arriving_files
 from duebook.streaming.payment_confirmation import PaymentConfirmationStream, claims_and_payments
-from duebook.streaming.stalled_alerts import StalledAlertStream
-from duebook.streaming.totals import DailyActivityStream, OverdueExposureStream
-
-_QUERY_PACKAGES = ("enrichment", "reports", "controls", "treasury", "changes", "models", "plans")
-_STREAMS = {
-    "enrichment": EnrichmentStream,
-    "upserts": UpsertStream,
-    "overdue-exposure": OverdueExposureStream,
-    "daily-activity": DailyActivityStream,
-    "duplicate-alerts": DuplicateAlertStream,
-    "stalled-alerts": StalledAlertStream,
-    "payment-confirmation": PaymentConfirmationStream,
-}
-_EXPORT_HELP = "the raw invoice export: CSV, or Parquet if the path ends in .parquet"
+
+_EXPORT = "the raw invoice export: CSV, or Parquet if the path ends in .parquet"
+_CHANGES = "the change feed, as Parquet"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,99 +40,116 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"duebook {args.command}").getOrCreate()
-    settings = Settings(args.snapshot, REPORTING_RATES | dict(args.rate), args.date_format)
     try:
+        settings = Settings(args.snapshot, REPORTING_RATES | dict(args.rate), args.date_format)
+        spark = SparkSession.builder.appName(f"duebook {args.command}").getOrCreate()
         result = args.run(spark, args, settings)
-    except (FileNotFoundError, ValueError) as problem:
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(truncate=False)
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(1, f"duebook: {problem}\n")
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
 
 
-def _enrich(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _enrich(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Turn a raw CSV export into the enriched CSV, and log its KPIs."""
-    return run_enrichment(spark, args.export, args.target, settings).currency_mix
+    return run_enrichment(spark, args.export, args.target, settings, args.multiline).currency_mix
 
 
-def _analyse(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _analyse(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Answer the eight business questions from the enriched CSV."""
     return run_analysis(spark, args.enriched, args.folder, args.format)
 
 
-def _dashboard(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _dashboard(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Refresh the tables behind the dashboard."""
-    return refresh_dashboard(read_invoices(spark, args.export), args.folder, settings, args.format)
+    return refresh_dashboard(_read_export(spark, args), args.folder, settings, args.format)
 
 
-def _month_end(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _month_end(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Enrich and report at several dates, resuming an unfinished run."""
-    invoices = read_invoices(spark, args.export)
-    run_month_end(invoices, args.folder, args.dates, settings, resume=not args.start_over)
+    export = _read_export(spark, args)
+    run_month_end(export, args.folder, args.dates, settings, resume=not args.start_over)
     return read_kpi_history(spark, args.folder).orderBy("snapshot_date")
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _ingest(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Load CSV exports with differing headers into one table, and list the rejected files."""
     intake = ExportIntake(spark, args.folder)
     intake.load(reusable(read_lines(spark, args.files)))
     return intake.rejected_files()
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _merge(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Bring a stored invoice table, plain or enriched, up to date from the change feed."""
-    export = read_invoices(spark, args.export) if args.export else None
-    changes = spark.read.schema(schema.ddl(schema.INVOICE_CHANGE)).parquet(args.changes)
     if args.enriched:
         table = EnrichedTable(spark, args.folder, settings)
         update = table.apply
     else:
         table = InvoiceTable(spark, args.folder)
         update = table.merge_by_month
-    if export is not None:
-        table.load(export)
-    update(changes)
+    if args.export:
+        table.load(_read_export(spark, args))
+    update(_read_changes(spark, args))
     return table.read()
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _history(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
+    """Rebuild the table of every invoice's versions from the change feed."""
+    versions = write_version_history(_read_changes(spark, args), args.folder)
+    return versions_at(versions, args.at) if args.at else versions
+
+
+def _active_vendors(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
+    """Add an export to the monthly vendor sketches, and estimate the active vendors from them."""
+    sketches = VendorSketchTable(spark, args.folder)
+    sketches.add(args.delivery, parse_dates(_read_export(spark, args), settings))
+    return sketches.active_vendors(args.months)
+
+
+def _model(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
+    """Score an export with a stored model, or first train the model on it."""
+    invoices = convert_to_usd(parse_dates(_read_export(spark, args), settings), settings)
+    model = catalog.MODELS[args.name](args.folder)
+    if args.train:
+        model.fit(invoices)
+    return model.score(invoices)
+
+
+def _stream(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job = _STREAMS[args.job](spark, args.folder, settings)
-    if args.export:
-        if not hasattr(job, "load"):
-            raise ValueError(f"The {args.job} stream does not start from an export.")
-        job.load(read_invoices(spark, args.export))
-    layout = schema.INVOICE if isinstance(job, EnrichmentStream) else schema.INVOICE_CHANGE
-    stream = arriving_files(spark, args.inbox, layout)
+    job_class, layout = catalog.STREAMS[args.name]
+    job, stream = job_class(spark, args.folder, settings), arriving_files(spark, args.inbox, layout)
     if isinstance(job, PaymentConfirmationStream):
         if not args.payments:
-            raise ValueError(f"The {args.job} stream needs --payments.")
+            raise ValueError(f"The {args.name} stream needs --payments.")
         stream = claims_and_payments(stream, arriving_files(spark, args.payments, schema.PAYMENT))
-    job.start(stream, args.every).awaitTermination()
-    return job.read()
+    if args.export:
+        if not hasattr(job, "load"):
+            raise ValueError(f"The {args.name} stream does not start from an export.")
+        job.load(_read_export(spark, args))
+    return job.run(stream, args.every)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+def _sql(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Answer a SQL question about the enriched invoices, named ap_data."""
-    return ask(enrich_invoices(read_invoices(spark, args.export), settings), args.question)
+    return ask(enrich_invoices(_read_export(spark, args), settings), args.question)
+
 
+def _query(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
+    """Run a named query over a ledger folder."""
+    return catalog.run_query(args.name, spark, args.ledger, settings)
 
-def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Run a named query over a ledger folder, with the default settings."""
-    return named_queries()[args.name](spark, args.ledger)
 
+def _read_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_invoices(spark, args.export, args.multiline)
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of every package's ``queries`` module."""
-    modules = [import_module(f"duebook.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+
+def _read_changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    changes = spark.read.parquet(args.changes)
+    schema.require_columns(changes.columns, schema.INVOICE_CHANGE, args.changes)
+    return changes.select(*schema.INVOICE_CHANGE)
 
 
 def _rate(text: str) -> tuple[str, float]:
@@ -150,52 +157,75 @@ def _rate(text: str) -> tuple[str, float]:
     return code, float(dollars)
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("settings", argument_default=argparse.SUPPRESS)
+    group.add_argument("--snapshot", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    group.add_argument("--rate", type=_rate, action="append", metavar="CODE=DOLLARS")
+    group.add_argument("--date-format", metavar="PATTERN", help="of the export's dates")
+    group.add_argument(
+        "--single-line",
+        dest="multiline",
+        action="store_false",
+        help="no CSV field holds a line break, so a large file can be read by many tasks",
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description="Accounts-payable analytics.")
-    parser.set_defaults(snapshot=REPORTING_DATE, rate=[], date_format=ISO_DATE_FORMAT)
+    parser.set_defaults(
+        snapshot=REPORTING_DATE, rate=[], date_format=ISO_DATE_FORMAT, multiline=True
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, with_settings: bool = True, **paths: str):
+    def command(name: str, run: Callable, names=(), with_settings: bool = True, **arguments: str):
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        for path, meaning in paths.items():
-            sub.add_argument(path, help=meaning)
+        if names:
+            sub.add_argument("name", choices=sorted(names), metavar="name", help="%(choices)s")
+        for argument, meaning in arguments.items():
+            sub.add_argument(argument, help=meaning)
         sub.add_argument("--output", help="write the result to this new Parquet folder")
         if with_settings:
-            group = sub.add_argument_group("settings", argument_default=argparse.SUPPRESS)
-            group.add_argument("--snapshot", type=date.fromisoformat, metavar="YYYY-MM-DD")
-            group.add_argument("--rate", type=_rate, action="append", metavar="CODE=DOLLARS")
-            group.add_argument("--date-format", metavar="PATTERN", help="of the export's dates")
+            _add_settings(sub)
         return sub
 
     command("enrich", _enrich, export="the raw CSV export", target="the folder to replace")
 
-    analyse = command("analyse", _analyse, False, enriched="the enriched CSV", folder="for reports")
-    dashboard = command("dashboard", _dashboard, export=_EXPORT_HELP, folder="for the tables")
+    analyse = command(
+        "analyse", _analyse, with_settings=False, enriched="the enriched CSV", folder="for reports"
+    )
+    dashboard = command("dashboard", _dashboard, export=_EXPORT, folder="for the tables")
     for sub in (analyse, dashboard):
         sub.add_argument("--format", choices=FILE_FORMATS, default=FILE_FORMATS[0])
 
-    month_end = command("month-end", _month_end, export=_EXPORT_HELP, folder="for the tables")
+    month_end = command("month-end", _month_end, export=_EXPORT, folder="for the tables")
     month_end.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     month_end.add_argument("--start-over", action="store_true", help="abandon an unfinished run")
 
-    command("ingest", _ingest, False, files="a folder of CSV exports", folder="of the table")
+    command("ingest", _ingest, with_settings=False, files="the CSV exports", folder="of the table")
 
-    merge = command("merge", _merge, changes="the change feed, as Parquet", folder="of the table")
-    merge.add_argument("--export", help=f"{_EXPORT_HELP}; needed the first time only")
+    merge = command("merge", _merge, changes=_CHANGES, folder="of the table")
+    merge.add_argument("--export", help=f"{_EXPORT}; needed the first time only")
     merge.add_argument("--enriched", action="store_true", help="keep all 57 columns current")
 
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("inbox", help="where changes arrive; for enrichment, raw invoices")
+    history = command(
+        "history", _history, with_settings=False, changes=_CHANGES, folder="of the table"
+    )
+    history.add_argument("--at", type=datetime.fromisoformat, help="show this moment's versions")
+
+    active = command("active-vendors", _active_vendors, export=_EXPORT, folder="of the sketches")
+    active.add_argument("delivery", help="a name for the export, so that it is added only once")
+    active.add_argument("--months", type=int, default=12, help="the length of the trailing period")
+
+    model = command("model", _model, catalog.MODELS, export=_EXPORT, folder="of the model")
+    model.add_argument("--train", action="store_true", help="replace the stored model first")
+
+    stream = command("stream", _stream, catalog.STREAMS, inbox="where the files arrive")
     stream.add_argument("folder", help="for the job's tables and checkpoint")
-    stream.add_argument("--export", help=f"{_EXPORT_HELP}; what the changes apply to")
-    stream.add_argument("--payments", help="where the bank's payments arrive")
+    stream.add_argument("--export", help=f"{_EXPORT}; what the changes apply to")
+    stream.add_argument("--payments", help="where the payments to confirm changes with arrive")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
-    command("sql", _sql, export=_EXPORT_HELP, question="Spark SQL that reads ap_data")
-
-    query = command("query", _query, False)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("ledger", help="a folder of Parquet tables")
+    command("sql", _sql, export=_EXPORT, question="Spark SQL that reads ap_data")
+    command("query", _query, catalog.QUERIES, ledger="a folder of Parquet tables")
     return parser

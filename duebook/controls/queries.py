@@ -1,16 +1,25 @@
-"""The controls as queries over a ledger folder, at the default snapshot and rates."""
+"""The controls as queries over a ledger folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.controls import amounts, data_quality, duplicate_invoices, vendor_records
-from duebook.enrichment.queries import aged_invoices, dated_invoices
-from duebook.enrichment.rules import assess_discounts
+from duebook.controls import (
+    amounts,
+    data_quality,
+    duplicate_invoices,
+    fraud_screens,
+    policy,
+    vendor_records,
+)
+from duebook.enrichment.ledger import EnrichedLedger
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.ledger import Ledger
 
 
-def unknown_currencies(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_currencies(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The currency codes without a reporting rate."""
-    return data_quality.unknown_currencies(Ledger(spark, folder).invoices)
+    return data_quality.unknown_currencies(Ledger(spark, folder).invoices, settings)
 
 
 def duplicate_invoice_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,29 +27,43 @@ def duplicate_invoice_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return data_quality.duplicate_invoice_numbers(Ledger(spark, folder).invoices)
 
 
-def invoice_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_column_profile(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """What is missing, blank or unparsable in each column of the export."""
-    return data_quality.column_profile(Ledger(spark, folder).invoices)
+    return data_quality.column_profile(Ledger(spark, folder).invoices, settings)
 
 
-def source_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+def source_flag_audit(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The exported statuses and discount flags that the invoice's own figures contradict."""
-    return data_quality.source_flag_audit(assess_discounts(aged_invoices(spark, folder)))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return data_quality.source_flag_audit(ledger.assessed)
 
 
-def repeat_invoices_30_days(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_invoices_30_days(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The invoices whose vendor billed the same amount in the 30 days before."""
-    return duplicate_invoices.repeat_invoices(dated_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return duplicate_invoices.repeat_invoices(ledger.dated)
 
 
-def near_duplicate_references(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_references(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The pairs of invoices that look like one bill with a retyped reference."""
-    return duplicate_invoices.near_duplicate_references(dated_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return duplicate_invoices.near_duplicate_references(ledger.dated)
 
 
-def duplicate_invoice_cases(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_invoice_cases(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Suspected duplicates, gathered into cases for recovery."""
-    return duplicate_invoices.duplicate_invoice_cases(dated_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return duplicate_invoices.duplicate_invoice_cases(ledger.dated)
 
 
 def invoice_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +71,49 @@ def invoice_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return amounts.invoice_amount_outliers(Ledger(spark, folder).invoices)
 
 
-def po_billing_check(spark: SparkSession, folder: str) -> DataFrame:
+def po_billing_check(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each order-backed invoice, checked against its purchase order."""
-    orders = Ledger(spark, folder).purchase_orders
-    return amounts.po_billing_check(dated_invoices(spark, folder), orders)
+    ledger = EnrichedLedger(spark, folder, settings)
+    return amounts.po_billing_check(ledger.dated, ledger.purchase_orders)
+
+
+def after_the_fact_orders(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How often each cost center raises the order only after the invoice."""
+    ledger = EnrichedLedger(spark, folder, settings)
+    return policy.after_the_fact_orders(ledger.converted, ledger.purchase_orders)
+
+
+def split_invoices(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The same-day bills of a vendor that reach the approval limit only together."""
+    ledger = EnrichedLedger(spark, folder, settings)
+    return policy.split_invoices(ledger.converted)
+
+
+def shortened_payment_terms(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The vendors whose invoices fall due sooner than was agreed with them."""
+    ledger = EnrichedLedger(spark, folder, settings)
+    return policy.shortened_payment_terms(ledger.converted, ledger.vendors)
+
+
+def first_digit_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each larger vendor's amounts are from Benford's law."""
+    return fraud_screens.first_digit_deviations(Ledger(spark, folder).invoices)
+
+
+def reactivated_vendors(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The vendors that billed again after more than half a year of silence."""
+    ledger = EnrichedLedger(spark, folder, settings)
+    return fraud_screens.reactivated_vendors(ledger.converted)
 
 
 def vendor_master_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,18 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.expressions import flag, named
+from duebook.functions.expressions import derive, flag, named
 from duebook.functions.text import match_key
 from duebook.operators.components import linked_components
 from duebook.operators.grouping import Grouping
 from duebook.operators.trigram_similarity import similar_pairs
-from duebook.sources.scratch import reusable
+from duebook.sizing import shuffle_partitions
+from duebook.sources.scratch import materialize, reusable
 
 NAME_SIMILARITY = Fraction(7, 10)
 
+_NAMESAKES_PER_BATCH = 200
+
 
 def vendor_master_audit(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Invoiced vendor numbers that are unknown or closed, have several names or share a name."""
@@ -66,17 +69,29 @@ def duplicate_vendor_clusters(vendors: DataFrame) -> DataFrame:
 def similar_vendor_names(vendors: DataFrame, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
     """All pairs of vendors whose names, less case and punctuation, share most of their trigrams.
 
-    Each spelling is compared once, however many records carry it.
+    Each spelling is compared once, however many records carry it. Its records are listed in
+    batches, so that the pairs of a very common name are written by many tasks.
     """
     records = vendors.select("vendor_num", *named(name=match_key("vendor_name")))
     records = records.where("length(name) >= 3")
-    spellings = reusable(records.groupBy("name").agg(*named(records="count(*)")))
+    batch = f"pmod(xxhash64(vendor_num), 1 + namesakes div {_NAMESAKES_PER_BATCH})"
+    batches = materialize(
+        Grouping.measure(records, "name")
+        .with_aggregates(records, namesakes="count(*)")
+        .groupBy("name", *named(batch=batch))
+        .agg(*named(vendors="collect_list(vendor_num)"))
+        .drop("batch")
+    )
+    spellings = batches.groupBy("name").agg(*named(records="sum(size(vendors))"))
     identical = spellings.where("records > 1").selectExpr("name", "name", "1D")
     return (
         similar_pairs(spellings.select("name"), threshold)
         .union(identical)
-        .join(records.toDF("one", "name_a"), "name_a")
-        .join(records.toDF("other", "name_b"), "name_b")
+        .join(batches.toDF("name_a", "ones"), "name_a")
+        .join(batches.toDF("name_b", "others"), "name_b")
+        .repartition(shuffle_partitions(vendors.sparkSession))
+        .transform(derive, one="explode(ones)")
+        .transform(derive, other="explode(others)")
         .where("name_a != name_b OR one < other")
         .select(*named(vendor_a="least(one, other)", vendor_b="greatest(one, other)"), "similarity")
     )

@@ -2,62 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.enrichment import enrich, rules
+from duebook.enrichment import rules
 from duebook.enrichment.duplicate_risk import flag_duplicate_risk
+from duebook.enrichment.ledger import EnrichedLedger
 from duebook.schema import DATE_COLUMNS
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.ledger import Ledger
 
 
-def dated_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger's invoices with their dates parsed."""
-    return rules.parse_dates(Ledger(spark, folder).invoices)
+def enrich_invoices(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The invoices with all 30 derived columns."""
+    return EnrichedLedger(spark, folder, settings).enriched
 
 
-def converted_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger's invoices with parsed dates and dollar amounts."""
-    return rules.convert_to_usd(dated_invoices(spark, folder))
-
-
-def aged_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger's invoices with dollar amounts, balances and aging."""
-    return rules.age_balances(converted_invoices(spark, folder))
-
-
-def timed_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger's invoices with parsed dates and payment timing."""
-    return rules.add_payment_timing(dated_invoices(spark, folder))
-
-
-def enrich_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger's invoices with all 30 derived columns."""
-    return enrich.enrich_invoices(Ledger(spark, folder).invoices)
-
-
-def clean_dates(spark: SparkSession, folder: str) -> DataFrame:
+def clean_dates(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The five dates, parsed, and the posting-month fields."""
-    return rules.add_posting_calendar(
-        dated_invoices(spark, folder).select("invoice_num", *DATE_COLUMNS)
-    )
+    ledger = EnrichedLedger(spark, folder, settings)
+    return rules.add_posting_calendar(ledger.dated.select("invoice_num", *DATE_COLUMNS))
 
 
-def fx_conversion(spark: SparkSession, folder: str) -> DataFrame:
+def fx_conversion(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The original amounts beside the rate used and their dollar values."""
     invoices = Ledger(spark, folder).invoices
-    return rules.convert_to_usd(
-        invoices.select("invoice_num", "currency", "invoice_amount", "amount_paid")
-    )
+    amounts = invoices.select("invoice_num", "currency", "invoice_amount", "amount_paid")
+    return rules.convert_to_usd(amounts, settings)
 
 
-def payment_timing(spark: SparkSession, folder: str) -> DataFrame:
+def payment_timing(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How long payment took, and whether it came after the due date."""
-    return timed_invoices(spark, folder).select(
+    ledger = EnrichedLedger(spark, folder, settings)
+    return ledger.timed.select(
         "invoice_num", "status", "days_to_pay", "late_payment_flag"
     )
 
 
-def overdue_aging(spark: SparkSession, folder: str) -> DataFrame:
+def overdue_aging(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The balance, overdue state, aging bucket and days open at the snapshot."""
-    return aged_invoices(spark, folder).select(
+    ledger = EnrichedLedger(spark, folder, settings)
+    return ledger.aged.select(
         "invoice_num",
         "outstanding_amount",
         "outstanding_amount_usd",
@@ -68,9 +60,12 @@ def overdue_aging(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def discount_outcome(spark: SparkSession, folder: str) -> DataFrame:
+def discount_outcome(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether an early-payment discount was on offer, captured or missed, and its value."""
-    return rules.assess_discounts(converted_invoices(spark, folder)).select(
+    ledger = EnrichedLedger(spark, folder, settings)
+    return rules.assess_discounts(ledger.converted, settings).select(
         "invoice_num",
         "is_discount_eligible",
         "discount_captured_calc",
@@ -87,16 +82,22 @@ def po_match(spark: SparkSession, folder: str) -> DataFrame:
     return rules.add_order_match(invoices.select("invoice_num", "po_number", "status"))
 
 
-def duplicate_risk(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_risk(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether the vendor's previous invoice had the same amount, at most 30 days earlier."""
-    return flag_duplicate_risk(dated_invoices(spark, folder)).select(
+    ledger = EnrichedLedger(spark, folder, settings)
+    return flag_duplicate_risk(ledger.dated).select(
         "invoice_num", "vendor_num", "posting_date", "invoice_amount", "duplicate_risk_flag"
     )
 
 
-def exception_classification(spark: SparkSession, folder: str) -> DataFrame:
+def exception_classification(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The stalled flags, and the invoice's one issue label with its urgency."""
-    return enrich_invoices(spark, folder).select(
+    ledger = EnrichedLedger(spark, folder, settings)
+    return ledger.enriched.select(
         "invoice_num",
         "blocked_over_30_days",
         "in_review_over_15_days",

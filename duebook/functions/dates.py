@@ -39,3 +39,8 @@ def month_index(day: str) -> str:
 def whole_seconds_between(start: str, end: str) -> str:
     """The seconds from one timestamp to a later one, rounded down."""
     return f"(({end} - {start}) div INTERVAL 1 SECOND)"
+
+
+def utc_instant(timestamp: str) -> str:
+    """A timestamp without a zone, read as UTC. Watermarks and time windows need an instant."""
+    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {timestamp}))"

@@ -1,7 +1,9 @@
 """Glue between SQL expression text and the DataFrame API.
 
 Plans are shaped with the DataFrame API, and the rules inside them are written as SQL expressions.
-Finance analysts can read those, and each costs one call into the JVM however long it is.
+Finance analysts can read those, and each costs one call into the JVM however long it is, whereas
+every operator on a ``Column`` costs about a dozen. Values enter an expression only through
+``literal``, and column names from outside the library only through ``identifier``.
 """
 
 from collections.abc import Iterable
@@ -29,7 +31,8 @@ def literal(value: str | int | float | date) -> str:
 
 def one_of(value: str, choices: Iterable[str | int]) -> str:
     """Whether the value is among the choices; null if the value is."""
-    return f"({value} IN ({', '.join(map(literal, choices))}))"
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IN ({listed}))" if listed else f"IF({value} IS NULL, NULL, false)"
 
 
 def array_of(values: Iterable[str | int]) -> str:

@@ -1,13 +1,18 @@
-"""Additive models whose parameters are tables, so that there can be one per vendor."""
+"""Additive models whose parameters are tables, so that there can be one per vendor.
 
-from collections.abc import Sequence
+MLlib's encoders and coefficient vectors keep every category in one process's memory. Here fitting
+is a series of aggregates and scoring a series of joins, whatever the number of vendors.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.expressions import derive, named
+from duebook.functions.expressions import derive, literal, named
 from duebook.operators.grouping import join_lookup
-from duebook.sources.scratch import materialize, store
+from duebook.sources.filesystem import Location
+from duebook.sources.scratch import materialize, scratch_scope, store
 
 
 @dataclass(frozen=True)
@@ -24,22 +29,23 @@ LOG_ODDS = Link("ln(({0} + 1e-9) / (1 - {0} + 1e-9))", "(1 / (1 + exp(-({0}))))"
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """Predicts a mean as the sum of one effect per level, such as the terms or the vendor.
+    """Predicts a mean as an intercept plus one effect per level, such as the terms or the vendor.
 
     Levels are fitted in turn. An effect is the gap between what its group did and what the earlier
     levels expected of it, shrunk as though the group had ``prior_rows`` more rows that met the
     expectation. So a group with little history gets a small effect, and an unseen one gets none.
 
     Attributes:
-        folder: Where the model is stored, as one Parquet table per level.
-        levels: For each level, the expressions that define its groups. Null is a value.
+        folder: Where the model is stored: the intercept, and one Parquet table per level.
+        levels: Each level's name, and the expression that defines its groups. Null is a value.
     """
 
     folder: str
-    levels: Sequence[Sequence[str]]
+    levels: Mapping[str, str]
     link: Link
     prior_rows: float
 
+    @scratch_scope()
     def fit(self, rows: DataFrame, target: str) -> None:
         """Learn the target in one pass over the rows where it is not null, and store the model."""
         cells = materialize(
@@ -52,32 +58,39 @@ class EffectsModel:
         prior = self.prior_rows
         observed = f"((sum(_total) + {prior} * {expected}) / (sum(_rows) + {prior}))"
         effect = f"{self.link.to_score.format(observed)} - {self.link.to_score.format(expected)}"
-        scored = derive(cells, _score="0D")
-        for level, key in enumerate(self._keys):
+
+        intercept = derive(cells, _score="0D").selectExpr(effect).first()[0] or 0.0
+        self._intercept_file(rows.sparkSession).write_text(repr(intercept))
+        scored = derive(cells, _score=literal(intercept))
+        for level, key in zip(self.levels, self._keys, strict=True):
             effects = scored.groupBy(*named(key=key)).agg(*named(effect=effect))
             scored = _add_effects(scored, key, store(effects, self._table(level)))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the stored model's prediction, which is never null, as a column."""
+        """Add the stored model's prediction, which is never null, as a column.
+
+        Raises:
+            FileNotFoundError: If no model has been stored in the folder.
+        """
+        if not (intercept := self._intercept_file(rows.sparkSession).read_text()):
+            raise FileNotFoundError(f"No model at {self.folder}. Train it first.")
         reader = rows.sparkSession.read.schema("key string, effect double")
-        scored = derive(rows, _score="0D", **self._keys)
-        for level, key in enumerate(self._keys):
+        scored = derive(rows, _score=literal(float(intercept)), **self._keys)
+        for level, key in zip(self.levels, self._keys, strict=True):
             scored = _add_effects(scored, key, reader.parquet(self._table(level)))
         predicted = derive(scored, **{name: self.link.to_mean.format("_score")})
         return predicted.drop("_score", *self._keys)
 
     @property
     def _keys(self) -> dict[str, str]:
-        return {f"_key_{level}": group_key(parts) for level, parts in enumerate([(), *self.levels])}
-
-    def _table(self, level: int) -> str:
-        return f"{self.folder}/level={level}"
+        """Per level, a column that holds the row's group as readable text that is never null."""
+        return {f"_{level}": f"coalesce(string({x}), '(none)')" for level, x in self.levels.items()}
 
+    def _intercept_file(self, spark: SparkSession) -> Location:
+        return Location(spark, self.folder) / "_intercept.txt"
 
-def group_key(parts: Sequence[str]) -> str:
-    """One readable, non-null text for a combination of values."""
-    values = [f"coalesce(string({part}), '(none)')" for part in parts]
-    return f"concat_ws(' | ', {', '.join(values)})" if values else "'(all)'"
+    def _table(self, level: str) -> str:
+        return f"{self.folder}/level={level}"
 
 
 def _add_effects(rows: DataFrame, key: str, effects: DataFrame) -> DataFrame:

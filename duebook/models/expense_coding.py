@@ -1,24 +1,27 @@
 """Suggesting an invoice's expense type from how similar ones were coded."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, literal, named
 from duebook.functions.text import match_key
 from duebook.operators.grouping import join_lookup
-from duebook.sources.scratch import store
+from duebook.sources.scratch import materialize, scratch_scope, store
 
 # Business names tend to run "<proper name> <trade> <legal form>", so the second word hints at the
 # trade of a vendor that has no history yet.
 _SECOND_WORD = literal(r"^\s*+\S++\s++(\S++)")
 
+# From the fewest values to the most, so that any join that must shuffle comes last.
 CLUES = {
-    "vendor": "vendor_num",
-    "trade": match_key(f"regexp_extract(replace(vendor_name, '-', ' '), {_SECOND_WORD})"),
     "cost_center": "cost_center",
-    "any_invoice": "'(all)'",
+    "trade": match_key(f"regexp_extract(replace(vendor_name, '-', ' '), {_SECOND_WORD})"),
+    "vendor": "vendor_num",
 }
 
-_LAYOUT = "clue string, value string, suggestion struct<confidence: double, expense_type: string>"
+_NO_CLUE = "any_invoice"
+_LAYOUT = "value string, suggestion struct<confidence: double, expense_type: string>"
 
 
 class ExpenseTypeModel:
@@ -29,36 +32,43 @@ class ExpenseTypeModel:
     """
 
     def __init__(self, folder: str):
-        self._table = f"{folder}/clues"
+        self._folder = folder
 
-    def fit(self, invoices: DataFrame) -> "ExpenseTypeModel":
+    @scratch_scope()
+    def fit(self, invoices: DataFrame) -> Self:
         """Learn from the invoices that have an expense type, and store the model."""
-        clues = ", ".join(f"{literal(clue)}, {value}" for clue, value in CLUES.items())
+        clues = CLUES | {_NO_CLUE: "'(all)'"}
+        values = ", ".join(f"{literal(clue)}, {value}" for clue, value in clues.items())
         suggestion = (
             "struct(max(invoices) / (sum(invoices) + 1) AS confidence,"
             " min_by(expense_type, struct(-invoices, expense_type)) AS expense_type)"
         )
-        model = (
+        model = materialize(
             invoices.where("expense_type IS NOT NULL")
-            .selectExpr("expense_type", f"stack({len(CLUES)}, {clues}) AS (clue, value)")
+            .selectExpr("expense_type", f"stack({len(clues)}, {values}) AS (clue, value)")
             .where("value IS NOT NULL")
             .groupBy("clue", "value", "expense_type")
             .agg(*named(invoices="count(*)"))
             .groupBy("clue", "value")
             .agg(*named(suggestion=suggestion))
         )
-        store(model, self._table)
+        # With a table of its own, a small clue can be broadcast however many vendors there are.
+        for clue in clues:
+            store(model.where(f"clue = {literal(clue)}").drop("clue"), self._table(clue))
         return self
 
     def score(self, invoices: DataFrame) -> DataFrame:
         """Add ``suggested_expense_type`` and ``confidence``; null only if nothing was learned."""
-        model = invoices.sparkSession.read.schema(_LAYOUT).parquet(self._table)
-        scored = derive(invoices, _best="NULL")
+        reader = invoices.sparkSession.read.schema(_LAYOUT)
+        commonest = reader.parquet(self._table(_NO_CLUE)).select("suggestion").scalar()
+        scored = invoices.withColumn("_best", commonest)
         for clue, value in CLUES.items():
-            lookup = model.where(f"clue = {literal(clue)}").select("value", "suggestion")
-            keyed = derive(scored, _value=value)
-            joined = join_lookup(keyed, lookup.toDF("_value", "_offer"), ["_value"], "left")
+            lookup = reader.parquet(self._table(clue)).toDF("_value", "_offer")
+            joined = join_lookup(derive(scored, _value=value), lookup, ["_value"], "left")
             scored = derive(joined, _best="greatest(_best, _offer)").drop("_value", "_offer")
         return derive(
             scored, suggested_expense_type="_best.expense_type", confidence="_best.confidence"
         ).drop("_best")
+
+    def _table(self, clue: str) -> str:
+        return f"{self._folder}/clue={clue}"

@@ -4,6 +4,8 @@ The models take invoices with parsed dates and dollar amounts. They read only wh
 posting, never the status or anything about the payment.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from duebook.enrichment.rules import IS_HELD, IS_PAID
@@ -14,8 +16,8 @@ PAID_LATE = f"IF({IS_PAID}, payment_date > due_date, NULL)"
 DAYS_TAKEN = f"IF({IS_PAID}, datediff(payment_date, posting_date), NULL)"
 
 # Each band of invoice sizes reaches about 2.7 times as high as the one before.
-_SIZE_BAND = "floor(ln(1 + abs(invoice_amount_usd)))"
-_PAYMENT_LEVELS = (["payment_terms"], [_SIZE_BAND], ["vendor_num"])
+_HOLD_LEVELS = {"size_band": "floor(ln(1 + abs(invoice_amount_usd)))", "vendor": "vendor_num"}
+_PAYMENT_LEVELS = {"terms": "payment_terms"} | _HOLD_LEVELS
 
 
 class LatePaymentModel:
@@ -24,7 +26,7 @@ class LatePaymentModel:
     def __init__(self, folder: str):
         self._model = EffectsModel(folder, _PAYMENT_LEVELS, LOG_ODDS, prior_rows=4)
 
-    def fit(self, invoices: DataFrame) -> "LatePaymentModel":
+    def fit(self, invoices: DataFrame) -> Self:
         """Learn from the Paid invoices that have both dates, and store the model."""
         self._model.fit(invoices, PAID_LATE)
         return self
@@ -44,7 +46,7 @@ class PaymentDateModel:
     def __init__(self, folder: str):
         self._model = EffectsModel(folder, _PAYMENT_LEVELS, IDENTITY, prior_rows=2)
 
-    def fit(self, invoices: DataFrame) -> "PaymentDateModel":
+    def fit(self, invoices: DataFrame) -> Self:
         """Learn from the Paid invoices that were not paid in advance, and store the model."""
         self._model.fit(invoices, f"IF({DAYS_TAKEN} >= 0, log1p({DAYS_TAKEN}), NULL)")
         return self
@@ -67,9 +69,9 @@ class HoldRiskModel:
     """
 
     def __init__(self, folder: str):
-        self._model = EffectsModel(folder, ([_SIZE_BAND], ["vendor_num"]), LOG_ODDS, prior_rows=25)
+        self._model = EffectsModel(folder, _HOLD_LEVELS, LOG_ODDS, prior_rows=25)
 
-    def fit(self, invoices: DataFrame) -> "HoldRiskModel":
+    def fit(self, invoices: DataFrame) -> Self:
         """Learn from all the invoices, and store the model."""
         self._model.fit(invoices, IS_HELD)
         return self

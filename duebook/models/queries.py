@@ -1,14 +1,13 @@
 """The models as queries over a ledger folder.
 
-Those that learn from outcomes are fitted on the invoices posted before 2025 and applied to later
-ones. The true outcome stands beside each prediction, so the result shows how good the model is.
+Those that learn from outcomes are fitted on the invoices posted before the last six months and
+applied to the later ones. The true outcome stands beside each prediction, so the result shows how
+good the model is.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.enrichment.queries import aged_invoices, converted_invoices, dated_invoices
+from duebook.enrichment.ledger import EnrichedLedger
 from duebook.enrichment.rules import IS_HELD, add_payment_timing
 from duebook.functions.expressions import flag, literal, named
 from duebook.models import anomalies, segments
@@ -21,29 +20,37 @@ from duebook.models.payment_behaviour import (
     PaymentDateModel,
 )
 from duebook.models.volume_forecast import forecast_invoice_volume
-from duebook.settings import REPORTING_DATE
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.scratch import scratch_folder
 
-_IS_PAST = f"posting_date < {literal(date(2025, 1, 1))}"
+HELD_OUT_MONTHS = 6
+
+
+def _is_past(settings: Settings) -> str:
+    return f"(posting_date <= {literal(settings.month_end(-HELD_OUT_MONTHS))})"
 
 
-def _past_and_recent(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    invoices = converted_invoices(spark, folder)
-    return invoices.where(_IS_PAST), invoices.where(f"NOT {_IS_PAST}")
+def _past_and_recent(ledger: EnrichedLedger) -> tuple[DataFrame, DataFrame]:
+    invoices, is_past = ledger.converted, _is_past(ledger.settings)
+    return invoices.where(is_past), invoices.where(f"NOT {is_past}")
 
 
-def late_payment_risk(spark: SparkSession, folder: str) -> DataFrame:
+def late_payment_risk(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each recent invoice's probability of being paid late."""
-    past, recent = _past_and_recent(spark, folder)
+    past, recent = _past_and_recent(EnrichedLedger(spark, folder, settings))
     scored = LatePaymentModel(scratch_folder(spark)).fit(past).score(recent)
     return scored.select(
         "invoice_num", "vendor_num", *named(paid_late=PAID_LATE), "late_probability"
     )
 
 
-def payment_date_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def payment_date_prediction(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each recent invoice's predicted days to pay and payment date."""
-    past, recent = _past_and_recent(spark, folder)
+    past, recent = _past_and_recent(EnrichedLedger(spark, folder, settings))
     scored = PaymentDateModel(scratch_folder(spark)).fit(past).score(recent)
     return scored.select(
         "invoice_num",
@@ -54,34 +61,47 @@ def payment_date_prediction(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def invoice_hold_risk(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_hold_risk(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each recent invoice's risk of being blocked or sent to review."""
-    past, recent = _past_and_recent(spark, folder)
+    past, recent = _past_and_recent(EnrichedLedger(spark, folder, settings))
     scored = HoldRiskModel(scratch_folder(spark)).fit(past).score(recent)
     return scored.select("invoice_num", "vendor_num", *named(is_held=IS_HELD), "hold_score")
 
 
-def expense_type_suggestion(spark: SparkSession, folder: str) -> DataFrame:
+def expense_type_suggestion(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """A suggested expense type for each invoice that is recent, undated or uncoded."""
-    invoices = dated_invoices(spark, folder)
-    is_example = flag(f"{_IS_PAST} AND expense_type IS NOT NULL")
+    invoices = EnrichedLedger(spark, folder, settings).dated
+    is_example = flag(f"{_is_past(settings)} AND expense_type IS NOT NULL")
     model = ExpenseTypeModel(scratch_folder(spark)).fit(invoices.where(is_example))
     return model.score(invoices.where(f"NOT {is_example}")).select(
         "invoice_num", "vendor_num", "expense_type", "suggested_expense_type", "confidence"
     )
 
 
-def vendor_segments(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_segments(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The vendors in five segments of similar volume, size, lateness and overdue share."""
-    return segments.vendor_segments(add_payment_timing(aged_invoices(spark, folder)))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return segments.vendor_segments(add_payment_timing(ledger.aged))
 
 
-def invoice_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_volume_forecast(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each company's daily invoice count in the snapshot's month, as forecast on its eve."""
-    first_day, days = REPORTING_DATE.replace(day=1), REPORTING_DATE.day
-    return forecast_invoice_volume(dated_invoices(spark, folder), first_day, days)
+    ledger = EnrichedLedger(spark, folder, settings)
+    last_day = settings.month_end()
+    return forecast_invoice_volume(ledger.dated, last_day.replace(day=1), last_day.day)
 
 
-def invoice_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_anomaly_scores(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How unusual each invoice is for its vendor, and in what respect most."""
-    return anomalies.score_anomalies(converted_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return anomalies.score_anomalies(ledger.converted)

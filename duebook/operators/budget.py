@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, first_match
@@ -63,16 +64,24 @@ def _spend_half(pending: DataFrame, grouping: Grouping, order: Sequence[str]) ->
 
 
 def _walk_through(pending: DataFrame, grouping: Grouping, order: Sequence[str]) -> DataFrame:
-    """Decide the items one by one. No group may be hot."""
+    """Decide the items one by one as they stream past in sorted batches. No group may be hot."""
 
-    def walk(group):
-        group = group.sort_by("_turn")
-        left, choices = group["_left"][0].as_py(), []
-        for cost in group["cost"].to_pylist():
-            choices.append(cost <= left)
-            left -= cost if choices[-1] else 0
-        return group.append_column("is_selected", [choices])
+    def walk(batches):
+        left = 0
+        for batch in batches:
+            openings, costs = batch["_opening"].to_pylist(), batch["cost"].to_pylist()
+            choices = []
+            for opening, cost in zip(openings, costs, strict=True):
+                left = left if opening is None else opening
+                choices.append(cost <= left)
+                left -= cost if choices[-1] else 0
+            yield batch.append_column("is_selected", pa.array(choices, pa.bool_()))
 
-    numbered = OrderedGroups.of(pending, grouping, *order).with_running_sums(_turn="1").rows
-    layout = derive(numbered, is_selected="boolean(NULL)").schema
-    return numbered.groupBy(*grouping.keys).applyInArrow(walk, layout).drop("_turn")
+    in_turn = (
+        OrderedGroups.of(pending, grouping, *order)
+        .with_running_sums(_turn="1")
+        .derive(_opening="IF(_turn = 1, _left, NULL)")
+        .rows.sortWithinPartitions(*grouping.keys, "_turn")
+    )
+    layout = derive(in_turn, is_selected="boolean(NULL)").schema
+    return in_turn.mapInArrow(walk, layout).drop("_turn", "_opening")

@@ -1,5 +1,6 @@
 """Gathering records that are connected, directly or in chains, by values that they share."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, named
@@ -19,7 +20,9 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), until
     what is left has been counted and fits a single task.
     """
-    spokes = Grouping.measure(memberships, "link").with_aggregates(memberships, hub="min(node)")
+    # A link may be a long text or a struct. Leading with its hash lets the sort compare numbers.
+    hashed = derive(memberships, link_hash="hash(link)")
+    spokes = Grouping.measure(hashed, "link_hash", "link").with_aggregates(hashed, hub="min(node)")
     edges = materialize(spokes.where("node != hub").selectExpr("hub AS a", "node AS b").distinct())
 
     contractions = []
@@ -70,8 +73,6 @@ def _label_small_graph(edges: DataFrame) -> DataFrame:
     """Each ``node`` with one ``leader`` for its whole component, by union-find."""
 
     def label(batches):
-        import pyarrow as pa
-
         parents = {}
 
         def find(node):

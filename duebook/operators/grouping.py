@@ -62,6 +62,11 @@ class Grouping:
         """The ``PARTITION BY`` clause of a window over whole groups."""
         return f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
 
+    @property
+    def as_one_value(self) -> str:
+        """The keys as a struct, which is never null, so that a join on it keeps null keys."""
+        return f"struct({', '.join(self.keys) or 0})"
+
     @property
     def _key_hash(self) -> str:
         return f"xxhash64({', '.join(self.keys) or 0})"
@@ -75,7 +80,7 @@ class Grouping:
 
     def join_groups(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Add to each row the columns of its group's row. Here null is a key like any other."""
-        group = f"struct({', '.join(self.keys) or 0})"
+        group = self.as_one_value
         keyed_rows, keyed_groups = derive(rows, _group=group), derive(groups, _group=group)
         return self._salted_join(keyed_rows, keyed_groups, ["_group"], "inner").drop("_group")
 

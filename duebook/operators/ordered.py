@@ -61,12 +61,6 @@ _GROUP_SUM = _WindowFunction(
     over_summaries="sum({x}) OVER ({w} " + _ALL + ")",
     combined="{carried}",
 )
-_GROUP_MIN = _WindowFunction(
-    over_rows="min({x}) OVER ({w} " + _ALL + ")",
-    slice_summary="min({x})",
-    over_summaries="min({x}) OVER ({w} " + _ALL + ")",
-    combined="{carried}",
-)
 
 
 @dataclass(frozen=True)
@@ -132,13 +126,26 @@ class OrderedGroups:
         Of two middle values this is the lower. A row stands for ``weight`` occurrences of its
         value, and a null value must have weight 0.
         """
-        upper_half = f"IF(_through * 2 >= group_size, {self._order[0]}, NULL)"
-        return (
-            self.with_running_sums(_through=weight)
+        median = f"min(IF(_through * 2 >= group_size, {self._order[0]}, NULL))"
+        ordinary = (
+            replace(self, _hot=None)
+            .with_running_sums(_through=weight)
             .with_group_sums(group_size=weight)
-            ._with_window(_GROUP_MIN, {name: upper_half})
-            ._transform(lambda rows: rows.drop("_through"))
+            .derive(**{name: f"{median} OVER ({self._grouping.partition_clause})"})
+            .rows.drop("_through")
         )
+        if self._hot is None:
+            return replace(self, _ordinary=ordinary)
+
+        hot = derive(self._hot.drop("group_size"), _group=self._grouping.as_one_value)
+        # One row per hot group, of which there are fewer than shuffle partitions.
+        medians = (
+            _middle_slices(hot, weight)
+            .groupBy("_group")
+            .agg(*named(group_size="max(group_size)", **{name: median}))
+        )
+        hot = hot.join(F.broadcast(medians), "_group").drop("_group")
+        return replace(self, _ordinary=ordinary, _hot=hot)
 
     def _transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         hot = None if self._hot is None else step(self._hot)
@@ -193,6 +200,26 @@ def _cut_into_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, .
     return materialize(derive(in_order, _slice=slice_id, _position="monotonically_increasing_id()"))
 
 
+def _middle_slices(hot: DataFrame, weight: str) -> DataFrame:
+    """The rows of the slices in which a ``_group`` reaches half of its weight, ``group_size``.
+
+    Each row has the weight ``_through`` itself. No other slice needs sorting to find the median.
+    """
+    offsets = (
+        hot.groupBy("_group", "_slice")
+        .agg(*named(own=f"sum({weight})"))
+        .transform(
+            derive,
+            _offset="sum(own) OVER (PARTITION BY _group ORDER BY _slice._number) - own",
+            group_size="sum(own) OVER (PARTITION BY _group)",
+        )
+        .where("group_size BETWEEN _offset * 2 AND (_offset + own) * 2")
+        .select("_slice", "_offset", "group_size")
+    )
+    within_slice = f"sum({weight}) OVER (PARTITION BY _slice ORDER BY _position {_THROUGH_CURRENT})"
+    return derive(hot.join(F.broadcast(offsets), "_slice"), _through=f"_offset + {within_slice}")
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort, letting the input partition break ties so that equal rows need not share one task."""
     return rows.orderBy(*order, F.spark_partition_id())

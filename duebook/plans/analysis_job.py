@@ -10,7 +10,7 @@ from duebook.plans.notices import listing
 from duebook.reports import adhoc, questions
 from duebook.schema import require_columns
 from duebook.sources.csv_files import read_enriched_csv
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ _COLUMNS_READ = """
 """.split()
 
 
+@scratch_scope()
 def run_analysis(
     spark: SparkSession, source: str, folder: str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.expressions import literal, named
 from duebook.functions.money import total
 from duebook.sources.csv_files import read_csv, write_csv
-from duebook.sources.scratch import store
+from duebook.sources.scratch import scratch_scope, store
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -41,6 +41,7 @@ def publish(
         raise ValueError(f"The file format must be one of {FILE_FORMATS}, not {file_format!r}.")
 
     @inheritable_thread_target(enriched.sparkSession)
+    @scratch_scope()
     def write(position: int, report: Report) -> DataFrame:
         written = _write(report.build(enriched), f"{folder}/{report.name}", file_format)
         entry = named(

@@ -7,7 +7,7 @@ from duebook.plans.bundle import Report, publish
 from duebook.reports import dashboard, kpis
 from duebook.schema import REQUIRED_COLUMNS, require_columns
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 
 TABLES = (
     Report(kpis.kpi_summary, "Headline figures", "total_spend_usd"),
@@ -30,6 +30,7 @@ _COLUMNS_READ = """
 """.split()
 
 
+@scratch_scope()
 def refresh_dashboard(
     invoices: DataFrame,
     folder: str,

@@ -11,7 +11,8 @@ from duebook.operators.grouping import join_lookup
 from duebook.schema import ENRICHED_INVOICE, INVOICE, INVOICE_CHANGE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.batch_tables import UpsertTable
-from duebook.sources.scratch import materialize, reusable
+from duebook.sources.pinned_settings import pin_settings
+from duebook.sources.scratch import materialize, reusable, scratch_scope
 
 # Invoice numbers can repeat or be null, so rows are corrected and removed by an id of their own.
 _BOOKKEEPING = {"row_id": "string", "revision": "int", "is_removed": "boolean"}
@@ -25,15 +26,17 @@ class EnrichedTable:
 
     A change affects its own row and, through the duplicate test, the vendor's invoices of the 30
     days after its old and its new posting date. Only that neighbourhood is sorted again, and only
-    rows that come out different are written.
+    rows that come out different are written. Updates with other settings are refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         self._table = UpsertTable(spark, folder, _LAYOUT, "row_id", ["revision"])
-        self._settings = settings
+        self._spark, self._folder, self._settings = spark, folder, settings
 
+    @scratch_scope()
     def load(self, export: DataFrame) -> None:
         """Enrich and store the export, unless the table has one already."""
+        pin_settings(self._spark, self._folder, self._settings)
         if not self._table.is_loaded:
             enriched = enrich_invoices(export, self._settings)
             self._table.load(derive(enriched, row_id="'row ' || monotonically_increasing_id()"))
@@ -42,8 +45,10 @@ class EnrichedTable:
         """The current invoices in all 57 columns."""
         return self._current().selectExpr(*ENRICHED_INVOICE)
 
+    @scratch_scope()
     def apply(self, changes: DataFrame) -> None:
         """Apply the changes, wholly or not at all. Any that are no longer news are ignored."""
+        pin_settings(self._spark, self._folder, self._settings)
         news = materialize(parse_dates(self._unapplied(changes), self._settings))
         added = derive(news, row_id="'invoice ' || invoice_num")
         current = self._current()

@@ -31,11 +31,16 @@ class EnrichmentSummary:
 
 
 def run_enrichment(
-    spark: SparkSession, source: str, target: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    multiline: bool = True,
 ) -> EnrichmentSummary:
     """Enrich the export at ``source`` and write it to ``target``, by posting date and number.
 
-    The KPIs are gathered while the rows are written, so they cost no further pass.
+    The KPIs are gathered while the rows are written, so they cost no further pass. If no field
+    holds a line break, ``multiline=False`` lets many tasks read one large file.
 
     Raises:
         ValueError: Before any work, if required columns are missing or if replacing the target
@@ -45,7 +50,7 @@ def run_enrichment(
     if output.contains(Location(spark, source)):
         raise ValueError(f"The output folder {target} would replace the input {source}.")
     output.require_replaceable()
-    invoices = reusable(parse_dates(read_invoice_csv(spark, source), settings))
+    invoices = reusable(parse_dates(read_invoice_csv(spark, source, multiline), settings))
     if codes := listing(unknown_currencies(invoices, settings).orderBy("currency")):
         log.warning("Currencies without a rate are converted at 1: %s", codes)
 

@@ -16,7 +16,8 @@ from duebook.reports.questions import exception_summary
 from duebook.schema import require_columns
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.filesystem import Location
-from duebook.sources.scratch import store
+from duebook.sources.pinned_settings import pin_settings
+from duebook.sources.scratch import scratch_scope, store
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,9 @@ def run_month_end(
     ``resume=False`` if the invoices or settings have changed since. Otherwise each given date's
     output is replaced, and other dates are left alone. ``max_stages`` stops the run early, for
     instance to fit a maintenance window.
+
+    Raises:
+        ValueError: If required columns are missing, or the run to resume had other settings.
     """
     require_columns(invoices.columns)
     run = _Run(invoices, folder, settings, resume)
@@ -50,7 +54,8 @@ def run_month_end(
     due = pending[:max_stages]
     for name in due:
         stage, snapshot = stages[name]
-        stage(snapshot)
+        with scratch_scope():
+            stage(snapshot)
         (run.progress / name).touch()
         log.info("Completed %s", name)
     if due == pending:
@@ -73,6 +78,7 @@ class _Run:
         earlier = runs.children()
         takes_over = resume and earlier and not (runs / earlier[-1] / _FINISHED).exists()
         self.progress = runs / (earlier[-1] if takes_over else f"{len(earlier):06d}")
+        pin_settings(invoices.sparkSession, self.progress.path, settings)
 
     def enrich(self, snapshot: date) -> None:
         """Only a run's first date pays for the duplicate test; the others carry its flags over."""

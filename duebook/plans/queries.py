@@ -1,7 +1,5 @@
 """Jobs run over a ledger folder. They write to a scratch folder and return what they stored."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.plans.dashboard_job import refresh_dashboard
@@ -9,13 +7,11 @@ from duebook.plans.enriched_table import EnrichedTable
 from duebook.plans.export_intake import ExportIntake
 from duebook.plans.invoice_table import InvoiceTable
 from duebook.plans.month_end import read_kpi_history, run_month_end
-from duebook.settings import DEFAULT_SETTINGS, FOLLOW_UP_DATE
+from duebook.settings import DEFAULT_SETTINGS, FOLLOW_UP_MONTHS, Settings
 from duebook.sources.branch_exports import check_headers
 from duebook.sources.ledger import Ledger
 from duebook.sources.scratch import scratch_folder
 
-QUARTER_MONTH_ENDS = (date(2025, 4, 30), date(2025, 5, 31), date(2025, 6, 30))
-
 
 def required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch export, with the required columns that its header lacks."""
@@ -38,17 +34,22 @@ def _load_exports(spark: SparkSession, folder: str) -> ExportIntake:
     return intake
 
 
-def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_refresh_job(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The row count and control total of each table that a dashboard refresh writes."""
-    manifest = refresh_dashboard(Ledger(spark, folder).invoices, scratch_folder(spark))
+    manifest = refresh_dashboard(Ledger(spark, folder).export, scratch_folder(spark), settings)
     return manifest.selectExpr("report AS table_name", "row_count", "control_total")
 
 
-def month_end_reporting_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The KPI history of the quarter's three month ends, run in two sittings of three stages."""
-    invoices, output = Ledger(spark, folder).invoices, scratch_folder(spark)
-    run_month_end(invoices, output, QUARTER_MONTH_ENDS, max_stages=3)
-    run_month_end(invoices, output, QUARTER_MONTH_ENDS)
+def month_end_reporting_run(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The KPI history of the last three month ends, run in two sittings of three stages."""
+    export, output = Ledger(spark, folder).export, scratch_folder(spark)
+    month_ends = [settings.month_end(-months_ago) for months_ago in range(3)]
+    run_month_end(export, output, month_ends, settings, max_stages=3)
+    run_month_end(export, output, month_ends, settings)
     return read_kpi_history(spark, output)
 
 
@@ -60,10 +61,13 @@ def merge_invoice_updates(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def incremental_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_enrichment(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Balances, duplicate flags and issues in an enriched table updated from the change feed."""
     ledger = Ledger(spark, folder)
-    table = EnrichedTable(spark, scratch_folder(spark), DEFAULT_SETTINGS.at(FOLLOW_UP_DATE))
+    follow_up = settings.at(settings.month_end(FOLLOW_UP_MONTHS))
+    table = EnrichedTable(spark, scratch_folder(spark), follow_up)
     table.load(ledger.invoices)
     table.apply(ledger.changes)
     return table.read().select(

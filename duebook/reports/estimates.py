@@ -1,14 +1,21 @@
 """Figures from mergeable sketches, whose memory does not grow with the number of invoices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.enrichment.rules import IS_PAID
 from duebook.functions.dates import month_start
 from duebook.functions.expressions import derive, named
+from duebook.sources.batch_tables import BatchLog
 
 # 2^14 registers: at most 16 KB per sketch, for a standard error of about 0.8 percent.
 _VENDOR_SKETCH_LOG_SIZE = 14
+_VENDOR_SKETCH = {
+    "company_code": "string",
+    "month_start": "date",
+    "invoice_count": "bigint",
+    "vendor_sketch": "binary",
+}
 
 
 def payment_percentiles(enriched: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -61,6 +68,24 @@ def active_vendors(sketches: DataFrame, trailing_months: int = 12) -> DataFrame:
     )
 
 
+class VendorSketchTable:
+    """Stored monthly sketches, which keep answering after the invoices have been archived.
+
+    Sketches merge, so a month may be spread over any number of deliveries.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._sketches = BatchLog(spark, folder, _VENDOR_SKETCH)
+
+    def add(self, delivery: str, invoices: DataFrame) -> None:
+        """Sketch invoices with parsed dates, unless a delivery of this name is in already."""
+        self._sketches.append(delivery, monthly_vendor_sketches(invoices))
+
+    def active_vendors(self, trailing_months: int = 12) -> DataFrame:
+        """Each company's distinct vendors per month and trailing period, over all deliveries."""
+        return active_vendors(self._sketches.read(), trailing_months)
+
+
 def heavy_vendors(invoices: DataFrame, one_in: int = 200) -> DataFrame:
     """The vendors that send at least one in ``one_in`` of all invoices that name a vendor.
 

@@ -1,4 +1,4 @@
-"""The reports as queries over a ledger folder, at the default snapshot and rates.
+"""The reports as queries over a ledger folder.
 
 Each applies only the enrichment that it reads, so most need no shuffle but their own aggregate.
 """
@@ -6,16 +6,11 @@ Each applies only the enrichment that it reads, so most need no shuffle but thei
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.enrichment import rules
-from duebook.enrichment.queries import (
-    aged_invoices,
-    converted_invoices,
-    dated_invoices,
-    enrich_invoices,
-    timed_invoices,
-)
+from duebook.enrichment.ledger import EnrichedLedger
 from duebook.reports import adhoc, dashboard, estimates, kpis, questions, vendors
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.ledger import Ledger
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import scratch_folder
 
 OVERDUE_BY_ACCOUNT_AND_MONTH = """
     SELECT gl_account,
@@ -30,56 +25,85 @@ OVERDUE_BY_ACCOUNT_AND_MONTH = """
 
 
 def adhoc_sql_view(
-    spark: SparkSession, folder: str, question: str = OVERDUE_BY_ACCOUNT_AND_MONTH
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    question: str = OVERDUE_BY_ACCOUNT_AND_MONTH,
 ) -> DataFrame:
     """The answer to a SQL question about ``ap_data``; by default, what is overdue per account."""
-    return adhoc.ask(enrich_invoices(spark, folder), question)
+    return adhoc.ask(EnrichedLedger(spark, folder, settings).enriched, question)
 
 
-def late_payment_frequency(spark: SparkSession, folder: str) -> DataFrame:
+def late_payment_frequency(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The vendors that are most often paid late."""
-    return questions.late_payment_frequency(timed_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.late_payment_frequency(ledger.timed)
 
 
-def days_to_pay_by_expense(spark: SparkSession, folder: str) -> DataFrame:
+def days_to_pay_by_expense(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Payment speed per expense type."""
-    return questions.days_to_pay_by_expense(timed_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.days_to_pay_by_expense(ledger.timed)
 
 
-def overdue_by_cost_center(spark: SparkSession, folder: str) -> DataFrame:
+def overdue_by_cost_center(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Overdue exposure per cost center."""
-    return questions.overdue_by_cost_center(aged_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.overdue_by_cost_center(ledger.aged)
 
 
-def pareto_vendor_spend(spark: SparkSession, folder: str) -> DataFrame:
+def pareto_vendor_spend(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """All vendors by spend, with those in the top 80 percent marked."""
-    return questions.pareto_vendor_spend(converted_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.pareto_vendor_spend(ledger.converted)
 
 
-def missed_discount_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+def missed_discount_by_vendor(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Discounts captured and missed per vendor."""
-    assessed = rules.assess_discounts(converted_invoices(spark, folder))
-    return questions.missed_discount_by_vendor(assessed)
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.missed_discount_by_vendor(rules.assess_discounts(ledger.converted, settings))
 
 
-def on_time_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+def on_time_by_payment_method(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The on-time rate per payment method."""
-    return questions.on_time_by_payment_method(timed_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.on_time_by_payment_method(ledger.timed)
 
 
-def longest_blocked_invoices(spark: SparkSession, folder: str) -> DataFrame:
+def longest_blocked_invoices(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """All blocked invoices, oldest first."""
-    return questions.longest_blocked_invoices(enrich_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.longest_blocked_invoices(ledger.enriched)
 
 
-def exception_summary(spark: SparkSession, folder: str) -> DataFrame:
+def exception_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The controller's month-end list of exceptions by kind."""
-    return questions.exception_summary(enrich_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return questions.exception_summary(ledger.enriched)
 
 
-def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+def kpi_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The headline figures, as one row."""
-    return kpis.kpi_summary(enrich_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return kpis.kpi_summary(ledger.enriched)
 
 
 def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,82 +111,127 @@ def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.currency_mix(Ledger(spark, folder).invoices)
 
 
-def monthly_kpis_by_company(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_kpis_by_company(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Monthly spend, growth and exception rate per company."""
-    return kpis.monthly_kpis_by_company(enrich_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return kpis.monthly_kpis_by_company(ledger.enriched)
 
 
-def monthly_invoice_volume(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_invoice_volume(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Invoice volume and spend per posting month."""
-    return dashboard.monthly_invoice_volume(converted_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.monthly_invoice_volume(ledger.converted)
 
 
-def vendor_activity(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_activity(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Invoices, money and exceptions per vendor name."""
-    return dashboard.vendor_activity(enrich_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.vendor_activity(ledger.enriched)
 
 
-def aging_summary(spark: SparkSession, folder: str) -> DataFrame:
+def aging_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The unsettled balance per aging bucket."""
-    return dashboard.aging_summary(aged_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.aging_summary(ledger.aged)
 
 
-def payment_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+def payment_status_summary(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Invoices, spend and balance per status."""
-    return dashboard.payment_status_summary(aged_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.payment_status_summary(ledger.aged)
 
 
-def overdue_exposure(spark: SparkSession, folder: str) -> DataFrame:
+def overdue_exposure(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The overdue balance per vendor name and aging bucket."""
-    return dashboard.overdue_exposure(aged_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.overdue_exposure(ledger.aged)
 
 
-def on_time_performance(spark: SparkSession, folder: str) -> DataFrame:
+def on_time_performance(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The on-time rate per posting month."""
-    return dashboard.on_time_performance(timed_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.on_time_performance(ledger.timed)
 
 
-def review_blocked_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def review_blocked_monitor(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The number, age and balance of held invoices."""
-    flagged = rules.add_order_match(rules.flag_stalled(aged_invoices(spark, folder)))
+    ledger = EnrichedLedger(spark, folder, settings)
+    flagged = rules.add_order_match(rules.flag_stalled(ledger.aged, settings))
     return dashboard.review_blocked_monitor(flagged)
 
 
-def exception_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def exception_worklist(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The 25 most pressing exceptions of each company's cost centers."""
-    return dashboard.exception_worklist(enrich_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.exception_worklist(ledger.enriched)
 
 
-def spend_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def spend_rollup(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Drill-down totals by company, cost center and expense type."""
-    return dashboard.spend_rollup(aged_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return dashboard.spend_rollup(ledger.aged)
 
 
-def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_scorecard(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every vendor's rank and performance rates, side by side."""
-    return vendors.vendor_scorecard(enrich_invoices(spark, folder), Ledger(spark, folder).vendors)
+    ledger = EnrichedLedger(spark, folder, settings)
+    return vendors.vendor_scorecard(ledger.enriched, ledger.vendors)
 
 
-def vendor_concentration_by_expense(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_concentration_by_expense(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each expense type's dependence on its largest vendors."""
-    return vendors.vendor_concentration_by_expense(converted_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return vendors.vendor_concentration_by_expense(ledger.converted)
 
 
-def vendor_group_spend(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_group_spend(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Spend per vendor and per ultimate owner."""
-    master = Ledger(spark, folder).vendors
-    return vendors.vendor_group_spend(converted_invoices(spark, folder), master)
+    ledger = EnrichedLedger(spark, folder, settings)
+    return vendors.vendor_group_spend(ledger.converted, ledger.vendors)
 
 
-def approx_payment_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_payment_percentiles(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Estimated percentiles of payment speed and invoice size per expense type."""
-    return estimates.payment_percentiles(rules.convert_to_usd(timed_invoices(spark, folder)))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return estimates.payment_percentiles(rules.convert_to_usd(ledger.timed, settings))
 
 
-def approx_active_vendors(spark: SparkSession, folder: str) -> DataFrame:
+def approx_active_vendors(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Estimated vendors per company, month and trailing year, from stored monthly sketches."""
-    sketches = materialize(estimates.monthly_vendor_sketches(dated_invoices(spark, folder)))
-    return estimates.active_vendors(sketches)
+    ledger = EnrichedLedger(spark, folder, settings)
+    sketches = estimates.VendorSketchTable(spark, scratch_folder(spark))
+    sketches.add("export", ledger.dated)
+    return sketches.active_vendors()
 
 
 def approx_heavy_vendors(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,6 +136,17 @@ MARKET_RATE = {"currency": "string", "rate_date": "date", "rate_to_usd": "decima
 
 EXPORT_LINE = {"file_name": "string", "line_no": "int", "line_text": "string"}
 
+# The tables of a ledger folder.
+TABLES = {
+    "ap_invoices": INVOICE,
+    "ap_invoice_updates": INVOICE_CHANGE,
+    "ap_payments": PAYMENT,
+    "ap_vendor_master": VENDOR,
+    "ap_purchase_orders": PURCHASE_ORDER,
+    "ap_fx_rates": MARKET_RATE,
+    "ap_export_lines": EXPORT_LINE,
+}
+
 
 def pick(layout: Mapping[str, str], *names: str) -> dict[str, str]:
     """The layout of some of a table's columns."""
@@ -147,8 +158,10 @@ def ddl(layout: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in layout.items())
 
 
-def require_columns(present: Iterable[str], required: Iterable[str] = REQUIRED_COLUMNS) -> None:
+def require_columns(
+    present: Iterable[str], required: Iterable[str] = REQUIRED_COLUMNS, source: str = "The input"
+) -> None:
     """Raise a ``ValueError`` that names every required column that is absent."""
     available = set(present)
     if absent := [name for name in required if name not in available]:
-        raise ValueError(f"The input lacks required columns: {', '.join(absent)}")
+        raise ValueError(f"{source} lacks required columns: {', '.join(absent)}")

@@ -1,8 +1,11 @@
 """The business parameters of a reporting run."""
 
+import math
+from calendar import monthrange
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Self
 
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 
@@ -10,8 +13,8 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 REPORTING_DATE = date(2025, 6, 30)
 REPORTING_RATES = {"USD": 1.0, "EUR": 1.0721, "MXN": 0.0572}
 
-# The default date for figures that include the change feed: two months after the export.
-FOLLOW_UP_DATE = date(2025, 8, 31)
+# Queries that include the change feed report at the month end this long after the snapshot.
+FOLLOW_UP_MONTHS = 2
 
 
 @dataclass(frozen=True)
@@ -29,9 +32,18 @@ class Settings:
     rates: Mapping[str, float] = field(default_factory=REPORTING_RATES.copy)
     date_format: str = ISO_DATE_FORMAT
 
-    def at(self, snapshot: date) -> "Settings":
+    def __post_init__(self):
+        if unusable := [code for code, rate in self.rates.items() if not 0 < rate < math.inf]:
+            raise ValueError(f"These rates are not positive numbers: {', '.join(unusable)}")
+
+    def at(self, snapshot: date) -> Self:
         """The same settings for another snapshot date."""
         return replace(self, snapshot=snapshot)
 
+    def month_end(self, months_later: int = 0) -> date:
+        """The last day of the snapshot's month, or of a later or, if negative, an earlier one."""
+        year, month = divmod(self.snapshot.year * 12 + self.snapshot.month - 1 + months_later, 12)
+        return date(year, month + 1, monthrange(year, month + 1)[1])
+
 
 DEFAULT_SETTINGS = Settings()

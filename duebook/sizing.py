@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS_SETTING = "spark.duebook.taskRows"
-DEFAULT_TASK_ROWS = 1_000_000
+DEFAULT_TASK_ROWS = 250_000
 
-# A cautious figure: ledger rows take about four times as much in Parquet.
-_STORED_BYTES_PER_ROW = 8
+# About what an invoice or a payment takes in Parquet.
+_STORED_BYTES_PER_ROW = 32
 
 
 def task_rows(spark: SparkSession) -> int:

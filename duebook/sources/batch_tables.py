@@ -4,6 +4,7 @@ Each batch is a folder of its own, which counts only once an empty marker file n
 never see half a batch, and writing a batch again adds nothing. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,20 +28,20 @@ class BatchLog:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
-        if not (self._markers / name).exists():
+        if not self._marker(name).exists():
             self.write(name, rows)
         return self.read([name])
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a batch. Columns of the layout that the rows lack are null."""
-        present = set(rows.columns)
+        marker, present = self._marker(name), set(rows.columns)
         columns = [
             f"CAST({column if column in present else 'NULL'} AS {sql_type}) AS {column}"
             for column, sql_type in self._layout.items()
         ]
         writer = rows.selectExpr(*columns).write.partitionBy(*partition_by)
         writer.parquet(self._folder(name), mode="overwrite")
-        (self._markers / name).touch()
+        marker.touch()
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
@@ -56,6 +57,11 @@ class BatchLog:
         earlier = [batch for batch in self.batches() if batch < name]
         return self.read(earlier[-last:] if last else earlier)
 
+    def _marker(self, name: str) -> Location:
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"A batch name may hold only letters, digits, _ and -, not {name!r}.")
+        return self._markers / name
+
     def _folder(self, name: str) -> str:
         return f"{self._path}/batch={name}"
 

@@ -17,14 +17,20 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, layout: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, layout: Mapping[str, str], multiline: bool = True
+) -> DataFrame:
     """Read a CSV file, or a folder of files with one header, binding columns by name.
 
     Columns outside the layout stay text. A malformed record or amount fails the read, while other
-    values that do not fit their type become null. Fields may hold line breaks, so each file is read
-    by one task: deliver a large export as many files.
+    values that do not fit their type become null.
+
+    As long as quoted fields may hold line breaks, a file cannot be split and is read by one task.
+    Deliver a large export as many files or, if each record is one line, pass ``multiline=False``.
     """
-    text = spark.read.csv(path, **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    text = spark.read.csv(
+        path, **_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
+    )
     typed = [name for name in text.columns if layout.get(name, "string") != "string"]
     return derive(text, **{name: _convert(name, layout[name]) for name in typed})
 
@@ -37,13 +43,13 @@ def _convert(name: str, sql_type: str) -> str:
     return f"IF({name} IS NULL, NULL, coalesce({converted}, {failure}))"
 
 
-def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_invoice_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a raw export, leaving its dates as text.
 
     Raises:
         ValueError: If required columns are missing. Only the header has been read by then.
     """
-    invoices = read_csv(spark, path, schema.INVOICE)
+    invoices = read_csv(spark, path, schema.INVOICE, multiline)
     schema.require_columns(invoices.columns)
     return invoices
 

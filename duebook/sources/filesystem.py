@@ -1,5 +1,8 @@
 """Small file operations on any storage that the Spark session can reach (HDFS, S3, local)."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _TABLE_FILES = ("part-", "_", ".")
@@ -41,14 +44,31 @@ class Location:
         """Create an empty file here, along with the folders above it."""
         self._files.create(self._hadoop_path).close()
 
-    def temporary_subfolder(self, name: str) -> "Location":
-        """Create a new folder below this one, which is removed when the application ends."""
-        folder = self / name
-        if folder.exists():
-            raise FileExistsError(folder.path)
-        self._files.mkdirs(folder._hadoop_path)
-        self._files.deleteOnExit(folder._hadoop_path)
-        return folder
+    def read_text(self) -> str:
+        """The content of the small file here; empty if there is none."""
+        if not self._files.exists(self._hadoop_path):
+            return ""
+        with closing(self._files.open(self._hadoop_path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file here, along with the folders above it."""
+        with closing(self._files.create(self._hadoop_path)) as file:
+            file.write(text.encode())
 
     def _qualified(self) -> str:
         return self._files.makeQualified(self._hadoop_path).toString().rstrip("/") + "/"
+
+
+class TemporaryFolder(Location):
+    """A new folder with a random name, which is removed when the application ends or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/duebook-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._hadoop_path)
+        self._files.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with everything that was written to it."""
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)

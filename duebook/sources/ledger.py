@@ -1,6 +1,5 @@
 """The ledger: a folder with one Parquet table per kind of accounts-payable record."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook import schema
 from duebook.functions.expressions import derive
 from duebook.sources.csv_files import read_invoice_csv
+from duebook.sources.filesystem import Location
 
 
-def read_invoices(spark: SparkSession, path: str) -> DataFrame:
+def read_invoices(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a raw invoice export: as Parquet if the path ends in ``.parquet``, and else as CSV.
 
     Raises:
         ValueError: If required columns are missing.
     """
     if not path.rstrip("/").endswith(".parquet"):
-        return read_invoice_csv(spark, path)
+        return read_invoice_csv(spark, path, multiline)
     invoices = spark.read.parquet(path)
     schema.require_columns(invoices.columns)
     amounts = {name: f"CAST({name} AS {schema.MONEY})" for name in schema.AMOUNT_COLUMNS}
@@ -34,37 +34,51 @@ class Ledger:
     @property
     def invoices(self) -> DataFrame:
         """The raw invoice export, with its dates as text."""
-        return self._read("ap_invoices", schema.INVOICE)
+        return self._read("ap_invoices")
+
+    @property
+    def export(self) -> DataFrame:
+        """The invoice table with whatever columns it has, provided the required ones are there."""
+        return read_invoices(self.spark, self._path("ap_invoices"))
 
     @property
     def changes(self) -> DataFrame:
         """The feed of inserts, updates and deletes that followed the export."""
-        return self._read("ap_invoice_updates", schema.INVOICE_CHANGE)
+        return self._read("ap_invoice_updates")
 
     @property
     def payments(self) -> DataFrame:
         """Payments as the bank cleared them."""
-        return self._read("ap_payments", schema.PAYMENT)
+        return self._read("ap_payments")
 
     @property
     def vendors(self) -> DataFrame:
         """The vendor master, one row per vendor number."""
-        return self._read("ap_vendor_master", schema.VENDOR)
+        return self._read("ap_vendor_master")
 
     @property
     def purchase_orders(self) -> DataFrame:
         """Approved orders, one row per order number."""
-        return self._read("ap_purchase_orders", schema.PURCHASE_ORDER)
+        return self._read("ap_purchase_orders")
 
     @property
     def market_rates(self) -> DataFrame:
         """Daily exchange rates, with gaps."""
-        return self._read("ap_fx_rates", schema.MARKET_RATE)
+        return self._read("ap_fx_rates")
 
     @property
     def export_lines(self) -> DataFrame:
         """The branch offices' CSV exports, one row per line of text."""
-        return self._read("ap_export_lines", schema.EXPORT_LINE)
+        return self._read("ap_export_lines")
+
+    def check_layouts(self) -> None:
+        """Raise a ``ValueError`` if a table lacks columns, which would otherwise read as null."""
+        for table, layout in schema.TABLES.items():
+            if Location(self.spark, path := self._path(table)).exists():
+                schema.require_columns(self.spark.read.parquet(path).columns, layout, path)
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(schema.ddl(schema.TABLES[table])).parquet(self._path(table))
 
-    def _read(self, table: str, layout: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(schema.ddl(layout)).parquet(f"{self.folder}/{table}.parquet")
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

@@ -5,24 +5,46 @@ back column by column.
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.sizing import is_small
-from duebook.sources.filesystem import Location
+from duebook.sources.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the application."""
+    """A new, empty folder that all executors can reach.
+
+    It lasts as long as the enclosing ``scratch_scope`` or, without one, as the application.
+    """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         shared = tempfile.gettempdir()
-    return Location(spark, shared).temporary_subfolder(f"duebook-{uuid.uuid4().hex}").path
+    folder = TemporaryFolder(spark, shared)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block or a decorated function when it ends.
+
+    It suits a step that stores its result elsewhere. Without it, a job that repeats such a step,
+    as a stream does, would slowly fill the checkpoint folder.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -41,6 +41,7 @@ class DuplicateAlertStream(MicroBatchJob):
 
     def load(self, export: DataFrame) -> None:
         """Remember an export's invoices, unless one is known already. Call this before starting."""
+        self._pin_settings()
         self._exported.append("all", parse_dates(export, self._settings).select(*_BILL).dropna())
 
     def process(self, batch: DataFrame, name: str) -> None:

@@ -1,8 +1,9 @@
 """What the streaming jobs share.
 
-A change must count however late it arrives, so no job may drop rows at a watermark, and without a
-watermark Spark's state store would only ever grow. The jobs therefore keep their memory in Parquet
-tables, written once per micro-batch and named after it, which makes a replayed batch harmless.
+An invoice change must count however late it arrives, so none may be dropped at a watermark, and
+without a watermark Spark's state store would only ever grow. The jobs on changes therefore keep
+their memory in Parquet tables, written once per micro-batch and named after it, which makes a
+replayed batch harmless.
 """
 
 from abc import ABC, abstractmethod
@@ -16,6 +17,8 @@ from duebook.schema import ddl
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sizing import is_small
 from duebook.sources.batch_tables import BatchLog
+from duebook.sources.pinned_settings import pin_settings
+from duebook.sources.scratch import scratch_scope
 
 
 def arriving_files(
@@ -29,17 +32,26 @@ def arriving_files(
 
 
 class StreamingJob(ABC):
-    """A job whose tables and checkpoint share one folder. Start it again there and it resumes."""
+    """A job whose tables and checkpoint share one folder.
+
+    Started there again, it resumes. It refuses to if the settings are not those of its first start.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         self._spark, self._folder, self._settings = spark, folder, settings
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream at an interval such as ``"5 minutes"``, or catch up with it once."""
+        self._pin_settings()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self._folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Like ``start``, but wait for the job to end, and return its result."""
+        self.start(stream, every).awaitTermination()
+        return self.read()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as of the last complete micro-batch."""
@@ -48,6 +60,9 @@ class StreamingJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream, connected to the job's sink."""
 
+    def _pin_settings(self) -> None:
+        pin_settings(self._spark, self._folder, self._settings)
+
 
 class MicroBatchJob(StreamingJob):
     """A streaming job that updates its tables from each micro-batch."""
@@ -57,9 +72,11 @@ class MicroBatchJob(StreamingJob):
         """Take in one micro-batch. After a stop, the last one is offered again under its name."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(
-            lambda batch, number: self.process(batch, f"{number:012d}")
-        )
+        @scratch_scope()
+        def take_in(batch: DataFrame, number: int) -> None:
+            self.process(batch, f"{number:012d}")
+
+        return stream.writeStream.foreachBatch(take_in)
 
 
 def near(history: DataFrame, batch: DataFrame, column: str, reach: int = 0) -> DataFrame:

@@ -19,6 +19,7 @@ _STATUS_CHANGE = pick(INVOICE_CHANGE, "invoice_num", *CHANGE_ORDER, "change_type
 _ALERT = pick(INVOICE_CHANGE, "update_id", "invoice_num", "status") | dict.fromkeys(
     ("held_since", "alert_at", "released_at"), "timestamp_ntz"
 )
+_SECONDS_BETWEEN_ISSUES = 3600
 
 
 class StalledAlertStream(MicroBatchJob):
@@ -33,11 +34,12 @@ class StalledAlertStream(MicroBatchJob):
         self._statuses = BatchLog(spark, f"{folder}/statuses", _STATUS_CHANGE)
         self._holds = UpsertTable(
             spark,
-            f"{folder}/alerts",
+            f"{folder}/holds",
             _ALERT | {"revision": "string"},
             key="update_id",
             sequence=["revision", "alert_at"],
         )
+        self._issued = BatchLog(spark, f"{folder}/alerts", _ALERT)
 
     def process(self, batch: DataFrame, name: str) -> None:
         touched = self._statuses.append(name, batch).select("invoice_num").distinct()
@@ -64,3 +66,18 @@ class StalledAlertStream(MicroBatchJob):
         released = f"IF(released_at < {moment}, released_at, NULL)"
         holds = derive(self._holds.read(), released_at=released)
         return holds.where(f"alert_at < coalesce(released_at, {moment})").select(*_ALERT)
+
+    def issue(self, now: datetime | None = None) -> DataFrame:
+        """Append the due alerts to the ``alerts`` table, each only once, and return the new ones.
+
+        That table records what was sent out, so a late change does not take an alert out of it.
+        """
+        unsent = self.read(now).join(self._issued.read(), "update_id", "left_anti")
+        return self._issued.append(f"{len(self._issued.batches()):012d}", unsent)
+
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Follow the stream, issuing alerts every hour and at the end, and return the last ones."""
+        running = self.start(stream, every)
+        while not running.awaitTermination(_SECONDS_BETWEEN_ISSUES):
+            self.issue()
+        return self.issue()

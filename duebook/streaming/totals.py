@@ -46,6 +46,7 @@ class OverdueExposureStream(MicroBatchJob):
 
     def load(self, export: DataFrame) -> None:
         """Take the opening totals from an export. Once there are totals, this does nothing."""
+        self._pin_settings()
         if not self._totals.batches():
             self._contributions.load(self._aged(export).where("is_overdue"))
             self._store_totals(self._OPENING, _signed(self._contributions.read(), 1))

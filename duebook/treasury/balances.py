@@ -1,16 +1,14 @@
-"""Balances over time and at market rates. Each function takes invoices with parsed dates."""
+"""Balances over time and per vendor. Each function takes invoices with parsed dates."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from duebook.enrichment.rules import HAS_BALANCE, IS_UNSETTLED, NOT_VOIDED, aging_bucket
+from duebook.enrichment.rules import HAS_BALANCE, NOT_VOIDED, aging_bucket
 from duebook.functions.dates import month_index, month_start
 from duebook.functions.expressions import derive, flag, literal, named
 from duebook.functions.money import as_total, total
 from duebook.functions.ratios import mean
-from duebook.operators.grouping import join_lookup
 from duebook.schema import MONEY_TOTAL
 from duebook.settings import REPORTING_DATE
 
@@ -108,52 +106,26 @@ def month_end_accruals(
     return _at_month_ends(spans, snapshot).groupBy("company_code", "month_end").agg(*measures)
 
 
-def fx_revaluation(
-    invoices: DataFrame, market_rates: DataFrame, snapshot: date = REPORTING_DATE
-) -> DataFrame:
-    """Unpaid foreign balances at the rate of their posting day and at that of the snapshot.
+def vendor_credit_balances(invoices: DataFrame) -> DataFrame:
+    """What vendors owe each company, from unused credit notes and from overpaid invoices.
 
-    A day without a rate takes the latest earlier one. Rates are spread over the calendar first, so
-    that this is a join on equal days. Invoices that lack either rate are counted but not valued.
+    As far as there are unsettled invoices in the same currency, the credit can be offset in the
+    next payment run. The rest has to be asked for as a ``refund_due``.
     """
-    quotes = market_rates.where("rate_to_usd IS NOT NULL")
-    last_quoted = quotes.agg(F.max("rate_date")).scalar()
-    by_date = "PARTITION BY currency ORDER BY rate_date"
-    latest = f"max_by(rate_to_usd, IF(rate_date <= {literal(snapshot)}, rate_date, NULL))"
-    daily_rates = (
-        quotes.withColumn("last_quoted", last_quoted)
-        .transform(
-            derive,
-            valid_to=f"coalesce(lead(rate_date) OVER ({by_date}) - 1, last_quoted)",
-            closing_rate=f"{latest} OVER (PARTITION BY currency)",
-        )
-        .where("closing_rate IS NOT NULL")
-        .selectExpr(
-            "currency",
-            "explode(sequence(unix_date(rate_date), unix_date(valid_to))) AS rate_day",
-            "rate_to_usd AS booked_rate",
-            "closing_rate",
-        )
-    )
-    balances = (
-        invoices.where(f"{IS_UNSETTLED} AND currency != 'USD'")
-        .withColumn("last_quoted", last_quoted)
-        .selectExpr(
-            "company_code",
-            "currency",
-            "unix_date(IF(posting_date > last_quoted, last_quoted, posting_date)) AS rate_day",
-            "invoice_amount - amount_paid AS balance",
-        )
-    )
+    surplus = "amount_paid - invoice_amount"
     measures = named(
-        invoice_count="count(*)",
-        unrated_count="count_if(booked_rate IS NULL)",
-        booked_usd=total("round(balance * booked_rate, 2)"),
-        closing_usd=total("round(balance * closing_rate, 2)"),
+        credit_notes=total(surplus, where=f"{surplus} > 0 AND invoice_amount < 0"),
+        overpayments=total(surplus, where=f"{surplus} > 0 AND invoice_amount >= 0"),
+        open_debts=total("invoice_amount - amount_paid", where=HAS_BALANCE),
     )
     return (
-        join_lookup(balances, daily_rates, ["currency", "rate_day"], "left")
-        .groupBy("company_code", "currency")
+        invoices.where(f"vendor_num IS NOT NULL AND {NOT_VOIDED} AND {surplus} != 0")
+        .groupBy("company_code", "vendor_num", "currency")
         .agg(*measures)
-        .transform(derive, unrealised_loss_usd=as_total("closing_usd - booked_usd"))
+        .where("credit_notes + overpayments > 0")
+        .transform(
+            derive,
+            offset_amount=as_total("least(credit_notes + overpayments, open_debts)"),
+            refund_due=as_total("greatest(credit_notes + overpayments - open_debts, 0)"),
+        )
     )

@@ -1,15 +1,15 @@
 """Working out which open invoices a payment settles when it names no invoice number.
 
-There are two kinds of evidence. The remittance note may quote references, whole or cut down to
-their last characters. And the amount may equal the sum of a few invoices that the vendor sent one
-after another. Both are looked up by equality in a sorted pass, so a payment is never paired with
-all of its vendor's invoices.
+The remittance note may quote any number of references, whole or cut down to their last characters.
+Failing that, the amount may equal a few invoices that the vendor sent one after another, or a
+statement: all of the vendor's open invoices up to some point, however many. Each is looked up by
+equality, so a payment is never paired with all of its vendor's invoices.
 """
 
 from pyspark.sql import DataFrame
 
 from duebook.enrichment.rules import IS_HELD, IS_PAID, IS_UNSETTLED
-from duebook.functions.expressions import derive, first_match, flag, literal, named
+from duebook.functions.expressions import derive, first_match, flag, literal, named, nth
 from duebook.functions.text import match_key
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
@@ -21,8 +21,10 @@ from duebook.treasury.bank import ACCOUNT
 # How many trailing characters of a reference payers quote when they shorten it.
 SHORT_REFERENCE_LENGTH = 5
 
-# An amount alone is evidence for this many invoices at most. Longer runs add up to it by chance.
-LONGEST_UNNAMED_RUN = 5
+# The most invoices that a clerk picks from the middle of an account without naming them.
+SHORT_RUN_LENGTH = 5
+
+EVIDENCE = ("note_and_amount", "amount", "statement", "note")
 
 _NOTE_SEPARATORS = literal(r"[\s,;/]+")
 
@@ -31,10 +33,10 @@ def match_lump_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per lump-sum payment and invoice that it settles, or one with no invoice.
 
     ``evidence`` is, from strongest to weakest: ``note_and_amount``, the quoted invoices add up to
-    the payment; ``amount``, exactly one run of invoices does; ``note``, invoices are quoted but do
-    not add up; ``none``. An invoice goes to one payment only, the best supported and then the
-    earliest. A payment is never applied beyond its amount, and the rest of it is
-    ``unexplained_amount``. Needs parsed dates.
+    the payment; ``amount``, exactly one short run of invoices does; ``statement``, the oldest ones
+    do; ``note``, invoices are quoted but do not add up; ``none``. An invoice goes to one payment
+    only, the best supported and then the earliest. A payment is never applied beyond its amount,
+    and the rest of it is ``unexplained_amount``. Needs parsed dates.
     """
     lumps = materialize(
         payments.where("invoice_num IS NULL AND amount > 0")
@@ -42,10 +44,13 @@ def match_lump_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         .distinct()
     )
     bills = materialize(_open_bills(invoices, lumps))
-    proposals = lumps.join(_match_notes(lumps, bills), "payment_id", "left").join(
-        _match_amounts(lumps, bills), "payment_id", "left"
+    queue = reusable(_payable_in_turn(bills))
+    proposals = materialize(
+        _match_statements(lumps.drop("remittance_text"), queue)
+        .join(_match_notes(lumps, bills), "payment_id", "left")
+        .join(_match_short_runs(lumps, queue), "payment_id", "left")
     )
-    return _allocate(lumps, _best_claims(proposals))
+    return _allocate(proposals, _best_claims(proposals, queue))
 
 
 def _open_bills(invoices: DataFrame, lumps: DataFrame) -> DataFrame:
@@ -66,6 +71,19 @@ def _open_bills(invoices: DataFrame, lumps: DataFrame) -> DataFrame:
     )
 
 
+def _payable_in_turn(bills: DataFrame) -> DataFrame:
+    """Each account's payable bills in order of entry, with the total and last day up to each."""
+    payable = bills.where("is_payable AND currency IS NOT NULL").drop("reference")
+    return (
+        OrderedGroups.of(payable, Grouping.measure(payable, *ACCOUNT), "invoice_num")
+        .with_running_sums(turn="1", owed_so_far="balance")
+        .with_running_minimums(negated_day="-unix_date(day)")
+        .with_group_sums(turns="1")
+        .derive(all_posted_by="date_from_unix_date(-negated_day)")
+        .rows
+    )
+
+
 def _look_back(seekers: DataFrame, offers: DataFrame, keys: list[str]) -> DataFrame:
     """Give each payment the latest ``offer`` with its keys up to its ``day``, and their number."""
     events = reusable(offers.unionByName(seekers, allowMissingColumns=True))
@@ -101,58 +119,71 @@ def _match_notes(lumps: DataFrame, bills: DataFrame) -> DataFrame:
     )
 
 
-def _match_amounts(lumps: DataFrame, bills: DataFrame) -> DataFrame:
-    """Per payment, the ``run`` of consecutive payable bills that alone adds up to its amount."""
-    payable = bills.where("is_payable AND currency IS NOT NULL")
+def _match_short_runs(lumps: DataFrame, queue: DataFrame) -> DataFrame:
+    """Per payment, the ``run`` of a few consecutive bills that alone adds up to its amount."""
+    run_end = f"explode(sequence(turn, least(turn + {SHORT_RUN_LENGTH - 1}, turns)))"
     to_end = f"OVER (PARTITION BY {', '.join(ACCOUNT)}, run_end ORDER BY turn DESC)"
-    runs = (
-        OrderedGroups.of(payable, Grouping.measure(payable, *ACCOUNT), "invoice_num")
-        .with_running_sums(turn="1")
-        .with_group_sums(turns="1")
-        .derive(run_end=f"explode(sequence(turn, least(turn + {LONGEST_UNNAMED_RUN - 1}, turns)))")
-        .rows.select(
-            *ACCOUNT,
-            *named(
-                amount=f"sum(balance) {to_end}",
-                day=f"max(day) {to_end}",
-                offer=f"collect_list(bill) {to_end}",
-            ),
-        )
+    totals = named(
+        amount=f"sum(balance) {to_end}",
+        day=f"max(day) {to_end}",
+        offer=f"collect_list(bill) {to_end}",
     )
+    runs = derive(queue, run_end=run_end).select(*ACCOUNT, *totals)
     found = _look_back(lumps.drop("remittance_text"), runs, [*ACCOUNT, "amount"])
     return found.where("offers = 1").selectExpr("payment_id", "found AS run")
 
 
-def _best_claims(proposals: DataFrame) -> DataFrame:
+def _match_statements(lumps: DataFrame, queue: DataFrame) -> DataFrame:
+    """Add ``statement_length``: the number of the oldest bills that add up to the payment."""
+    statements = queue.select(
+        *ACCOUNT, "turn", "all_posted_by", *named(amount=f"try_cast(owed_so_far AS {MONEY})")
+    )
+    return join_lookup(lumps, statements, [*ACCOUNT, "amount"], "left").select(
+        *lumps.columns, *named(statement_length="IF(all_posted_by <= day, turn, NULL)")
+    )
+
+
+def _best_claims(proposals: DataFrame, queue: DataFrame) -> DataFrame:
     """Choose each payment's bills, then each bill's payment."""
     strength = first_match(
         [
             ("quoted_total = amount", "1"),
             ("run IS NOT NULL AND coalesce(arrays_overlap(run, quoted), true)", "2"),
+            ("statement_length IS NOT NULL", "3"),
         ],
-        otherwise="3",
+        otherwise="4",
     )
-    claims = derive(proposals, strength=strength).selectExpr(
-        "payment_id",
-        "vendor_num",
-        "day",
-        "strength",
-        "elt(strength, 'note_and_amount', 'amount', 'note') AS evidence",
-        "inline(IF(strength = 2, run, quoted))",
+    rated = derive(proposals, strength=strength, claim=f"struct({strength}, day, payment_id)")
+    claimant = ["vendor_num", "payment_id", "strength", "claim"]
+    listed = rated.where("strength != 3").selectExpr(
+        *claimant, "inline(IF(strength = 2, run, quoted))"
+    )
+    # All statements of an account begin with the same bill, so only the first can have been paid.
+    statements = top_per_group(rated.where("strength = 3"), ACCOUNT, "claim", 1)
+    covered = (
+        join_lookup(queue, statements.select(*claimant, "currency", "statement_length"), ACCOUNT)
+        .where("turn <= statement_length")
+        .select(*claimant, "bill.*")
     )
-    best = top_per_group(claims, ["vendor_num", "invoice_num"], "strength, day, payment_id", 1)
-    return best.select("payment_id", "invoice_num", "balance", "evidence")
+    best = top_per_group(listed.union(covered), ["vendor_num", "invoice_num"], "claim", 1)
+    evidence = named(evidence=nth("strength", EVIDENCE))
+    return best.select("payment_id", "invoice_num", "balance", *evidence)
 
 
 def _allocate(lumps: DataFrame, claims: DataFrame) -> DataFrame:
-    """Spread each payment over its bills, of which there are no more than its note has words."""
-    claimed_before = "sum(balance) OVER (PARTITION BY payment_id ORDER BY invoice_num) - balance"
-    claimed = "coalesce(sum(balance) OVER (PARTITION BY payment_id), 0)"
+    """Spread each payment over its bills, in the order of their numbers."""
+    payments = lumps.select("payment_id", *ACCOUNT, "amount")
+    matched = reusable(payments.join(claims, "payment_id", "left"))
     figures = named(
         payment_amount="amount",
-        applied_amount=f"CAST(greatest(least(balance, amount - ({claimed_before})), 0) AS {MONEY})",
-        unexplained_amount=f"CAST(greatest(amount - {claimed}, 0) AS {MONEY})",
+        applied_amount=f"CAST(greatest(least(balance, amount - claimed_before), 0) AS {MONEY})",
+        unexplained_amount=f"CAST(greatest(amount - coalesce(claimed, 0), 0) AS {MONEY})",
         evidence="coalesce(evidence, 'none')",
     )
-    matched = lumps.join(claims, "payment_id", "left")
-    return matched.select("payment_id", "invoice_num", *ACCOUNT, *figures)
+    return (
+        OrderedGroups.of(matched, Grouping.measure(matched, "payment_id"), "invoice_num")
+        .with_running_sums(claimed_so_far="balance")
+        .with_group_sums(claimed="balance")
+        .derive(claimed_before="claimed_so_far - balance")
+        .rows.select("payment_id", "invoice_num", *ACCOUNT, *figures)
+    )

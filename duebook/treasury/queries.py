@@ -1,17 +1,19 @@
-"""The treasury analyses as queries over a ledger folder, at the default snapshot and rates."""
+"""The treasury analyses as queries over a ledger folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.enrichment.queries import aged_invoices, converted_invoices, dated_invoices
-from duebook.enrichment.rules import assess_discounts
+from duebook.enrichment.ledger import EnrichedLedger
+from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.ledger import Ledger
-from duebook.treasury import balances, bank, cash, lump_sums
+from duebook.treasury import balances, bank, cash, exchange, lump_sums
 
 
-def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def payment_reconciliation(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The invoice numbers on which the export and the bank disagree."""
     ledger = Ledger(spark, folder)
-    return bank.payment_reconciliation(ledger.invoices, ledger.payments)
+    return bank.payment_reconciliation(ledger.invoices, ledger.payments, settings.snapshot)
 
 
 def double_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,21 +22,28 @@ def double_payments(spark: SparkSession, folder: str) -> DataFrame:
     return bank.double_payments(ledger.invoices, ledger.payments)
 
 
-def apply_unassigned_payments(spark: SparkSession, folder: str) -> DataFrame:
+def apply_unassigned_payments(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The payments that name no invoice, applied to each vendor's oldest debts."""
-    payments = Ledger(spark, folder).payments
-    return bank.apply_unassigned_payments(dated_invoices(spark, folder), payments)
+    ledger = EnrichedLedger(spark, folder, settings)
+    return bank.apply_unassigned_payments(ledger.dated, ledger.payments, settings.snapshot)
 
 
-def match_lump_payments(spark: SparkSession, folder: str) -> DataFrame:
+def match_lump_payments(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The open invoices that each lump-sum payment settles, by its note and its amount."""
-    payments = Ledger(spark, folder).payments
-    return lump_sums.match_lump_payments(dated_invoices(spark, folder), payments)
+    ledger = EnrichedLedger(spark, folder, settings)
+    return lump_sums.match_lump_payments(ledger.dated, ledger.payments)
 
 
-def cash_requirements(spark: SparkSession, folder: str) -> DataFrame:
+def cash_requirements(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The cash needed per company, currency and coming week."""
-    return cash.cash_requirements(dated_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return cash.cash_requirements(ledger.dated, settings.snapshot)
 
 
 def open_order_commitments(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,37 +52,70 @@ def open_order_commitments(spark: SparkSession, folder: str) -> DataFrame:
     return cash.open_order_commitments(ledger.invoices, ledger.purchase_orders)
 
 
-def discount_opportunities(spark: SparkSession, folder: str) -> DataFrame:
+def discount_opportunities(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The early-payment discounts that can still be taken."""
-    return cash.discount_opportunities(assess_discounts(aged_invoices(spark, folder)))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return cash.discount_opportunities(ledger.assessed, settings.snapshot)
 
 
-def payment_run_proposal(spark: SparkSession, folder: str) -> DataFrame:
+def payment_run_proposal(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The overdue invoices to pay when each company can cover a quarter of them."""
-    return cash.payment_run_proposal(aged_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return cash.payment_run_proposal(ledger.aged, settings.snapshot)
 
 
-def time_to_pay_curve(spark: SparkSession, folder: str) -> DataFrame:
+def time_to_pay_curve(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The share of invoices still unpaid after each number of days, per payment terms."""
-    return cash.time_to_pay_curve(dated_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return cash.time_to_pay_curve(ledger.dated, settings.snapshot)
 
 
-def month_end_aging_history(spark: SparkSession, folder: str) -> DataFrame:
+def month_end_aging_history(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The aging of unpaid balances at each of the last 18 month ends."""
-    return balances.month_end_aging_history(converted_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return balances.month_end_aging_history(ledger.converted, settings.snapshot)
 
 
-def payables_rollforward(spark: SparkSession, folder: str) -> DataFrame:
+def payables_rollforward(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each company's opening and closing payables in each of the last 18 months."""
-    return balances.payables_rollforward(converted_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return balances.payables_rollforward(ledger.converted, settings.snapshot)
 
 
-def month_end_accruals(spark: SparkSession, folder: str) -> DataFrame:
+def month_end_accruals(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each company's billed but unposted invoices at each of the last 18 month ends."""
-    return balances.month_end_accruals(converted_invoices(spark, folder))
+    ledger = EnrichedLedger(spark, folder, settings)
+    return balances.month_end_accruals(ledger.converted, settings.snapshot)
 
 
-def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+def vendor_credit_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """What vendors owe back, and how much of it can be offset against their open invoices."""
+    return balances.vendor_credit_balances(Ledger(spark, folder).invoices)
+
+
+def fx_revaluation(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The unrealised loss on unpaid foreign balances, per company and currency."""
-    rates = Ledger(spark, folder).market_rates
-    return balances.fx_revaluation(dated_invoices(spark, folder), rates)
+    ledger = EnrichedLedger(spark, folder, settings)
+    return exchange.fx_revaluation(ledger.dated, ledger.market_rates, settings.snapshot)
+
+
+def realised_fx_results(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The loss from rate moves between posting and payment, per company, currency and month."""
+    ledger = EnrichedLedger(spark, folder, settings)
+    return exchange.realised_fx_results(ledger.dated, ledger.market_rates)

@@ -9,16 +9,6 @@ from datetime import date, datetime, timedelta
 from duebook import schema
 from tests.builders import write_parquet
 
-TABLES = {
-    "ap_invoices": schema.INVOICE,
-    "ap_invoice_updates": schema.INVOICE_CHANGE,
-    "ap_payments": schema.PAYMENT,
-    "ap_vendor_master": schema.VENDOR,
-    "ap_purchase_orders": schema.PURCHASE_ORDER,
-    "ap_fx_rates": schema.MARKET_RATE,
-    "ap_export_lines": schema.EXPORT_LINE,
-}
-
 _FILES_PER_TABLE = 3
 _AMOUNTS = ["100.00", "100.00", "100.00", "50.00", "37.50", "0.01", "0.00", "-50.00", "9999.99"]
 _CURRENCIES = ["USD"] * 5 + ["EUR", "EUR", "MXN", "GBP", "eur", ""]
@@ -35,7 +25,7 @@ _FAR_DATES = ["0001-01-01", "1582-10-10", "2023-12-31", "2024-06-15", "9999-12-3
 
 
 def write_ledger(folder, tables):
-    for name, layout in TABLES.items():
+    for name, layout in schema.TABLES.items():
         for part in range(_FILES_PER_TABLE):
             rows = tables.get(name, [])[part::_FILES_PER_TABLE]
             write_parquet(folder / f"{name}.parquet" / f"{part}.parquet", layout, rows)

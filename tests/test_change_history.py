@@ -34,3 +34,19 @@ def test_dwell_times_ignore_the_clock_change_of_the_session_zone(spark):
         ("Blocked", 1, 0, 5399, 5399, 5399),
         ("Open", 0, 1, None, None, None),
     ]
+
+
+def test_transitions_run_from_entering_one_status_to_entering_the_next(spark):
+    feed = changes(
+        spark,
+        *[change(1, "A", "2025-07-01 00:00", "I")] * 2,
+        change(2, "A", "2025-07-01 00:01", status=None),
+        change(3, "A", "2025-07-01 00:02"),
+        change(4, "A", "2025-07-01 00:03", status="Paid"),
+        change(5, "B", "2025-07-01 00:00"),
+        change(6, "B", "2025-07-01 00:01", "D"),
+    )
+    assert sorted(values(history.status_transitions(feed))) == [
+        ("Open", "Deleted", 1, 60, 50),
+        ("Open", "Paid", 1, 180, 50),
+    ]

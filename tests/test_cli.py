@@ -67,6 +67,27 @@ def test_stream_commands(tmp_path, run, export, feed):
     assert values(confirmed, "update_id", "payment_id") == [(1, 7)]
 
 
+def test_a_query_follows_the_settings(tmp_path, run):
+    write_parquet(tmp_path / "ap_invoices.parquet", INVOICE, invoice_rows({"currency": "GBP"}))
+    aging = run("query", "aging_summary", tmp_path, "--snapshot", "2025-08-31", "--rate", "GBP=2")
+    assert values(aging) == [("31-60 Days", 1, 200)]
+
+
+def test_history_and_sketch_commands(tmp_path, run, export, feed):
+    assert values(run("history", feed, tmp_path / "history"), "status") == ["Paid"]
+    assert run("history", feed, tmp_path / "history", "--at", "2025-06-30").isEmpty()
+    active = run("active-vendors", export, tmp_path / "sketches", "2025-06")
+    assert values(active, "month_vendors") == [2]
+
+
+def test_a_model_is_trained_once_and_scores_later(tmp_path, run, export, capsys):
+    command = "model", "hold-risk", export, tmp_path / "model"
+    with pytest.raises(SystemExit):
+        run(*command)
+    assert "Train it first" in capsys.readouterr().err
+    assert values(run(*command, "--train"), "hold_score") == values(run(*command), "hold_score")
+
+
 def test_a_problem_with_the_input_ends_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["analyse", str(tmp_path / "absent"), str(tmp_path)])

@@ -5,8 +5,7 @@ from datetime import date
 
 import pytest
 
-from duebook import enrich_rows
-from duebook.enrichment.queries import dated_invoices, enrich_invoices
+from duebook import EnrichedLedger, enrich_rows
 from duebook.reports import estimates, queries
 from tests.builders import frame, invoices, values
 from tests.comparison import assert_same_rows
@@ -15,7 +14,7 @@ from tests.comparison import assert_same_rows
 def test_percentiles_are_values_close_to_the_true_rank(spark, data_dir):
     ledger = str(data_dir / "sf0.1")
     measures = ["days_to_pay", "invoice_amount_usd"]
-    paid = enrich_invoices(spark, ledger).where("status = 'Paid'")
+    paid = EnrichedLedger(spark, ledger).enriched.where("status = 'Paid'")
     exact = {}
     for expense_type, *figures in values(paid, "expense_type", *measures):
         for measure, figure in zip(measures, figures, strict=True):
@@ -36,7 +35,7 @@ def test_percentiles_are_values_close_to_the_true_rank(spark, data_dir):
 
 def test_active_vendors_are_close_to_the_exact_counts(spark, data_dir):
     ledger = str(data_dir / "sf0.1")
-    posted = dated_invoices(spark, ledger).dropna(subset=["vendor_num", "posting_date"])
+    posted = EnrichedLedger(spark, ledger).dated.dropna(subset=["vendor_num", "posting_date"])
     vendors = {}
     for company, day, vendor in values(posted, "company_code", "posting_date", "vendor_num"):
         vendors.setdefault((company, day.year * 12 + day.month), []).append(vendor)
@@ -68,3 +67,10 @@ def test_a_vendor_just_on_the_line_outlasts_a_flood_of_others(spark, partitions)
     senders = ["on the line"] * 50 + ["below"] * 49 + [str(n) for n in range(9901)] + [None] * 500
     table = frame(spark, {"vendor_num": "string"}, zip(senders)).coalesce(partitions)
     assert_same_rows(estimates.heavy_vendors(table).collect(), [("on the line", 50, 10_000)])
+
+
+def test_stored_sketches_merge_across_deliveries(spark, tmp_path):
+    table = estimates.VendorSketchTable(spark, str(tmp_path))
+    for delivery, vendors in [("first", "AB"), ("second", "BC"), ("first", "AB")]:
+        table.add(delivery, enrich_rows(invoices(spark, *[{"vendor_num": v} for v in vendors])))
+    assert values(table.active_vendors()) == [("C1", date(2025, 6, 1), 4, 3, 3)]

@@ -5,8 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from duebook import enrich_rows
-from duebook.enrichment.queries import dated_invoices
+from duebook import EnrichedLedger, enrich_rows
 from duebook.models import queries
 from duebook.models.anomalies import score_anomalies
 from duebook.models.expense_coding import ExpenseTypeModel
@@ -49,7 +48,7 @@ def test_late_payments_are_ranked_and_calibrated(spark, ledger):
 
 def test_payment_dates_beat_the_median(spark, ledger):
     scored = queries.payment_date_prediction(spark, ledger).toPandas()
-    past = dated_invoices(spark, ledger).where("year(posting_date) < 2025")
+    past = EnrichedLedger(spark, ledger).dated.where("year(posting_date) < 2025")
     median = past.selectExpr(f"median({DAYS_TAKEN})").first()[0]
     error = (scored.actual_days - scored.predicted_days).abs().mean()
     assert error < 0.75 * (scored.actual_days - median).abs().mean()

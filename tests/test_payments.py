@@ -66,6 +66,26 @@ def test_lump_sums_are_matched_by_note_and_by_amount(spark, at_either_size):
     assert_same_rows(values(matched, *columns), expected)
 
 
+def test_a_statement_of_any_length_is_settled_by_its_first_payment(spark, at_either_size):
+    oldest = [100 + n for n in sorted(range(60), key=str)[:40]]
+    statement = sum(oldest)
+    cleared = [
+        payment(1, statement, "2025-06-19"),
+        payment(2, statement),
+        payment(3, statement, "2025-06-26"),
+        payment(4, 102, remittance_text="I2"),
+    ]
+    matched = match_lump_payments(bills(spark, *range(100, 160)), payments(spark, *cleared))
+    columns = "payment_id", "applied_amount", "unexplained_amount", "evidence"
+    expected = [
+        *[(2, amount, 102, "statement") for amount in oldest if amount != 102],
+        (4, 102, 0, "note_and_amount"),
+        (1, 0, statement, "none"),
+        (3, 0, statement, "none"),
+    ]
+    assert_same_rows(values(matched, *columns), expected)
+
+
 def test_with_the_notes_held_out_amounts_find_the_same_invoices(spark, data_dir):
     ledger = Ledger(spark, str(data_dir / "sf0.1"))
     open_bills = parse_dates(ledger.invoices)

@@ -4,9 +4,8 @@ import re
 
 import pytest
 
-from duebook.cli import named_queries
+from duebook.catalog import QUERIES
 
-QUERIES = named_queries()
 ROW_BY_ROW = "clean_dates fx_conversion payment_timing overdue_aging discount_outcome po_match"
 
 
@@ -50,3 +49,8 @@ def test_per_group_limits_apply_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["near_duplicate_references", "similar_vendor_names"])
 def test_signatures_are_joined_by_sorting_and_not_broadcast(plan_of, name):
     assert re.search(r"SortMergeJoin\nLeft keys \[\d+\]: \[signature", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["invoice_hold_risk", "expense_type_suggestion", "fx_revaluation"])
+def test_overall_figures_reach_the_rows_without_a_cross_join(plan_of, name):
+    assert not {"BroadcastNestedLoopJoin", "CartesianProduct"} & set(operators(plan_of(name)))

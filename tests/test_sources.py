@@ -1,6 +1,7 @@
 """CSV round trips, batch tables and scratch space."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -9,8 +10,9 @@ from duebook.sources import csv_files, scratch
 from duebook.sources.batch_tables import BatchLog, UpsertTable
 from duebook.sources.branch_exports import read_lines
 from duebook.sources.ledger import read_invoices
-from tests.builders import frame, invoices, values
+from tests.builders import frame, invoices, values, write_parquet
 from tests.comparison import assert_same_rows
+from tests.interruptions import Stopped
 from tests.session_settings import configured
 
 HEADER = ",".join(schema.REQUIRED_COLUMNS)
@@ -44,6 +46,22 @@ def test_a_spreadsheet_export_with_a_byte_order_mark_and_crlf_is_read(spark, tmp
     assert values(read_invoices(spark, str(path)), *columns) == [("007", 1.5, None)]
 
 
+def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join([HEADER, *[RECORD.format(amount=n) for n in range(200)]]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = read_invoices(spark, str(path), multiline=False)
+        tasks = dict(values(read.selectExpr("invoice_amount", "spark_partition_id()")))
+    assert sorted(tasks) == list(range(200))
+    assert len(set(tasks.values())) > 1
+
+
+def test_a_ledger_table_that_lacks_columns_is_named(spark, tmp_path):
+    write_parquet(tmp_path / "ap_fx_rates.parquet", {"currency": "string"}, [])
+    with pytest.raises(ValueError, match="ap_fx_rates.parquet lacks .*: rate_date, rate_to_usd"):
+        Ledger(spark, str(tmp_path)).check_layouts()
+
+
 def test_a_malformed_amount_fails_the_read(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(f"{HEADER}\n{RECORD.format(amount='ten')}\n")
@@ -92,6 +110,11 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     assert sorted(values(log.read(), "key")) == ["a", "b"]
 
 
+def test_a_batch_name_cannot_lead_out_of_the_table(spark, tmp_path):
+    with pytest.raises(ValueError, match="batch name"):
+        BatchLog(spark, str(tmp_path), VERSIONED).append("1/../2", frame(spark, VERSIONED, []))
+
+
 def test_upserts_hold_through_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "COMPACT_EVERY", 2)
     table = UpsertTable(spark, str(tmp_path), VERSIONED, "key", ["version"])
@@ -113,6 +136,18 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in rows.inputFiles())
 
 
+def test_a_scope_removes_its_own_folders_and_no_others_even_after_a_failure(spark):
+    before = Path(scratch.scratch_folder(spark))
+    with pytest.raises(Stopped), scratch.scratch_scope():
+        outer = Path(scratch.scratch_folder(spark))
+        with scratch.scratch_scope():
+            inner = Path(scratch.scratch_folder(spark))
+        assert (outer.exists(), inner.exists()) == (True, False)
+        raise Stopped
+    after = Path(scratch.scratch_folder(spark))
+    assert [folder.exists() for folder in (before, outer, after)] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,13 +1,17 @@
 """The streaming jobs under late and repeated rows, restarts, and stops within a micro-batch."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook import Settings
-from duebook.schema import INVOICE, INVOICE_CHANGE
+from duebook.schema import INVOICE, INVOICE_CHANGE, PAYMENT
 from duebook.sources.batch_tables import BatchLog
+from duebook.sources.filesystem import TemporaryFolder
+from duebook.sources.scratch import scratch_folder
+from duebook.streaming.bank_outflow import BankOutflowStream
 from duebook.streaming.duplicate_alerts import DuplicateAlertStream
 from duebook.streaming.invoices import EnrichmentStream, UpsertStream
 from duebook.streaming.job import arriving_files
@@ -147,3 +151,42 @@ def test_payments_confirm_claims_whichever_arrives_first(spark, tmp_path, at_eit
     assert deliver("1", claims[:1], [first_moment, *outside]) == [("A", None)]
     outcome = deliver("2", claims, [last_moment, last_moment, first_moment])
     assert_same_rows(outcome, [("A", 1), ("B", 2), ("C", None)])
+
+
+def test_a_stalled_alert_is_issued_only_once(spark, tmp_path):
+    job = StalledAlertStream(spark, str(tmp_path))
+    held = [change(n, f"I{n}", f"2025-07-{n}", status="In Review") for n in (10, 20)]
+    job.process(changes(spark, *held), "1")
+    moments = [datetime(2025, 7, 26), datetime(2025, 7, 27), datetime(2025, 8, 5)]
+    assert [values(job.issue(now), "update_id") for now in moments] == [[10], [], [20]]
+
+
+def test_bank_outflow_counts_late_reports_but_no_copies_across_stops(spark, tmp_path):
+    job = BankOutflowStream(spark, str(tmp_path / "job"), resend_limit="7 days")
+    first, refund = payment(1, 100, "2025-03-09 02:30"), payment(2, -30, "2025-03-09 23:59")
+    late_report = payment(3, 5, "2025-03-09", sent_at="2025-06-01")
+
+    def deliver(number, *rows):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", PAYMENT, rows)
+        running = job.start(arriving_files(spark, str(tmp_path / "inbox"), PAYMENT))
+        running.awaitTermination()
+        return running.lastProgress
+
+    # This stop comes after the figures have been stored, so that micro-batch is replayed.
+    with stop_at_call(TemporaryFolder, "remove", 1), pytest.raises(StreamingQueryException):
+        deliver(0, first, first)
+    deliver(1, first, refund, late_report)
+    progress = deliver(2, first, late_report)
+    assert values(job.read()) == [(date(2025, 3, 9), "USD", None, 3, 105, 30, 75)]
+    assert [state.numRowsTotal for state in progress.stateOperators] == [1, 1]
+
+
+def test_a_stream_keeps_its_settings_but_no_scratch_folders(spark, tmp_path, monkeypatch):
+    used = []
+    monkeypatch.setattr(UpsertStream, "process", lambda *_: used.append(scratch_folder(spark)))
+    write_parquet(tmp_path / "inbox" / "1.parquet", INVOICE_CHANGE, [change(1, "A", "2025-07-01")])
+    stream, folder = arriving_files(spark, str(tmp_path / "inbox"), INVOICE_CHANGE), str(tmp_path)
+    UpsertStream(spark, folder).run(stream)
+    assert [Path(path).exists() for path in used] == [False]
+    with pytest.raises(ValueError, match="other settings"):
+        UpsertStream(spark, folder, Settings(date(2025, 7, 31))).start(stream)
