@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook import schema
 from duebook.changes import queries as changes
 from duebook.controls import queries as controls
 from duebook.enrichment import queries as enrichment
@@ -32,16 +31,15 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Each streaming job, with the layout of the files that arrive in its inbox.
 STREAMS = {
-    "enrichment": (EnrichmentStream, schema.INVOICE),
-    "upserts": (UpsertStream, schema.INVOICE_CHANGE),
-    "overdue-exposure": (OverdueExposureStream, schema.INVOICE_CHANGE),
-    "daily-activity": (DailyActivityStream, schema.INVOICE_CHANGE),
-    "duplicate-alerts": (DuplicateAlertStream, schema.INVOICE_CHANGE),
-    "stalled-alerts": (StalledAlertStream, schema.INVOICE_CHANGE),
-    "payment-confirmation": (PaymentConfirmationStream, schema.INVOICE_CHANGE),
-    "bank-outflow": (BankOutflowStream, schema.PAYMENT),
+    "enrichment": EnrichmentStream,
+    "upserts": UpsertStream,
+    "overdue-exposure": OverdueExposureStream,
+    "daily-activity": DailyActivityStream,
+    "duplicate-alerts": DuplicateAlertStream,
+    "stalled-alerts": StalledAlertStream,
+    "payment-confirmation": PaymentConfirmationStream,
+    "bank-outflow": BankOutflowStream,
 }
 
 MODELS = {

@@ -44,9 +44,9 @@ def version_history(changes: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def write_version_history(changes: DataFrame, path: str) -> DataFrame:
-    """Rebuild the stored history table from the whole feed, and return it."""
-    return store(version_history(changes), path)
+def write_version_history(changes: DataFrame, folder: str) -> DataFrame:
+    """Rebuild the table ``versions`` in the folder from the whole feed, and return it."""
+    return store(version_history(changes), f"{folder}/versions")
 
 
 def versions_at(history: DataFrame, moment: datetime) -> DataFrame:

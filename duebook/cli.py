@@ -3,7 +3,7 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -119,8 +119,8 @@ def _model(spark: SparkSession, args: Namespace, settings: Settings) -> DataFram
 
 def _stream(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job_class, layout = catalog.STREAMS[args.name]
-    job, stream = job_class(spark, args.folder, settings), arriving_files(spark, args.inbox, layout)
+    job = catalog.STREAMS[args.name](spark, args.folder, settings)
+    stream = arriving_files(spark, args.inbox, job.INBOX_LAYOUT, args.files_per_batch)
     if isinstance(job, PaymentConfirmationStream):
         if not args.payments:
             raise ValueError(f"The {args.name} stream needs --payments.")
@@ -157,6 +157,14 @@ def _rate(text: str) -> tuple[str, float]:
     return code, float(dollars)
 
 
+def _add_choice(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Let the command take one of several names, and say in its help what each stands for."""
+    command.add_argument("name", choices=sorted(choices), metavar="name", help="as listed below")
+    purposes = {name: choice.__doc__.splitlines()[0] for name, choice in sorted(choices.items())}
+    command.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 def _add_settings(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("settings", argument_default=argparse.SUPPRESS)
     group.add_argument("--snapshot", type=date.fromisoformat, metavar="YYYY-MM-DD")
@@ -177,11 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, names=(), with_settings: bool = True, **arguments: str):
+    def command(name: str, run: Callable, choices=None, with_settings=True, **arguments: str):
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        if names:
-            sub.add_argument("name", choices=sorted(names), metavar="name", help="%(choices)s")
+        if choices:
+            _add_choice(sub, choices)
         for argument, meaning in arguments.items():
             sub.add_argument(argument, help=meaning)
         sub.add_argument("--output", help="write the result to this new Parquet folder")
@@ -224,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="for the job's tables and checkpoint")
     stream.add_argument("--export", help=f"{_EXPORT}; what the changes apply to")
     stream.add_argument("--payments", help="where the payments to confirm changes with arrive")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
     command("sql", _sql, export=_EXPORT, question="Spark SQL that reads ap_data")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.enrichment import rules
 from duebook.enrichment.duplicate_risk import flag_duplicate_risk
 from duebook.enrichment.ledger import EnrichedLedger
-from duebook.schema import DATE_COLUMNS
+from duebook.schema import DATE_COLUMNS, INVOICE
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.ledger import Ledger
 
@@ -87,7 +87,9 @@ def duplicate_risk(
 ) -> DataFrame:
     """Whether the vendor's previous invoice had the same amount, at most 30 days earlier."""
     ledger = EnrichedLedger(spark, folder, settings)
-    return flag_duplicate_risk(ledger.dated).select(
+    # The columns after the amount only order rows that look the same in this result.
+    deciding = list(INVOICE)[: list(INVOICE).index("invoice_amount") + 1]
+    return flag_duplicate_risk(ledger.dated.selectExpr(*deciding)).select(
         "invoice_num", "vendor_num", "posting_date", "invoice_amount", "duplicate_risk_flag"
     )
 

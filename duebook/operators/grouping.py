@@ -6,17 +6,21 @@ the key columns, and only their rows take the slower, spread-out path. The sampl
 is divided and has no bearing on any result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.expressions import derive, named, one_of
-from duebook.sizing import fits_broadcast, is_small, shuffle_partitions, task_rows
+from duebook.functions.expressions import derive, first_match, named, one_of
+from duebook.sizing import fits_broadcast, is_small, row_spreader, shuffle_partitions, task_rows
 
 _SAMPLED_ROWS_PER_TASK = 100
 _SALTS_PER_PARTITION = 4
+_SALT_TIER_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -25,16 +29,16 @@ class Grouping:
 
     Attributes:
         keys: The key columns. Without any, all rows form one group.
-        hot: The hashes of the large groups' keys.
+        hot: For the hash of each large group's key, how many partitions its rows would fill.
         hot_rows: An estimate of the rows in all those groups.
     """
 
     keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
+    hot: Mapping[int, float] = field(default_factory=dict)
     hot_rows: int = 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str) -> "Grouping":
+    def measure(cls, rows: DataFrame, *keys: str) -> Self:
         """Find the keys with more than a task's worth of rows and a partition's share of them.
 
         This runs one job unless the input is small, so pass rows that are cheap to scan. The result
@@ -50,7 +54,8 @@ class Grouping:
         sizes = dict(large.orderBy(F.desc("count")).take(partitions + 1))
         fair_share = sizes.pop(None, 0) / partitions
         hot = {key_hash: size for key_hash, size in sizes.items() if size > fair_share}
-        return cls(keys, tuple(hot), round(sum(hot.values()) / rate))
+        loads = {key_hash: size / fair_share for key_hash, size in hot.items()}
+        return cls(keys, loads, round(sum(hot.values()) / rate))
 
     @property
     def is_hot(self) -> str:
@@ -80,9 +85,10 @@ class Grouping:
 
     def join_groups(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Add to each row the columns of its group's row. Here null is a key like any other."""
-        group = self.as_one_value
-        keyed_rows, keyed_groups = derive(rows, _group=group), derive(groups, _group=group)
-        return self._salted_join(keyed_rows, keyed_groups, ["_group"], "inner").drop("_group")
+        # Structs are slow to sort. With the hash in front, most comparisons are of two numbers.
+        group = {"_group_hash": self._key_hash, "_group": self.as_one_value}
+        keyed_rows, keyed_groups = derive(rows, **group), derive(groups, **group)
+        return self._salted_join(keyed_rows, keyed_groups, list(group), "inner").drop(*group)
 
     def with_aggregates(self, rows: DataFrame, **aggregates: str) -> DataFrame:
         """Add to each row single aggregate calls, like ``count(*)``, over its whole group."""
@@ -95,15 +101,26 @@ class Grouping:
         self, rows: DataFrame, lookup: DataFrame, on: list[str], how: str
     ) -> DataFrame:
         if self.hot:
-            # Unlike a random salt, the partition number is the same when a lost task runs again.
-            salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-            rows = derive(rows, _salt=f"IF({self.is_hot}, spark_partition_id() % {salts}, 0)")
-            last_salt = f"IF({self.is_hot}, {salts - 1}, 0)"
-            lookup = derive(lookup, _salt=f"explode(sequence(0, {last_salt}))")
+            salts = self._salt_count()
+            rows = derive(rows, _salt=f"int({row_spreader(rows)} % {salts})")
+            lookup = derive(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
             on = [*on, "_salt"]
         repeated = [key for key in self.keys if key not in on]
         return rows.join(lookup.drop(*repeated), on, how).drop("_salt")
 
+    def _salt_count(self) -> str:
+        """Over how many salts a row's key is spread: 1 unless it is hot, else by its load.
+
+        That keeps the copies of lookup rows in proportion to the partitions, however many keys are
+        hot. Counts are rounded up to a few tiers, so that a row needs only a few set lookups.
+        """
+        tiers = defaultdict(list)
+        for key_hash, load in self.hot.items():
+            tier = math.ceil(math.log(_SALTS_PER_PARTITION * load, _SALT_TIER_STEP))
+            tiers[_SALT_TIER_STEP**tier].append(key_hash)
+        cases = [(one_of(self._key_hash, hashes), str(salts)) for salts, hashes in tiers.items()]
+        return first_match(cases, otherwise="1")
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.expressions import derive, named
 from duebook.operators.grouping import Grouping
-from duebook.sizing import shuffle_partitions
+from duebook.sizing import row_spreader, shuffle_partitions
 from duebook.sources.scratch import materialize
 
 _THROUGH_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -221,8 +221,8 @@ def _middle_slices(hot: DataFrame, weight: str) -> DataFrame:
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort, letting the input partition break ties so that equal rows need not share one task."""
-    return rows.orderBy(*order, F.spark_partition_id())
+    """Sort, breaking ties by place in the input so that equal rows need not share one task."""
+    return rows.orderBy(*order, F.expr(row_spreader(rows)))
 
 
 def with_cumulative_sum(rows: DataFrame, grouping: Grouping, order: str, value: str) -> DataFrame:

@@ -4,7 +4,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.controls.data_quality import duplicate_invoice_numbers
 from duebook.plans.bundle import Report, publish
 from duebook.plans.notices import listing
 from duebook.reports import adhoc, questions
@@ -51,7 +50,7 @@ def run_analysis(
     require_columns(enriched.columns, _COLUMNS_READ)
     invoices = materialize(adhoc.expose(enriched).selectExpr(*_COLUMNS_READ))
 
-    repeated = duplicate_invoice_numbers(invoices.select("invoice_num"))
-    if numbers := listing(repeated.select("invoice_num", "occurrences").orderBy("invoice_num")):
+    repeated = invoices.groupBy("invoice_num").count().where("count > 1")
+    if numbers := listing(repeated.orderBy("invoice_num")):
         log.warning("Invoice numbers occur more than once and count each time: %s", numbers)
     return publish(invoices, REPORTS, folder, file_format)

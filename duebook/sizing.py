@@ -1,4 +1,10 @@
-"""How much work one task may take on. These figures shape plans and never change results."""
+"""How much work one task may take on, and what Spark knows about a plan before it runs.
+
+These facts shape plans and never change results. PySpark offers no public way to ask for them, so
+this is the one module that reads a DataFrame's plan from the JVM.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +14,9 @@ DEFAULT_TASK_ROWS = 250_000
 # About what an invoice or a payment takes in Parquet.
 _STORED_BYTES_PER_ROW = 32
 
+# In a physical plan: a shuffle, or a source other than files.
+_UNSTABLE_ORDER = re.compile(r"\b(Exchange|Scan|BatchScan)\b")
+
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows below which spreading them over tasks costs more than it saves."""
@@ -36,6 +45,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def row_spreader(rows: DataFrame) -> str:
+    """An expression that sets equal rows apart, for salting a join or breaking ties in a sort.
+
+    It must come out the same when a lost task runs again, or rows would be lost and doubled. A
+    row's position does if the rows come straight from files. After a shuffle they arrive in any
+    order, so only the partition number is safe; but then they have been spread already.
+    """
+    if not is_small(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        if "FileScan" in plan and not _UNSTABLE_ORDER.search(plan):
+            return "monotonically_increasing_id()"
+    return "spark_partition_id()"
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small table, which one task would read, before much work is done on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

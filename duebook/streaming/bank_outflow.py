@@ -1,5 +1,6 @@
 """The cash that leaves the bank each day, kept current from the stream of cleared payments."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,6 +28,8 @@ class BankOutflowStream(MicroBatchJob):
     backlog in one batch, or in the order in which it was sent.
     """
 
+    INBOX_LAYOUT = PAYMENT
+
     def __init__(
         self,
         spark: SparkSession,
@@ -62,6 +65,7 @@ class BankOutflowStream(MicroBatchJob):
         per_sending_day = (
             derive(stream, sent_at=utc_instant("sent_at"), cleared_on="date(paid_at)")
             .select("payment_id", "sent_at", "amount", *_KEYS)
+            .transform(_thin_out_copies)
             .withWatermark("sent_at", self._resend_limit)
             .dropDuplicates(["payment_id", "sent_at"])
             .groupBy(F.window("sent_at", "1 day"), *_KEYS)
@@ -70,3 +74,17 @@ class BankOutflowStream(MicroBatchJob):
         cell = f"to_json(struct(unix_seconds(window.start), {', '.join(_KEYS)}))"
         cells = derive(per_sending_day, cell=cell).drop("window")
         return super()._writer(cells).outputMode("update")
+
+
+def _thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` has no step before its shuffle, so a payment that was resent
+    without end would otherwise flood one task.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)

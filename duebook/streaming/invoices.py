@@ -8,7 +8,7 @@ from duebook.enrichment.rules import convert_to_usd
 from duebook.functions.expressions import derive
 from duebook.functions.money import balance
 from duebook.plans.invoice_table import InvoiceTable
-from duebook.schema import ENRICHED_INVOICE, ddl, require_columns
+from duebook.schema import ENRICHED_INVOICE, INVOICE, ddl, require_columns
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.streaming.job import MicroBatchJob, StreamingJob
 
@@ -27,6 +27,8 @@ class EnrichmentStream(StreamingJob):
     The duplicate flag and the exception columns are left out: a later file could change them.
     """
 
+    INBOX_LAYOUT = INVOICE
+
     def read(self) -> DataFrame:
         """The invoices of all complete micro-batches."""
         layout = {name: t for name, t in ENRICHED_INVOICE.items() if name not in _NEEDS_OTHER_ROWS}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duebook.functions.expressions import literal
-from duebook.schema import ddl
+from duebook.schema import INVOICE_CHANGE, ddl
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sizing import is_small
 from duebook.sources.batch_tables import BatchLog
@@ -37,6 +37,8 @@ class StreamingJob(ABC):
     Started there again, it resumes. It refuses to if the settings are not those of its first start.
     """
 
+    INBOX_LAYOUT = INVOICE_CHANGE
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         self._spark, self._folder, self._settings = spark, folder, settings
 

@@ -28,10 +28,11 @@ def claims_and_payments(changes: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 class PaymentConfirmationStream(MicroBatchJob):
-    """Follows ``claims_and_payments``. A claim is a change that reports an invoice as Paid.
+    """Matches each claim, a change that reports an invoice as Paid, with the bank's payments.
 
     A payment confirms a claim if it names the invoice and clears within seven days after it.
-    Whichever of the two arrives second makes the match, however late it is.
+    Whichever of the two arrives second makes the match, however late it is. The job's input comes
+    from ``claims_and_payments``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):

@@ -42,7 +42,8 @@ class StalledAlertStream(MicroBatchJob):
         self._issued = BatchLog(spark, f"{folder}/alerts", _ALERT)
 
     def process(self, batch: DataFrame, name: str) -> None:
-        touched = self._statuses.append(name, batch).select("invoice_num").distinct()
+        arrived = self._statuses.append(name, batch.select(*_STATUS_CHANGE).distinct())
+        touched = arrived.select("invoice_num").distinct()
         everything = self._statuses.read()
         history = reusable(join_lookup(everything, touched, ["invoice_num"], "left_semi"))
         limit = first_match(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from duebook.enrichment.rules import IS_UNSETTLED
 from duebook.functions.expressions import derive, first_match, literal, named
 from duebook.functions.money import as_total, total
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
 from duebook.schema import MONEY
 from duebook.settings import REPORTING_DATE
@@ -60,23 +60,31 @@ def double_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     bill each per different amount.
     """
     keys = ["invoice_num", "currency"]
+    suspects = reusable(
+        payments.where("amount > 0 AND invoice_num IS NOT NULL")
+        .groupBy(*keys, "amount")
+        .agg(*named(is_repeated="min(payment_id) != max(payment_id)"))
+        .where("is_repeated")
+        .select(*keys)
+        .distinct()
+    )
     transfers = named(
-        payment_count="sum(IF(amount > 0, times, 0))",
-        bank_paid=total("amount * times"),
-        first_paid_at="min(IF(amount > 0, first_time, NULL))",
-        has_repeat="bool_or(amount > 0 AND times > 1)",
+        payment_count="count_if(amount > 0)",
+        bank_paid=total("amount"),
+        first_paid_at="min(IF(amount > 0, paid_at, NULL))",
     )
     paid_twice = (
-        payments.select("payment_id", *keys, "amount", "paid_at")
+        join_lookup(payments, suspects, keys, "left_semi")
+        .select("payment_id", *keys, "amount", "paid_at")
         .distinct()
-        .groupBy(*keys, "amount")
-        .agg(*named(times="count(*)", first_time="min(paid_at)"))
         .groupBy(*keys)
         .agg(*transfers)
-        .where("has_repeat")
-        .drop("has_repeat")
     )
-    billed = invoices.groupBy(*keys).agg(*named(billed=as_total("sum(DISTINCT invoice_amount)")))
+    billed = (
+        join_lookup(invoices, suspects, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(*named(billed=as_total("sum(DISTINCT invoice_amount)")))
+    )
     compared = derive(billed.join(paid_twice, keys), recoverable=as_total("bank_paid - billed"))
     return compared.where("recoverable > 0")
 

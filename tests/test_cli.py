@@ -1,5 +1,7 @@
 """The command line, from arguments to stored results."""
 
+import re
+
 import pytest
 
 from duebook.cli import main
@@ -88,6 +90,13 @@ def test_a_model_is_trained_once_and_scores_later(tmp_path, run, export, capsys)
     assert values(run(*command, "--train"), "hold_score") == values(run(*command), "hold_score")
 
 
+@pytest.mark.parametrize("command", ["query", "stream", "model"])
+def test_help_says_what_each_choice_is_for(capsys, command):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+    assert re.search(r"^[\w-]*payment[\w-]*\n    \w.*\.$", capsys.readouterr().out, re.MULTILINE)
+
+
 def test_a_problem_with_the_input_ends_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["analyse", str(tmp_path / "absent"), str(tmp_path)])

@@ -13,10 +13,12 @@ from duebook.operators.components import linked_components
 from duebook.operators.edit_distance import close_pairs
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.hierarchy import trace_to_top
-from duebook.operators.ordered import OrderedGroups, with_cumulative_sum
+from duebook.operators.ordered import OrderedGroups, sort_evenly, with_cumulative_sum
 from duebook.operators.predecessor import with_predecessor
 from duebook.operators.trigram_similarity import similar_pairs
 from duebook.schema import MONEY
+from duebook.sizing import row_spreader
+from duebook.sources.scratch import materialize
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 
@@ -59,6 +61,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert_same_rows(join_lookup(table, lookup, ["key"], how).collect(), expected)
 
 
+def test_keys_of_very_different_weight_each_get_their_own_number_of_salts(spark, as_if_large):
+    key = "IF(id < 1200, -1, IF(id < 1500, -2, id)) AS key"
+    rows, lookup = materialize(spark.range(2000).selectExpr(key)), spark.range(-2, 2000).toDF("key")
+    grouping = Grouping.measure(rows, "key")
+    assert sorted(grouping.hot.values()) == [1.2, 4.8]
+    assert_same_rows(grouping.join(rows, lookup).collect(), rows.collect())
+
+
 def test_window_functions(skewed, at_either_size):
     rows, table = skewed
     result = (
@@ -121,6 +131,24 @@ def test_no_task_gets_a_whole_hot_group(spark, as_if_large):
     assert max(map(largest_share_of_a_task, spread)) < 0.45
 
 
+def test_copies_that_lie_in_one_file_are_spread_too(spark, as_if_large):
+    copies = materialize(spark.range(4000, numPartitions=1).selectExpr("7 AS key", "1 AS id"))
+    grouping = Grouping.measure(copies, "key")
+    spread = [
+        OrderedGroups.of(copies, grouping, "id").with_running_sums(turn="1").rows,
+        grouping.with_aggregates(copies, size="count(*)"),
+        sort_evenly(copies, "id"),
+    ]
+    assert max(map(largest_share_of_a_task, spread)) < 0.45
+
+
+def test_positions_spread_rows_only_where_a_retry_repeats_them(spark, as_if_large):
+    stored = materialize(spark.range(100))
+    unstable = [stored.repartition(2), stored.distinct(), stored.union(stored.rdd.toDF())]
+    assert row_spreader(stored.where("id > 5")) == "monotonically_increasing_id()"
+    assert set(map(row_spreader, unstable)) == {"spark_partition_id()"}
+
+
 def test_budgets_are_spent_as_by_a_walk_through_the_items(spark, rng, at_either_size):
     costs = {
         "random": [rng.randint(1, 2 ** rng.randint(1, 9)) for _ in range(150)],
