@@ -193,9 +193,12 @@ def _cut_into_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, .
     """Sort the rows. A ``_slice`` is a group's part of a partition; ``_position`` rises within it.
 
     Partition bounds come from a sample, so the rows are written: that fixes the slices for every
-    reader and for every retry.
+    reader and for every retry. Within a partition the keys are left out of the sort, which is much
+    faster when its first column varies.
     """
-    in_order = sort_evenly(rows, *[F.expr(term).asc_nulls_last() for term in (*keys, *order)])
+    terms = [F.expr(term).asc_nulls_last() for term in order]
+    ranges = rows.repartitionByRange(*keys, *terms, F.expr(row_spreader(rows)))
+    in_order = ranges.sortWithinPartitions(*terms)
     slice_id = f"struct({', '.join(['spark_partition_id() AS _number', *keys])})"
     return materialize(derive(in_order, _slice=slice_id, _position="monotonically_increasing_id()"))
 
