@@ -60,11 +60,14 @@ class EffectsModel:
         effect = f"{self.link.to_score.format(observed)} - {self.link.to_score.format(expected)}"
 
         intercept = derive(cells, _score="0D").selectExpr(effect).first()[0] or 0.0
-        self._intercept_file(rows.sparkSession).write_text(repr(intercept))
+        # The intercept is stored last, so that a fit which stops halfway leaves no usable model.
+        intercept_file = self._intercept_file(rows.sparkSession)
+        intercept_file.write_text("")
         scored = derive(cells, _score=literal(intercept))
         for level, key in zip(self.levels, self._keys, strict=True):
             effects = scored.groupBy(*named(key=key)).agg(*named(effect=effect))
             scored = _add_effects(scored, key, store(effects, self._table(level)))
+        intercept_file.write_text(repr(intercept))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the stored model's prediction, which is never null, as a column.

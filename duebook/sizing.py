@@ -14,8 +14,8 @@ DEFAULT_TASK_ROWS = 250_000
 # About what an invoice or a payment takes in Parquet.
 _STORED_BYTES_PER_ROW = 32
 
-# In a physical plan: a shuffle, or a source other than files.
-_UNSTABLE_ORDER = re.compile(r"\b(Exchange|Scan|BatchScan)\b")
+# In the text of a physical plan: a shuffle, a source other than files, or a part that was cut off.
+_UNSTABLE_ORDER = re.compile(r"\b(Exchange|Scan|BatchScan|more characters)\b")
 
 
 def task_rows(spark: SparkSession) -> int:

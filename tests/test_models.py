@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from duebook import EnrichedLedger, enrich_rows
-from duebook.models import queries
+from duebook.models import effects, queries
 from duebook.models.anomalies import score_anomalies
 from duebook.models.expense_coding import ExpenseTypeModel
 from duebook.models.payment_behaviour import (
@@ -19,6 +19,7 @@ from duebook.models.segments import FEATURES, vendor_segments
 from duebook.models.volume_forecast import forecast_invoice_volume
 from duebook.schema import INVOICE
 from tests.builders import PAID, invoices, values
+from tests.interruptions import Stopped, stop_at_call
 
 BLANK = dict.fromkeys(INVOICE)
 
@@ -99,6 +100,15 @@ def test_probabilities_exist_without_a_useful_history(spark, tmp_path, history):
     assert 0.5 <= model.score(prepared(spark, {})).first().late_probability < 1
 
 
+def test_a_model_whose_training_was_stopped_is_not_used(spark, tmp_path):
+    model, rows = HoldRiskModel(str(tmp_path)), prepared(spark, {})
+    model.fit(rows)
+    with stop_at_call(effects, "store", 2), pytest.raises(Stopped):
+        model.fit(rows)
+    with pytest.raises(FileNotFoundError, match="Train it first"):
+        model.score(rows)
+
+
 def test_suggestions_fall_back_from_vendor_to_trade_to_the_commonest(spark, tmp_path):
     haulier = {"vendor_num": "H", "vendor_name": "Swift Haulage", "expense_type": "Freight"}
     model = ExpenseTypeModel(str(tmp_path))
