@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.expressions import derive, named
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.sizing import task_rows
-from duebook.sources.scratch import materialize, reusable
+from duebook.sources.scratch import WorkingTable, materialize, reusable
 
 
 def linked_components(memberships: DataFrame) -> DataFrame:
@@ -15,25 +15,31 @@ def linked_components(memberships: DataFrame) -> DataFrame:
     Returns ``node``, ``component`` (the least node connected to it) and ``size`` for each node that
     is connected to another. A link joins each of its nodes to its least one only, so a value shared
     by n nodes makes n - 1 edges rather than all pairs.
-
-    The graph is contracted in passes, each of which removes a constant share of the nodes on
-    average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), until
-    what is left has been counted and fits a single task.
     """
     # A link may be a long text or a struct. Leading with its hash lets the sort compare numbers.
     hashed = derive(memberships, link_hash="hash(link)")
     spokes = Grouping.measure(hashed, "link_hash", "link").with_aggregates(hashed, hub="min(node)")
-    edges = materialize(spokes.where("node != hub").selectExpr("hub AS a", "node AS b").distinct())
+    return connected_components(spokes.where("node != hub").selectExpr("hub AS a", "node AS b"))
+
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` (its least node) and ``size`` for the ends of edges (``a``, ``b``).
+
+    The graph is contracted in passes, each of which removes a constant share of the nodes on
+    average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), until
+    what is left has been counted and fits a single task.
+    """
+    graph, labelling = WorkingTable(), WorkingTable()
+    edges = graph.replace(edges.select("a", "b").distinct())
     contractions = []
     while edges.count() > task_rows(edges.sparkSession):
         leaders = materialize(_elect_leaders(edges, seed=len(contractions)))
-        edges = materialize(_contract(edges, leaders))
+        edges = graph.replace(_contract(edges, leaders))
         contractions.append(leaders)
 
-    labels = reusable(_label_small_graph(edges))
+    labels = labelling.replace(_label_small_graph(edges))
     for leaders in reversed(contractions):
-        labels = materialize(_relabel(leaders, "leader", labels))
+        labels = labelling.replace(_relabel(leaders, "leader", labels))
     by_leader = Grouping.measure(labels, "leader")
     return by_leader.with_aggregates(labels, component="min(node)", size="count(*)").drop("leader")
 

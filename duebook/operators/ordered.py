@@ -80,6 +80,11 @@ class OrderedGroups:
         ordinary, hot = rows.where(f"NOT {grouping.is_hot}"), rows.where(grouping.is_hot)
         return cls(grouping, order, ordinary, hot).reordered(*order)
 
+    @classmethod
+    def throughout(cls, rows: DataFrame, *order: str) -> Self:
+        """Order all rows as a single group, which is spread over tasks whatever its size."""
+        return cls(Grouping(()), order, rows.limit(0), rows).reordered(*order)
+
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""

@@ -24,6 +24,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts as long as the enclosing ``scratch_scope`` or, without one, as the application.
     """
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
@@ -32,7 +36,7 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = TemporaryFolder(spark, shared)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -59,6 +63,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+class WorkingTable:
+    """The state of a loop: a scratch table whose every version removes the one before it."""
+
+    def __init__(self):
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store and return the next version. Nothing derived from the last can be read any more."""
+        superseded, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = store(rows, f"{self._folder.path}/rows")
+        if superseded:
+            superseded.remove()
+        return stored
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare rows for being read several times. From small inputs they are simply recomputed."""
     return rows if is_small(rows) else materialize(rows)
