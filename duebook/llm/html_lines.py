@@ -21,8 +21,8 @@ _RAW_TAGS = frozenset("iframe noscript script style textarea title".split())
 _UNSEEN_TAGS = frozenset("audio button canvas object select svg template video".split())
 # An open one of these ends where the next starts.
 _SELF_ENDING_TAGS = frozenset("dd dt li p td th tr".split())
-# Elements that arrange a page rather than its prose.
-_LAYOUT_TAGS = frozenset("div main section".split())
+# Within an article, one of these with an unfamiliar name may be anything.
+_BOX_TAGS = frozenset("div section".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 # Words that sites commonly use in class names, ids and roles.
@@ -167,7 +167,8 @@ def _enter(outer: _Context, tag: str, attribute_text: str) -> _Context:
 
 
 def _role(outer: _Context, tag: str, attributes: dict[str, str]) -> Role:
-    if outer.role is Role.FURNITURE:
+    # Whatever encloses the page's main element is its layout, however it is named.
+    if outer.role is Role.FURNITURE and tag != "main":
         return Role.FURNITURE
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = {
@@ -181,4 +182,4 @@ def _role(outer: _Context, tag: str, attributes: dict[str, str]) -> Role:
         return Role.FURNITURE
     if tag == "article" or words & _ARTICLE_WORDS:
         return Role.ARTICLE
-    return Role.UNKNOWN if tag in _LAYOUT_TAGS and words else outer.role
+    return Role.UNKNOWN if tag == "main" or tag in _BOX_TAGS and words else outer.role

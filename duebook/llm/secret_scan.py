@@ -129,21 +129,21 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Labelled samples for ``SecretScanner.fit``, for those who have none of their own.
 
     The words of at most ``max_documents`` documents, drawn by the hash of the id, are joined in
-    pairs in the usual styles of identifiers. The hashes of those pairs, in the usual encodings of
-    keys, are the random strings.
+    threes in the usual styles of identifiers. The hashes of those phrases, in the usual encodings
+    of keys, are the random strings.
     """
-    pairs = r"regexp_extract_all(text, '(?<![^\\s])[A-Za-z]{2,12} [A-Za-z]{2,12}(?![^\\s.,])', 0)"
+    phrase = literal(r"(?<!\S)(?:[A-Za-z]{2,12} ){2}[A-Za-z]{2,12}(?![^\s.,])")
     identifiers = (
-        "first || second",
-        "first || initcap(second)",
-        "initcap(first) || initcap(second)",
-        "first || '_' || second",
-        "upper(first || '_' || second)",
-        "first || '-' || second || '-' || number",
-        "first || '/' || number || '/' || second",
-        "first || number % 100 || initcap(second)",
-        "first || '_' || number",
-        "upper(first || second)",
+        "replace(phrase, ' ')",
+        "upper(replace(phrase, ' '))",
+        "replace(initcap(phrase), ' ')",
+        "left(phrase, 1) || substr(replace(initcap(phrase), ' '), 2)",
+        "replace(initcap(phrase), ' ') || number % 100",
+        "replace(phrase, ' ', '_')",
+        "upper(replace(phrase, ' ', '_'))",
+        "replace(phrase, ' ', '_') || '_' || number",
+        "replace(phrase, ' ', '-') || '-' || number",
+        "number || '/' || replace(phrase, ' ', '/')",
     )
     keys = (
         "base64(unhex(digest))",
@@ -161,15 +161,8 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     labelled = f"stack(2, {one_of_styles(identifiers)}, false, {one_of_styles(keys)}, true)"
     return (
         sample_texts(docs, docs.select("doc_id").distinct(), max_documents)
-        .select(*named(pair=f"explode({pairs})"))
-        .select(
-            *named(
-                first="lower(split_part(pair, ' ', 1))",
-                second="lower(split_part(pair, ' ', 2))",
-                number="crc32(pair)",
-                digest="sha1(pair)",
-            )
-        )
+        .select(*named(phrase=f"explode(regexp_extract_all(text, {phrase}, 0))"))
+        .select(*named(phrase="lower(phrase)", number="crc32(phrase)", digest="sha1(phrase)"))
         .selectExpr(f"{labelled} AS (token, is_random)")
     )
 
@@ -177,8 +170,8 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
 def _transitions(counts: Mapping[str, int]) -> dict[str, float]:
     """For each pair of characters, the probability that the second follows the first.
 
-    Half of it comes from the pair's own count and half from that of its classes, such as a digit
-    after a capital. So the letters of a language that the samples lack still look like a word.
+    A third of it comes from the pair's own count, and the rest from that of its classes, such as a
+    digit after a capital. So words of a language that the samples lack still look like words.
     """
     after_character, after_class, class_pairs = Counter(), Counter(), Counter()
     for (first, second), count in counts.items():
@@ -191,6 +184,6 @@ def _transitions(counts: Mapping[str, int]) -> dict[str, float]:
         per_member = class_pairs[source, target] / len(target)
         by_class = (per_member + 1) / (after_class[source] + len(_CLASS_OF))
         by_character = (counts.get(first + second, 0) + by_class) / (after_character[first] + 1)
-        return (by_class + by_character) / 2
+        return (2 * by_class + by_character) / 3
 
     return {first + second: probability(first, second) for first in _CLASS_OF for second in _CLASS_OF}
