@@ -38,7 +38,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _WORD_NGRAMS = (1, 2)
 _SHAPE_NGRAMS = (1, 2, 3)
 _CALIBRATION_FOLDS = 3
-_MAX_EPOCHS = 30
+_MAX_PASSES = 8
 _GRADIENT_TOLERANCE = 0.1
 
 
@@ -139,14 +139,19 @@ def log_count_ratios(features: Sequence[np.ndarray], good: np.ndarray) -> np.nda
 def dual_coordinate_descent(
     features: Sequence[np.ndarray], values: Sequence[np.ndarray], signs: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the L2-regularised hinge loss over sparse rows."""
+    """The weights and bias that minimise the L2-regularised hinge loss over sparse rows.
+
+    Between passes over all rows, only the support vectors are revisited.
+    """
     weights, bias = np.zeros(_FEATURES, np.float32), 0.0
     duals = [0.0] * len(signs)
     curvatures = [float(row @ row) + 1 for row in values]
     shuffler = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+
+    def improves(rows: np.ndarray) -> bool:
+        nonlocal bias
         violation = 0.0
-        for row in shuffler.permutation(len(signs)).tolist():
+        for row in shuffler.permutation(rows).tolist():
             sign = float(signs[row])
             gradient = sign * (float(weights.take(features[row]) @ values[row]) + bias) - 1
             dual = min(max(duals[row] - gradient / curvatures[row], 0.0), cost)
@@ -155,8 +160,14 @@ def dual_coordinate_descent(
                 bias += step
                 duals[row] = dual
                 violation = max(violation, abs(gradient))
-        if violation < _GRADIENT_TOLERANCE:
+        return violation > _GRADIENT_TOLERANCE
+
+    for _ in range(_MAX_PASSES):
+        if not improves(np.arange(len(signs))):
             break
+        for _ in range(_MAX_PASSES):
+            if not improves(np.flatnonzero(duals)):
+                break
     return weights, bias
 
 
