@@ -6,10 +6,10 @@ every operator on a ``Column`` costs about a dozen. Values enter an expression o
 ``literal``, and column names from outside the library only through ``identifier``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,9 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns. Every expression sees the columns as they were before the call."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def empty(spark: SparkSession, layout: Mapping[str, str]) -> DataFrame:
+    """A table with the given columns and types that the optimiser knows to have no rows."""
+    nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in layout.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

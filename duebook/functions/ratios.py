@@ -14,6 +14,11 @@ def percentage(part: str, whole: str, places: int = 1) -> str:
     return _rounded_ratio(part, whole, places, scale=100)
 
 
+def ratio(numerator: str, denominator: str, places: int = 1) -> str:
+    """One count or amount divided by another."""
+    return _rounded_ratio(numerator, denominator, places)
+
+
 def mean(value: str, places: int = 1) -> str:
     """The mean of a group's non-null whole numbers or amounts."""
-    return _rounded_ratio(f"sum({value})", f"count({value})", places)
+    return ratio(f"sum({value})", f"count({value})", places)

@@ -10,7 +10,7 @@ from duebook.functions.expressions import derive, first_match
 from duebook.functions.money import as_total
 from duebook.operators.grouping import Grouping
 from duebook.operators.ordered import OrderedGroups
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import WorkingTable, materialize
 
 
 def select_within_budget(items: DataFrame, grouping: Grouping, order: Sequence[str]) -> DataFrame:
@@ -22,11 +22,11 @@ def select_within_budget(items: DataFrame, grouping: Grouping, order: Sequence[s
     Passes of running sums decide its items wholesale, each pass at least halving what is left to
     spend, until few enough items remain affordable. Usually one or two passes do.
     """
-    decided = []
+    decided, state = [], WorkingTable()
     pending, pending_groups = derive(items, _left="budget"), grouping
     while pending_groups.hot:
-        outcome = materialize(_spend_half(pending, pending_groups, order))
-        decided.append(outcome.where("is_selected IS NOT NULL"))
+        outcome = state.replace(_spend_half(pending, pending_groups, order))
+        decided.append(materialize(outcome.where("is_selected IS NOT NULL")))
         pending = outcome.where("is_selected IS NULL").drop("is_selected")
         pending_groups = Grouping.measure(pending, *grouping.keys)
     decided.append(_walk_through(pending, pending_groups, order))

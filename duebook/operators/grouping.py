@@ -129,3 +129,13 @@ def join_lookup(
     if is_small(rows) or fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
     return Grouping.measure(rows, *keys).join(rows, lookup, how)
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. That side's rows are spread."""
+    on_left = Grouping.measure(left, *keys)
+    if not on_left.hot:
+        return join_lookup(right, left, keys)
+    hot, ordinary = on_left.is_hot, f"NOT {on_left.is_hot}"
+    spread = on_left.join(left.where(hot), right.where(hot))
+    return join_lookup(right.where(ordinary), left.where(ordinary), keys).unionByName(spread)

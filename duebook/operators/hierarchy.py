@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.expressions import derive, named
 from duebook.operators.grouping import join_lookup
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import WorkingTable
 
 
 def trace_to_top(links: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def trace_to_top(links: DataFrame) -> DataFrame:
 
 def _climb(links: DataFrame) -> DataFrame:
     """Pointer doubling: a chain of n links takes about log2(n) passes."""
-    paths = materialize(
+    state = WorkingTable()
+    paths = state.replace(
         derive(
             links,
             reached="coalesce(parent, node)",
@@ -38,7 +39,7 @@ def _climb(links: DataFrame) -> DataFrame:
         )
     )
     while not (climbing := paths.where("NOT arrived")).isEmpty():
-        paths = materialize(paths.where("arrived").unionByName(_extend(climbing, paths)))
+        paths = state.replace(paths.where("arrived").unionByName(_extend(climbing, paths)))
     return paths
 
 

@@ -4,18 +4,31 @@ These facts shape plans and never change results. PySpark offers no public way t
 this is the one module that reads a DataFrame's plan from the JVM.
 """
 
-import re
+from functools import lru_cache
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources.filesystem import Location
+
 TASK_ROWS_SETTING = "spark.duebook.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
-# About what an invoice or a payment takes in Parquet.
+# A source with more bytes than this for each of a task's rows is large without being counted.
 _STORED_BYTES_PER_ROW = 32
+_MOST_FILES_COUNTED = 256
+_COMPRESSED_TEXT = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
 
-# In the text of a physical plan: a shuffle, a source other than files, or a part that was cut off.
-_UNSTABLE_ORDER = re.compile(r"\b(Exchange|Scan|BatchScan|more characters)\b")
+# The physical operators that yield the same rows in the same order whenever a task is run.
+_REPEATABLE_OPERATORS = {
+    "BroadcastHashJoinExec",
+    "FileSourceScanExec",
+    "FilterExec",
+    "GenerateExec",
+    "ProjectExec",
+    "UnionExec",
+}
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -30,19 +43,47 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind the rows is known, from its size on disk, to suit a single task.
+    """Whether every table behind the rows is known to suit a single task, in bytes and in rows.
 
-    This runs no job. A source of unknown size counts as large.
+    This runs no job: Parquet files state their rows, however well they compress. Compressed text
+    and sources of unknown size count as large.
     """
-    limit = task_rows(rows.sparkSession) * _STORED_BYTES_PER_ROW
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+    return all(_is_small_source(rows.sparkSession, source) for source in _listed(sources))
+
+
+def _is_small_source(spark: SparkSession, source: JavaObject) -> bool:
+    limit, size = task_rows(spark), source.stats().sizeInBytes()
+    if size > limit * _STORED_BYTES_PER_ROW:
+        return False
+    if source.nodeName() != "LogicalRelation":
+        return True
+    files = tuple(source.relation().inputFiles())
+    if len(files) > _MOST_FILES_COUNTED or any(file.endswith(_COMPRESSED_TEXT) for file in files):
+        return False
+    is_parquet = source.relation().fileFormat().shortName() == "parquet"
+    return not is_parquet or _parquet_rows(spark, files, size) <= limit
+
+
+@lru_cache(maxsize=256)
+def _parquet_rows(spark: SparkSession, files: tuple[str, ...], size: int) -> int:
+    """The files' ``size`` only keys the cache, so that a rewritten file is counted again."""
+    return sum(Location(spark, unquote(file)).parquet_rows() for file in files)
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task should read."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size. For a plain scan, it is the size of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows pass Spark's own size check for being broadcast in a join."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def row_spreader(rows: DataFrame) -> str:
@@ -52,13 +93,20 @@ def row_spreader(rows: DataFrame) -> str:
     row's position does if the rows come straight from files. After a shuffle they arrive in any
     order, so only the partition number is safe; but then they have been spread already.
     """
-    if not is_small(rows):
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        if "FileScan" in plan and not _UNSTABLE_ORDER.search(plan):
-            return "monotonically_increasing_id()"
+    if not is_small(rows) and _is_repeatable(rows._jdf.queryExecution().sparkPlan()):
+        return "monotonically_increasing_id()"
     return "spark_partition_id()"
 
 
+def _is_repeatable(operator: JavaObject) -> bool:
+    is_known = operator.getClass().getSimpleName() in _REPEATABLE_OPERATORS
+    return is_known and all(map(_is_repeatable, _listed(operator.children())))
+
+
+def _listed(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a small table, which one task would read, before much work is done on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -56,6 +56,12 @@ class Location:
         with closing(self._files.create(self._hadoop_path)) as file:
             file.write(text.encode())
 
+    def parquet_rows(self) -> int:
+        """The number of rows that the Parquet file here states in its footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._files.getConf(), self._hadoop_path)) as file:
+            return file.getRecordCount()
+
     def _qualified(self) -> str:
         return self._files.makeQualified(self._hadoop_path).toString().rstrip("/") + "/"
 

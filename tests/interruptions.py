@@ -1,8 +1,10 @@
-"""Stopping a job at a chosen step, as a crash would."""
+"""Stopping a job at a chosen step, as a crash would, and making files unreadable."""
 
 from itertools import count
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
+
 
 class Stopped(Exception):
     pass
@@ -18,3 +20,17 @@ def stop_at_call(owner, name, number):
         return original(*args, **kwargs)
 
     return patch.object(owner, name, interrupted)
+
+
+def spoil_files(folder, unless):
+    """Blank out the rows of the Parquet files in which none passes a test, and count those files."""
+    files = [
+        file
+        for file in folder.rglob("*.parquet")
+        if not any(map(unless, pq.ParquetFile(file).read().to_pylist()))
+    ]
+    for file in files:
+        content, footer = file.read_bytes(), pq.read_metadata(file).serialized_size + 8
+        file.write_bytes(bytes(len(content) - footer) + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+    return len(files)

@@ -11,13 +11,13 @@ import pytest
 from duebook.operators.budget import select_within_budget
 from duebook.operators.components import linked_components
 from duebook.operators.edit_distance import close_pairs
-from duebook.operators.grouping import Grouping, join_lookup
+from duebook.operators.grouping import Grouping, join_lookup, join_many
 from duebook.operators.hierarchy import trace_to_top
 from duebook.operators.ordered import OrderedGroups, sort_evenly, with_cumulative_sum
 from duebook.operators.predecessor import with_predecessor
 from duebook.operators.trigram_similarity import similar_pairs
 from duebook.schema import MONEY
-from duebook.sizing import row_spreader
+from duebook.sizing import is_small, row_spreader
 from duebook.sources.scratch import materialize
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
@@ -142,6 +142,20 @@ def test_copies_that_lie_in_one_file_are_spread_too(spark, as_if_large):
     assert max(map(largest_share_of_a_task, spread)) < 0.45
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    stored = materialize(spark.range(600_000).selectExpr("IF(id < 9, id, -1) AS vendor"))
+    assert not is_small(stored) and len(Grouping.measure(stored, "vendor").hot) == 1
+    assert is_small(materialize(spark.range(9)))
+
+
+def test_a_key_is_spread_on_whichever_side_it_is_hot(spark, as_if_large):
+    left = materialize(spark.range(402).selectExpr("IF(id < 400, 'L', 'R') AS key", "id AS a"))
+    right = materialize(spark.range(402).selectExpr("IF(id < 400, 'R', 'L') AS key", "id AS b"))
+    pairs = values(join_many(left, right, ["key"]).selectExpr("*", "spark_partition_id()"))
+    assert len({pair[:3] for pair in pairs}) == len(pairs) == 1600
+    assert max(Counter((key, task) for key, _, _, task in pairs).values()) < 400
+
+
 def test_positions_spread_rows_only_where_a_retry_repeats_them(spark, as_if_large):
     stored = materialize(spark.range(100))
     unstable = [stored.repartition(2), stored.distinct(), stored.union(stored.rdd.toDF())]
