@@ -3,9 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook import schema
-from duebook.functions.expressions import derive, literal
+from duebook.functions.expressions import derive, identifier, literal
+from duebook.sizing import estimated_bytes, split_bytes
+from duebook.sources.csv_records import read_records
 from duebook.sources.filesystem import Location
 
 # RFC 4180. Spark's own defaults would trim fields and treat a backslash as an escape.
@@ -16,25 +19,52 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# This keeps a file of enriched invoices below 100 MB, which suits one task and any spreadsheet.
+_ROWS_PER_FILE = 200_000
+
 
 def read_csv(
     spark: SparkSession, path: str, layout: Mapping[str, str], multiline: bool = True
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, binding columns by name.
+    """Read a CSV file, or a folder of files with one header and line ending, binding columns by name.
 
     Columns outside the layout stay text. A malformed record or amount fails the read, while other
     values that do not fit their type become null.
 
-    As long as quoted fields may hold line breaks, a file cannot be split and is read by one task.
-    Deliver a large export as many files or, if each record is one line, pass ``multiline=False``.
+    Fields may hold line breaks, and a large file is still read by many tasks. If each record is
+    known to be one line, ``multiline=False`` saves the search for where records end.
     """
-    text = spark.read.csv(
-        path, **_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
-    )
+    options = {"multiLine": True, "lineSep": _line_ending(spark, path)} if multiline else {}
+    text = spark.read.csv(path, **_DIALECT, **options, enforceSchema=False, mode="FAILFAST")
+    if multiline and _has_large_file(text, path):
+        text = _parse_records(read_records(spark, path), text.columns)
     typed = [name for name in text.columns if layout.get(name, "string") != "string"]
     return derive(text, **{name: _convert(name, layout[name]) for name in typed})
 
 
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """That of the header. Left to detect it, Spark would rewrite CRLF within quotes as well."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _has_large_file(text: DataFrame, path: str) -> bool:
+    """Whether a file is more than one task should read, as Spark's own reader would have to."""
+    limit = split_bytes(text.sparkSession)
+    if estimated_bytes(text) <= limit:
+        return False
+    return not text.sparkSession.read.load(path, "binaryFile").where(f"length > {limit}").isEmpty()
+
+
+def _parse_records(records: DataFrame, columns: list[str]) -> DataFrame:
+    layout = ", ".join(f"{identifier(name)} string" for name in columns)
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST"}
+    parsed = records.select("line_no", F.from_csv("text", layout, options).alias("fields"))
+    if len(parsed.where("line_no = 1").distinct().take(2)) > 1:
+        raise ValueError("The files do not all have the same header.")
+    return parsed.where("line_no > 1").select(F.inline(F.array("fields")))
+
+
 def _convert(name: str, sql_type: str) -> str:
     converted = f"try_cast({name} AS {sql_type})"
     if not sql_type.startswith("decimal"):
@@ -77,4 +107,5 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ValueError: If the path holds anything but an earlier table.
     """
     Location(rows.sparkSession, path).require_replaceable()
-    rows.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
