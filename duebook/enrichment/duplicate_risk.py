@@ -8,6 +8,9 @@ from duebook.schema import INVOICE
 
 DUPLICATE_WINDOW_DAYS = 30
 
+# Time in periods as long as that window, so an invoice can only repeat one of the periods around it.
+POSTING_PERIOD = f"floor(unix_date(nvl(posting_date, DATE '0001-01-01')) / {DUPLICATE_WINDOW_DAYS})"
+
 
 def flag_duplicate_risk(invoices: DataFrame) -> DataFrame:
     """Flag invoices that repeat the amount of their vendor's previous one within 30 days.

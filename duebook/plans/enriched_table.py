@@ -1,16 +1,18 @@
 """A stored table of enriched invoices, updated from changes without enriching it all again."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.changes.feed import CHANGE_ORDER, IS_DELETE, winning_changes
-from duebook.enrichment.duplicate_risk import DUPLICATE_WINDOW_DAYS
+from duebook.enrichment.duplicate_risk import POSTING_PERIOD
 from duebook.enrichment.enrich import enrich_invoices
 from duebook.enrichment.rules import parse_dates
-from duebook.functions.expressions import derive, named
+from duebook.functions.expressions import array_of, derive, named
 from duebook.operators.grouping import join_lookup
 from duebook.schema import ENRICHED_INVOICE, INVOICE, INVOICE_CHANGE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.batch_tables import UpsertTable
+from duebook.sources.batch_tables import BatchLog, Clustering, UpsertTable
 from duebook.sources.pinned_settings import pin_settings
 from duebook.sources.scratch import materialize, reusable, scratch_scope
 
@@ -18,7 +20,11 @@ from duebook.sources.scratch import materialize, reusable, scratch_scope
 _BOOKKEEPING = {"row_id": "string", "revision": "int", "is_removed": "boolean"}
 _LAYOUT = ENRICHED_INVOICE | pick(INVOICE_CHANGE, *CHANGE_ORDER) | _BOOKKEEPING
 _CARRIED = ("row_id", *CHANGE_ORDER, *INVOICE)
-_PERIOD = f"floor(unix_date(posting_date) / {DUPLICATE_WINDOW_DAYS})"
+_IDENTITY = ("row_id", "invoice_num", "vendor_num", "posting_date", *CHANGE_ORDER)
+_PLACEMENT = {"invoice_num": "string", "period": "bigint"}
+_BY_NUMBER = Clustering.by_key("invoice_num")
+_BY_PERIOD = Clustering("vendor_num", POSTING_PERIOD)
+_STEPS = (-1, 0, 1)
 
 
 class EnrichedTable:
@@ -27,10 +33,14 @@ class EnrichedTable:
     A change affects its own row and, through the duplicate test, the vendor's invoices of the 30
     days after its old and its new posting date. Only that neighbourhood is sorted again, and only
     rows that come out different are written. Updates with other settings are refused.
+
+    The rows are partitioned by posting period, and a narrow index lists the periods in which each
+    number has ever been. So an update reads only the periods that it touches and their neighbours.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
-        self._table = UpsertTable(spark, folder, _LAYOUT, "row_id", ["revision"])
+        self._table = UpsertTable(spark, folder, _LAYOUT, "row_id", ["revision"], _BY_PERIOD)
+        self._index = BatchLog(spark, f"{folder}/periods", _PLACEMENT, _BY_NUMBER)
         self._spark, self._folder, self._settings = spark, folder, settings
 
     @scratch_scope()
@@ -38,53 +48,68 @@ class EnrichedTable:
         """Enrich and store the export, unless the table has one already."""
         pin_settings(self._spark, self._folder, self._settings)
         if not self._table.is_loaded:
+            self._add_to_index(parse_dates(export, self._settings), clustered=True)
             enriched = enrich_invoices(export, self._settings)
-            self._table.load(derive(enriched, row_id="'row ' || monotonically_increasing_id()"))
+            self._table.load(materialize(derive(enriched, row_id="monotonically_increasing_id()")))
 
     def read(self) -> DataFrame:
         """The current invoices in all 57 columns."""
-        return self._current().selectExpr(*ENRICHED_INVOICE)
+        return self._table.read().where("is_removed IS NULL").selectExpr(*ENRICHED_INVOICE)
 
     @scratch_scope()
     def apply(self, changes: DataFrame) -> None:
         """Apply the changes, wholly or not at all. Any that are no longer news are ignored."""
         pin_settings(self._spark, self._folder, self._settings)
-        news = materialize(parse_dates(self._unapplied(changes), self._settings))
-        added = derive(news, row_id="'invoice ' || invoice_num")
-        current = self._current()
-        outdated = join_lookup(current, news.select("invoice_num"), ["invoice_num"], "left_semi")
-        replaced = materialize(outdated.select("row_id", "update_id", "vendor_num", "posting_date"))
-        inserted = added.where(f"NOT {IS_DELETE}").selectExpr(*_CARRIED)
-        neighbours = _neighbours(current, replaced.unionByName(inserted, allowMissingColumns=True))
-        neighbourhood = neighbours.join(replaced, "row_id", "left_anti").unionByName(
-            inserted, allowMissingColumns=True
+        winners = materialize(parse_dates(winning_changes(changes), self._settings))
+        nearby = self._table.read_partitions(self._periods_around(winners))
+        same_number = join_lookup(nearby, winners.select("invoice_num"), ["invoice_num"], "left_semi")
+        known = materialize(same_number.select(*_IDENTITY, "is_removed"))
+        news = derive(_unapplied(winners, known), row_id=f"{POSTING_PERIOD} || ' ' || invoice_num")
+        replaced = materialize(
+            join_lookup(known, news.select("invoice_num"), ["invoice_num"], "left_semi")
+            .where("is_removed IS NULL")
+            .select("row_id", "vendor_num", "posting_date")
+        )
+        inserted = news.where(f"NOT {IS_DELETE}").selectExpr(*_CARRIED)
+        touched = replaced.unionByName(inserted, allowMissingColumns=True)
+        neighbourhood = (
+            _neighbours(nearby.where("is_removed IS NULL"), touched)
+            .join(replaced, "row_id", "left_anti")
+            .unionByName(inserted, allowMissingColumns=True)
         )
         rewritten = enrich_invoices(reusable(neighbourhood), self._settings).where(
             "was_flagged IS NULL OR (is_affected AND was_flagged != duplicate_risk_flag)"
         )
 
-        # A row that came from a change is overwritten under its own id; exported rows must go.
-        deleted = added.where(IS_DELETE).select("row_id", "invoice_num", *CHANGE_ORDER)
-        exported = replaced.where("update_id IS NULL").select("row_id")
-        removed = derive(deleted.unionByName(exported, allowMissingColumns=True), is_removed="true")
+        # A delete stays on record to hold off older changes. A row that keeps its id is overwritten.
+        deleted = news.where(IS_DELETE).select(*_IDENTITY)
+        vacated = replaced.join(news, "row_id", "left_anti")
+        removed = derive(deleted.unionByName(vacated, allowMissingColumns=True), is_removed="true")
 
-        revision = str(len(self._table.labels()))
+        self._add_to_index(news)
+        revision = str(self._table.version)
         edits = rewritten.unionByName(removed, allowMissingColumns=True)
         self._table.merge(revision, derive(edits, revision=revision))
 
-    def _current(self) -> DataFrame:
-        return self._table.read().where("is_removed IS NULL")
+    def _add_to_index(self, invoices: DataFrame, clustered: bool = False) -> None:
+        """This comes before the rows are stored. After a stop, a surplus entry does no harm."""
+        self._index.combine()
+        placed = derive(invoices, period=POSTING_PERIOD)
+        self._index.write(uuid.uuid4().hex, placed, clustered=clustered)
 
-    def _unapplied(self, changes: DataFrame) -> DataFrame:
-        """Each number's winning change, if it is later than the last one applied to that number."""
-        sequence = f"struct({', '.join(CHANGE_ORDER)})"
-        applied = (
-            self._table.merged_rows()
-            .where("update_id IS NOT NULL")
-            .select("invoice_num", *named(applied=sequence))
-        )
-        winners = winning_changes(changes).join(applied, "invoice_num", "left")
-        return winners.where(f"applied IS NULL OR applied < {sequence}").drop("applied")
+    def _periods_around(self, changes: DataFrame) -> set[int]:
+        index = self._index.read(partitions=_BY_NUMBER.partitions_of(changes))
+        old = join_lookup(index, changes.select("invoice_num"), ["invoice_num"], "left_semi")
+        periods = old.select("period").union(changes.selectExpr(POSTING_PERIOD)).distinct()
+        return {row.period + step for row in periods.collect() for step in _STEPS}
+
+
+def _unapplied(winners: DataFrame, known: DataFrame) -> DataFrame:
+    """The changes that are later than the last one applied to their number."""
+    sequence = f"struct({', '.join(CHANGE_ORDER)})"
+    applied = known.groupBy("invoice_num").agg(*named(applied=f"max({sequence})"))
+    compared = winners.join(applied, "invoice_num", "left")
+    return materialize(compared.where(f"applied IS NULL OR applied < {sequence}").drop("applied"))
 
 
 def _neighbours(current: DataFrame, touched: DataFrame) -> DataFrame:
@@ -94,9 +119,9 @@ def _neighbours(current: DataFrame, touched: DataFrame) -> DataFrame:
     ``is_affected``. The period before is read only to be compared with.
     """
     periods = reusable(
-        derive(touched, step="explode(array(-1, 0, 1))")
-        .groupBy("vendor_num", *named(period=f"{_PERIOD} + step"))
+        derive(touched, step=f"explode({array_of(_STEPS)})")
+        .groupBy("vendor_num", *named(period=f"{POSTING_PERIOD} + step"))
         .agg(*named(is_affected="max(step) >= 0"))
     )
-    rows = current.select(*_CARRIED, *named(was_flagged="duplicate_risk_flag", period=_PERIOD))
+    rows = current.select(*_CARRIED, *named(was_flagged="duplicate_risk_flag", period=POSTING_PERIOD))
     return join_lookup(rows, periods, ["vendor_num", "period"]).drop("period")

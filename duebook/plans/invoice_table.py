@@ -41,7 +41,7 @@ class InvoiceTable:
         checksum = "sum(CAST(xxhash64(update_id) AS decimal(20,0)))"
         months = dated.groupBy("month_sent").agg(*named(checksum=checksum)).collect()
         labels = {f"{month:%Y-%m}-{int(total) % 2**64:016x}": month for month, total in months}
-        pending = sorted(labels.keys() - set(self._table.labels()))
+        pending = sorted(label for label in labels if not self._table.has(label))
         for label in pending:
             self.merge(label, dated.where(f"month_sent = {literal(labels[label])}"))
             log.info("Merged batch %s", label)

@@ -1,81 +1,217 @@
 """Parquet tables that grow batch by batch and can be stopped at any moment.
 
-Each batch is a folder of its own, which counts only once an empty marker file names it. So readers
+Each batch is a folder of its own, which counts only once a small version file lists it. So readers
 never see half a batch, and writing a batch again adds nothing. A table has one writer at a time.
+
+Older batches are combined into larger ones, which are partitioned by what the table is looked up by.
+Those they replace are retired: no longer listed or read. Their files are left for the table's owner
+to expire, since an earlier reader may still need them.
 """
 
+import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.functions.expressions import derive, empty, one_of
 from duebook.operators.grouping import join_lookup
 from duebook.operators.top import latest_per_key
 from duebook.schema import ddl
 from duebook.sources.filesystem import Location
 
+_PART = "part"
+_COMBINED = "-combined"
+_KEY_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """How large batches are laid out: in folders by ``partition``, and sorted by ``order``.
+
+    The partition is an expression for a whole number that is never null and has few values.
+    """
+
+    order: str
+    partition: str = "0"
+
+    @classmethod
+    def by_key(cls, key: str) -> Self:
+        """For looking rows up by a key."""
+        return cls(key, f"pmod(xxhash64({key}), {_KEY_BUCKETS})")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows would fall into."""
+        return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()}
+
 
 class BatchLog:
     """An append-only table of named batches. Names sort in the order of writing."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Mapping[str, str]):
-        self._spark, self._path, self._layout = spark, path, layout
-        self._markers = Location(spark, path) / "_complete"
+    COMBINE_EVERY = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Mapping[str, str],
+        clustering: Clustering | None = None,
+    ):
+        self._spark, self._path, self._layout, self._clustering = spark, path, layout, clustering
+        self._versions = _Versions(Location(spark, path) / "_versions")
+        self._retired = Location(spark, path) / "_retired"
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every change to the table."""
+        return self._versions.latest()[0]
 
     def batches(self) -> list[str]:
-        """The names of the complete batches, oldest first."""
-        return self._markers.children()
+        """The names of the batches that make up the table, oldest first."""
+        return sorted(self._versions.latest()[1])
+
+    def has(self, name: str) -> bool:
+        """Whether a batch of this name was ever completed."""
+        return name in self.batches() or (self._retired / _checked(name)).exists()
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is there already, and return its stored rows."""
-        if not self._marker(name).exists():
-            self.write(name, rows)
+    def retired_folders(self) -> list[str]:
+        """The folders that the table no longer needs."""
+        return sorted(map(self._folder, set(self._retired.children()) - set(self.batches())))
+
+    def append(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        """Like ``write``, unless the batch is there already. Returns its stored rows."""
+        if not self.has(name):
+            self.write(name, rows, **options)
         return self.read([name])
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store a batch. Columns of the layout that the rows lack are null."""
-        marker, present = self._marker(name), set(rows.columns)
-        columns = [
-            f"CAST({column if column in present else 'NULL'} AS {sql_type}) AS {column}"
-            for column, sql_type in self._layout.items()
-        ]
-        writer = rows.selectExpr(*columns).write.partitionBy(*partition_by)
-        writer.parquet(self._folder(name), mode="overwrite")
-        marker.touch()
-
-    def read(self, names: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all complete ones."""
-        folders = [self._folder(name) for name in (self.batches() if names is None else names)]
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {t}) AS {name}" for name, t in self._layout.items())
-            return self._spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = self._spark.read.schema(ddl(self._layout)).option("basePath", self._path)
-        return reader.parquet(*folders).selectExpr(*self._layout)
-
-    def before(self, name: str, last: int | None = None) -> DataFrame:
-        """The rows of the batches that precede this one, or of the ``last`` few of them."""
-        earlier = [batch for batch in self.batches() if batch < name]
-        return self.read(earlier[-last:] if last else earlier)
-
-    def _marker(self, name: str) -> Location:
-        if not re.fullmatch(r"[\w-]+", name):
-            raise ValueError(f"A batch name may hold only letters, digits, _ and -, not {name!r}.")
-        return self._markers / name
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        clustered: bool = False,
+        replaces: Collection[str] = (),
+    ) -> None:
+        """Store a batch, and retire those it replaces. Columns that the rows lack are null."""
+        present = set(rows.columns)
+        rows = rows.selectExpr(
+            *(
+                f"CAST({column if column in present else 'NULL'} AS {sql_type}) AS {column}"
+                for column, sql_type in self._layout.items()
+            )
+        )
+        if clustered:
+            partitioned = derive(rows, **{_PART: self._clustering.partition}).hint("rebalance", _PART)
+            rows = partitioned.sortWithinPartitions(_PART, self._clustering.order)
+            partition_by = [_PART]
+        rows.write.partitionBy(*partition_by).parquet(self._folder(name), mode="overwrite")
+        self._commit({name: clustered}, replaces)
+
+    def retire(self, names: Collection[str]) -> None:
+        """Take batches out of the table."""
+        self._commit({}, names)
+
+    def combine(
+        self, before: str | None = None, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Replace every full set of equally often combined batches, of those ``before``, by one.
+
+        So the batches, and the times that a row is rewritten, grow with the logarithm of the age.
+        """
+        names = [name for name in self.batches() if before is None or name < before]
+        for _, peers in groupby(sorted(names, key=_generation), key=_generation):
+            if len(peers := list(peers)) >= self.COMBINE_EVERY:
+                rows = condense(self.read(peers)) if condense else self.read(peers)
+                self.write(peers[-1] + _COMBINED, rows, clustered=True, replaces=peers)
+
+    def read(
+        self, names: Sequence[str] | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows of the given batches, or of all. ``partitions`` lets the scan skip the others."""
+        clustered = self._versions.latest()[1]
+        names = list(clustered) if names is None else names
+        scans = []
+        if plain := [name for name in names if not clustered.get(name)]:
+            scans.append(self._scan(plain))
+        if large := [name for name in names if clustered.get(name)]:
+            wanted = "true" if partitions is None else one_of(_PART, sorted(partitions))
+            scans.append(self._scan(large, {_PART: "bigint"}, wanted))
+        return reduce(DataFrame.union, scans) if scans else empty(self._spark, self._layout)
+
+    def before(self, name: str) -> DataFrame:
+        """The rows of the batches that precede this one."""
+        return self.read([batch for batch in self.batches() if batch < name])
+
+    def through(self, name: str) -> DataFrame:
+        """The rows of this batch and those before it, whether they have been combined or not."""
+        return self.read([batch for batch in self.batches() if batch.replace(_COMBINED, "") <= name])
+
+    def _scan(
+        self, names: Sequence[str], extra: Mapping[str, str] | None = None, condition: str = "true"
+    ) -> DataFrame:
+        reader = self._spark.read.schema(ddl({**self._layout, **(extra or {})}))
+        rows = reader.option("basePath", self._path).parquet(*map(self._folder, names))
+        return rows.where(condition).selectExpr(*self._layout)
+
+    def _commit(self, added: Mapping[str, bool], retired: Collection[str]) -> None:
+        for name in retired:
+            (self._retired / name).touch()
+        live = self._versions.latest()[1]
+        self._versions.add({name: live[name] for name in live if name not in retired} | added)
 
     def _folder(self, name: str) -> str:
-        return f"{self._path}/batch={name}"
+        return f"{self._path}/batch={_checked(name)}"
+
+
+class _Versions:
+    """Numbered files, each of which lists the batches of its time and whether they are clustered.
+
+    A hint names a recent version, so finding the latest never lists the folder.
+    """
+
+    def __init__(self, folder: Location):
+        self._folder, self._hint = folder, folder / "hint"
+        hinted = self._hint.read_text()
+        self._number, self._batches = int(hinted) - 1 if hinted.isdigit() else 0, {}
+
+    def latest(self) -> tuple[int, dict[str, bool]]:
+        # A file that was cut short by a stop lacks its closing brace, and will be written again.
+        while (text := (self._folder / str(self._number + 1)).read_text()).endswith("}"):
+            self._number, self._batches = self._number + 1, json.loads(text)
+        return self._number, self._batches
+
+    def add(self, batches: Mapping[str, bool]) -> None:
+        number = str(self.latest()[0] + 1)
+        (self._folder / number).write_text(json.dumps(batches))
+        self._hint.write_text(number)
+
+
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[\w-]+", name):
+        raise ValueError(f"A batch name may hold only letters, digits, _ and -, not {name!r}.")
+    return name
+
+
+def _generation(name: str) -> int:
+    return name.count(_COMBINED)
 
 
 class UpsertTable:
-    """Initial rows, overlaid by merged ones. Per key, the row with the greatest sequence wins.
+    """A base, overlaid by merged rows. Per key, the row with the greatest sequence wins.
 
     A merge writes only its own rows, whatever the table's size; the overlay is applied on reading.
-    So merges may come in any order. A merged row replaces all initial rows with its key. To delete
+    So merges may come in any order. A merged row replaces all loaded rows with its key. To delete
     a key, merge a row that says so and filter it out: it must stay to hold off older rows.
+
+    Once the merged rows number half of the base, they are folded into it. All rows of a key must
+    fall into one partition of the clustering, which by default is a bucket of keys.
     """
 
-    COMPACT_EVERY = 16
-    _COMPACTED = "compacted"
+    _FOLDED = "-folded"
 
     def __init__(
         self,
@@ -84,57 +220,79 @@ class UpsertTable:
         layout: Mapping[str, str],
         key: str,
         sequence: Sequence[str],
+        clustering: Clustering | None = None,
     ):
-        self._initial = BatchLog(spark, f"{path}/initial", layout)
-        self._merged = BatchLog(spark, f"{path}/merged", layout)
         self._key, self._sequence = key, sequence
+        self._clustering = clustering or Clustering.by_key(key)
+        self._base = BatchLog(spark, f"{path}/base", layout, self._clustering)
+        self._merged = BatchLog(spark, f"{path}/merged", layout, self._clustering)
 
     @property
     def is_loaded(self) -> bool:
-        """Whether the initial rows have been stored."""
-        return bool(self._initial.batches())
+        """Whether the table has a base."""
+        return bool(self._base.batches())
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every merge."""
+        return self._merged.version
 
     def load(self, rows: DataFrame) -> None:
-        """Store the initial rows, unless that has been done. Their keys may repeat or be null."""
-        self._initial.append("all", rows)
+        """Store the initial rows, unless there is a base. Their keys may repeat or be null."""
+        if not self.is_loaded:
+            self._base.write("loaded", rows, clustered=True)
 
-    def labels(self) -> list[str]:
-        """The labels of the complete merges, oldest first."""
-        return [name.partition("-")[2] for name in self._merged.batches()]
+    def has(self, label: str) -> bool:
+        """Whether a batch with this label has been merged."""
+        return self._merged.has(label)
+
+    def retired_folders(self) -> list[str]:
+        """The folders that the table no longer needs."""
+        return self._base.retired_folders() + self._merged.retired_folders()
 
     def merge(self, label: str, rows: DataFrame) -> None:
         """Merge a batch of rows, unless one with this label is in already."""
-        if label in self.labels():
+        if self.has(label):
             return
-        self._append(label, rows)
-        if len(live := self._live_batches()) > self.COMPACT_EVERY:
-            self._append(self._COMPACTED, self._merged.read(live))
-
-    def merged_rows(self) -> DataFrame:
-        """The winning row of every key that was ever merged."""
-        return self._winners(self._merged.read(self._live_batches()))
+        self._merged.write(label, self._winners(rows))
+        version = self.version
+        self._merged.combine(condense=self._winners)
+        if self.version > version and 2 * self._merged.read().count() >= self._base.read().count():
+            # After a stop between these two steps the batches are overlaid again, to no effect.
+            name = f"{self.version}{self._FOLDED}"
+            self._base.write(name, self.read(), clustered=True, replaces=self._base.batches())
+            self._merged.retire(self._merged.batches())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key is among the given distinct ones."""
-        merged = self._merged.read(self._live_batches())
-        if keys is not None:
-            merged = merged.join(keys, self._key, "left_semi")
+        if keys is None:
+            return self._overlay(self._base.read(), self._merged.read())
+        partitions = self._clustering.partitions_of(keys)
+        base, merged = (
+            join_lookup(log.read(partitions=partitions), keys, [self._key], "left_semi")
+            for log in (self._base, self._merged)
+        )
+        return self._overlay(base, merged)
+
+    def read_partitions(self, partitions: Collection[int]) -> DataFrame:
+        """The current rows of some partitions."""
+        inside = one_of(self._clustering.partition, sorted(partitions))
+        merged = self._merged.read(partitions=partitions).where(inside)
+        return self._overlay(self._base.read(partitions=partitions), merged)
+
+    def _overlay(self, base: DataFrame, merged: DataFrame) -> DataFrame:
+        if not self._merged.batches():
+            return base
         if not self.is_loaded:
             return self._winners(merged)
-        initial = self._initial.read()
-        if keys is not None:
-            initial = join_lookup(initial, keys, [self._key], "left_semi")
-        untouched = join_lookup(initial, merged.select(self._key), [self._key], "left_anti")
+        changed = merged.select(self._key)
+        untouched = join_lookup(base, changed, [self._key], "left_anti")
+        if self._base.batches()[0].endswith(self._FOLDED):
+            earlier_winners = base.where(f"{self._sequence[0]} IS NOT NULL")
+            merged = merged.unionByName(
+                join_lookup(earlier_winners, changed, [self._key], "left_semi")
+            )
         return self._winners(merged).unionByName(untouched)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._key], self._sequence)
-
-    def _append(self, label: str, rows: DataFrame) -> None:
-        self._merged.write(f"{len(self._merged.batches()):08d}-{label}", self._winners(rows))
-
-    def _live_batches(self) -> list[str]:
-        """The last compacted batch, which stands for all before it, and those that follow it."""
-        names = self._merged.batches()
-        compacted = [i for i, name in enumerate(names) if name.partition("-")[2] == self._COMPACTED]
-        return names[max(compacted, default=0) :]

@@ -1,90 +1,46 @@
 """The cash that leaves the bank each day, kept current from the stream of cleared payments."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.functions.dates import utc_instant
 from duebook.functions.expressions import derive, named
-from duebook.functions.money import total
+from duebook.functions.money import as_total, total
 from duebook.schema import MONEY_TOTAL, PAYMENT, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.batch_tables import UpsertTable
-from duebook.sources.scratch import materialize
-from duebook.streaming.job import MicroBatchJob
+from duebook.sources.batch_tables import BatchLog, Clustering
+from duebook.streaming.job import MicroBatchJob, append_unseen, supersede
 
 _KEYS = {"cleared_on": "date"} | pick(PAYMENT, "currency", "payment_method")
+_COUNTED = pick(PAYMENT, "payment_id", "amount") | _KEYS
 _FIGURES = {"payment_count": "bigint", "paid_out": MONEY_TOTAL, "refunded": MONEY_TOTAL}
 
 
 class BankOutflowStream(MicroBatchJob):
     """Totals payments and refunds per clearing day, currency and method, each payment once.
 
-    Unlike the jobs on changes, this one keeps its memory in Spark's state store, bounded by a
-    watermark. The watermark follows the time at which a payment was first sent, so one that the
-    bank reports long after it cleared still counts. A row is ignored only if it turns up more than
-    ``resend_limit`` behind the others that were sent with it, which marks it as a copy. So feed a
-    backlog in one batch, or in the order in which it was sent.
+    A payment counts however late it arrives. Only its id marks a row as a copy.
     """
 
     INBOX_LAYOUT = PAYMENT
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        settings: Settings = DEFAULT_SETTINGS,
-        resend_limit: str = "30 days",
-    ):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         super().__init__(spark, folder, settings)
-        self._resend_limit = resend_limit
-        layout = {"cell": "string"} | _KEYS | _FIGURES
-        self._cells = UpsertTable(spark, f"{folder}/outflow", layout, "cell", ["payment_count"])
+        self._counted = BatchLog(spark, f"{folder}/counted", _COUNTED, Clustering("payment_id"))
+        self._figures = BatchLog(spark, f"{folder}/outflow", _KEYS | _FIGURES)
 
     def process(self, batch: DataFrame, name: str) -> None:
-        # A replayed batch is not merged again, but it must still be computed to advance the state.
-        self._cells.merge(name, materialize(batch))
-
-    def read(self) -> DataFrame:
-        """The daily figures, the latest days included."""
+        arrived = derive(batch, cleared_on="date(paid_at)").select(*_COUNTED)
+        shares = append_unseen(self._counted, name, arrived, "payment_id").select(
+            *_KEYS,
+            *named(payment_count="1L", paid_out="greatest(amount, 0)", refunded="-least(amount, 0)"),
+        )
         sums = named(
             payment_count="sum(payment_count)",
             paid_out=total("paid_out"),
             refunded=total("refunded"),
-            net_outflow=total("paid_out - refunded"),
-        )
-        return self._cells.read().groupBy(*_KEYS).agg(*sums)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        figures = named(
-            payment_count="count(*)",
-            paid_out=total("amount", where="amount > 0"),
-            refunded=total("-amount", where="amount < 0"),
-        )
-        per_sending_day = (
-            derive(stream, sent_at=utc_instant("sent_at"), cleared_on="date(paid_at)")
-            .select("payment_id", "sent_at", "amount", *_KEYS)
-            .transform(_thin_out_copies)
-            .withWatermark("sent_at", self._resend_limit)
-            .dropDuplicates(["payment_id", "sent_at"])
-            .groupBy(F.window("sent_at", "1 day"), *_KEYS)
-            .agg(*figures)
         )
-        cell = f"to_json(struct(unix_seconds(window.start), {', '.join(_KEYS)}))"
-        cells = derive(per_sending_day, cell=cell).drop("window")
-        return super()._writer(cells).outputMode("update")
+        figures = self._figures.read().unionByName(shares).groupBy(*_KEYS).agg(*sums)
+        supersede(self._figures, name, figures)
 
-
-def _thin_out_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    On a stream, ``dropDuplicates`` has no step before its shuffle, so a payment that was resent
-    without end would otherwise flood one task.
-    """
-
-    def distinct(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
+    def read(self) -> DataFrame:
+        """The daily figures, the latest days included."""
+        return derive(self._figures.read(), net_outflow=as_total("paid_out - refunded"))

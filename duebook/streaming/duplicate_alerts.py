@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.changes.feed import IS_INSERT
-from duebook.enrichment.duplicate_risk import DUPLICATE_WINDOW_DAYS
+from duebook.enrichment.duplicate_risk import DUPLICATE_WINDOW_DAYS, POSTING_PERIOD
 from duebook.enrichment.rules import parse_dates
-from duebook.functions.expressions import named
+from duebook.functions.expressions import array_of, derive, named
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
 from duebook.schema import INVOICE_CHANGE, TYPED_INVOICE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.batch_tables import BatchLog, UpsertTable
+from duebook.sources.batch_tables import BatchLog, Clustering, UpsertTable
 from duebook.sources.scratch import reusable
 from duebook.streaming.job import MicroBatchJob, append_unseen
 
@@ -25,6 +25,10 @@ _ALERT = pick(_INSERT, "update_id", "invoice_num", *_CHARGE) | {
 # Within a struct nulls sort first, which puts exported invoices before every insert.
 _ARRIVAL = "struct(sent_at, update_id)"
 
+_BY_PERIOD = Clustering("update_id", POSTING_PERIOD)
+# A new insert bears on the alerts of the periods next to it, and those on the periods next to them.
+_STEPS = range(-2, 3)
+
 
 class DuplicateAlertStream(MicroBatchJob):
     """Compares each insert in a stream of changes with the export and the inserts sent before it.
@@ -35,21 +39,28 @@ class DuplicateAlertStream(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         super().__init__(spark, folder, settings)
-        self._exported = BatchLog(spark, f"{folder}/exported", _INSERT)
-        self._inserts = BatchLog(spark, f"{folder}/inserts", _INSERT)
+        self._exported = BatchLog(spark, f"{folder}/exported", _INSERT, _BY_PERIOD)
+        self._inserts = BatchLog(spark, f"{folder}/inserts", _INSERT, _BY_PERIOD)
         self._alerts = UpsertTable(spark, f"{folder}/alerts", _ALERT, "update_id", ["match_count"])
 
     def load(self, export: DataFrame) -> None:
         """Remember an export's invoices, unless one is known already. Call this before starting."""
         self._pin_settings()
-        self._exported.append("all", parse_dates(export, self._settings).select(*_BILL).dropna())
+        bills = parse_dates(export, self._settings).select(*_BILL).dropna()
+        self._exported.append("all", bills, clustered=True)
 
     def process(self, batch: DataFrame, name: str) -> None:
         arrived = parse_dates(batch.where(IS_INSERT).select(*_INSERT), self._settings).dropna()
         new = append_unseen(self._inserts, name, arrived, "update_id")
-        charges = new.groupBy(*_CHARGE).agg(*named(first_new=f"min({_ARRIVAL})"))
-        known = self._exported.read().union(self._inserts.read())
-        related = reusable(join_lookup(known, charges, _CHARGE))
+        charges = (
+            derive(new, step=f"explode({array_of(_STEPS)})")
+            .groupBy(*_CHARGE, *named(period=f"{POSTING_PERIOD} + step"))
+            .agg(*named(first_new=f"min(IF(abs(step) <= 1, {_ARRIVAL}, NULL))"))
+        )
+        periods = {period + step for period in _BY_PERIOD.partitions_of(new) for step in _STEPS}
+        exported, inserts = (log.read(partitions=periods) for log in (self._exported, self._inserts))
+        known = derive(exported.union(inserts), period=POSTING_PERIOD)
+        related = reusable(join_lookup(known, charges, [*_CHARGE, "period"]))
         in_question = related.where(f"{_ARRIVAL} >= first_new")
         self._alerts.merge(name, _alerts(in_question, related))
 
@@ -65,9 +76,10 @@ def _alerts(inserts: DataFrame, known: DataFrame) -> DataFrame:
     number at its first arrival, and the inserts are sorted in among them. A running count and the
     two least numbers so far then answer for every insert; two, since one may be its own.
     """
-    days = inserts.selectExpr(*_CHARGE, "posting_date AS day").distinct()
+    around = named(day="posting_date", period="explode(sequence(period - 1, period + 1))")
+    days = inserts.select(*_CHARGE, *around).distinct()
     candidates = (
-        join_lookup(known, days, _CHARGE)
+        join_lookup(known, days, [*_CHARGE, "period"])
         .where(f"abs(datediff(posting_date, day)) <= {DUPLICATE_WINDOW_DAYS}")
         .groupBy(*_CHARGE, "day", *named(number="invoice_num"))
         .agg(*named(arrival=f"min({_ARRIVAL})"))

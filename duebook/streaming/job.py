@@ -1,9 +1,9 @@
 """What the streaming jobs share.
 
-An invoice change must count however late it arrives, so none may be dropped at a watermark, and
-without a watermark Spark's state store would only ever grow. The jobs on changes therefore keep
-their memory in Parquet tables, written once per micro-batch and named after it, which makes a
-replayed batch harmless.
+A change or a payment must count however late it arrives, so none may be dropped at a watermark, and
+without a watermark Spark's state store would only ever grow. The jobs therefore keep their memory
+in Parquet tables, written once per micro-batch and named after it, which makes a replayed batch
+harmless.
 """
 
 from abc import ABC, abstractmethod
@@ -97,5 +97,11 @@ def near(history: DataFrame, batch: DataFrame, column: str, reach: int = 0) -> D
 
 def append_unseen(table: BatchLog, name: str, rows: DataFrame, key: str) -> DataFrame:
     """Append, once each, the rows whose numeric key no earlier batch had, and return them."""
+    table.combine(before=name)
     seen = near(table.before(name), rows, key).select(key)
     return table.append(name, rows.distinct().join(seen, key, "left_anti"))
+
+
+def supersede(table: BatchLog, name: str, rows: DataFrame) -> None:
+    """Make the rows the table's whole content, unless this batch has done so already."""
+    table.append(name, rows, replaces=table.batches())

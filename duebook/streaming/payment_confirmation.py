@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.changes.feed import IS_DELETE
 from duebook.enrichment.rules import IS_PAID
 from duebook.functions.expressions import derive
+from duebook.operators.grouping import join_many
 from duebook.schema import INVOICE_CHANGE, MONEY, PAYMENT, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.batch_tables import BatchLog
+from duebook.sources.batch_tables import BatchLog, Clustering
 from duebook.streaming.job import MicroBatchJob, append_unseen, near
 
 CLEARING_DAYS = 7
@@ -37,9 +38,10 @@ class PaymentConfirmationStream(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         super().__init__(spark, folder, settings)
-        self._claims = BatchLog(spark, f"{folder}/claims", _CLAIM | _DAY)
-        self._payments = BatchLog(spark, f"{folder}/payments", _CLEARED | _DAY)
-        self._confirmed = BatchLog(spark, f"{folder}/confirmed", _CLAIM | _BANK_DETAILS)
+        by_claim, by_payment = Clustering("update_id"), Clustering("payment_id")
+        self._claims = BatchLog(spark, f"{folder}/claims", _CLAIM | _DAY, by_claim)
+        self._payments = BatchLog(spark, f"{folder}/payments", _CLEARED | _DAY, by_payment)
+        self._confirmed = BatchLog(spark, f"{folder}/confirmed", _CLAIM | _BANK_DETAILS, by_claim)
 
     def process(self, batch: DataFrame, name: str) -> None:
         claims = batch.where("update_id IS NOT NULL").selectExpr(*_CLAIM, *_DAY)
@@ -49,13 +51,15 @@ class PaymentConfirmationStream(MicroBatchJob):
         all_payments = near(self._payments.read(), new_claims, "day", CLEARING_DAYS)
         old_claims = near(self._claims.before(name), new_payments, "day", CLEARING_DAYS)
         matches = _confirm(new_claims, all_payments).unionByName(_confirm(old_claims, new_payments))
+        self._confirmed.combine(before=name)
         self._confirmed.append(name, matches)
 
     def read(self) -> DataFrame:
         """One row per claim and confirming payment, and one without a payment per other claim."""
         complete = self._confirmed.batches()
         confirmed = self._confirmed.read(complete)
-        unconfirmed = self._claims.read(complete).join(confirmed, "update_id", "left_anti")
+        claims = self._claims.through(max(complete, default=""))
+        unconfirmed = claims.join(confirmed, "update_id", "left_anti")
         outcomes = confirmed.unionByName(unconfirmed.drop(*_DAY), allowMissingColumns=True)
         return outcomes.selectExpr("update_id", "payment_id", "* EXCEPT (update_id, payment_id)")
 
@@ -63,9 +67,9 @@ class PaymentConfirmationStream(MicroBatchJob):
 def _confirm(claims: DataFrame, payments: DataFrame) -> DataFrame:
     """Join on the week too, so that a busy invoice's claims meet only payments close in time."""
     week = f"floor(unix_date(day) / {CLEARING_DAYS})"
+    this_week_and_next = derive(claims, week=f"explode(array({week}, {week} + 1))")
     return (
-        derive(claims, week=f"explode(array({week}, {week} + 1))")
-        .join(derive(payments, week=week), ["invoice_num", "week"])
+        join_many(this_week_and_next, derive(payments, week=week), ["invoice_num", "week"])
         .where(f"paid_at BETWEEN changed_at AND changed_at + INTERVAL {CLEARING_DAYS} DAYS")
         .selectExpr(*_CLAIM, *_BANK_DETAILS)
     )

@@ -11,7 +11,7 @@ from duebook.functions.expressions import derive, first_match, literal
 from duebook.operators.grouping import join_lookup
 from duebook.schema import INVOICE_CHANGE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.batch_tables import BatchLog, UpsertTable
+from duebook.sources.batch_tables import BatchLog, Clustering, UpsertTable
 from duebook.sources.scratch import reusable
 from duebook.streaming.job import MicroBatchJob
 
@@ -19,6 +19,7 @@ _STATUS_CHANGE = pick(INVOICE_CHANGE, "invoice_num", *CHANGE_ORDER, "change_type
 _ALERT = pick(INVOICE_CHANGE, "update_id", "invoice_num", "status") | dict.fromkeys(
     ("held_since", "alert_at", "released_at"), "timestamp_ntz"
 )
+_BY_INVOICE = Clustering.by_key("invoice_num")
 _SECONDS_BETWEEN_ISSUES = 3600
 
 
@@ -31,7 +32,7 @@ class StalledAlertStream(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS):
         super().__init__(spark, folder, settings)
-        self._statuses = BatchLog(spark, f"{folder}/statuses", _STATUS_CHANGE)
+        self._statuses = BatchLog(spark, f"{folder}/statuses", _STATUS_CHANGE, _BY_INVOICE)
         self._holds = UpsertTable(
             spark,
             f"{folder}/holds",
@@ -39,13 +40,14 @@ class StalledAlertStream(MicroBatchJob):
             key="update_id",
             sequence=["revision", "alert_at"],
         )
-        self._issued = BatchLog(spark, f"{folder}/alerts", _ALERT)
+        self._issued = BatchLog(spark, f"{folder}/alerts", _ALERT, Clustering("update_id"))
 
     def process(self, batch: DataFrame, name: str) -> None:
+        self._statuses.combine(before=name)
         arrived = self._statuses.append(name, batch.select(*_STATUS_CHANGE).distinct())
         touched = arrived.select("invoice_num").distinct()
-        everything = self._statuses.read()
-        history = reusable(join_lookup(everything, touched, ["invoice_num"], "left_semi"))
+        buckets = self._statuses.read(partitions=_BY_INVOICE.partitions_of(arrived))
+        history = reusable(join_lookup(buckets, touched, ["invoice_num"], "left_semi"))
         limit = first_match(
             (f"status = {literal(status)}", f"INTERVAL {days} DAYS")
             for status, days in HOLD_LIMIT_DAYS.items()
@@ -73,8 +75,9 @@ class StalledAlertStream(MicroBatchJob):
 
         That table records what was sent out, so a late change does not take an alert out of it.
         """
+        self._issued.combine()
         unsent = self.read(now).join(self._issued.read(), "update_id", "left_anti")
-        return self._issued.append(f"{len(self._issued.batches()):012d}", unsent)
+        return self._issued.append(f"{self._issued.version:012d}", unsent)
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Follow the stream, issuing alerts every hour and at the end, and return the last ones."""

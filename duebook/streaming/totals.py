@@ -8,8 +8,8 @@ from duebook.functions.expressions import derive, named
 from duebook.functions.money import total
 from duebook.schema import INVOICE_CHANGE, MONEY, MONEY_TOTAL, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.batch_tables import BatchLog, UpsertTable
-from duebook.streaming.job import MicroBatchJob, append_unseen
+from duebook.sources.batch_tables import BatchLog, Clustering, UpsertTable
+from duebook.streaming.job import MicroBatchJob, append_unseen, supersede
 
 _CONTRIBUTION = pick(INVOICE_CHANGE, "invoice_num", *CHANGE_ORDER, "cost_center") | {
     "is_overdue": "boolean",
@@ -62,7 +62,7 @@ class OverdueExposureStream(MicroBatchJob):
 
     def read(self) -> DataFrame:
         """One row per cost center that has overdue invoices."""
-        return self._totals.read(self._totals.batches()[-1:])
+        return self._totals.read()
 
     def _aged(self, invoices: DataFrame) -> DataFrame:
         settings = self._settings
@@ -73,8 +73,8 @@ class OverdueExposureStream(MicroBatchJob):
             overdue_invoices="sum(overdue_invoices)",
             overdue_exposure_usd=total("overdue_exposure_usd"),
         )
-        totals = self._totals.before(name, last=1).union(differences).groupBy("cost_center")
-        self._totals.append(name, totals.agg(*sums).where("overdue_invoices > 0"))
+        totals = self._totals.read().union(differences).groupBy("cost_center")
+        supersede(self._totals, name, totals.agg(*sums).where("overdue_invoices > 0"))
 
 
 def _signed(contributions: DataFrame, sign: int) -> DataFrame:
@@ -98,8 +98,9 @@ class DailyActivityStream(MicroBatchJob):
         late_after_hours: int = 72,
     ):
         super().__init__(spark, folder, settings)
-        self._counted = BatchLog(spark, f"{folder}/counted", {"update_id": "bigint"} | _ACTIVITY)
-        self._late = BatchLog(spark, f"{folder}/late_changes", INVOICE_CHANGE)
+        by_id, counted = Clustering("update_id"), {"update_id": "bigint"} | _ACTIVITY
+        self._counted = BatchLog(spark, f"{folder}/counted", counted, by_id)
+        self._late = BatchLog(spark, f"{folder}/late_changes", INVOICE_CHANGE, by_id)
         self._figures = BatchLog(spark, f"{folder}/daily_figures", _ACTIVITY)
         self._is_late = f"sent_at > changed_at + INTERVAL {late_after_hours} HOURS"
 
@@ -122,12 +123,12 @@ class DailyActivityStream(MicroBatchJob):
             new_invoices="sum(new_invoices)",
             new_spend_usd=total("new_spend_usd"),
         )
-        figures = self._figures.before(name, last=1).unionByName(counted)
-        self._figures.append(name, figures.groupBy(*_ACTIVITY_KEYS).agg(*sums))
+        figures = self._figures.read().unionByName(counted)
+        supersede(self._figures, name, figures.groupBy(*_ACTIVITY_KEYS).agg(*sums))
 
     def read(self) -> DataFrame:
         """The daily figures, the latest days included."""
-        return self._figures.read(self._figures.batches()[-1:])
+        return self._figures.read()
 
     def late_changes(self) -> DataFrame:
         """The changes that were set aside, each once and in full."""

@@ -1,5 +1,6 @@
 """CSV round trips, batch tables and scratch space."""
 
+import csv
 import random
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from duebook.sources.branch_exports import read_lines
 from duebook.sources.ledger import read_invoices
 from tests.builders import frame, invoices, values, write_parquet
 from tests.comparison import assert_same_rows
-from tests.interruptions import Stopped
+from tests.interruptions import Stopped, spoil_files
 from tests.session_settings import configured
 
 HEADER = ",".join(schema.REQUIRED_COLUMNS)
@@ -46,6 +47,38 @@ def test_a_spreadsheet_export_with_a_byte_order_mark_and_crlf_is_read(spark, tmp
     assert values(read_invoices(spark, str(path)), *columns) == [("007", 1.5, None)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("block_bytes", [3000, 10_000_000])
+def test_one_file_with_line_breaks_in_fields_is_read_exactly(spark, tmp_path, ending, block_bytes):
+    rng = random.Random(1)
+    pieces = [*' \t\n\r"\\,#é', "\r\n", "\n\n", '""', "x"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(1000)]
+    rows = [*zip(texts, reversed(texts), strict=True), ("a\r\n" * 3000, None), (None, None)]
+    path = tmp_path / "export.csv"
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=ending).writerows([("first", "la.st"), *rows, ()])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        read = csv_files.read_csv(spark, str(path), {})
+        found = read.selectExpr("*", "spark_partition_id()").collect()
+    assert read.columns == ["first", "la.st"]
+    assert_same_rows([row[:2] for row in found], rows)
+    assert (len({row[2] for row in found}) > 2) == (block_bytes < path.stat().st_size)
+
+
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [("y,x\n2,1\n", "same header"), ('x,y\n1,"2\n', "Unclosed quote"), ("x,y\n1\n", "MALFORMED")],
+)
+def test_large_files_that_are_malformed_fail_the_read(spark, tmp_path, second_file, complaint):
+    (tmp_path / "a.csv").write_text("x,y\n" + "1,2\n" * 1000)
+    (tmp_path / "b.csv").write_text(second_file)
+    with (
+        configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}),
+        pytest.raises(Exception, match=complaint),
+    ):
+        csv_files.read_csv(spark, str(tmp_path), {}).collect()
+
+
 def test_a_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text("\n".join([HEADER, *[RECORD.format(amount=n) for n in range(200)]]))
@@ -115,16 +148,36 @@ def test_a_batch_name_cannot_lead_out_of_the_table(spark, tmp_path):
         BatchLog(spark, str(tmp_path), VERSIONED).append("1/../2", frame(spark, VERSIONED, []))
 
 
-def test_upserts_hold_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertTable, "COMPACT_EVERY", 2)
+def test_a_version_file_that_was_cut_short_is_ignored(spark, tmp_path):
+    BatchLog(spark, str(tmp_path), VERSIONED).append("1", frame(spark, VERSIONED, [("a", 1)]))
+    (tmp_path / "_versions" / "2").write_text('{"1": false, "2"')
+    log = BatchLog(spark, str(tmp_path), VERSIONED)
+    assert log.batches() == ["1"]
+    log.append("2", frame(spark, VERSIONED, [("b", 2)]))
+    assert BatchLog(spark, str(tmp_path), VERSIONED).batches() == ["1", "2"]
+
+
+def test_upserts_hold_while_batches_are_combined_folded_and_retired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "COMBINE_EVERY", 2)
     table = UpsertTable(spark, str(tmp_path), VERSIONED, "key", ["version"])
     table.load(frame(spark, VERSIONED, [(key, None) for key in ("a", "a", "kept", "kept", None)]))
-    for label, row in enumerate([("a", 5), ("b", 1), ("b", 2), ("a", 4), ("c", 1), ("c", 3)]):
+    for label, row in enumerate([("a", 5), ("b", 1), ("b", 2), ("c", 1), ("a", 4), ("c", 3), ("b", 0)]):
         table.merge(str(label), frame(spark, VERSIONED, [row]))
-    assert "compacted" in table.labels()
+    table.merge("0", frame(spark, VERSIONED, [("replayed", 9)]))
     expected = [("a", 5), ("b", 2), ("c", 3), ("kept", None), ("kept", None), (None, None)]
     assert_same_rows(table.read().collect(), expected)
 
+    retired = table.retired_folders()
+    assert {f"{tmp_path}/base/batch=loaded", f"{tmp_path}/merged/batch=5"} < set(retired)
+    assert not any(f"{folder}/" in file for folder in retired for file in table.read().inputFiles())
+
+
+def test_looking_a_key_up_reads_only_its_bucket(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), VERSIONED, "key", ["version"])
+    table.load(frame(spark, VERSIONED, [(str(n), None) for n in range(200)]))
+    assert spoil_files(tmp_path, unless=lambda row: row["key"] == "7") > 10
+    assert values(table.read(frame(spark, {"key": "string"}, [("7",)]))) == [("7", None)]
+
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark, tmp_path):
     with (

@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook import Settings
-from duebook.schema import INVOICE, INVOICE_CHANGE, PAYMENT
+from duebook.schema import INVOICE, INVOICE_CHANGE
 from duebook.sources.batch_tables import BatchLog
-from duebook.sources.filesystem import TemporaryFolder
 from duebook.sources.scratch import scratch_folder
 from duebook.streaming.bank_outflow import BankOutflowStream
 from duebook.streaming.duplicate_alerts import DuplicateAlertStream
@@ -30,7 +29,7 @@ from tests.builders import (
     write_parquet,
 )
 from tests.comparison import assert_same_rows
-from tests.interruptions import Stopped, stop_at_call
+from tests.interruptions import Stopped, spoil_files, stop_at_call
 
 
 def process_with_stops(job, batch, name):
@@ -161,24 +160,52 @@ def test_a_stalled_alert_is_issued_only_once(spark, tmp_path):
     assert [values(job.issue(now), "update_id") for now in moments] == [[10], [], [20]]
 
 
-def test_bank_outflow_counts_late_reports_but_no_copies_across_stops(spark, tmp_path):
-    job = BankOutflowStream(spark, str(tmp_path / "job"), resend_limit="7 days")
+def test_bank_outflow_counts_each_payment_once_however_late(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "COMBINE_EVERY", 2)
+    job = BankOutflowStream(spark, str(tmp_path))
     first, refund = payment(1, 100, "2025-03-09 02:30"), payment(2, -30, "2025-03-09 23:59")
-    late_report = payment(3, 5, "2025-03-09", sent_at="2025-06-01")
-
-    def deliver(number, *rows):
-        write_parquet(tmp_path / "inbox" / f"{number}.parquet", PAYMENT, rows)
-        running = job.start(arriving_files(spark, str(tmp_path / "inbox"), PAYMENT))
-        running.awaitTermination()
-        return running.lastProgress
-
-    # This stop comes after the figures have been stored, so that micro-batch is replayed.
-    with stop_at_call(TemporaryFolder, "remove", 1), pytest.raises(StreamingQueryException):
-        deliver(0, first, first)
-    deliver(1, first, refund, late_report)
-    progress = deliver(2, first, late_report)
-    assert values(job.read()) == [(date(2025, 3, 9), "USD", None, 3, 105, 30, 75)]
-    assert [state.numRowsTotal for state in progress.stateOperators] == [1, 1]
+    late_report = payment(3, 5, "2025-03-09", sent_at="2025-09-01")
+    from_a_mislaid_file = payment(0, 777, "2025-03-09")
+    deliveries = [first, first], [first, refund, late_report], [from_a_mislaid_file, refund]
+    for name, rows in enumerate(deliveries):
+        process_with_stops(job, payments(spark, *rows), str(name))
+    assert values(job.read()) == [(date(2025, 3, 9), "USD", None, 4, 882, 30, 852)]
+
+
+def test_claims_stay_listed_once_their_batches_are_combined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "COMBINE_EVERY", 2)
+    job = PaymentConfirmationStream(spark, str(tmp_path))
+    for n, number in enumerate("ABC"):
+        cleared = [payment(9, 100, "2025-07-11", invoice_num="A")] * (number == "C")
+        claims = changes(spark, change(n, number, "2025-07-10", **PAID))
+        job.process(claims_and_payments(claims, payments(spark, *cleared)), str(n))
+    outcome = values(job.read(), "invoice_num", "payment_id")
+    assert_same_rows(outcome, [("A", 9), ("B", None), ("C", None)])
+
+
+def test_one_insert_reads_only_the_periods_around_it(spark, tmp_path):
+    job = DuplicateAlertStream(spark, str(tmp_path))
+    monthly = [{"vendor_num": "V", "posting_date": f"2025-{month:02d}-20"} for month in range(1, 13)]
+    job.load(invoices(spark, *monthly))
+    assert spoil_files(tmp_path, unless=lambda row: 3 <= row["posting_date"].month <= 9) == 5
+    job.process(changes(spark, change(1, "new", "2025-07-01", "I")), "1")
+    assert values(job.read(), "match_count", "first_match") == [(2, "I5")]
+
+
+def test_one_change_reads_only_the_bucket_of_its_invoice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchLog, "COMBINE_EVERY", 2)
+    exposure = OverdueExposureStream(spark, str(tmp_path / "exposure"), Settings(date(2025, 8, 31)))
+    exposure.load(invoices(spark, *[{}] * 60))
+    stalled = StalledAlertStream(spark, str(tmp_path / "stalled"))
+    holds = [change(n, f"I{n}", "2025-07-01", status="Blocked") for n in range(60)]
+    for name, rows in enumerate([holds[:30], holds[30:], holds[7:8]]):
+        stalled.process(changes(spark, *rows), str(name))
+    for table in ("exposure/contributions", "stalled/statuses"):
+        assert spoil_files(tmp_path / table, unless=lambda row: row["invoice_num"] == "I7") > 10
+
+    for job in (exposure, stalled):
+        job.process(changes(spark, change(99, "I7", "2025-07-02", **PAID)), "3")
+    assert values(exposure.read(), "overdue_invoices") == [stalled.read().count()] == [59]
 
 
 def test_a_stream_keeps_its_settings_but_no_scratch_folders(spark, tmp_path, monkeypatch):
