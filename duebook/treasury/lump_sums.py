@@ -1,42 +1,39 @@
 """Working out which open invoices a payment settles when it names no invoice number.
 
-The remittance note may quote any number of references, whole or cut down to their last characters.
-Failing that, the amount may equal a few invoices that the vendor sent one after another, or a
-statement: all of the vendor's open invoices up to some point, however many. Each is looked up by
-equality, so a payment is never paired with all of its vendor's invoices.
+The remittance note may quote them. Failing that, the amount may equal a run of invoices that the
+vendor sent one after another. The payments' claims are then settled against the invoices' balances.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from duebook.enrichment.rules import IS_HELD, IS_PAID, IS_UNSETTLED
-from duebook.functions.expressions import derive, first_match, flag, literal, named, nth
-from duebook.functions.text import match_key
+from duebook.functions.expressions import derive, first_match, flag, named
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.operators.ordered import OrderedGroups
-from duebook.operators.top import top_per_group
 from duebook.schema import MONEY
 from duebook.sources.scratch import materialize, reusable
 from duebook.treasury.bank import ACCOUNT
+from duebook.treasury.invoice_runs import WHERE_PAYING_LEFT_OFF, find_runs, payable_in_turn
+from duebook.treasury.remittance_notes import quoted_bills
 
-# How many trailing characters of a reference payers quote when they shorten it.
-SHORT_REFERENCE_LENGTH = 5
-
-# The most invoices that a clerk picks from the middle of an account without naming them.
-SHORT_RUN_LENGTH = 5
-
-EVIDENCE = ("note_and_amount", "amount", "statement", "note")
+# The strength of a claim by a note. The reasons for a run lie between the two.
+_NOTE_ADDS_UP, _NOTE_ONLY = 0, 9
 
-_NOTE_SEPARATORS = literal(r"[\s,;/]+")
+_BILL = ("vendor_num", "invoice_num")
 
 
 def match_lump_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per lump-sum payment and invoice that it settles, or one with no invoice.
+    """One row per lump-sum payment and invoice that it pays, or one with no invoice.
 
-    ``evidence`` is, from strongest to weakest: ``note_and_amount``, the quoted invoices add up to
-    the payment; ``amount``, exactly one short run of invoices does; ``statement``, the oldest ones
-    do; ``note``, invoices are quoted but do not add up; ``none``. An invoice goes to one payment
-    only, the best supported and then the earliest. A payment is never applied beyond its amount,
-    and the rest of it is ``unexplained_amount``. Needs parsed dates.
+    An invoice's balance goes to the best supported payment first, then to the earliest, so it can be
+    paid in instalments but never twice. What a payment has left is its ``unexplained_amount``.
+
+    ``evidence`` is judged after that. With nothing unexplained it is ``note_and_amount`` if the
+    quoted invoices end up settled in full, ``statement`` for a run that begins the account or follows
+    the last settlement, and ``amount`` for another run. Otherwise it is ``note`` for quoted invoices,
+    ``contested`` for a run of which other payments took a part, and ``none``. Needs parsed dates.
     """
     lumps = materialize(
         payments.where("invoice_num IS NULL AND amount > 0")
@@ -44,13 +41,20 @@ def match_lump_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
         .distinct()
     )
     bills = materialize(_open_bills(invoices, lumps))
-    queue = reusable(_payable_in_turn(bills))
-    proposals = materialize(
-        _match_statements(lumps.drop("remittance_text"), queue)
-        .join(_match_notes(lumps, bills), "payment_id", "left")
-        .join(_match_short_runs(lumps, queue), "payment_id", "left")
+    lumps = materialize(
+        lumps.drop("remittance_text").join(quoted_bills(lumps, bills), "payment_id", "left")
     )
-    return _allocate(proposals, _best_claims(proposals, queue))
+    runs = find_runs(lumps, materialize(payable_in_turn(bills)))
+    by_note = f"IF(quoted_total = amount, {_NOTE_ADDS_UP}, {_NOTE_ONLY})"
+    claims = lumps.join(runs, "payment_id", "left").selectExpr(
+        "payment_id",
+        "vendor_num",
+        "day",
+        "amount",
+        f"coalesce(reason, {by_note}) AS strength",
+        "inline(IF(bill IS NULL, quoted, array(bill)))",
+    )
+    return _report(lumps, _allocate(materialize(claims)))
 
 
 def _open_bills(invoices: DataFrame, lumps: DataFrame) -> DataFrame:
@@ -58,132 +62,84 @@ def _open_bills(invoices: DataFrame, lumps: DataFrame) -> DataFrame:
     details = named(
         currency="min(currency)",
         day="min(coalesce(posting_date, invoice_date, DATE '0001-01-01'))",
-        reference=match_key("min(invoice_reference)"),
+        reference="min(invoice_reference)",
         balance="max(invoice_amount - amount_paid)",
         is_payable=f"bool_or(NOT {IS_HELD} AND NOT {flag(IS_PAID)})",
     )
     unsettled = invoices.where(f"{IS_UNSETTLED} AND invoice_num IS NOT NULL")
     return (
         join_lookup(unsettled, lumps.select("vendor_num").distinct(), ["vendor_num"], "left_semi")
-        .groupBy("vendor_num", "invoice_num")
+        .groupBy(*_BILL)
         .agg(*details)
         .transform(derive, bill="struct(invoice_num, balance)")
     )
 
 
-def _payable_in_turn(bills: DataFrame) -> DataFrame:
-    """Each account's payable bills in order of entry, with the total and last day up to each."""
-    payable = bills.where("is_payable AND currency IS NOT NULL").drop("reference")
-    return (
-        OrderedGroups.of(payable, Grouping.measure(payable, *ACCOUNT), "invoice_num")
-        .with_running_sums(turn="1", owed_so_far="balance")
-        .with_running_minimums(negated_day="-unix_date(day)")
-        .with_group_sums(turns="1")
-        .derive(all_posted_by="date_from_unix_date(-negated_day)")
-        .rows
-    )
-
-
-def _look_back(seekers: DataFrame, offers: DataFrame, keys: list[str]) -> DataFrame:
-    """Give each payment the latest ``offer`` with its keys up to its ``day``, and their number."""
-    events = reusable(offers.unionByName(seekers, allowMissingColumns=True))
-    return (
-        OrderedGroups.of(events, Grouping.measure(events, *keys), "day", "offer")
-        .with_previous(found="offer")
-        .with_running_sums(offers="int(offer IS NOT NULL)")
-        .rows.where("payment_id IS NOT NULL AND found IS NOT NULL")
-    )
-
-
-def _match_notes(lumps: DataFrame, bills: DataFrame) -> DataFrame:
-    """Per payment, the ``quoted`` bills and their total. A word means the latest bill it fits."""
-    words = (
-        derive(lumps, word=f"explode(split(remittance_text, {_NOTE_SEPARATORS}))")
-        .select("payment_id", *ACCOUNT, "day", *named(alias=match_key("word")))
-        .where("alias RLIKE '[0-9]'")
-    )
-    aliases = f"reference, right(reference, {SHORT_REFERENCE_LENGTH}), {match_key('invoice_num')}"
-    offers = bills.selectExpr(
-        "vendor_num",
-        "day",
-        "struct(bill, currency) AS offer",
-        f"explode(array({aliases})) AS alias",
-    )
-    return (
-        _look_back(words, offers.where("alias IS NOT NULL"), ["vendor_num", "alias"])
-        .where("coalesce(found.currency = currency, true)")
-        .select("payment_id", "found.bill")
-        .distinct()
-        .groupBy("payment_id")
-        .agg(*named(quoted="collect_list(bill)", quoted_total="sum(bill.balance)"))
-    )
-
-
-def _match_short_runs(lumps: DataFrame, queue: DataFrame) -> DataFrame:
-    """Per payment, the ``run`` of a few consecutive bills that alone adds up to its amount."""
-    run_end = f"explode(sequence(turn, least(turn + {SHORT_RUN_LENGTH - 1}, turns)))"
-    to_end = f"OVER (PARTITION BY {', '.join(ACCOUNT)}, run_end ORDER BY turn DESC)"
-    totals = named(
-        amount=f"sum(balance) {to_end}",
-        day=f"max(day) {to_end}",
-        offer=f"collect_list(bill) {to_end}",
-    )
-    runs = derive(queue, run_end=run_end).select(*ACCOUNT, *totals)
-    found = _look_back(lumps.drop("remittance_text"), runs, [*ACCOUNT, "amount"])
-    return found.where("offers = 1").selectExpr("payment_id", "found AS run")
-
-
-def _match_statements(lumps: DataFrame, queue: DataFrame) -> DataFrame:
-    """Add ``statement_length``: the number of the oldest bills that add up to the payment."""
-    statements = queue.select(
-        *ACCOUNT, "turn", "all_posted_by", *named(amount=f"try_cast(owed_so_far AS {MONEY})")
-    )
-    return join_lookup(lumps, statements, [*ACCOUNT, "amount"], "left").select(
-        *lumps.columns, *named(statement_length="IF(all_posted_by <= day, turn, NULL)")
-    )
+def _allocate(claims: DataFrame) -> DataFrame:
+    """The claims with what is ``applied`` to them, in as many rows as it took passes.
 
+    In a pass, each payment offers its ``amount`` to its bills in the order of their numbers, and each
+    bill takes offers up to its ``balance``. Money that was turned down is offered on in the next.
+    """
 
-def _best_claims(proposals: DataFrame, queue: DataFrame) -> DataFrame:
-    """Choose each payment's bills, then each bill's payment."""
-    strength = first_match(
+    def within(limit: str, own: str, through: str) -> str:
+        return f"CAST(greatest(least({own}, {limit} - ({through} - {own})), 0) AS {MONEY})"
+
+    passes = []
+    while True:
+        by_payment, by_bill = Grouping.measure(claims, "payment_id"), Grouping.measure(claims, *_BILL)
+        offers = (
+            OrderedGroups.of(claims, by_payment, "invoice_num")
+            .with_running_sums(claimed="balance")
+            .derive(offer=within("amount", "balance", "claimed"))
+            .rows
+        )
+        taken = (
+            OrderedGroups.of(reusable(offers), by_bill, "strength", "day", "payment_id")
+            .with_running_sums(offered="offer")
+            .derive(applied=within("balance", "offer", "offered"))
+            .with_group_sums(received="applied")
+            .rows
+        )
+        outcome = materialize(by_payment.with_aggregates(reusable(taken), spent="sum(applied)"))
+        passes.append(outcome)
+        claims = derive(
+            outcome.where("spent < amount AND received < balance"),
+            amount=f"CAST(amount - spent AS {MONEY})",
+            balance=f"CAST(balance - received AS {MONEY})",
+        ).select(*claims.columns)
+        if claims.isEmpty():
+            return reduce(DataFrame.unionByName, passes)
+
+
+def _report(lumps: DataFrame, allocations: DataFrame) -> DataFrame:
+    applied = reusable(
+        Grouping.measure(allocations, *_BILL)
+        .with_aggregates(allocations, owed="max(balance)", paid="sum(applied)")
+        .groupBy("payment_id", "invoice_num", "strength")
+        .agg(*named(applied="sum(applied)", is_settled="every(paid = owed)"))
+    )
+    judged = (
+        Grouping.measure(applied, "payment_id")
+        .with_aggregates(applied, spent="sum(applied)", all_settled="every(is_settled)")
+        .where("applied > 0")
+    )
+    by_note = f"strength IN ({_NOTE_ADDS_UP}, {_NOTE_ONLY})"
+    evidence = first_match(
         [
-            ("quoted_total = amount", "1"),
-            ("run IS NOT NULL AND coalesce(arrays_overlap(run, quoted), true)", "2"),
-            ("statement_length IS NOT NULL", "3"),
+            ("spent IS NULL", "'none'"),
+            (f"{by_note} AND spent = amount AND all_settled", "'note_and_amount'"),
+            (by_note, "'note'"),
+            ("spent < amount", "'contested'"),
+            (f"strength = {WHERE_PAYING_LEFT_OFF}", "'statement'"),
         ],
-        otherwise="4",
-    )
-    rated = derive(proposals, strength=strength, claim=f"struct({strength}, day, payment_id)")
-    claimant = ["vendor_num", "payment_id", "strength", "claim"]
-    listed = rated.where("strength != 3").selectExpr(
-        *claimant, "inline(IF(strength = 2, run, quoted))"
-    )
-    # All statements of an account begin with the same bill, so only the first can have been paid.
-    statements = top_per_group(rated.where("strength = 3"), ACCOUNT, "claim", 1)
-    covered = (
-        join_lookup(queue, statements.select(*claimant, "currency", "statement_length"), ACCOUNT)
-        .where("turn <= statement_length")
-        .select(*claimant, "bill.*")
+        otherwise="'amount'",
     )
-    best = top_per_group(listed.union(covered), ["vendor_num", "invoice_num"], "claim", 1)
-    evidence = named(evidence=nth("strength", EVIDENCE))
-    return best.select("payment_id", "invoice_num", "balance", *evidence)
-
-
-def _allocate(lumps: DataFrame, claims: DataFrame) -> DataFrame:
-    """Spread each payment over its bills, in the order of their numbers."""
-    payments = lumps.select("payment_id", *ACCOUNT, "amount")
-    matched = reusable(payments.join(claims, "payment_id", "left"))
     figures = named(
         payment_amount="amount",
-        applied_amount=f"CAST(greatest(least(balance, amount - claimed_before), 0) AS {MONEY})",
-        unexplained_amount=f"CAST(greatest(amount - coalesce(claimed, 0), 0) AS {MONEY})",
-        evidence="coalesce(evidence, 'none')",
-    )
-    return (
-        OrderedGroups.of(matched, Grouping.measure(matched, "payment_id"), "invoice_num")
-        .with_running_sums(claimed_so_far="balance")
-        .with_group_sums(claimed="balance")
-        .derive(claimed_before="claimed_so_far - balance")
-        .rows.select("payment_id", "invoice_num", *ACCOUNT, *figures)
+        applied_amount=f"CAST(coalesce(applied, 0) AS {MONEY})",
+        unexplained_amount=f"CAST(amount - coalesce(spent, 0) AS {MONEY})",
+        evidence=evidence,
     )
+    matched = lumps.join(judged, "payment_id", "left")
+    return matched.select("payment_id", "invoice_num", *ACCOUNT, *figures)

@@ -9,6 +9,8 @@ from tests.awkward_ledger import AwkwardLedger, write_ledger
 from tests.builders import invoices, payment, payments, values
 from tests.comparison import assert_same_rows
 
+AMOUNTS = ["invoice_amount", "amount_paid"]
+
 
 def bills(spark, *amounts):
     """Open invoices I0, I1, ... of vendor V, with references REF-9900000, REF-9900001, ..."""
@@ -58,8 +60,8 @@ def test_lump_sums_are_matched_by_note_and_by_amount(spark, at_either_size):
         (1, "I2", 4, 0, "note_and_amount"),
         (2, "I1", 2, 0, "note_and_amount"),
         (2, "I3", 8, 0, "note_and_amount"),
-        (3, "I4", 16, 0, "amount"),
-        (3, "I5", 32, 0, "amount"),
+        (3, "I4", 16, 0, "statement"),
+        (3, "I5", 32, 0, "statement"),
         (4, "I6", 64, 6, "note"),
         *[(row["payment_id"], None, 0, row["amount"], "none") for row in cleared[4:]],
     ]
@@ -78,7 +80,7 @@ def test_a_statement_of_any_length_is_settled_by_its_first_payment(spark, at_eit
     matched = match_lump_payments(bills(spark, *range(100, 160)), payments(spark, *cleared))
     columns = "payment_id", "applied_amount", "unexplained_amount", "evidence"
     expected = [
-        *[(2, amount, 102, "statement") for amount in oldest if amount != 102],
+        *[(2, amount, 102, "contested") for amount in oldest if amount != 102],
         (4, 102, 0, "note_and_amount"),
         (1, 0, statement, "none"),
         (3, 0, statement, "none"),
@@ -86,13 +88,73 @@ def test_a_statement_of_any_length_is_settled_by_its_first_payment(spark, at_eit
     assert_same_rows(values(matched, *columns), expected)
 
 
+def test_long_runs_and_successive_statements_are_found(spark):
+    amounts = [1000 + n**3 for n in range(100)]
+    rows = [
+        {"vendor_num": vendor, "invoice_num": f"{vendor}{n:03d}", "invoice_amount": amount}
+        for vendor in "ABC"
+        for n, amount in enumerate(amounts)
+    ]
+    runs = {
+        1: ("A", range(3, 9), "amount"),
+        2: ("A", range(20, 90), "amount"),
+        3: ("B", range(7), "statement"),
+        4: ("B", range(7, 15), "statement"),
+        6: ("B", range(15, 30), "statement"),
+        8: ("C", range(40, 60), "amount"),
+    }
+    cleared = [payment(5, "0.01", vendor_num="B"), payment(7, "0.01", vendor_num="C")]
+    for number, (vendor, run, _) in runs.items():
+        note = "up to C059" if vendor == "C" else None
+        total = sum(amounts[n] for n in run)
+        cleared.append(payment(number, total, vendor_num=vendor, remittance_text=note))
+    matched = match_lump_payments(parse_dates(invoices(spark, *rows)), payments(spark, *cleared))
+    expected = [
+        (number, f"{vendor}{n:03d}", evidence)
+        for number, (vendor, run, evidence) in runs.items()
+        for n in run
+    ]
+    found = values(matched, "payment_id", "invoice_num", "evidence")
+    assert_same_rows(found, [*expected, (5, None, "none"), (7, None, "none")])
+
+
+def test_notes_quote_any_ending_or_several_words_and_may_pay_in_instalments(spark):
+    references = "AB-7001234 CD-7654321 2025/101 X-2025 EF-555 GH-9030 JK-8017 LM-44".split()
+    rows = [{"vendor_num": "V", "invoice_reference": reference} for reference in references]
+    notes = [
+        (200, "inv 1234, 654321"),
+        (100, "bill 2025/101"),
+        (60, "EF-555"),
+        (40, "ef 555"),
+        (7, "within 30 days"),
+        (100, "..17"),
+        (130, "EF-555 LM-44"),
+    ]
+    cleared = [payment(n, amount, remittance_text=note) for n, (amount, note) in enumerate(notes)]
+    matched = match_lump_payments(parse_dates(invoices(spark, *rows)), payments(spark, *cleared))
+    expected = [
+        (0, "I0", 100, 0, "note_and_amount"),
+        (0, "I1", 100, 0, "note_and_amount"),
+        (1, "I2", 100, 0, "note_and_amount"),
+        (2, "I4", 60, 0, "note_and_amount"),
+        (3, "I4", 40, 0, "note_and_amount"),
+        (4, None, 0, 7, "none"),
+        (5, "I6", 100, 0, "note_and_amount"),
+        (6, "I7", 100, 30, "note"),
+    ]
+    columns = "payment_id", "invoice_num", "applied_amount", "unexplained_amount", "evidence"
+    assert_same_rows(values(matched, *columns), expected)
+
+
 def test_with_the_notes_held_out_amounts_find_the_same_invoices(spark, data_dir):
     ledger = Ledger(spark, str(data_dir / "sf0.1"))
     open_bills = parse_dates(ledger.invoices)
     certain = match_lump_payments(open_bills, ledger.payments).where("evidence = 'note_and_amount'")
+    assert certain.where("unexplained_amount != 0").isEmpty()
     truth = set(values(certain, "payment_id", "invoice_num"))
     blind = match_lump_payments(open_bills, derive(ledger.payments, remittance_text="string(NULL)"))
-    guessed = values(blind.where("evidence = 'amount'"), "payment_id", "invoice_num")
+    by_amount = blind.where("evidence IN ('amount', 'statement')")
+    guessed = values(by_amount, "payment_id", "invoice_num")
     checkable = {guess for guess in guessed if guess[0] in dict(truth)}
     assert len(checkable & truth) > 0.98 * len(checkable)
     assert len(checkable & truth) > 0.6 * len(truth)
@@ -103,7 +165,9 @@ def test_every_lump_sum_is_accounted_for_and_no_invoice_is_settled_twice(spark,
     matched = match_lump_payments(parse_dates(ledger.invoices), ledger.payments).toPandas()
     lumps = ledger.payments.where("invoice_num IS NULL AND amount > 0")
     assert set(matched.payment_id) == set(values(lumps, "payment_id"))
-    assert not matched.dropna(subset="invoice_num").duplicated(["vendor_num", "invoice_num"]).any()
+    rows, bill = ledger.invoices.dropna(subset=AMOUNTS).toPandas(), ["vendor_num", "invoice_num"]
+    owed = rows.assign(owed=rows.invoice_amount - rows.amount_paid).groupby(bill).owed.max()
+    assert all(paid <= owed[key] for key, paid in matched.groupby(bill).applied_amount.sum().items())
     per_payment = matched.groupby("payment_id")
     explained = per_payment.applied_amount.sum() + per_payment.unexplained_amount.first()
     assert (explained == per_payment.payment_amount.first()).all()
