@@ -8,9 +8,10 @@ from duebook.enrichment.rules import HAS_BALANCE, NOT_VOIDED, aging_bucket
 from duebook.functions.dates import month_index, month_start
 from duebook.functions.expressions import derive, flag, literal, named
 from duebook.functions.money import as_total, total
-from duebook.functions.ratios import mean
+from duebook.functions.ratios import ratio
 from duebook.schema import MONEY_TOTAL
 from duebook.settings import REPORTING_DATE
+from duebook.treasury.documents import billing_documents
 
 HISTORY_MONTHS = 18
 
@@ -85,23 +86,26 @@ def payables_rollforward(
     )
 
 
-def month_end_accruals(
-    enriched: DataFrame, snapshot: date = REPORTING_DATE, months: int = HISTORY_MONTHS
-) -> DataFrame:
-    """What each company had been billed but had not yet posted at each month end.
+def month_end_accruals(enriched: DataFrame, snapshot: date = REPORTING_DATE) -> DataFrame:
+    """What each company had been billed but had not yet posted at every month end so far.
 
     These are the liabilities that the close should have accrued, so they show how far cut-off
-    understated the payables.
+    understated the payables. Invoices that missed the same month ends are summed before they are
+    repeated for each.
     """
-    spans = derive(
-        enriched.where(f"{NOT_VOIDED} AND invoice_date < posting_date"),
-        oldest=f"least({_months_before(snapshot, 'invoice_date')}, {months - 1})",
+    span = named(
+        oldest=_months_before(snapshot, "invoice_date"),
         newest=f"greatest({_months_before(snapshot, 'posting_date')} + 1, 0)",
     )
+    sums = named(
+        invoices="count(*)", usd="sum(invoice_amount_usd)", days="sum(unix_date(posting_date))"
+    )
+    late = enriched.where(f"{NOT_VOIDED} AND invoice_date < posting_date")
+    spans = late.groupBy("company_code", *span).agg(*sums)
     measures = named(
-        invoice_count="count(*)",
-        unposted_usd=total("invoice_amount_usd"),
-        avg_days_until_posted=mean("datediff(posting_date, month_end)"),
+        invoice_count="sum(invoices)",
+        unposted_usd=total("usd"),
+        avg_days_until_posted=ratio("sum(days - invoices * unix_date(month_end))", "sum(invoices)"),
     )
     return _at_month_ends(spans, snapshot).groupBy("company_code", "month_end").agg(*measures)
 
@@ -110,7 +114,8 @@ def vendor_credit_balances(invoices: DataFrame) -> DataFrame:
     """What vendors owe each company, from unused credit notes and from overpaid invoices.
 
     As far as there are unsettled invoices in the same currency, the credit can be offset in the
-    next payment run. The rest has to be asked for as a ``refund_due``.
+    next payment run. The rest has to be asked for as a ``refund_due``. Copies and stale versions of
+    a document do not count.
     """
     surplus = "amount_paid - invoice_amount"
     measures = named(
@@ -119,7 +124,8 @@ def vendor_credit_balances(invoices: DataFrame) -> DataFrame:
         open_debts=total("invoice_amount - amount_paid", where=HAS_BALANCE),
     )
     return (
-        invoices.where(f"vendor_num IS NOT NULL AND {NOT_VOIDED} AND {surplus} != 0")
+        billing_documents(invoices)
+        .where(f"vendor_num IS NOT NULL AND {surplus} != 0")
         .groupBy("company_code", "vendor_num", "currency")
         .agg(*measures)
         .where("credit_notes + overpayments > 0")

@@ -15,6 +15,7 @@ from duebook.operators.grouping import Grouping
 from duebook.operators.ordered import sort_evenly
 from duebook.settings import REPORTING_DATE
 from duebook.sources.scratch import reusable
+from duebook.treasury.documents import billing_documents
 
 PAYMENT_RUN_SHARE = Fraction(1, 4)
 
@@ -45,11 +46,12 @@ def open_order_commitments(invoices: DataFrame, purchase_orders: DataFrame) -> D
     """What each company has ordered but not yet been billed for, per currency.
 
     This cash is still to come on top of the unpaid invoices. Only invoices in the order's currency
-    and from its vendor use it up. An order without a limit is counted but adds no amount.
+    and from its vendor use it up, each once however often it was exported. An order without a limit
+    is counted but adds no amount.
     """
     keys = ["po_number", "vendor_num", "currency"]
     billed = (
-        derive(invoices.where(NOT_VOIDED), po_number=strip("po_number"))
+        derive(billing_documents(invoices), po_number=strip("po_number"))
         .groupBy(*keys)
         .agg(*named(billed="sum(invoice_amount)"))
     )

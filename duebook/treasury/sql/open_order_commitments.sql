@@ -1,4 +1,6 @@
-WITH billing AS (
+WITH documents AS ($billing_documents),
+billing AS (
+    WITH ap_invoices AS (SELECT * FROM documents)
     SELECT po_number, sum(invoice_amount) AS billed
     FROM ($po_billing_check)
     WHERE outcome IN ('matched', 'over_billed')

@@ -3,8 +3,8 @@ WITH accounts AS (
         sum(if(invoice_amount < 0, greatest(amount_paid - invoice_amount, 0), 0))::DECIMAL(28,2) AS credit_notes,
         sum(if(invoice_amount >= 0, greatest(amount_paid - invoice_amount, 0), 0))::DECIMAL(28,2) AS overpayments,
         sum(greatest(invoice_amount - amount_paid, 0))::DECIMAL(28,2) AS open_debts
-    FROM ap_invoices
-    WHERE vendor_num IS NOT NULL AND status IS DISTINCT FROM 'Voided'
+    FROM ($billing_documents)
+    WHERE vendor_num IS NOT NULL
     GROUP BY ALL
 )
 SELECT *, least(credit_notes + overpayments, open_debts)::DECIMAL(28,2) AS offset_amount,

@@ -1,11 +1,11 @@
-"""Vendor credits and exchange results, worked out by hand."""
+"""Balances, cash needs and exchange results, worked out by hand."""
 
 from datetime import date
 
 import pytest
 
 from duebook import enrich_rows, schema
-from duebook.treasury import balances, exchange
+from duebook.treasury import balances, cash, exchange
 from tests.builders import PAID, frame, invoices, values
 
 
@@ -30,6 +30,58 @@ def test_credits_are_offset_against_debts_in_the_same_currency(spark):
     ]
 
 
+def test_copies_and_stale_versions_change_no_credit(spark):
+    credit_note = {"invoice_num": "CN", "invoice_amount": -80}
+    rows = [credit_note, credit_note, {"invoice_num": "A"}, PAID | {"invoice_num": "A"}]
+    account = invoices(spark, *[{"vendor_num": "V"} | row for row in rows])
+    assert values(balances.vendor_credit_balances(account)) == [("C1", "V", "USD", 80, 0, 0, 0, 80)]
+
+
+def test_a_copied_invoice_uses_up_its_order_once(spark):
+    bill = {"invoice_num": "A", "vendor_num": "V", "po_number": " P1"}
+    rows = invoices(spark, bill, bill, bill | {"currency": "EUR"}, {"vendor_num": "V", "po_number": "P2"})
+    order = {"vendor_num": "V", "currency": "USD", "order_date": "2025-01-01"}
+    limits = {"P1": 150, "P2": 100, "P3": 7, "P4": None}
+    orders = [order | {"po_number": number, "order_amount": limits[number]} for number in limits]
+    commitments = cash.open_order_commitments(rows, frame(spark, schema.PURCHASE_ORDER, orders))
+    assert values(commitments) == [(None, "USD", 2, 1, 1, 57, date(2025, 1, 1))]
+
+
+def test_accruals_reach_back_to_the_first_month_end(spark):
+    def billed(dated, posted, **difference):
+        return {"invoice_date": dated, "posting_date": posted, "company_code": None} | difference
+
+    rows = [
+        billed("2023-12-31", "2024-01-01"),
+        billed("2023-11-02", "2024-01-31"),
+        billed("2023-12-01", "2023-12-31"),
+        billed("2023-12-01", "2024-01-02", status="Voided"),
+        billed("2025-06-30", "2025-08-01"),
+    ]
+    assert sorted(values(balances.month_end_accruals(enrich_rows(invoices(spark, *rows))))) == [
+        (None, date(2023, 11, 30), 1, 100, 62),
+        (None, date(2023, 12, 31), 2, 200, 16),
+        (None, date(2025, 6, 30), 1, 100, 32),
+    ]
+
+
+def test_history_undoes_later_payments_and_rolls_forward(spark):
+    april = {"posting_date": "2025-04-30", "due_date": "2025-04-30", "company_code": None}
+    paid_in_june = april | PAID | {"payment_date": "2025-06-01"}
+    paid_at_month_end = april | PAID | {"payment_date": "2025-05-31"}
+    rows = enrich_rows(invoices(spark, paid_in_june, paid_at_month_end, april | {"amount_paid": 40}))
+    assert sorted(values(balances.month_end_aging_history(rows))) == [
+        (date(2025, 4, 30), "Current", 3, 260),
+        (date(2025, 5, 31), "31-60 Days", 2, 160),
+        (date(2025, 6, 30), "61-90 Days", 1, 60),
+    ]
+    assert sorted(values(balances.payables_rollforward(rows, months=3))) == [
+        (None, date(2025, 4, 1), 0, 300, 40, 260, 26),
+        (None, date(2025, 5, 1), 260, 0, 100, 160, None),
+        (None, date(2025, 6, 1), 160, 0, 100, 60, None),
+    ]
+
+
 def test_a_day_takes_the_latest_rate_up_to_it(spark, euro_rates):
     expected = {"2025-06-01": None, "2025-06-02": 1.1, "2025-06-23": 1.1, "9999-12-31": 1.05}
     days = [("EUR", day) for day in (None, *expected)]
