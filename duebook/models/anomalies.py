@@ -1,11 +1,10 @@
-"""Scoring how unlike its vendor's other invoices each invoice is."""
+"""Scoring how unusual each invoice's mix of amount, timing, terms and coding is."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from duebook.functions.expressions import derive, named, nth
+from duebook.functions.expressions import derive, named, nth, one_of
 from duebook.functions.text import has_content
-from duebook.operators.grouping import Grouping
+from duebook.operators.grouping import Grouping, join_lookup
 from duebook.sizing import on_all_cores
 from duebook.sources.scratch import materialize
 
@@ -21,10 +20,20 @@ ASPECTS = {
     "currency": "currency",
     "expense_type": "expense_type",
     "cost_center": "cost_center",
+    "account": "gl_account",
     "purchase_order": has_content("po_number"),
 }
 
-_BINS = 1024
+# Each aspect is judged on its own, and some also among the invoices that agree in another aspect.
+_COMPARISONS = (
+    *((aspect, "NULL") for aspect in ASPECTS),
+    ("amount", "expense_type"),
+    ("expense_type", "cost_center"),
+    ("expense_type", "account"),
+    ("days_allowed", "terms"),
+    ("purchase_order", "amount"),
+)
+
 _PRIOR_INVOICES = 5
 _IDENTITY = ("invoice_num", "vendor_num", "posting_date", "invoice_amount_usd")
 
@@ -33,48 +42,62 @@ def score_anomalies(invoices: DataFrame) -> DataFrame:
     """Each invoice's ``anomaly_score``, 0 if it is wholly typical, and its ``main_reason``.
 
     This is a histogram-based outlier score (Goldstein and Dengel, 2012) per vendor. For each aspect
-    it adds the logarithm of how much rarer the invoice's value is than the vendor's usual one. The
-    invoice does not vouch for itself, and the habits of all vendors fill in where one has little
-    history. Values are hashed into a fixed number of bins, which bounds each vendor's profile.
-    Needs parsed dates and dollar amounts.
+    it adds the logarithm of how much rarer the invoice's value is than the usual one, in the
+    comparison where it stands out most. So an amount that is common for rent is unusual for freight.
+    The invoice does not vouch for itself, and the habits of all vendors fill in where one has little
+    history. Needs parsed dates and dollar amounts.
     """
-    bins = {
-        aspect: f"{number * _BINS} + int(pmod(xxhash64({value}), {_BINS}))"
-        for number, (aspect, value) in enumerate(ASPECTS.items())
-    }
-    binned = materialize(on_all_cores(invoices.select(*_IDENTITY, *named(**bins))))
-    profiled = Grouping.measure(binned, "vendor_num").join_groups(binned, _profiles(binned))
-    rarities = ", ".join(f"{aspect}_rarity[{aspect}]" for aspect in ASPECTS)
-    score = " + ".join(f"rarities[{number}]" for number in range(len(ASPECTS)))
-    rarest = nth("int(array_position(rarities, array_max(rarities)))", ASPECTS)
-    verdict = named(anomaly_score=score, main_reason=f"IF({score} > 0, {rarest}, NULL)")
-    return derive(profiled, rarities=f"array({rarities})").select(*_IDENTITY, *verdict)
+    described = materialize(
+        on_all_cores(invoices.select(*_IDENTITY, *named(**ASPECTS))).transform(
+            derive, row_id="monotonically_increasing_id()"
+        )
+    )
+    # Among its ``peers`` in a comparison, an invoice falls into the ``cell`` of its value.
+    entries = ", ".join(
+        f"{number}, xxhash64({number}, {given}), xxhash64({number}, {given}, 0, {aspect})"
+        for number, (aspect, given) in enumerate(_COMPARISONS)
+    )
+    uses = described.selectExpr(
+        "row_id",
+        "xxhash64(vendor_num) AS vendor",
+        f"stack({len(_COMPARISONS)}, {entries}) AS (comparison, peers, cell)",
+    )
+
+    def rarest(aspect: str) -> str:
+        own = [number for number, (judged, _) in enumerate(_COMPARISONS) if judged == aspect]
+        return f"max(IF({one_of('comparison', own)}, rarity, 0))"
+
+    unusual = (
+        join_lookup(uses, materialize(_rare_cells(uses)), ["vendor", "cell"])
+        .groupBy("row_id")
+        .agg(*named(rarities=f"array({', '.join(map(rarest, ASPECTS))})"))
+    )
+    verdict = named(
+        anomaly_score="coalesce(aggregate(rarities, 0D, (sum, rarity) -> sum + rarity), 0)",
+        main_reason=nth("int(array_position(rarities, array_max(rarities)))", ASPECTS),
+    )
+    return described.join(unusual, "row_id", "left").select(*_IDENTITY, *verdict)
 
 
-def _profiles(binned: DataFrame) -> DataFrame:
-    """Per vendor and aspect, a map from each bin that the vendor uses to that bin's rarity."""
-    uses = binned.selectExpr("vendor_num", f"explode(array({', '.join(ASPECTS)})) AS bin")
-    aspect = f"bin div {_BINS}"
-    overall_share = f"count(*) / sum(count(*)) OVER (PARTITION BY {aspect})"
-    # One row per bin, which bounds the broadcast.
+def _rare_cells(uses: DataFrame) -> DataFrame:
+    """The ``rarity`` of each ``cell`` that a ``vendor`` uses, unless that is the usual one."""
+    cells = materialize(uses.groupBy("vendor", "peers", "cell").agg(*named(invoices="count(*)")))
+    overall = materialize(cells.groupBy("peers", "cell").agg(*named(uses="sum(invoices)")))
     priors = (
-        uses.groupBy("bin")
-        .agg(*named(prior=f"{_PRIOR_INVOICES} * {overall_share}"))
-        .transform(derive, top_prior=f"max(prior) OVER (PARTITION BY {aspect})")
+        Grouping.measure(overall, "peers")
+        .with_aggregates(overall, all_uses="sum(uses)", most_uses="max(uses)")
+        .select(
+            "cell",
+            *named(
+                prior=f"{_PRIOR_INVOICES} * uses / all_uses",
+                top_prior=f"{_PRIOR_INVOICES} * most_uses / all_uses",
+            ),
+        )
     )
-    usual = f"greatest(max(support) OVER (PARTITION BY vendor_num, {aspect}), top_prior)"
-    entries = "collect_list(struct(bin, rarity))"
-    maps = {
-        f"{name}_rarity": f"map_from_entries({entries} FILTER (WHERE {aspect} = {number}))"
-        for number, name in enumerate(ASPECTS)
-    }
+    supported = derive(join_lookup(cells, priors, ["cell"]), support="invoices - 1 + prior")
     return (
-        uses.groupBy("vendor_num", "bin")
-        .agg(*named(invoices="count(*)"))
-        .repartition("vendor_num")
-        .join(F.broadcast(priors), "bin")
-        .transform(derive, support="invoices - 1 + prior")
-        .transform(derive, rarity=f"ln({usual} / support)")
-        .groupBy("vendor_num")
-        .agg(*named(**maps))
+        Grouping.measure(cells, "vendor", "peers")
+        .with_aggregates(supported, top_support="max(support)")
+        .select("vendor", "cell", *named(rarity="ln(greatest(top_support, top_prior) / support)"))
+        .where("rarity > 0")
     )

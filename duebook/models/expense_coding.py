@@ -2,11 +2,12 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.expressions import derive, literal, named
 from duebook.functions.text import match_key
 from duebook.operators.grouping import join_lookup
+from duebook.sources.filesystem import Location
 from duebook.sources.scratch import materialize, scratch_scope, store
 
 # Business names tend to run "<proper name> <trade> <legal form>", so the second word hints at the
@@ -52,13 +53,23 @@ class ExpenseTypeModel:
             .groupBy("clue", "value")
             .agg(*named(suggestion=suggestion))
         )
+        # The list of clues is stored last, so that a fit which stops halfway leaves no usable model.
+        marker = self._marker(invoices.sparkSession)
+        marker.write_text("")
         # With a table of its own, a small clue can be broadcast however many vendors there are.
         for clue in clues:
             store(model.where(f"clue = {literal(clue)}").drop("clue"), self._table(clue))
+        marker.write_text(" ".join(clues))
         return self
 
     def score(self, invoices: DataFrame) -> DataFrame:
-        """Add ``suggested_expense_type`` and ``confidence``; null only if nothing was learned."""
+        """Add ``suggested_expense_type`` and ``confidence``; null only if nothing was learned.
+
+        Raises:
+            FileNotFoundError: If no model has been stored in the folder.
+        """
+        if not self._marker(invoices.sparkSession).read_text():
+            raise FileNotFoundError(f"No model at {self._folder}. Train it first.")
         reader = invoices.sparkSession.read.schema(_LAYOUT)
         commonest = reader.parquet(self._table(_NO_CLUE)).select("suggestion").scalar()
         scored = invoices.withColumn("_best", commonest)
@@ -70,5 +81,8 @@ class ExpenseTypeModel:
             scored, suggested_expense_type="_best.expense_type", confidence="_best.confidence"
         ).drop("_best")
 
+    def _marker(self, spark: SparkSession) -> Location:
+        return Location(spark, self._folder) / "_clues.txt"
+
     def _table(self, clue: str) -> str:
         return f"{self._folder}/clue={clue}"

@@ -47,8 +47,8 @@ class PaymentDateModel:
         self._model = EffectsModel(folder, _PAYMENT_LEVELS, IDENTITY, prior_rows=2)
 
     def fit(self, invoices: DataFrame) -> Self:
-        """Learn from the Paid invoices that were not paid in advance, and store the model."""
-        self._model.fit(invoices, f"IF({DAYS_TAKEN} >= 0, log1p({DAYS_TAKEN}), NULL)")
+        """Learn from the Paid invoices, with an advance payment as 0 days, and store the model."""
+        self._model.fit(invoices, f"log1p(IF({DAYS_TAKEN} < 0, 0, {DAYS_TAKEN}))")
         return self
 
     def score(self, invoices: DataFrame) -> DataFrame:

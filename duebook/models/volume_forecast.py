@@ -11,7 +11,6 @@ from duebook.sources.scratch import materialize
 BASELINE_DAYS = 28
 
 _LEVEL_DAYS = 56
-_PATTERN_DAYS = 364
 _CLOSING_DAYS = 3
 _KIND_OF_DAY = f"weekday(day) + IF(datediff(last_day(day), day) < {_CLOSING_DAYS}, 7, 0)"
 
@@ -22,8 +21,8 @@ def forecast_invoice_volume(invoices: DataFrame, first_day: date, days: int) ->
     Beside it stand the actual count, as far as there is one, and the mean of the last 28 days.
 
     A forecast is the company's level over the last eight weeks, times a weight for the kind of day:
-    its weekday, and whether it is one of the month's last three. The weights come from the last
-    year of all companies together, so that small ones borrow from large ones. Needs parsed dates.
+    its weekday, and whether it is one of the month's last three. The weights come from the whole
+    history of all companies, so that small ones borrow from large ones. Needs parsed dates.
     """
     start = literal(first_day)
     daily = materialize(
@@ -35,7 +34,7 @@ def forecast_invoice_volume(invoices: DataFrame, first_day: date, days: int) ->
         daily.where(f"day < {start}")
         .groupBy("company_code")
         .agg(*named(first_posted="min(day)"))
-        .transform(derive, ahead=f"explode(sequence(-{_PATTERN_DAYS}, {days - 1}))")
+        .transform(derive, ahead=f"explode(sequence(datediff(first_posted, {start}), {days - 1}))")
         .selectExpr("company_code", f"date_add({start}, ahead) AS day", "ahead", "first_posted")
     )
     series = (

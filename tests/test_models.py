@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from duebook import EnrichedLedger, enrich_rows
-from duebook.models import effects, queries
+from duebook.models import effects, expense_coding, queries
 from duebook.models.anomalies import score_anomalies
 from duebook.models.expense_coding import ExpenseTypeModel
 from duebook.models.payment_behaviour import (
@@ -100,15 +100,24 @@ def test_probabilities_exist_without_a_useful_history(spark, tmp_path, history):
     assert 0.5 <= model.score(prepared(spark, {})).first().late_probability < 1
 
 
-def test_a_model_whose_training_was_stopped_is_not_used(spark, tmp_path):
-    model, rows = HoldRiskModel(str(tmp_path)), prepared(spark, {})
+@pytest.mark.parametrize(
+    ("kind", "module"), [(HoldRiskModel, effects), (ExpenseTypeModel, expense_coding)]
+)
+def test_a_model_whose_training_was_stopped_is_not_used(spark, tmp_path, kind, module):
+    model, rows = kind(str(tmp_path)), prepared(spark, {})
     model.fit(rows)
-    with stop_at_call(effects, "store", 2), pytest.raises(Stopped):
+    with stop_at_call(module, "store", 2), pytest.raises(Stopped):
         model.fit(rows)
     with pytest.raises(FileNotFoundError, match="Train it first"):
         model.score(rows)
 
 
+def test_advance_payments_are_learned_from(spark, tmp_path):
+    in_advance, on_terms = (PAID | {"payment_date": day} for day in ("2025-06-01", "2025-07-20"))
+    model = PaymentDateModel(str(tmp_path)).fit(prepared(spark, *[in_advance] * 50, on_terms))
+    assert model.score(prepared(spark, {})).first().predicted_days == 0
+
+
 def test_suggestions_fall_back_from_vendor_to_trade_to_the_commonest(spark, tmp_path):
     haulier = {"vendor_num": "H", "vendor_name": "Swift Haulage", "expense_type": "Freight"}
     model = ExpenseTypeModel(str(tmp_path))
@@ -158,6 +167,25 @@ def test_the_forecast_learns_the_week_and_ignores_the_future(spark):
     ]
 
 
+def test_the_forecast_learns_the_week_from_all_history(spark):
+    monday = date(2025, 6, 2)
+    mondays = [monday - timedelta(weeks=n) for n in range(1, 9)]
+    tuesdays_long_ago = [monday - timedelta(weeks=n, days=-1) for n in range(60, 70)]
+    rows = [{"posting_date": str(day)} for day in mondays + tuesdays_long_ago]
+    forecast = forecast_invoice_volume(prepared(spark, *rows), monday, days=3)
+    expects_any = [count > 0 for count in values(forecast.orderBy("forecast_date"), "forecast_invoices")]
+    assert expects_any == [True, True, False]
+
+
+def test_an_unusual_mix_of_usual_values_scores_highest(spark):
+    rent = {"vendor_num": "V", "expense_type": "Rent", "invoice_amount": 10_000, "cost_center": "K550"}
+    freight = rent | {"expense_type": "Freight", "invoice_amount": 100}
+    planted = freight | {"invoice_amount": 10_000}, rent | {"cost_center": "K630"}
+    scored = score_anomalies(prepared(spark, *planted, *[rent, freight] * 30))
+    top = values(scored.where("anomaly_score > 1"), "invoice_num", "main_reason")
+    assert sorted(top) == [("I0", "amount"), ("I1", "cost_center")]
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, at_either_size):
     small, large = {"vendor_num": "small"}, {"vendor_num": None, "invoice_amount": 10_000}
     planted = [
