@@ -30,6 +30,7 @@ IS_HELD = flag(one_of("status", HOLD_LIMIT_DAYS))
 NOT_VOIDED = "status IS DISTINCT FROM 'Voided'"
 HAS_BALANCE = "invoice_amount > amount_paid"
 IS_UNSETTLED = f"({HAS_BALANCE} AND {NOT_VOIDED})"
+OFFERS_DISCOUNT = f"contains(discount_terms, {literal(DISCOUNT_TERMS)}) AND discount_amount > 0"
 
 
 def aging_bucket(days_past_due: str) -> str:
@@ -110,10 +111,7 @@ def assess_discounts(invoices: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     An invoice can be both: paid in time but net of its discount, it keeps a balance past the
     deadline. One that is unpaid while its deadline has not passed is neither.
     """
-    eligible = (
-        f"contains(discount_terms, {literal(DISCOUNT_TERMS)})"
-        " AND discount_amount > 0 AND discount_due_date IS NOT NULL"
-    )
+    eligible = f"{OFFERS_DISCOUNT} AND discount_due_date IS NOT NULL"
     paid_too_late = f"{IS_PAID} AND payment_date > discount_due_date"
     lapsed = f"{HAS_BALANCE} AND discount_due_date < {literal(settings.snapshot)}"
     outcomes = derive(

@@ -1,6 +1,7 @@
 """The reports as queries over a ledger folder.
 
 Each applies only the enrichment that it reads, so most need no shuffle but their own aggregate.
+A filter on a derived flag cannot reach the scan, so some first filter on the raw columns behind it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def overdue_by_cost_center(
 ) -> DataFrame:
     """Overdue exposure per cost center."""
     ledger = EnrichedLedger(spark, folder, settings)
-    return questions.overdue_by_cost_center(ledger.aged)
+    return questions.overdue_by_cost_center(ledger.aged.where(rules.IS_UNSETTLED))
 
 
 def pareto_vendor_spend(
@@ -70,8 +71,8 @@ def missed_discount_by_vendor(
     spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Discounts captured and missed per vendor."""
-    ledger = EnrichedLedger(spark, folder, settings)
-    return questions.missed_discount_by_vendor(rules.assess_discounts(ledger.converted, settings))
+    offers = EnrichedLedger(spark, folder, settings).converted.where(rules.OFFERS_DISCOUNT)
+    return questions.missed_discount_by_vendor(rules.assess_discounts(offers, settings))
 
 
 def on_time_by_payment_method(
@@ -156,7 +157,7 @@ def overdue_exposure(
 ) -> DataFrame:
     """The overdue balance per vendor name and aging bucket."""
     ledger = EnrichedLedger(spark, folder, settings)
-    return dashboard.overdue_exposure(ledger.aged)
+    return dashboard.overdue_exposure(ledger.aged.where(rules.IS_UNSETTLED))
 
 
 def on_time_performance(

@@ -41,6 +41,18 @@ def test_reports_read_only_their_columns_and_aggregate_before_shuffling(plan_of)
     assert operators(plan).index("HashAggregate") < operators(plan).index("Exchange")
 
 
+@pytest.mark.parametrize(
+    ("name", "condition"),
+    [
+        ("missed_discount_by_vendor", "GreaterThan(discount_amount,0.00)"),
+        ("overdue_by_cost_center", "Not(EqualNullSafe(status,Voided))"),
+        ("overdue_exposure", "Not(EqualNullSafe(status,Voided))"),
+    ],
+)
+def test_the_conditions_behind_a_flag_reach_the_scan(plan_of, name, condition):
+    assert condition in re.search(r"PushedFilters: .*", plan_of(name))[0]
+
+
 @pytest.mark.parametrize("name", ["exception_worklist", "aging_migration"])
 def test_per_group_limits_apply_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
