@@ -18,9 +18,12 @@ from duebook.plans.bundle import FILE_FORMATS
 from duebook.plans.dashboard_job import refresh_dashboard
 from duebook.plans.enriched_table import EnrichedTable
 from duebook.plans.enrichment_job import run_enrichment
+from duebook.plans.export_comparison import write_export_differences
 from duebook.plans.export_intake import ExportIntake
 from duebook.plans.invoice_table import InvoiceTable
 from duebook.plans.month_end import read_kpi_history, run_month_end
+from duebook.plans.stored_sql import ask_stored
+from duebook.plans.vendor_statements import write_vendor_statements
 from duebook.reports.adhoc import ask
 from duebook.reports.estimates import VendorSketchTable
 from duebook.settings import ISO_DATE_FORMAT, REPORTING_DATE, REPORTING_RATES, Settings
@@ -74,6 +77,20 @@ def _month_end(spark: SparkSession, args: Namespace, settings: Settings) -> Data
     return read_kpi_history(spark, args.folder).orderBy("snapshot_date")
 
 
+def _compare(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
+    """List the invoices that were added, removed or changed since an earlier export."""
+    earlier = read_invoices(spark, args.earlier, args.multiline)
+    return write_export_differences(earlier, _read_export(spark, args), args.folder, settings)
+
+
+def _statements(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
+    """Write every vendor's statement of account up to the snapshot."""
+    payments = spark.read.parquet(args.payments)
+    schema.require_columns(payments.columns, schema.PAYMENT, args.payments)
+    invoices = parse_dates(_read_export(spark, args), settings)
+    return write_vendor_statements(invoices, payments, settings.snapshot, args.folder)
+
+
 def _ingest(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Load CSV exports with differing headers into one table, and list the rejected files."""
     intake = ExportIntake(spark, args.folder)
@@ -134,6 +151,8 @@ def _stream(spark: SparkSession, args: Namespace, settings: Settings) -> DataFra
 
 def _sql(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     """Answer a SQL question about the enriched invoices, named ap_data."""
+    if args.enriched or args.month_end:
+        return ask_stored(spark, args.export, args.question, args.month_end)
     return ask(enrich_invoices(_read_export(spark, args), settings), args.question)
 
 
@@ -174,7 +193,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
         "--single-line",
         dest="multiline",
         action="store_false",
-        help="no CSV field holds a line break, so a large file can be read by many tasks",
+        help="no CSV field holds a line break, which makes a large file quicker to read",
     )
 
 
@@ -210,6 +229,14 @@ def _parser() -> argparse.ArgumentParser:
     month_end.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
     month_end.add_argument("--start-over", action="store_true", help="abandon an unfinished run")
 
+    command("compare", _compare, earlier="the old export", export=_EXPORT, folder="for the result")
+    command(
+        "statements",
+        _statements,
+        export=_EXPORT,
+        payments="the bank's payments, as Parquet",
+        folder="for the statements",
+    )
     command("ingest", _ingest, with_settings=False, files="the CSV exports", folder="of the table")
 
     merge = command("merge", _merge, changes=_CHANGES, folder="of the table")
@@ -235,6 +262,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such steps")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
-    command("sql", _sql, export=_EXPORT, question="Spark SQL that reads ap_data")
+    sql = command("sql", _sql, export=_EXPORT, question="Spark SQL that reads ap_data")
+    stored = sql.add_mutually_exclusive_group()
+    stored.add_argument("--enriched", action="store_true", help="the input is the enriched CSV")
+    stored.add_argument(
+        "--month-end",
+        type=date.fromisoformat,
+        metavar="YYYY-MM-DD",
+        help="the input is the folder of the month-end runs, of which this date is meant",
+    )
+
     command("query", _query, catalog.QUERIES, ledger="a folder of Parquet tables")
     return parser

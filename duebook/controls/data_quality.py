@@ -1,6 +1,8 @@
 """Audits of the export itself. They only report: nothing fails and no row is dropped."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 
 from duebook.enrichment.rules import HAS_BALANCE, IS_PAID
 from duebook.functions.dates import parse_date
@@ -31,16 +33,19 @@ def unknown_currencies(invoices: DataFrame, settings: Settings = DEFAULT_SETTING
     )
 
 
-def duplicate_invoice_numbers(invoices: DataFrame) -> DataFrame:
-    """The invoice numbers on several rows, null included. One distinct row means exact copies.
+def row_fingerprint(columns: Iterable[str]) -> list[Column]:
+    """128 bits, ``high`` and ``low``, that tell rows apart at a fifth of the cost of shuffling them.
 
-    Rows of one number are told apart by a 128-bit fingerprint, a fifth of what they would take to
-    shuffle. A hash skips nulls, so it is also told where they are.
+    A hash skips nulls, so it is also told where they are.
     """
-    content = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, invoices.columns))
-    fingerprint = named(high=f"xxhash64(1, {content})", low=f"xxhash64(2, {content})")
+    content = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, columns))
+    return named(high=f"xxhash64(1, {content})", low=f"xxhash64(2, {content})")
+
+
+def duplicate_invoice_numbers(invoices: DataFrame) -> DataFrame:
+    """The invoice numbers on several rows, null included. One distinct row means exact copies."""
     return (
-        invoices.groupBy("invoice_num", *fingerprint)
+        invoices.groupBy("invoice_num", *row_fingerprint(invoices.columns))
         .agg(*named(copies="count(*)"))
         .groupBy("invoice_num")
         .agg(*named(occurrences="sum(copies)", distinct_rows="count(*)"))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.controls import (
     amounts,
+    audit_sample,
     data_quality,
     duplicate_invoices,
     fraud_screens,
     policy,
+    recurring,
     vendor_records,
 )
 from duebook.enrichment.ledger import EnrichedLedger
@@ -116,6 +118,21 @@ def reactivated_vendors(
     return fraud_screens.reactivated_vendors(ledger.converted)
 
 
+def recurring_charges(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The fixed monthly charges: which still run, and which were billed twice in a month."""
+    ledger = EnrichedLedger(spark, folder, settings)
+    return recurring.recurring_charges(ledger.enriched, settings.snapshot)
+
+
+def invoice_audit_sample(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each company's audit sample of 200 points, drawn by monetary unit."""
+    return audit_sample.monetary_unit_sample(EnrichedLedger(spark, folder, settings).converted)
+
+
 def vendor_master_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor numbers that are unknown, closed, or split or merged by name."""
     ledger = Ledger(spark, folder)

@@ -1,18 +1,14 @@
 """From the enriched CSV to the bundle that answers the eight business questions."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.plans.bundle import Report, publish
-from duebook.plans.notices import listing
+from duebook.plans.notices import REPEATED_NUMBER, repeated_numbers, store_audit
 from duebook.reports import adhoc, questions
 from duebook.schema import require_columns
 from duebook.sources.csv_files import read_enriched_csv
 from duebook.sources.scratch import materialize, scratch_scope
 
-log = logging.getLogger(__name__)
-
 REPORTS = (
     Report(questions.late_payment_frequency, "Vendors most often paid late", "paid_late"),
     Report(questions.days_to_pay_by_expense, "Payment speed per expense type", "paid_invoices"),
@@ -34,13 +30,13 @@ _COLUMNS_READ = """
 """.split()
 
 
-@scratch_scope()
 def run_analysis(
     spark: SparkSession, source: str, folder: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Write the eight reports on the enriched CSV at ``source``, and return their manifest.
 
-    The invoices stay available to SQL as ``ap_data``. Repeated numbers only draw a warning.
+    The invoices stay available to SQL as ``ap_data``. Repeated numbers only draw a warning, and
+    all of them are stored as an audit.
 
     Raises:
         FileNotFoundError: If the enrichment job has not written ``source`` yet.
@@ -48,9 +44,7 @@ def run_analysis(
     """
     enriched = read_enriched_csv(spark, source)
     require_columns(enriched.columns, _COLUMNS_READ)
-    invoices = materialize(adhoc.expose(enriched).selectExpr(*_COLUMNS_READ))
-
-    repeated = invoices.groupBy("invoice_num").count().where("count > 1")
-    if numbers := listing(repeated.orderBy("invoice_num")):
-        log.warning("Invoice numbers occur more than once and count each time: %s", numbers)
-    return publish(invoices, REPORTS, folder, file_format)
+    with scratch_scope():
+        invoices = materialize(adhoc.expose(enriched).selectExpr(*_COLUMNS_READ))
+        store_audit(REPEATED_NUMBER, repeated_numbers(invoices), folder)
+        return publish(invoices, REPORTS, folder, file_format)

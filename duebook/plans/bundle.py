@@ -8,13 +8,22 @@ from functools import reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from duebook.functions.expressions import literal, named
+from duebook.functions.expressions import empty, literal, named
 from duebook.functions.money import total
+from duebook.schema import MONEY_TOTAL
 from duebook.sources.csv_files import read_csv, write_csv
 from duebook.sources.scratch import scratch_scope, store
 
 FILE_FORMATS = ("parquet", "csv")
 
+_MANIFEST = {
+    "position": "int",
+    "report": "string",
+    "title": "string",
+    "row_count": "bigint",
+    "control_total": MONEY_TOTAL,
+}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -36,14 +45,14 @@ def publish(
 
     The manifest's row counts and control totals are taken from the files, not from the plans. The
     reports run side by side, so that one's small final stage does not leave the cluster idle.
+    Meanwhile the manifest is empty, so after a stop it vouches for no mix of old and new reports.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"The file format must be one of {FILE_FORMATS}, not {file_format!r}.")
 
     @inheritable_thread_target(enriched.sparkSession)
-    @scratch_scope()
     def write(position: int, report: Report) -> DataFrame:
-        written = _write(report.build(enriched), f"{folder}/{report.name}", file_format)
+        written = _write(lambda: report.build(enriched), f"{folder}/{report.name}", file_format)
         entry = named(
             position=str(position),
             report=literal(report.name),
@@ -53,14 +62,18 @@ def publish(
         )
         return written.agg(*entry)
 
+    _write(lambda: empty(enriched.sparkSession, _MANIFEST), f"{folder}/manifest", file_format)
     with ThreadPoolExecutor(len(reports)) as pool:
         entries = list(pool.map(write, range(1, len(reports) + 1), reports))
     manifest = reduce(DataFrame.union, entries).coalesce(1).sortWithinPartitions("position")
-    return _write(manifest, f"{folder}/manifest", file_format)
+    return _write(lambda: manifest, f"{folder}/manifest", file_format)
 
 
-def _write(rows: DataFrame, path: str, file_format: str) -> DataFrame:
-    if file_format == "parquet":
-        return store(rows, path)
-    write_csv(rows, path)
+def _write(build: Callable[[], DataFrame], path: str, file_format: str) -> DataFrame:
+    """Build and write a table, free whatever building it needed, and return the written one."""
+    with scratch_scope():
+        rows = build()
+        if file_format == "parquet":
+            return store(rows, path)
+        write_csv(rows, path)
     return read_csv(rows.sparkSession, path, dict(rows.dtypes))

@@ -12,7 +12,7 @@ from duebook.enrichment.duplicate_risk import flag_duplicate_risk
 from duebook.enrichment.enrich import restate
 from duebook.enrichment.rules import parse_dates
 from duebook.operators.ordered import sort_evenly
-from duebook.plans.notices import listing
+from duebook.plans.notices import UNKNOWN_CURRENCY, listing, store_audit
 from duebook.reports.kpis import currency_mix, kpi_measures
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.csv_files import read_invoice_csv, write_csv
@@ -39,8 +39,8 @@ def run_enrichment(
 ) -> EnrichmentSummary:
     """Enrich the export at ``source`` and write it to ``target``, by posting date and number.
 
-    The KPIs are gathered while the rows are written, so they cost no further pass. If no field
-    holds a line break, ``multiline=False`` lets many tasks read one large file.
+    The KPIs are gathered while the rows are written, so they cost no further pass. Currencies
+    without a rate draw a warning, and all of them are stored as an audit below the target.
 
     Raises:
         ValueError: Before any work, if required columns are missing or if replacing the target
@@ -51,14 +51,13 @@ def run_enrichment(
         raise ValueError(f"The output folder {target} would replace the input {source}.")
     output.require_replaceable()
     invoices = reusable(parse_dates(read_invoice_csv(spark, source, multiline), settings))
-    if codes := listing(unknown_currencies(invoices, settings).orderBy("currency")):
-        log.warning("Currencies without a rate are converted at 1: %s", codes)
 
     # Sorting before the other columns are derived halves what the sort has to move.
     export_order = F.asc_nulls_last("posting_date"), F.asc_nulls_last("invoice_num")
     enriched = restate(sort_evenly(flag_duplicate_risk(invoices), *export_order), settings)
     observed = Observation()
     write_csv(enriched.observe(observed, *kpi_measures()), target)
+    store_audit(UNKNOWN_CURRENCY, unknown_currencies(invoices, settings), target)
 
     summary = EnrichmentSummary(observed.get, currency_mix(invoices))
     log.info("Wrote %s as of %s", target, settings.snapshot)

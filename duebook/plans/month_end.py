@@ -4,12 +4,14 @@ The folder holds three tables partitioned by ``snapshot_date``: ``enriched``, ``
 and ``kpi_history``. Under ``_runs``, each run marks the stages that it has completed.
 """
 
+import json
 import logging
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.controls.data_quality import row_fingerprint
 from duebook.enrichment.enrich import enrich_invoices, restate
 from duebook.reports.kpis import kpi_summary
 from duebook.reports.questions import exception_summary
@@ -22,6 +24,7 @@ from duebook.sources.scratch import scratch_scope, store
 log = logging.getLogger(__name__)
 
 _FINISHED = "finished"
+_TASK = "_task.json"
 
 
 def run_month_end(
@@ -34,19 +37,20 @@ def run_month_end(
 ) -> list[str]:
     """Enrich and report at each date, and return the names of the stages that this call ran.
 
-    If the last run did not finish, this one takes over and skips its completed stages; pass
-    ``resume=False`` if the invoices or settings have changed since. Otherwise each given date's
-    output is replaced, and other dates are left alone. ``max_stages`` stops the run early, for
-    instance to fit a maintenance window.
+    If the last run did not finish and had the same invoices and dates, this one takes over and skips
+    its completed stages, unless ``resume`` is false. Otherwise each given date's output is replaced,
+    and other dates are left alone. ``max_stages`` stops the run early, for instance to fit a
+    maintenance window.
 
     Raises:
         ValueError: If required columns are missing, or the run to resume had other settings.
     """
     require_columns(invoices.columns)
-    run = _Run(invoices, folder, settings, resume)
+    snapshots = sorted(set(snapshots))
+    run = _Run(invoices, folder, snapshots, settings, resume)
     stages = {
         f"{stage.__name__}-{snapshot}": (stage, snapshot)
-        for snapshot in sorted(snapshots)
+        for snapshot in snapshots
         for stage in (run.enrich, run.report)
     }
     completed = run.progress.children()
@@ -69,16 +73,51 @@ def read_kpi_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.selectExpr("date(snapshot_date) AS snapshot_date", "* EXCEPT (snapshot_date)")
 
 
+def read_enriched_snapshot(spark: SparkSession, folder: str, snapshot: date) -> DataFrame:
+    """The enriched invoices that a run stored for one date.
+
+    Raises:
+        FileNotFoundError: If they have not been written completely.
+    """
+    path = _partition(folder, "enriched", snapshot)
+    if not (Location(spark, path) / "_SUCCESS").exists():
+        raise FileNotFoundError(f"No enriched invoices at {path}. Run the enrichment first.")
+    return spark.read.parquet(path)
+
+
+def _partition(folder: str, table: str, snapshot: date) -> str:
+    return f"{folder}/{table}/snapshot_date={snapshot}"
+
+
+def _checksum(invoices: DataFrame) -> str:
+    """The same for the same rows, in whatever order and files they come."""
+    hashed = invoices.select(*row_fingerprint(sorted(invoices.columns)))
+    return str(hashed.selectExpr("sum(CAST(high AS decimal(20,0)))").first()[0])
+
+
 class _Run:
     """The two stages, and the folder in which their completion is marked."""
 
-    def __init__(self, invoices: DataFrame, folder: str, settings: Settings, resume: bool):
+    def __init__(
+        self,
+        invoices: DataFrame,
+        folder: str,
+        snapshots: list[date],
+        settings: Settings,
+        resume: bool,
+    ):
         self._invoices, self._folder, self._settings = invoices, folder, settings
+        task = json.dumps({"dates": list(map(str, snapshots)), "invoices": _checksum(invoices)})
         runs = Location(invoices.sparkSession, folder) / "_runs"
         earlier = runs.children()
-        takes_over = resume and earlier and not (runs / earlier[-1] / _FINISHED).exists()
-        self.progress = runs / (earlier[-1] if takes_over else f"{len(earlier):06d}")
+        self.progress = runs / f"{len(earlier):06d}"
+        if resume and earlier and not (runs / earlier[-1] / _FINISHED).exists():
+            if (runs / earlier[-1] / _TASK).read_text() == task:
+                self.progress = runs / earlier[-1]
+            else:
+                log.warning("Abandoning run %s, which had other invoices or dates", earlier[-1])
         pin_settings(invoices.sparkSession, self.progress.path, settings)
+        (self.progress / _TASK).write_text(task)
 
     def enrich(self, snapshot: date) -> None:
         """Only a run's first date pays for the duplicate test; the others carry its flags over."""
@@ -96,10 +135,8 @@ class _Run:
         self._write(kpi_summary(enriched), "kpi_history", snapshot)
 
     def _read_enriched(self, snapshot: date) -> DataFrame:
-        return self._invoices.sparkSession.read.parquet(self._partition("enriched", snapshot))
+        path = _partition(self._folder, "enriched", snapshot)
+        return self._invoices.sparkSession.read.parquet(path)
 
     def _write(self, rows: DataFrame, table: str, snapshot: date) -> None:
-        store(rows, self._partition(table, snapshot))
-
-    def _partition(self, table: str, snapshot: date) -> str:
-        return f"{self._folder}/{table}/snapshot_date={snapshot}"
+        store(rows, _partition(self._folder, table, snapshot))

@@ -1,7 +1,21 @@
-"""Putting findings into the log."""
+"""A job's warnings: stored in full, and summed up in the log."""
 
-from pyspark.sql import DataFrame
+import logging
 
+from pyspark.sql import DataFrame, SparkSession
+
+from duebook.functions.expressions import literal, named
+from duebook.sources.scratch import store
+
+log = logging.getLogger(__name__)
+
+UNKNOWN_CURRENCY = "unknown_currency"
+REPEATED_NUMBER = "repeated_invoice_num"
+
+_WARNINGS = {
+    UNKNOWN_CURRENCY: "currencies have no rate and are converted at 1",
+    REPEATED_NUMBER: "invoice numbers occur more than once and count each time",
+}
 _MOST_LISTED = 20
 
 
@@ -10,3 +24,38 @@ def listing(counts: DataFrame) -> str:
     rows = counts.take(_MOST_LISTED + 1)
     entries = [f"{value!r} ({count})" for value, count in rows[:_MOST_LISTED]]
     return ", ".join(entries + ["and more"] * (len(rows) > _MOST_LISTED))
+
+
+def repeated_numbers(invoices: DataFrame) -> DataFrame:
+    """Each invoice number that is on several rows, null included, with their count."""
+    return invoices.groupBy("invoice_num").count().where("count > 1")
+
+
+def store_audit(name: str, counts: DataFrame, folder: str) -> None:
+    """Store all findings (value, count) of an audit below a job's folder, in place of earlier ones.
+
+    An audit without findings is stored as one row that says it has ``passed``.
+    """
+    path, findings = _audit_path(folder, name), counts.toDF("finding", "row_count")
+    stored = store(_as_audit(name, findings), path).select("finding", "row_count")
+    if found := stored.count():
+        examples = listing(stored.orderBy("finding"))
+        log.warning("%d %s; all are listed in %s: %s", found, _WARNINGS[name], path, examples)
+    else:
+        nothing = counts.sparkSession.sql("SELECT string(NULL) AS finding, 0L AS row_count")
+        store(_as_audit(name, nothing), path)
+        log.info("The audit %s found nothing, as recorded in %s", name, path)
+
+
+def read_audit(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """``audit_name``, ``finding``, ``row_count`` and ``passed``, as a job last stored them."""
+    return spark.read.parquet(_audit_path(folder, name))
+
+
+def _as_audit(name: str, findings: DataFrame) -> DataFrame:
+    return findings.select(*named(audit_name=literal(name)), "*", *named(passed="row_count = 0"))
+
+
+def _audit_path(folder: str, name: str) -> str:
+    # Readers of the job's own output skip names that start with an underscore.
+    return f"{folder}/_audits/{name}"

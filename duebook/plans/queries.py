@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.enrichment.ledger import EnrichedLedger
 from duebook.plans.dashboard_job import refresh_dashboard
 from duebook.plans.enriched_table import EnrichedTable
 from duebook.plans.export_intake import ExportIntake
 from duebook.plans.invoice_table import InvoiceTable
 from duebook.plans.month_end import read_kpi_history, run_month_end
+from duebook.plans.vendor_statements import write_vendor_statements
 from duebook.settings import DEFAULT_SETTINGS, FOLLOW_UP_MONTHS, Settings
 from duebook.sources.branch_exports import check_headers
 from duebook.sources.ledger import Ledger
@@ -53,6 +55,14 @@ def month_end_reporting_run(
     return read_kpi_history(spark, output)
 
 
+def vendor_statement_job(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Every vendor's statement of account up to the snapshot, with a running balance."""
+    ledger, output = EnrichedLedger(spark, folder, settings), scratch_folder(spark)
+    return write_vendor_statements(ledger.dated, ledger.payments, settings.snapshot, output)
+
+
 def merge_invoice_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The invoice table after the change feed has been merged into it month by month."""
     ledger, table = Ledger(spark, folder), InvoiceTable(spark, scratch_folder(spark))

@@ -7,20 +7,25 @@ from decimal import Decimal
 import pytest
 
 from duebook import Ledger, enrich_invoices, schema
-from duebook.plans import month_end
+from duebook.enrichment.rules import parse_dates
+from duebook.plans import bundle, month_end
 from duebook.plans.analysis_job import REPORTS, run_analysis
 from duebook.plans.dashboard_job import refresh_dashboard
 from duebook.plans.enriched_table import EnrichedTable
 from duebook.plans.enrichment_job import run_enrichment
+from duebook.plans.export_comparison import write_export_differences
 from duebook.plans.export_intake import ExportIntake
 from duebook.plans.invoice_table import InvoiceTable
+from duebook.plans.notices import REPEATED_NUMBER, UNKNOWN_CURRENCY, read_audit
+from duebook.plans.stored_sql import ask_stored
+from duebook.plans.vendor_statements import write_vendor_statements
 from duebook.reports.kpis import kpi_summary
 from duebook.sources.batch_tables import BatchLog
 from duebook.sources.csv_files import read_enriched_csv, write_csv
 from tests.awkward_ledger import AwkwardLedger
-from tests.builders import change, changes, frame, invoices, values
+from tests.builders import change, changes, frame, invoices, payment, payments, values
 from tests.comparison import assert_same_rows
-from tests.interruptions import Stopped, stop_at_call
+from tests.interruptions import Stopped, spoil_files, stop_at_call
 
 JUNE, JULY, AUGUST = date(2025, 6, 30), date(2025, 7, 31), date(2025, 8, 31)
 
@@ -71,6 +76,74 @@ def test_an_export_without_records_goes_through_both_jobs(spark, tmp_path):
     assert (kpis["total_invoices"], kpis["overdue_usd"], kpis["avg_days_to_pay"]) == (0, 0, None)
     manifest = run_analysis(spark, target, str(tmp_path / "reports"), "csv")
     assert values(manifest, "row_count", "control_total") == [(0, 0)] * 8
+    audit = read_audit(spark, REPEATED_NUMBER, str(tmp_path / "reports"))
+    assert values(audit) == [(REPEATED_NUMBER, None, 0, True)]
+
+
+def test_the_jobs_store_all_their_findings_until_they_are_mended(spark, tmp_path):
+    source, target, reports = (str(tmp_path / name) for name in ("export", "enriched", "reports"))
+    faulty = [{"invoice_num": f"N{n}", "currency": f"X{n}"} for n in range(30)]
+    write_csv(invoices(spark, *faulty, *faulty), source)
+    run_enrichment(spark, source, target)
+    run_analysis(spark, target, reports)
+    for name, folder, prefix in ((UNKNOWN_CURRENCY, target, "X"), (REPEATED_NUMBER, reports, "N")):
+        expected = [(name, f"{prefix}{n}", 2, False) for n in range(30)]
+        assert_same_rows(values(read_audit(spark, name, folder)), expected)
+
+    write_csv(invoices(spark, {}), source)
+    run_enrichment(spark, source, target)
+    assert values(read_audit(spark, UNKNOWN_CURRENCY, target), "passed") == [True]
+
+
+def test_questions_are_answered_from_stored_rows_alone(spark, tmp_path, caplog, capsys):
+    twice = invoices(spark, *[{"invoice_num": "A", "vendor_num": "V"}] * 2)
+    csv_folder, closes = str(tmp_path / "enriched"), str(tmp_path / "closes")
+    write_csv(enrich_invoices(twice), csv_folder)
+    month_end.run_month_end(twice, closes, [JULY], max_stages=1)
+    question = "SELECT count_if(duplicate_risk_flag), max(days_past_due) FROM ap_data"
+    answers = ask_stored(spark, csv_folder, question).union(ask_stored(spark, closes, question, JULY))
+    assert values(answers) == [(1, None), (1, 11)]
+    answers.explain()
+    assert "Window" not in capsys.readouterr().out and "'A' (2)" in caplog.text
+    with pytest.raises(FileNotFoundError, match="Run the enrichment first"):
+        ask_stored(spark, closes, question, AUGUST)
+
+
+def test_after_a_failed_refresh_the_manifest_vouches_for_nothing(spark, tmp_path):
+    rows, reports = enrich_invoices(invoices(spark, {})), REPORTS[:2]
+    bundle.publish(rows, reports, str(tmp_path))
+    with stop_at_call(bundle, "store", 3), pytest.raises(Stopped):
+        bundle.publish(rows, reports, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "manifest")).isEmpty()
+
+
+def test_two_exports_are_compared_by_number(spark, tmp_path):
+    def export(*rows):
+        return invoices(spark, *[{"invoice_num": n, "vendor_num": "V"} | row for n, row in rows])
+
+    repriced = {"invoice_amount": 130, "status": None}
+    old = export(("same", {}), ("gone", {}), ("copy", {}), ("copy", {}), (None, {}))
+    new = export((None, repriced), ("copy", {}), ("new", {"currency": "EUR"}), ("same", {}))
+    expected = [
+        ("gone", "removed", 1, 0, None, -100),
+        ("new", "added", 0, 1, None, 107.21),
+        ("copy", "changed", 2, 1, "", -100),
+        (None, "changed", 1, 1, "invoice_amount,status", 30),
+    ]
+    assert_same_rows(values(write_export_differences(old, new, str(tmp_path))), expected)
+
+
+def test_a_statement_lists_a_day_s_invoices_before_its_payments(spark, tmp_path):
+    bill = {"vendor_num": "V", "invoice_num": "B", "posting_date": str(JUNE)}
+    rows = [bill, bill, bill | {"invoice_num": "A", "invoice_amount": -20}, bill | {"currency": None}]
+    paid = payment(1, 90, "2025-06-30 23:59", invoice_num="A")
+    cleared = payments(spark, paid, paid, payment(2, 5, "2025-07-01"))
+    lines = write_vendor_statements(parse_dates(invoices(spark, *rows)), cleared, JUNE, str(tmp_path))
+    assert sorted(values(lines, "line_no", "entry_type", "invoice_num", "amount", "balance")) == [
+        (1, "invoice", "A", -20, -20),
+        (2, "invoice", "B", 100, 80),
+        (3, "payment", "A", -90, -10),
+    ]
 
 
 def test_analysis_writes_eight_ordered_reports(spark, export, tmp_path, caplog):
@@ -117,6 +190,14 @@ def test_a_month_end_run_resumes_and_later_runs_replace_only_their_dates(spark,
     assert sorted(values(exceptions, "snapshot_date", "invoice_count")) == [(JULY, 2), (AUGUST, 1)]
 
 
+@pytest.mark.parametrize("next_date", [JUNE, JULY])
+def test_a_stopped_run_is_not_resumed_with_another_export(spark, tmp_path, next_date):
+    month_end.run_month_end(invoices(spark, {}), str(tmp_path), [JUNE], max_stages=1)
+    month_end.run_month_end(invoices(spark, {}, {}, {}), str(tmp_path), [next_date])
+    history = month_end.read_kpi_history(spark, str(tmp_path))
+    assert values(history, "snapshot_date", "total_invoices") == [(next_date, 3)]
+
+
 def test_intake_sets_bad_parts_aside_and_loads_each_file_once(spark, tmp_path):
     def lines(**files):
         rows = [(name, n, text) for name in files for n, text in enumerate(files[name], start=1)]
@@ -179,13 +260,14 @@ def test_an_enriched_table_equals_a_fresh_enrichment_after_any_batches(spark, tm
         assert_same_rows(table.read().collect(), expected.collect())
 
 
-def test_an_update_writes_only_the_rows_that_it_alters(spark, tmp_path):
+def test_an_update_reads_only_nearby_periods_and_writes_only_what_it_alters(spark, tmp_path):
     alternating = [
         {"vendor_num": "V", "posting_date": str(JUNE - timedelta(10 * n)), "invoice_amount": n % 2}
         for n in range(40)
     ]
     table = EnrichedTable(spark, str(tmp_path))
     table.load(invoices(spark, *alternating))
+    assert spoil_files(tmp_path / "base", unless=lambda row: row["posting_date"].year == 2025) > 5
     table.apply(changes(spark, change(1, "I5", "2025-07-01", "D")))
     assert values(table.read().where("duplicate_risk_flag"), "invoice_num") == ["I4"]
     written = spark.read.parquet(str(tmp_path / "merged")).where("is_removed IS NULL")
