@@ -97,8 +97,8 @@ def remove_leaks(
 ) -> DataFrame:
     """The rows, with a line break in place of each span that ``find_leaks`` reports.
 
-    A document goes altogether if more than ``max_share`` of its words are hit. Those without a leak,
-    null and empty texts included, are unchanged.
+    A document goes altogether if more than ``max_share`` of its words are hit. Those without a
+    leak, null and empty texts included, are unchanged.
     """
 
     @F.arrow_udf("string")
@@ -112,7 +112,8 @@ def remove_leaks(
 
 
 def _with_leaks(rows: DataFrame, text: str, benchmark: DataFrame, limits: LeakLimits) -> DataFrame:
-    items = benchmark.where("text != ''").select(*named(item_id="string(item_id)"), "text").distinct()
+    items = benchmark.select(*named(item_id="string(item_id)"), "text").distinct()
+    items = items.where("text != ''")
     size = items.selectExpr("sum(octet_length(concat_ws('', item_id, text)))").first()[0] or 1
     shards = math.ceil(size / limits.shard_bytes)
     rows, so_far = derive(rows, leaks=f"CAST(NULL AS {_LEAKS_SCHEMA})"), WorkingTable()

@@ -1,9 +1,9 @@
 """Compact document fingerprints from which the likeness of two texts can be estimated.
 
-Each shingle is hashed once. The top bits of the hash choose a bin, and each bin keeps its least hash
-(one-permutation hashing; Li, Owen and Zhang, 2012). An empty bin borrows from the first filled one
-in its own random order of bins (optimal densification; Shrivastava, 2017). Only the low bits of each
-bin are stored, and the estimate allows for their agreeing by chance (Li and König, 2010).
+Each shingle is hashed once. The top bits of the hash choose a bin, and each bin keeps its least
+hash (one-permutation hashing; Li, Owen and Zhang, 2012). An empty bin borrows from the first filled
+one in its own random order of bins (optimal densification; Shrivastava, 2017). Only the low bits of
+each bin are stored, and the estimate allows for their agreeing by chance (Li and König, 2010).
 
 Everything here is a built-in expression over one row, so fingerprinting shuffles nothing.
 """
@@ -38,7 +38,7 @@ class Fingerprinter:
         if self.bins.bit_count() != 1 or self.bits not in (1, 2, 4, 8, 16, 32):
             raise ValueError("bins and bits must be powers of two, and bits at most 32.")
         if self.bins * self.bits < 64 or self.shingle_words < 1:
-            raise ValueError("A fingerprint needs at least 64 bits, and a shingle at least one word.")
+            raise ValueError("A fingerprint needs at least 64 bits, and a shingle one word.")
 
     def fingerprints(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``fingerprint`` of its whole text, for every row on its own."""
@@ -66,9 +66,13 @@ class Fingerprinter:
         estimate = f"1 - {differing} / {differing_if_unrelated}D"
         return let("estimate", estimate, "IF(estimate < 0, 0, estimate)")
 
+    @property
+    def _bits_below_bin(self) -> int:
+        return 64 - (self.bins - 1).bit_length()
+
     def _bin(self, value: str) -> str:
         """The bin of a hash. Bins ascend with the hashes."""
-        return f"int(shiftright({value}, {65 - self.bins.bit_length()}) + {self.bins // 2})"
+        return f"int(shiftright({value}, {self._bits_below_bin}) + {self.bins // 2})"
 
     def _shingle_hashes(self) -> str:
         shingle = ", ".join(f"words[start + {offset}]" for offset in range(self.shingle_words))
@@ -79,15 +83,15 @@ class Fingerprinter:
         )
 
     def _least_per_bin(self) -> str:
-        differs = f"shiftrightunsigned(hash ^ sorted[place - 1], {65 - self.bins.bit_length()}) != 0"
+        differs = f"shiftrightunsigned(hash ^ sorted[place - 1], {self._bits_below_bin}) != 0"
         return f"filter(sorted, (hash, place) -> place = 0 OR {differs})"
 
     def _densified(self) -> str:
-        """A value for every bin. Which bins an empty one tries, in what order, depends on it alone."""
+        """A value for every bin. An empty one tries the others in the same order for every text."""
         probes = [f"sparse[hash(bin, {attempt}) & {self.bins - 1}]" for attempt in range(_PROBES)]
         rank = f"xxhash64(bin, {self._bin('value')})"
-        best_ranked = f"array_min(transform(least, value -> struct({rank} AS rank, value AS value)))"
-        borrowed = f"coalesce(own, {', '.join(probes)}, {best_ranked}.value)"
+        ranked = f"transform(least, value -> struct({rank} AS rank, value AS value))"
+        borrowed = f"coalesce(own, {', '.join(probes)}, array_min({ranked}).value)"
 
         def nulls(count: str) -> str:
             return f"array_repeat(CAST(NULL AS long), {count})"
@@ -103,7 +107,7 @@ class Fingerprinter:
         return f"IF(size(least) = {self.bins}, least, {filled})"
 
     def _packed(self) -> str:
-        """Values are hashed with their bin, or bins that borrowed alike would agree by chance alike."""
+        """Each value is hashed with its bin, so that bins agree by chance independently."""
         per_word = 64 // self.bits
         fields = " | ".join(
             f"shiftleft(xxhash64(dense[first + {field}], first + {field}) "

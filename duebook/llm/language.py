@@ -266,7 +266,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By code point: its script and its lower case (both 0 outside words), and if it is a letter."""
+    """By code point: its script and lower case, both 0 outside words, and if it is a letter."""
     categories = np.array([unicodedata.category(chr(point))[0] for point in range(0x40000)])
     in_words = np.flatnonzero((categories == "L") | (categories == "M"))
     scripts = np.zeros(sys.maxunicode + 1, np.uint8)

@@ -26,6 +26,8 @@ from duebook.operators.ordered import OrderedGroups
 from duebook.sources.scratch import materialize
 
 _PAGE_KEY = "struct(xxhash64(url) AS url_hash, xxhash64(html) AS html_hash)"
+_OUTLINE = pa.struct({"lines": pa.list_(pa.int32()), "stakes": pa.list_(pa.int32())})
+_OUTLINE_SCHEMA = "struct<lines: array<int>, stakes: array<int>>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 _remaining_text(page.as_py(), set(shared or ()))
                 for page, shared in zip(batch["html"], batch["shared"].to_pylist(), strict=True)
             ]
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts))
 
     return (
         attach(keyed, deletions, ["page_key"], "left", entries="sum(size(shared))")
@@ -66,13 +68,8 @@ def _template_lines(pages: DataFrame) -> DataFrame:
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outlines = [_outline(page.as_py()) for page in batch["html"]]
-            lines, stakes = (
-                pa.array([parts[part] for parts in outlines], pa.list_(pa.int32())) for part in (0, 1)
-            )
-            yield batch.drop_columns("html").append_column("lines", lines).append_column(
-                "stakes", stakes
-            )
+            outlines = pa.array((_outline(page.as_py()) for page in batch["html"]), _OUTLINE)
+            yield batch.drop_columns("html").append_column("outline", outlines)
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +81,8 @@ def _template_lines(pages: DataFrame) -> DataFrame:
     outlines = (
         pages.select("page_key", *named(host=HOST, path=PATH), "html")
         .where("host != '' AND html IS NOT NULL")
-        .mapInArrow(outline, f"{key}, host string, path string, lines array<int>, stakes array<int>")
+        .mapInArrow(outline, f"{key}, host string, path string, outline {_OUTLINE_SCHEMA}")
+        .select("page_key", "host", "path", "outline.*")
         .dropDuplicates(["page_key"])
     )
     page = "struct(host, path, lines)"
@@ -105,7 +103,9 @@ def _outline(page: str) -> tuple[list[int], list[int]]:
     return hashes, [len(line.text) if line.role is Role.UNKNOWN else 0 for line in lines]
 
 
-def _shared_lines(page: dict, stakes: list[int], before: dict | None, after: dict | None) -> list[int]:
+def _shared_lines(
+    page: dict, stakes: list[int], before: dict | None, after: dict | None
+) -> list[int]:
     """The lines with a stake that the nearer neighbour in URL order has too.
 
     A neighbour that has most of the page's text may be another version of the same article. Then

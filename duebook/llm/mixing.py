@@ -86,7 +86,7 @@ class Mixture:
         """
         budgets = tuple(sorted({float(budget) for budget in budgets}))
         if not budgets or budgets[0] < 0 or max_repeats < 1:
-            raise ValueError("A mixture needs a budget, none below 0, and max_repeats of 1 or more.")
+            raise ValueError("A mixture needs budgets of 0 or more, and max_repeats of 1 or more.")
         sizes = materialize(
             docs.select("doc_id", *named(size=f"bigint(coalesce({size}, 0))", **_placement(seed)))
         )

@@ -75,8 +75,8 @@ def near_duplicate_components(docs: DataFrame, banding: Banding = DEFAULT_BANDIN
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     Words are split at ASCII white space, with A-Z lower-cased. ``component_id`` is the least id
-    that a chain of links reaches, and the document with that id is ``kept``. Every link is confirmed
-    on the full sets of 64-bit shingle hashes.
+    that a chain of links reaches, and the document with that id is ``kept``. Every link is
+    confirmed on the full sets of 64-bit shingle hashes.
 
     A text that is null or has no words is linked with nothing. Nor is a row without an id, which
     is kept and has no component. Copies of a row get the same result; different texts with one id

@@ -58,8 +58,8 @@ def remove_repeated_passages(
     Words are split at ASCII white space and compared unchanged, always against the input.
     ``bucket_bytes`` is about how much packed text a task sorts at once; it changes no result.
 
-    A null text is empty. A passage that repeats only within one id stays, so copies of a row get the
-    same result. A row without an id neither loses words nor makes others lose any.
+    A null text is empty. A passage that repeats only within one id stays, so copies of a row get
+    the same result. A row without an id neither loses words nor makes others lose any.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -13,6 +13,7 @@ import string
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import product
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -186,4 +187,4 @@ def _transitions(counts: Mapping[str, int]) -> dict[str, float]:
         by_character = (counts.get(first + second, 0) + by_class) / (after_character[first] + 1)
         return (2 * by_class + by_character) / 3
 
-    return {first + second: probability(first, second) for first in _CLASS_OF for second in _CLASS_OF}
+    return {"".join(pair): probability(*pair) for pair in product(_CLASS_OF, repeat=2)}

@@ -15,7 +15,8 @@ def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         lookup = sets.select(*named(**{end: "node", f"set_{end}": "shingles"}))
         joined = Grouping.measure(pairs, end).join(joined, lookup)
     common = "size(array_intersect(set_a, set_b))"
-    return joined.where(_reaches(common, "size(set_a)", "size(set_b)", min_percent)).select("a", "b")
+    is_similar = _reaches(common, "size(set_a)", "size(set_b)", min_percent)
+    return joined.where(is_similar).select("a", "b")
 
 
 def pairs_across_components(sets: DataFrame, min_percent: int) -> DataFrame:

@@ -10,8 +10,8 @@ from duebook.llm.corpus import let
 def match_spans(text: str, pattern: str, keep: str = "true") -> str:
     """The ``start`` and exclusive ``end`` of the pattern's leftmost, non-overlapping matches.
 
-    ``keep`` is a condition on ``found``, the matched text. Spark does not tell where matches are, so
-    their places follow from their lengths and those of the gaps between them.
+    ``keep`` is a condition on ``found``, the matched text. Spark does not tell where matches are,
+    so their places follow from their lengths and those of the gaps between them.
     """
     regex = literal(pattern)
     gaps = f"slice(split({text}, {regex}), 1, size(matches))"
@@ -28,6 +28,7 @@ def match_spans(text: str, pattern: str, keep: str = "true") -> str:
 
 def replace_spans(text: str, spans: str, replacement: str) -> str:
     """The text with its spans, ordered by ``start``, replaced. Overlapping ones count as one."""
+
     # In UTF-32 a piece can be cut without reading all before it. The decoder takes off one byte
     # order mark, so each piece gets one and a mark in the text itself survives.
     def piece(start: str, end: str) -> str:

@@ -59,7 +59,8 @@ def test_leaks_equal_those_of_a_search_for_every_window(spark, rng, limits):
 
 def test_leaks_are_cut_out_and_documents_made_of_them_go(spark, rng):
     item, long_text = "What is two plus two, and why would anyone ask that?", prose(rng, 300_000)
-    rows = [(1, f"{long_text} ({item.upper()}) é"), (2, f"Quiz: {item}"), (3, "Two  plus two."), (4, None)]
+    rows = [(1, f"{long_text} ({item.upper()}) é"), (2, f"Quiz: {item}")]
+    rows += [(3, "Two  plus two."), (4, None)]
     docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "-1 AS n_chars"))
     result = remove_leaks(docs, table(spark, "item_id text", [(1, item)]))
     assert result.dtypes == docs.dtypes

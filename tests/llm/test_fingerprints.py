@@ -11,7 +11,7 @@ def estimates(spark, printer, pairs):
     rows = table(spark, "ours theirs", pairs).selectExpr(
         *(f"{printer.fingerprint(name)} AS {name}" for name in ("ours", "theirs"))
     )
-    return np.array([row[0] for row in rows.selectExpr(printer.likeness("ours", "theirs")).collect()])
+    return np.ravel(rows.selectExpr(printer.likeness("ours", "theirs")).collect())
 
 
 @pytest.mark.parametrize("bits", [1, 8])
@@ -38,7 +38,7 @@ def test_equal_texts_are_wholly_alike_and_unrelated_ones_hardly(spark, rng):
 def test_every_row_gets_a_packed_fingerprint(spark):
     printer = Fingerprinter(bins=64, bits=2)
     docs = with_clashing_columns(documents(spark, [(1, "ka"), (1, "ka"), (None, None)]))
-    texts = [row[0] for row in printer.fingerprints(docs).selectExpr(as_hex("fingerprint")).collect()]
+    texts = np.ravel(printer.fingerprints(docs).selectExpr(as_hex("fingerprint")).collect())
     assert [len(text) for text in texts] == [32] * 3 and len(set(texts)) == 2
     assert printer.fingerprints(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="powers of two"):

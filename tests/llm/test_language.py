@@ -55,7 +55,7 @@ def test_a_mixed_text_is_cut_into_spans(spark, model, rng):
 
 
 def test_a_high_penalty_keeps_one_language_unless_the_script_changes(spark, model, rng):
-    rows = [(n, f"{speak(rng, 'aa', 30)} {speak(rng, lang, 2)}") for n, lang in enumerate(SYLLABLES)]
+    rows = enumerate(f"{speak(rng, 'aa', 30)} {speak(rng, lang, 2)}" for lang in SYLLABLES)
     found = by_id(model.identify(documents(spark, rows), switch_penalty=1000))
     assert [len(found[n].spans) for n in range(3)] == [1, 1, 2]
 

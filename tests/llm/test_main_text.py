@@ -81,7 +81,7 @@ def test_odd_pages_get_a_defined_text(spark, rng):
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p>a", ["a"]),
         ('<p title="1 > 0">a < b<p hidden>c<p style="display: none">d', ["a < b"]),
         ("<header>h</header><article><header><h1>a</h1></header>b<footer>f</footer>", ["a", "b"]),
-        ("<div>x</div><h1><i>a</i></h1><article>b<div id=userComments><article>c</div>", ["a", "b"]),
+        ("<p>x<h1><i>a</i></h1><article>b<div id=userComments><article>c</div>", ["a", "b"]),
         ("<div class='has-sidebar'><p>a<aside>b</aside><form>c</form><div class=ad>d</div>", ["a"]),
         ("<ul><li><a href=/>Home</a> | <a href=/b>More</a><li>See <a href=/>a</a></ul>", ["See a"]),
         ("<div class='page sidebar-left'><main><p>a</main><div>b</div></div>", ["a"]),

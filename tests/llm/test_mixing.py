@@ -16,8 +16,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, at_either_si
     sizes = {"B": 10, "a": 100, "é": 400, None: 490}
     rows = [(n, source, "ka " * size) for n, (source, size) in enumerate(sizes.items())]
     rows += [(None, "B", None), (9, "a", " \n")]
-    allocation = Mixture.plan(corpus(spark, rows), cycling_weights([5, 2, 1]), [1.5]).allocation(1.5)
-    result = allocation.collect()
+    mixture = Mixture.plan(corpus(spark, rows), cycling_weights([5, 2, 1]), [1.5])
+    result = mixture.allocation(1.5).collect()
     assert len(result) == len(rows)
     assert {row.source: row.source_size for row in result} == sizes
     targets = {row.source: row.target for row in result}

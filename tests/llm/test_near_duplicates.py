@@ -36,7 +36,7 @@ def brute_force(rows, length):
 
 
 def awkward_rows(rng):
-    """Groups on both sides of the threshold, a chain, a common passage, and every kind of odd row."""
+    """Groups on both sides of the threshold, a chain, a common passage, and odd rows."""
     texts = [None, "", " \t", "ka", "KA\n", "ka lo", "dé", "DÉ"]
     for original in (prose(rng, 80) for _ in range(3)):
         texts += [edited(rng, original, rng.randrange(4)) for _ in range(10)]
@@ -86,5 +86,6 @@ def test_neither_a_common_passage_nor_a_settled_group_is_paired(spark):
     settled = [(n, 50, [*range(-99, 0), 100 * n]) for n in range(50, 80)]
     outsider = (99, 99, list(range(-99, 0)))
     layout = "node long, component long, shingles array<long>"
-    pairs = pairs_across_components(spark.createDataFrame([*quoting, *settled, outsider], layout), 80)
+    sets = spark.createDataFrame([*quoting, *settled, outsider], layout)
+    pairs = pairs_across_components(sets, 80)
     assert_same_rows(pairs.collect(), [(n, 99) for n in range(50, 80)])

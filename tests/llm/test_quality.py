@@ -20,8 +20,8 @@ def junk(rng, kind):
 def model(spark):
     rng = random.Random(0)
     texts = [junk(rng, n) if n < 60 else prose(rng, rng.randrange(5, 80)) for n in range(300)]
-    labels = [(n, int(n >= 60)) for n in range(300)]
-    return QualityModel.fit(documents(spark, enumerate(texts)), table(spark, "doc_id quality", labels))
+    labels = table(spark, "doc_id quality", [(n, int(n >= 60)) for n in range(300)])
+    return QualityModel.fit(documents(spark, enumerate(texts)), labels)
 
 
 def test_log_count_ratios_favour_the_class_that_uses_a_feature():

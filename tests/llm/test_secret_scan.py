@@ -10,7 +10,9 @@ from duebook.llm.secret_scan import SecretScanner, bootstrap_samples
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, documents, prose, with_clashing_columns
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 IDENTIFIERS = """
     getUserAccountBalance MAX_RETRY_ATTEMPTS_PER_HOST read_invoice_export_2024 internationalization
     docs/getting-started/install AbstractBeanFactory 4111111111111111 UNCHARACTERISTICALLY

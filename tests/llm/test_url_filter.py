@@ -33,7 +33,7 @@ def test_one_strict_term_or_enough_distinct_soft_ones_block(url, blocked):
 
 def test_the_longest_rule_decides_before_the_vocabulary(spark):
     expected = {
-        "https://M.Example.ORG/en/12?a=/b": ("m.example.org", "/en/12", "example.org/en/1", "block"),
+        "http://M.Example.ORG/en/12?/b": ("m.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/en/2#casino": ("example.org", "/en/2", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://casino.com/fr/\nx": ("casino.com", "/fr/\nx", "com/fr/", "allow"),
