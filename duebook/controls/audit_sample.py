@@ -17,10 +17,10 @@ def monetary_unit_sample(
 ) -> DataFrame:
     """Each company's invoices that hold one of ``points`` evenly spaced cents of its spend.
 
-    Invoices are laid end to end in the order of their numbers, and the first point lies at ``start``
-    of an interval. So the draw is repeatable, and no invoice as large as an interval escapes it.
-    ``hits`` counts an invoice's points. A number on several rows counts once, with its greatest
-    amount; Voided rows and those without a positive amount do not. Needs dollar amounts.
+    Invoices are laid end to end in the order of their numbers, and the first point lies at
+    ``start`` of an interval. So the draw is repeatable, and no invoice as large as an interval
+    escapes it. ``hits`` counts an invoice's points. A number on several rows counts once, with its
+    greatest amount; Voided rows and those without a positive amount do not. Needs dollar amounts.
     """
     if points < 1 or not 0 < start <= 1:
         raise ValueError("A sample needs at least one point, and a start above 0 and up to 1.")

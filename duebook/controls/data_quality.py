@@ -34,7 +34,7 @@ def unknown_currencies(invoices: DataFrame, settings: Settings = DEFAULT_SETTING
 
 
 def row_fingerprint(columns: Iterable[str]) -> list[Column]:
-    """128 bits, ``high`` and ``low``, that tell rows apart at a fifth of the cost of shuffling them.
+    """128 bits, ``high`` and ``low``, that tell rows apart without shuffling them whole.
 
     A hash skips nulls, so it is also told where they are.
     """

@@ -32,10 +32,11 @@ def recurring_charges(
     # A charge has one row per month here, so these windows stay small.
     charge = ", ".join(_CHARGE)
     over_series = f"OVER (PARTITION BY {charge}, series)"
+    turn = f"row_number() OVER (PARTITION BY {charge} ORDER BY month)"
     months = (
         postings.groupBy(*_CHARGE, "month")
         .agg(*named(is_doubled="min(invoice_num) != max(invoice_num)"))
-        .transform(derive, series=f"month - row_number() OVER (PARTITION BY {charge} ORDER BY month)")
+        .transform(derive, series=f"month - {turn}")
         .transform(
             derive,
             month_count=f"int(count(*) {over_series})",

@@ -8,7 +8,7 @@ from duebook.schema import INVOICE
 
 DUPLICATE_WINDOW_DAYS = 30
 
-# Time in periods as long as that window, so an invoice can only repeat one of the periods around it.
+# Time in periods as long as that window, so only neighbouring periods bear on each other.
 POSTING_PERIOD = f"floor(unix_date(nvl(posting_date, DATE '0001-01-01')) / {DUPLICATE_WINDOW_DAYS})"
 
 

@@ -43,9 +43,9 @@ def score_anomalies(invoices: DataFrame) -> DataFrame:
 
     This is a histogram-based outlier score (Goldstein and Dengel, 2012) per vendor. For each aspect
     it adds the logarithm of how much rarer the invoice's value is than the usual one, in the
-    comparison where it stands out most. So an amount that is common for rent is unusual for freight.
-    The invoice does not vouch for itself, and the habits of all vendors fill in where one has little
-    history. Needs parsed dates and dollar amounts.
+    comparison where it stands out most. So an amount that is common for rent is unusual for
+    freight. The invoice does not vouch for itself, and the habits of all vendors fill in where one
+    has little history. Needs parsed dates and dollar amounts.
     """
     described = materialize(
         on_all_cores(invoices.select(*_IDENTITY, *named(**ASPECTS))).transform(

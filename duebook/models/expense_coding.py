@@ -53,7 +53,7 @@ class ExpenseTypeModel:
             .groupBy("clue", "value")
             .agg(*named(suggestion=suggestion))
         )
-        # The list of clues is stored last, so that a fit which stops halfway leaves no usable model.
+        # The marker is filled last, so that a fit which stops halfway leaves no usable model.
         marker = self._marker(invoices.sparkSession)
         marker.write_text("")
         # With a table of its own, a small clue can be broadcast however many vendors there are.

@@ -62,14 +62,10 @@ class EnrichedTable:
         pin_settings(self._spark, self._folder, self._settings)
         winners = materialize(parse_dates(winning_changes(changes), self._settings))
         nearby = self._table.read_partitions(self._periods_around(winners))
-        same_number = join_lookup(nearby, winners.select("invoice_num"), ["invoice_num"], "left_semi")
-        known = materialize(same_number.select(*_IDENTITY, "is_removed"))
+        known = materialize(_with_numbers_of(winners, nearby).select(*_IDENTITY, "is_removed"))
         news = derive(_unapplied(winners, known), row_id=f"{POSTING_PERIOD} || ' ' || invoice_num")
-        replaced = materialize(
-            join_lookup(known, news.select("invoice_num"), ["invoice_num"], "left_semi")
-            .where("is_removed IS NULL")
-            .select("row_id", "vendor_num", "posting_date")
-        )
+        outdated = _with_numbers_of(news, known).where("is_removed IS NULL")
+        replaced = reusable(outdated.select("row_id", "vendor_num", "posting_date"))
         inserted = news.where(f"NOT {IS_DELETE}").selectExpr(*_CARRIED)
         touched = replaced.unionByName(inserted, allowMissingColumns=True)
         neighbourhood = (
@@ -81,7 +77,7 @@ class EnrichedTable:
             "was_flagged IS NULL OR (is_affected AND was_flagged != duplicate_risk_flag)"
         )
 
-        # A delete stays on record to hold off older changes. A row that keeps its id is overwritten.
+        # Deletes stay on record to hold off older changes. A row that keeps its id is overwritten.
         deleted = news.where(IS_DELETE).select(*_IDENTITY)
         vacated = replaced.join(news, "row_id", "left_anti")
         removed = derive(deleted.unionByName(vacated, allowMissingColumns=True), is_removed="true")
@@ -99,11 +95,15 @@ class EnrichedTable:
 
     def _periods_around(self, changes: DataFrame) -> set[int]:
         index = self._index.read(partitions=_BY_NUMBER.partitions_of(changes))
-        old = join_lookup(index, changes.select("invoice_num"), ["invoice_num"], "left_semi")
+        old = _with_numbers_of(changes, index)
         periods = old.select("period").union(changes.selectExpr(POSTING_PERIOD)).distinct()
         return {row.period + step for row in periods.collect() for step in _STEPS}
 
 
+def _with_numbers_of(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    return join_lookup(rows, changes.select("invoice_num"), ["invoice_num"], "left_semi")
+
+
 def _unapplied(winners: DataFrame, known: DataFrame) -> DataFrame:
     """The changes that are later than the last one applied to their number."""
     sequence = f"struct({', '.join(CHANGE_ORDER)})"
@@ -123,5 +123,6 @@ def _neighbours(current: DataFrame, touched: DataFrame) -> DataFrame:
         .groupBy("vendor_num", *named(period=f"{POSTING_PERIOD} + step"))
         .agg(*named(is_affected="max(step) >= 0"))
     )
-    rows = current.select(*_CARRIED, *named(was_flagged="duplicate_risk_flag", period=POSTING_PERIOD))
+    extras = named(was_flagged="duplicate_risk_flag", period=POSTING_PERIOD)
+    rows = current.select(*_CARRIED, *extras)
     return join_lookup(rows, periods, ["vendor_num", "period"]).drop("period")

@@ -37,10 +37,10 @@ def run_month_end(
 ) -> list[str]:
     """Enrich and report at each date, and return the names of the stages that this call ran.
 
-    If the last run did not finish and had the same invoices and dates, this one takes over and skips
-    its completed stages, unless ``resume`` is false. Otherwise each given date's output is replaced,
-    and other dates are left alone. ``max_stages`` stops the run early, for instance to fit a
-    maintenance window.
+    If the last run did not finish and had the same invoices and dates, this one takes over and
+    skips its completed stages, unless ``resume`` is false. Otherwise each given date's output is
+    replaced, and other dates are left alone. ``max_stages`` stops the run early, for instance to
+    fit a maintenance window.
 
     Raises:
         ValueError: If required columns are missing, or the run to resume had other settings.

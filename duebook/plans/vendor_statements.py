@@ -1,4 +1,4 @@
-"""Every vendor's statement of account: invoices, credit notes and payments, with a running balance."""
+"""Every vendor's statement of account: invoices and payments, with a running balance."""
 
 from datetime import date
 

@@ -3,9 +3,9 @@
 Each batch is a folder of its own, which counts only once a small version file lists it. So readers
 never see half a batch, and writing a batch again adds nothing. A table has one writer at a time.
 
-Older batches are combined into larger ones, which are partitioned by what the table is looked up by.
-Those they replace are retired: no longer listed or read. Their files are left for the table's owner
-to expire, since an earlier reader may still need them.
+Older batches are combined into larger ones, which are partitioned by what the table is looked up
+by. Those they replace are retired: no longer listed or read. Their files are left for the table's
+owner to expire, since an earlier reader may still need them.
 """
 
 import json
@@ -105,8 +105,8 @@ class BatchLog:
             )
         )
         if clustered:
-            partitioned = derive(rows, **{_PART: self._clustering.partition}).hint("rebalance", _PART)
-            rows = partitioned.sortWithinPartitions(_PART, self._clustering.order)
+            rows = derive(rows, **{_PART: self._clustering.partition}).hint("rebalance", _PART)
+            rows = rows.sortWithinPartitions(_PART, self._clustering.order)
             partition_by = [_PART]
         rows.write.partitionBy(*partition_by).parquet(self._folder(name), mode="overwrite")
         self._commit({name: clustered}, replaces)
@@ -131,7 +131,7 @@ class BatchLog:
     def read(
         self, names: Sequence[str] | None = None, partitions: Collection[int] | None = None
     ) -> DataFrame:
-        """The rows of the given batches, or of all. ``partitions`` lets the scan skip the others."""
+        """The rows of the given batches, or of all. Other ``partitions`` may be skipped."""
         clustered = self._versions.latest()[1]
         names = list(clustered) if names is None else names
         scans = []
@@ -148,7 +148,8 @@ class BatchLog:
 
     def through(self, name: str) -> DataFrame:
         """The rows of this batch and those before it, whether they have been combined or not."""
-        return self.read([batch for batch in self.batches() if batch.replace(_COMBINED, "") <= name])
+        names = [batch for batch in self.batches() if batch.replace(_COMBINED, "") <= name]
+        return self.read(names)
 
     def _scan(
         self, names: Sequence[str], extra: Mapping[str, str] | None = None, condition: str = "true"

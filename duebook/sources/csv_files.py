@@ -26,7 +26,7 @@ _ROWS_PER_FILE = 200_000
 def read_csv(
     spark: SparkSession, path: str, layout: Mapping[str, str], multiline: bool = True
 ) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header and line ending, binding columns by name.
+    """Read a CSV file, or a folder of files with one header and line ending. Columns bind by name.
 
     Columns outside the layout stay text. A malformed record or amount fails the read, while other
     values that do not fit their type become null.

@@ -29,10 +29,8 @@ class BankOutflowStream(MicroBatchJob):
 
     def process(self, batch: DataFrame, name: str) -> None:
         arrived = derive(batch, cleared_on="date(paid_at)").select(*_COUNTED)
-        shares = append_unseen(self._counted, name, arrived, "payment_id").select(
-            *_KEYS,
-            *named(payment_count="1L", paid_out="greatest(amount, 0)", refunded="-least(amount, 0)"),
-        )
+        own = named(payment_count="1", paid_out="greatest(amount, 0)", refunded="-least(amount, 0)")
+        shares = append_unseen(self._counted, name, arrived, "payment_id").select(*_KEYS, *own)
         sums = named(
             payment_count="sum(payment_count)",
             paid_out=total("paid_out"),

@@ -58,8 +58,9 @@ class DuplicateAlertStream(MicroBatchJob):
             .agg(*named(first_new=f"min(IF(abs(step) <= 1, {_ARRIVAL}, NULL))"))
         )
         periods = {period + step for period in _BY_PERIOD.partitions_of(new) for step in _STEPS}
-        exported, inserts = (log.read(partitions=periods) for log in (self._exported, self._inserts))
-        known = derive(exported.union(inserts), period=POSTING_PERIOD)
+        exported = self._exported.read(partitions=periods)
+        inserted = self._inserts.read(partitions=periods)
+        known = derive(exported.union(inserted), period=POSTING_PERIOD)
         related = reusable(join_lookup(known, charges, [*_CHARGE, "period"]))
         in_question = related.where(f"{_ARRIVAL} >= first_new")
         self._alerts.merge(name, _alerts(in_question, related))

@@ -19,7 +19,8 @@ def billing_documents(invoices: DataFrame) -> DataFrame:
     """One row per invoice or credit note that is not Voided, for figures that money is moved by.
 
     Rows of one account with the same number and amount are copies or stale versions of a document,
-    and the one that is paid furthest stands for it. Without a number, the vendor's reference serves.
+    and the one that is paid furthest stands for it. Without a number, the vendor's reference
+    serves.
     """
     most_current = "abs(amount_paid) DESC, amount_paid, po_number DESC"
     return top_per_group(invoices.where(NOT_VOIDED), _DOCUMENT, most_current, 1).drop("place")

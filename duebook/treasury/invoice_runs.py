@@ -1,8 +1,8 @@
 """Finding the run of consecutive open invoices that adds up to a payment.
 
 An account's bills are laid end to end along a line of money. A run then is a stretch of that line,
-and from a given ``start`` it is found by one lookup: does any bill end at the start plus the amount?
-So runs may have any length, and no payment is paired with all of its vendor's bills.
+and from a given ``start`` it is found by one lookup: does any bill end at the start plus the
+amount? So runs may have any length, and no payment is paired with all of its vendor's bills.
 """
 
 from functools import reduce
@@ -83,8 +83,9 @@ def _starts_after_settlements(pending: DataFrame, settled: DataFrame) -> DataFra
     The second finds a whole series of statements at once.
     """
     events = reusable(pending.unionByName(settled, allowMissingColumns=True))
+    order = "day", "payment_id", "bill_end"
     followed = (
-        OrderedGroups.of(events, Grouping.measure(events, *ACCOUNT), "day", "payment_id", "bill_end")
+        OrderedGroups.of(events, Grouping.measure(events, *ACCOUNT), *order)
         .with_running_sums(paid="IF(bill_end IS NULL, amount, 0)")
         .with_previous(last="IF(bill_end IS NULL, NULL, struct(bill_end, paid))")
         .where("bill_end IS NULL")

@@ -27,13 +27,14 @@ _BILL = ("vendor_num", "invoice_num")
 def match_lump_payments(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per lump-sum payment and invoice that it pays, or one with no invoice.
 
-    An invoice's balance goes to the best supported payment first, then to the earliest, so it can be
-    paid in instalments but never twice. What a payment has left is its ``unexplained_amount``.
+    An invoice's balance goes to the best supported payment first, then to the earliest, so it can
+    be paid in instalments but never twice. What a payment has left is its ``unexplained_amount``.
 
     ``evidence`` is judged after that. With nothing unexplained it is ``note_and_amount`` if the
-    quoted invoices end up settled in full, ``statement`` for a run that begins the account or follows
-    the last settlement, and ``amount`` for another run. Otherwise it is ``note`` for quoted invoices,
-    ``contested`` for a run of which other payments took a part, and ``none``. Needs parsed dates.
+    quoted invoices end up settled in full, ``statement`` for a run that begins the account or
+    follows the last settlement, and ``amount`` for another run. Otherwise it is ``note`` for quoted
+    invoices, ``contested`` for a run of which other payments took a part, and ``none``. Needs
+    parsed dates.
     """
     lumps = materialize(
         payments.where("invoice_num IS NULL AND amount > 0")
@@ -78,8 +79,9 @@ def _open_bills(invoices: DataFrame, lumps: DataFrame) -> DataFrame:
 def _allocate(claims: DataFrame) -> DataFrame:
     """The claims with what is ``applied`` to them, in as many rows as it took passes.
 
-    In a pass, each payment offers its ``amount`` to its bills in the order of their numbers, and each
-    bill takes offers up to its ``balance``. Money that was turned down is offered on in the next.
+    In a pass, each payment offers its ``amount`` to its bills in the order of their numbers, and
+    each bill takes offers up to its ``balance``. Money that was turned down is offered on in the
+    next.
     """
 
     def within(limit: str, own: str, through: str) -> str:
@@ -87,7 +89,8 @@ def _allocate(claims: DataFrame) -> DataFrame:
 
     passes = []
     while True:
-        by_payment, by_bill = Grouping.measure(claims, "payment_id"), Grouping.measure(claims, *_BILL)
+        by_payment = Grouping.measure(claims, "payment_id")
+        by_bill = Grouping.measure(claims, *_BILL)
         offers = (
             OrderedGroups.of(claims, by_payment, "invoice_num")
             .with_running_sums(claimed="balance")

@@ -24,16 +24,14 @@ def quoted_bills(lumps: DataFrame, bills: DataFrame) -> DataFrame:
     """
     phrases = materialize(_phrases(lumps, bills))
     lengths = phrases.groupBy("vendor_num").agg(*named(lengths="collect_set(length(alias))"))
-    endings = "transform(lengths, size -> right(reference_key, size))"
+    endings = "transform(lengths, size -> right(reference, size))"
+    is_telling = f"length(alias) >= {_TELLING_LENGTH} OR alias IN (reference, number)"
     offers = (
         join_lookup(bills, lengths, ["vendor_num"])
-        .transform(derive, reference_key=match_key("reference"), number_key=match_key("invoice_num"))
-        .transform(derive, alias=f"explode(array_union({endings}, array(number_key)))")
+        .transform(derive, reference=match_key("reference"), number=match_key("invoice_num"))
+        .transform(derive, alias=f"explode(array_union({endings}, array(number)))")
         .where("alias IS NOT NULL")
-        .transform(
-            derive,
-            is_telling=f"length(alias) >= {_TELLING_LENGTH} OR alias IN (reference_key, number_key)",
-        )
+        .transform(derive, is_telling=is_telling)
         .select("vendor_num", "alias", "day", *named(offer="struct(is_telling, bill, currency)"))
     )
     within = "other.first <= hit.first AND other.last >= hit.last AND other != hit"
@@ -76,7 +74,8 @@ def latest_offers(seekers: DataFrame, offers: DataFrame, keys: list[str]) -> Dat
 def _phrases(lumps: DataFrame, bills: DataFrame) -> DataFrame:
     """Each run of a note's words, from ``first`` to ``last``, that could be an ``alias`` of a bill.
 
-    A run may have one word more than the vendor's wordiest reference, for a hyphen typed as a space.
+    A run may have one word more than the vendor's wordiest reference, for a hyphen typed as a
+    space.
     """
     wordiest = bills.groupBy("vendor_num").agg(
         *named(most_words=f"max(size(split(coalesce(reference, ''), {_SEPARATORS})))")

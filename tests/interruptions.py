@@ -23,7 +23,7 @@ def stop_at_call(owner, name, number):
 
 
 def spoil_files(folder, unless):
-    """Blank out the rows of the Parquet files in which none passes a test, and count those files."""
+    """Blank out the rows of the Parquet files in which none passes a test, and count them."""
     files = [
         file
         for file in folder.rglob("*.parquet")

@@ -39,7 +39,8 @@ def test_copies_and_stale_versions_change_no_credit(spark):
 
 def test_a_copied_invoice_uses_up_its_order_once(spark):
     bill = {"invoice_num": "A", "vendor_num": "V", "po_number": " P1"}
-    rows = invoices(spark, bill, bill, bill | {"currency": "EUR"}, {"vendor_num": "V", "po_number": "P2"})
+    in_full = {"vendor_num": "V", "po_number": "P2"}
+    rows = invoices(spark, bill, bill, bill | {"currency": "EUR"}, in_full)
     order = {"vendor_num": "V", "currency": "USD", "order_date": "2025-01-01"}
     limits = {"P1": 150, "P2": 100, "P3": 7, "P4": None}
     orders = [order | {"po_number": number, "order_amount": limits[number]} for number in limits]
@@ -68,8 +69,8 @@ def test_accruals_reach_back_to_the_first_month_end(spark):
 def test_history_undoes_later_payments_and_rolls_forward(spark):
     april = {"posting_date": "2025-04-30", "due_date": "2025-04-30", "company_code": None}
     paid_in_june = april | PAID | {"payment_date": "2025-06-01"}
-    paid_at_month_end = april | PAID | {"payment_date": "2025-05-31"}
-    rows = enrich_rows(invoices(spark, paid_in_june, paid_at_month_end, april | {"amount_paid": 40}))
+    paid_in_may = april | PAID | {"payment_date": "2025-05-31"}
+    rows = enrich_rows(invoices(spark, paid_in_june, paid_in_may, april | {"amount_paid": 40}))
     assert sorted(values(balances.month_end_aging_history(rows))) == [
         (date(2025, 4, 30), "Current", 3, 260),
         (date(2025, 5, 31), "31-60 Days", 2, 160),

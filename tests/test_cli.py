@@ -40,7 +40,7 @@ def test_csv_commands(spark, tmp_path, run):
     stored = read_enriched_csv(spark, str(target))
     assert values(stored, "days_past_due", "outstanding_amount_usd") == [(12, 125)]
     assert run("analyse", target, tmp_path / "reports").count() == 8
-    assert run("sql", target, "SELECT max(days_past_due) FROM ap_data", "--enriched").first()[0] == 12
+    assert values(run("sql", target, "SELECT days_past_due FROM ap_data", "--enriched")) == [(12,)]
     assert run("compare", source, source, tmp_path / "comparison").isEmpty()
     write_parquet(tmp_path / "paid.parquet", PAYMENT, [payment(1, 30)])
     statements = run("statements", source, tmp_path / "paid.parquet", tmp_path / "statements")

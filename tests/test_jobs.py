@@ -97,11 +97,11 @@ def test_the_jobs_store_all_their_findings_until_they_are_mended(spark, tmp_path
 
 def test_questions_are_answered_from_stored_rows_alone(spark, tmp_path, caplog, capsys):
     twice = invoices(spark, *[{"invoice_num": "A", "vendor_num": "V"}] * 2)
-    csv_folder, closes = str(tmp_path / "enriched"), str(tmp_path / "closes")
-    write_csv(enrich_invoices(twice), csv_folder)
+    export, closes = str(tmp_path / "enriched"), str(tmp_path / "closes")
+    write_csv(enrich_invoices(twice), export)
     month_end.run_month_end(twice, closes, [JULY], max_stages=1)
     question = "SELECT count_if(duplicate_risk_flag), max(days_past_due) FROM ap_data"
-    answers = ask_stored(spark, csv_folder, question).union(ask_stored(spark, closes, question, JULY))
+    answers = ask_stored(spark, export, question).union(ask_stored(spark, closes, question, JULY))
     assert values(answers) == [(1, None), (1, 11)]
     answers.explain()
     assert "Window" not in capsys.readouterr().out and "'A' (2)" in caplog.text
@@ -135,10 +135,11 @@ def test_two_exports_are_compared_by_number(spark, tmp_path):
 
 def test_a_statement_lists_a_day_s_invoices_before_its_payments(spark, tmp_path):
     bill = {"vendor_num": "V", "invoice_num": "B", "posting_date": str(JUNE)}
-    rows = [bill, bill, bill | {"invoice_num": "A", "invoice_amount": -20}, bill | {"currency": None}]
+    credit_note = bill | {"invoice_num": "A", "invoice_amount": -20}
+    billed = parse_dates(invoices(spark, bill, bill, credit_note, bill | {"currency": None}))
     paid = payment(1, 90, "2025-06-30 23:59", invoice_num="A")
     cleared = payments(spark, paid, paid, payment(2, 5, "2025-07-01"))
-    lines = write_vendor_statements(parse_dates(invoices(spark, *rows)), cleared, JUNE, str(tmp_path))
+    lines = write_vendor_statements(billed, cleared, JUNE, str(tmp_path))
     assert sorted(values(lines, "line_no", "entry_type", "invoice_num", "amount", "balance")) == [
         (1, "invoice", "A", -20, -20),
         (2, "invoice", "B", 100, 80),

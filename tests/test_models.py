@@ -173,13 +173,13 @@ def test_the_forecast_learns_the_week_from_all_history(spark):
     tuesdays_long_ago = [monday - timedelta(weeks=n, days=-1) for n in range(60, 70)]
     rows = [{"posting_date": str(day)} for day in mondays + tuesdays_long_ago]
     forecast = forecast_invoice_volume(prepared(spark, *rows), monday, days=3)
-    expects_any = [count > 0 for count in values(forecast.orderBy("forecast_date"), "forecast_invoices")]
-    assert expects_any == [True, True, False]
+    counts = values(forecast.orderBy("forecast_date"), "forecast_invoices")
+    assert [count > 0 for count in counts] == [True, True, False]
 
 
 def test_an_unusual_mix_of_usual_values_scores_highest(spark):
-    rent = {"vendor_num": "V", "expense_type": "Rent", "invoice_amount": 10_000, "cost_center": "K550"}
-    freight = rent | {"expense_type": "Freight", "invoice_amount": 100}
+    freight = {"vendor_num": "V", "expense_type": "Freight", "cost_center": "K550"}
+    rent = freight | {"expense_type": "Rent", "invoice_amount": 10_000}
     planted = freight | {"invoice_amount": 10_000}, rent | {"cost_center": "K630"}
     scored = score_anomalies(prepared(spark, *planted, *[rent, freight] * 30))
     top = values(scored.where("anomaly_score > 1"), "invoice_num", "main_reason")

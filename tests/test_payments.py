@@ -167,7 +167,8 @@ def test_every_lump_sum_is_accounted_for_and_no_invoice_is_settled_twice(spark,
     assert set(matched.payment_id) == set(values(lumps, "payment_id"))
     rows, bill = ledger.invoices.dropna(subset=AMOUNTS).toPandas(), ["vendor_num", "invoice_num"]
     owed = rows.assign(owed=rows.invoice_amount - rows.amount_paid).groupby(bill).owed.max()
-    assert all(paid <= owed[key] for key, paid in matched.groupby(bill).applied_amount.sum().items())
+    applied = matched.groupby(bill).applied_amount.sum()
+    assert all(paid <= owed[key] for key, paid in applied.items())
     per_payment = matched.groupby("payment_id")
     explained = per_payment.applied_amount.sum() + per_payment.unexplained_amount.first()
     assert (explained == per_payment.payment_amount.first()).all()

@@ -161,7 +161,8 @@ def test_upserts_hold_while_batches_are_combined_folded_and_retired(spark, tmp_p
     monkeypatch.setattr(BatchLog, "COMBINE_EVERY", 2)
     table = UpsertTable(spark, str(tmp_path), VERSIONED, "key", ["version"])
     table.load(frame(spark, VERSIONED, [(key, None) for key in ("a", "a", "kept", "kept", None)]))
-    for label, row in enumerate([("a", 5), ("b", 1), ("b", 2), ("c", 1), ("a", 4), ("c", 3), ("b", 0)]):
+    merges = [("a", 5), ("b", 1), ("b", 2), ("c", 1), ("a", 4), ("c", 3), ("b", 0)]
+    for label, row in enumerate(merges):
         table.merge(str(label), frame(spark, VERSIONED, [row]))
     table.merge("0", frame(spark, VERSIONED, [("replayed", 9)]))
     expected = [("a", 5), ("b", 2), ("c", 3), ("kept", None), ("kept", None), (None, None)]

@@ -185,7 +185,7 @@ def test_claims_stay_listed_once_their_batches_are_combined(spark, tmp_path, mon
 
 def test_one_insert_reads_only_the_periods_around_it(spark, tmp_path):
     job = DuplicateAlertStream(spark, str(tmp_path))
-    monthly = [{"vendor_num": "V", "posting_date": f"2025-{month:02d}-20"} for month in range(1, 13)]
+    monthly = [{"vendor_num": "V", "posting_date": f"2025-{n:02d}-20"} for n in range(1, 13)]
     job.load(invoices(spark, *monthly))
     assert spoil_files(tmp_path, unless=lambda row: 3 <= row["posting_date"].month <= 9) == 5
     job.process(changes(spark, change(1, "new", "2025-07-01", "I")), "1")
