@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from duebook.duckdb_sql import equivalent_sql
 from duebook.llm import queries
+from duebook.llm.__main__ import main
 from duebook.llm.corpus import read_table
 from duebook.llm.fingerprints import Fingerprinter
 from tests.comparison import assert_same_rows
@@ -51,6 +52,13 @@ def test_mixing_scanning_and_fingerprinting_run_no_python(spark, folder, capsys)
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("audit", ["page_texts", "url_verdicts"])
+def test_the_command_line_writes_a_row_per_page(spark, folder, tmp_path, audit):
+    main([audit, folder, output := str(tmp_path / "result")])
+    written, pages = spark.read.parquet(output), read_table(spark, folder, "pages")
+    assert_same_rows(written.select("page_id").collect(), pages.select("page_id").collect())
+
+
 def run_pipeline(spark, folder, texts, labels, items):
     rows = [(doc_id, text, None) for doc_id, text in texts]
     docs = with_clashing_columns(table(spark, "doc_id text source", rows))
