@@ -4,8 +4,8 @@ The normalised items go into one generalised suffix automaton. Documents are str
 which gives at every word the longest passage of any item that ends there. A passage is a leak if it
 is long, or if it covers enough of its item.
 
-The automaton is broadcast and the corpus is never shuffled. Its size is bounded: a larger benchmark
-is split into shards, and the corpus passes through one after the other.
+The automaton is broadcast, so a scan shuffles nothing. Its size is bounded: a larger benchmark is
+split into shards, and the corpus is read once for each.
 """
 
 import math
@@ -13,6 +13,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -21,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.expressions import derive, named
-from duebook.llm.corpus import unwrap, wrap
+from duebook.llm.corpus import ROW_KEY, attach, unwrap, wrap
 from duebook.llm.suffix_automaton import SuffixAutomaton
 from duebook.llm.words import Words, alphabet, merge_spans, ngram_hashes, text_chunks
-from duebook.sources.scratch import WorkingTable
+from duebook.sources.scratch import materialize
 
 # Words are runs of digits, letters and anything beyond ASCII, with A-Z lower-cased.
 _SEPARATORS = bytes(set(range(0x80)) - set((string.ascii_letters + string.digits).encode()))
@@ -82,10 +83,12 @@ def find_leaks(
     of A-Z, ASCII punctuation and white space are ignored.
 
     A null text has no words, and an item without words leaks nowhere. An item without an id is
-    found but not named. Every row is judged on its own.
+    found but not named. Every row is judged on its own, however long it is, so copies fare alike.
+    If either table is empty there are no leaks. Other columns are ignored.
     """
-    return _with_leaks(docs.select("doc_id", "text"), "text", benchmark, limits).select(
-        "doc_id", "leaks.n_words", *named(n_hit=_WORDS_HIT), "leaks.spans", "leaks.item_ids"
+    judged = _with_leaks(docs.select("doc_id", "text"), benchmark, limits)
+    return derive(judged, n_hit=_WORDS_HIT).select(
+        "document.doc_id", "leaks.n_words", "n_hit", "leaks.spans", "leaks.item_ids"
     )
 
 
@@ -98,35 +101,49 @@ def remove_leaks(
     """The rows, with a line break in place of each span that ``find_leaks`` reports.
 
     A document goes altogether if more than ``max_share`` of its words are hit. Those without a
-    leak, null and empty texts included, are unchanged.
+    leak, null and empty texts included, are unchanged, and all other columns pass through.
     """
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_without, texts.to_pylist(), spans.to_pylist()), pa.string())
 
-    judged = _with_leaks(wrap(docs), "document.text", benchmark, limits)
+    judged = _with_leaks(docs, benchmark, limits)
     kept = judged.where(f"{_WORDS_HIT} <= {max_share} * leaks.n_words")
     leaking = F.expr("IF(size(leaks.spans) > 0, document.text, NULL)")
     return unwrap(kept, F.coalesce(cut(leaking, "leaks.spans"), "document.text"))
 
 
-def _with_leaks(rows: DataFrame, text: str, benchmark: DataFrame, limits: LeakLimits) -> DataFrame:
-    items = benchmark.select(*named(item_id="string(item_id)"), "text").distinct()
-    items = items.where("text != ''")
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, limits: LeakLimits) -> DataFrame:
+    """Each row as ``document``, with its ``leaks``.
+
+    Every shard but the last stores only what it finds, so no task needs two automata at once.
+    """
+    rows = wrap(docs, row_key=ROW_KEY)
+    *earlier, last = _shards(benchmark, limits)
+    scanned = derive(rows, leaks=f"CAST(NULL AS {_LEAKS_SCHEMA})")
+    if earlier:
+        finds = (scanned.select("row_key", _scan(items, limits)) for items in earlier)
+        stored = (materialize(found.where("size(leaks.spans) > 0").distinct()) for found in finds)
+        together = (
+            "struct(0L AS n_words, flatten(collect_list(leaks.spans)) AS spans,"
+            " flatten(collect_list(leaks.item_ids)) AS item_ids)"
+        )
+        known = reduce(DataFrame.union, stored).groupBy("row_key").agg(*named(leaks=together))
+        entries = "sum(size(leaks.spans) + size(leaks.item_ids))"
+        scanned = attach(rows, materialize(known), ["row_key"], "left", entries)
+    return scanned.select("document", _scan(last, limits))
+
+
+def _shards(benchmark: DataFrame, limits: LeakLimits) -> list[DataFrame]:
+    items = benchmark.where("text != ''").selectExpr("string(item_id) item_id", "text").distinct()
     size = items.selectExpr("sum(octet_length(concat_ws('', item_id, text)))").first()[0] or 1
-    shards = math.ceil(size / limits.shard_bytes)
-    rows, so_far = derive(rows, leaks=f"CAST(NULL AS {_LEAKS_SCHEMA})"), WorkingTable()
-    for shard in range(shards):
-        # Storing the rows between shards means that no task needs two automata at once.
-        rows = so_far.replace(rows) if shard else rows
-        own_items = items.where(f"pmod(xxhash64(item_id, text), {shards}) = {shard}")
-        rows = rows.withColumn("leaks", _scan(own_items, text, limits))
-    return rows
-
-
-def _scan(items: DataFrame, text: str, limits: LeakLimits) -> Column:
-    """The column ``leaks``, with those of further items added."""
+    count = math.ceil(size / limits.shard_bytes)
+    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {n}") for n in range(count)]
+
+
+def _scan(items: DataFrame, limits: LeakLimits) -> Column:
+    """The column ``leaks``, with those of one more shard of items added."""
     shared = items.sparkSession.sparkContext.broadcast(_LeakFinder(items.collect(), limits))
 
     @F.arrow_udf(_LEAKS_SCHEMA)
@@ -135,7 +152,7 @@ def _scan(items: DataFrame, text: str, limits: LeakLimits) -> Column:
         return pa.array(map(_combine, found, known.to_pylist()), _LEAKS)
 
     # This keeps the optimiser from copying the scan into a filter on its result.
-    return add_leaks.asNondeterministic()(text, "leaks")
+    return add_leaks.asNondeterministic()("document.text", "leaks").alias("leaks")
 
 
 def _combine(found: tuple[int, list, set], known: dict | None) -> tuple[int, list, list]:
