@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.expressions import named
+from duebook.functions.expressions import derive, named
 from duebook.llm.corpus import attach
 from duebook.llm.words import (
     AS_WRITTEN,
@@ -58,13 +58,13 @@ def remove_repeated_passages(
     Words are split at ASCII white space and compared unchanged, always against the input.
     ``bucket_bytes`` is about how much packed text a task sorts at once; it changes no result.
 
-    A null text is empty. A passage that repeats only within one id stays, so copies of a row get
-    the same result. A row without an id neither loses words nor makes others lose any.
+    A null text is empty, and a long one is processed whole. A passage that repeats only within one
+    id stays, so copies of a row get the same result. A row without an id neither loses words nor
+    makes others lose any. An empty corpus gives no rows, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = _with_variants(docs)
-    identified = texts.where("doc_id IS NOT NULL")
+    texts, identified = _with_variants(docs)
     partitioner = _Partitioner.measure(identified, window, bucket_bytes)
     repeats = materialize(
         identified.mapInArrow(partitioner.parcels, "bucket long, places binary, strings binary")
@@ -80,13 +80,16 @@ def remove_repeated_passages(
     )
 
 
-def _with_variants(docs: DataFrame) -> DataFrame:
-    texts = docs.select(*named(doc_id="bigint(doc_id)"), "text")
+def _with_variants(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``doc_id``, ``variant`` and ``text`` of all rows, and of the distinct ones with an id."""
+    texts = docs.select(*named(doc_id="bigint(doc_id)", variant="0L"), "text")
     shared_ids = materialize(texts.groupBy("doc_id").count().where("count > 1"))
-    variant = "IF(count IS NULL, 0, xxhash64(text))"
-    return attach(texts, shared_ids, ["doc_id"], "left").select(
-        "doc_id", *named(variant=variant), "text"
-    )
+    if shared_ids.isEmpty():
+        return texts, texts.where("doc_id IS NOT NULL")
+    counted = attach(texts, shared_ids, ["doc_id"], "left")
+    texts = derive(counted, variant="IF(count IS NULL, 0, xxhash64(text))").drop("count")
+    distinct = texts.where("variant = 0").union(texts.where("variant != 0").distinct())
+    return texts, distinct.where("doc_id IS NOT NULL")
 
 
 @dataclass(frozen=True)
