@@ -40,8 +40,9 @@ def unwrap(rows: DataFrame, text: Column | None = None) -> DataFrame:
         rows = rows.select("document", text.alias("text"))
         fields = rows.schema["document"].dataType
         if "n_chars" in fields.names:
-            length = F.expr("IF(text <=> document.text, document.n_chars, length(text))")
-            document = document.withField("n_chars", length.cast(fields["n_chars"].dataType))
+            length = F.length("text").cast(fields["n_chars"].dataType)
+            unchanged = F.when(F.expr("text <=> document.text"), document["n_chars"])
+            document = document.withField("n_chars", unchanged.otherwise(length))
         document = document.withField("text", F.col("text"))
     return rows.select(document.alias("document")).select("document.*")
 

@@ -41,7 +41,11 @@ class Fingerprinter:
             raise ValueError("A fingerprint needs at least 64 bits, and a shingle one word.")
 
     def fingerprints(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the ``fingerprint`` of its whole text, for every row on its own."""
+        """``doc_id`` and the ``fingerprint`` of its whole text, for every row on its own.
+
+        So repeated rows and rows without an id get one too. Null and empty texts share theirs.
+        Other columns are ignored, and an empty corpus gives no rows.
+        """
         return docs.select("doc_id", *named(fingerprint=self.fingerprint("text")))
 
     def fingerprint(self, text: str) -> str:

@@ -117,7 +117,8 @@ class LanguageModel:
         ``switch_penalty`` is the log-likelihood that a change of language must gain.
 
         A text that is null or has no letter is ``und``, with score 0 and no spans. A script that no
-        language is written in rules none out.
+        language is written in rules none out. Repeated rows and rows without an id are labelled
+        like any other, other columns are ignored, and an empty corpus gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         chunk_bytes = _DECODING_BUDGET // max(len(self.languages), 4)

@@ -35,7 +35,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A null ``html`` gives an empty text. A page that has no host in its ``url``, or is alone on its
     host, is judged by its markup only. Copies of a page do not count as its template, and repeated
-    rows get the same result.
+    rows get the same result. Pages with one path are ordered by their hashes, and of two equally
+    near neighbours the earlier is taken. Pages count in full, however long. An empty table gives no
+    rows, and other columns are ignored.
     """
     keyed = pages.select("page_id", "url", "html", *named(page_key=_PAGE_KEY))
     deletions = materialize(_template_lines(keyed))

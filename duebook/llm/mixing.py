@@ -56,7 +56,8 @@ class Mixture:
 
     A null source is a source like any other, and a null text has size 0. Copies of a row all count
     and share one fate. A source misses its target by at most half of its boundary document, with
-    that row's copies. Results depend on the seed but not on partitioning.
+    that row's copies. At exactly half it is taken. Results depend on the seed but not on
+    partitioning, nor on other columns. An id may be null, and an empty corpus gives an empty mix.
 
     Attributes:
         sizes: Per row, its ``doc_id``, ``source_key``, ``size`` and ``hash``.

@@ -80,7 +80,8 @@ def near_duplicate_components(docs: DataFrame, banding: Banding = DEFAULT_BANDIN
 
     A text that is null or has no words is linked with nothing. Nor is a row without an id, which
     is kept and has no component. Copies of a row get the same result; different texts with one id
-    are judged separately.
+    are judged separately. Texts count in full, however long. An empty corpus gives no rows, and
+    other columns are ignored.
     """
     return _label_rows(docs, banding).drop("row_key")
 

@@ -93,12 +93,13 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of being good, for every row.
 
-        Only the text counts, all of it. A null text scores like an empty one.
+        Only the text counts, all of it, so repeated rows and rows without an id score like any
+        other. A null text scores like an empty one, and an empty corpus gives no rows.
         """
         return docs.select("doc_id", self._probability(docs.sparkSession).alias("score"))
 
     def keep_good(self, docs: DataFrame, threshold: float = KEEP_FROM) -> DataFrame:
-        """The rows, unchanged, that score at least ``threshold``."""
+        """The rows, with all their columns, that score at least ``threshold``."""
         return docs.where(self._probability(docs.sparkSession) >= threshold)
 
     @classmethod

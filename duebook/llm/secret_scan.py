@@ -84,11 +84,12 @@ class SecretScanner:
         A span has a ``kind``, and a ``start`` and an exclusive ``end`` in code points. They are
         ordered by start and then as in ``KNOWN_FORMATS``, and those of different kinds may overlap.
         A ``random`` span is reported unless a known format covers it. A null text has none.
+        Texts are scanned in full, other columns are ignored, and an empty corpus gives no rows.
         """
         return self._with_spans(docs.select("doc_id", "text")).drop("text")
 
     def redact(self, docs: DataFrame, replacement: str = REDACTED) -> DataFrame:
-        """Every row, with its secrets replaced. A text without any, or a null one, is unchanged."""
+        """Every row and column, with the secrets replaced. Other texts, and null, are unchanged."""
         scanned = self._with_spans(wrap(docs, text="text"))
         return unwrap(scanned, F.expr(replace_spans("text", "spans", replacement)))
 

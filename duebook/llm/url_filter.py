@@ -97,7 +97,8 @@ def judge_urls(
 
     Of the rules that fit, the longest decides, and of equally long ones a block. Where none fits,
     ``rule`` is null and the vocabulary decides. A URL that is null or has no ``://`` has an empty
-    host and path; a null one is allowed. Every row is judged on its own.
+    host and path; a null one is allowed. Every row is judged on its own and by its whole URL, so
+    copies fare alike. Other columns are ignored, and an empty table gives no rows.
     """
     return _judge(pages.select("page_id", "url"), rules, vocabulary).select(
         "page_id",
