@@ -3,7 +3,8 @@
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 The corpus folder holds ``documents``, ``labels`` and ``benchmark`` as ``<table>.parquet``. Every
-stage takes the documents that the one before it kept and returns documents with the same columns.
+stage takes the documents that the one before it kept and returns documents with the same columns,
+whatever they are called. Texts count in full, and an empty table passes through as an empty one.
 """
 
 import argparse
@@ -18,27 +19,39 @@ from duebook.sources.scratch import WorkingTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null texts are judged like empty ones, and copies alike. Without labels everything stays.
+    """
     return recipe.fit_quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: the one with the least id.
+
+    A repeated row stays once. Other rows without words, or without an id, all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out benchmark passages, and drop the documents that consist mostly of them."""
+    """Cut out benchmark passages, and drop the documents that consist mostly of them.
+
+    Each row is judged on its own. Null and empty texts stay, as does all if the benchmark is empty.
+    """
     return remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder."""
+    """Replace credentials by a placeholder. Every row stays, and a null text stays null."""
     return recipe.fit_secret_scanner(docs).redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents, so that each source reaches its target share."""
+    """Repeat or leave out documents, so that each source reaches its target share.
+
+    A null source is one more source, and a null text has size 0. Copies of a row share one fate.
+    """
     return recipe.plan_mixture(docs).draw(docs, recipe.MIX_BUDGET)
 
 
