@@ -8,7 +8,7 @@ The n-grams are of words and of word shapes. Shapes let the model recognise shou
 keyword lists and stuttering in words that it has never seen. Scoring shuffles nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -72,23 +72,24 @@ class QualityModel:
     ) -> Self:
         """Learn from the documents whose ``quality`` in ``labels`` is 1 (good) or 0 (bad).
 
-        The model is fitted on a sample, drawn by the hash of the id, of at most ``max_rows``
+        One task fits the model on a sample, drawn by the hash of the id, of at most ``max_rows``
         documents with at most ``max_indicators`` distinct n-grams between them, at four bytes
         each. ``cost`` weighs the hinge loss against the size of the weights.
 
         A repeated label counts once. Labels that are null, contradict each other or name no
         document are ignored. Without any label every text scores 0.5.
         """
-        features, good = _training_sample(docs, labels, max_rows, max_indicators)
-        folds = np.arange(len(good)) % _CALIBRATION_FOLDS
-        margins = np.zeros(len(good))
-        for fold in range(_CALIBRATION_FOLDS):
-            seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-            machine = cls._fit_margins([features[row] for row in seen], good[seen], cost)
-            margins[unseen] = [machine._margin(features[row]) for row in unseen]
-        slope, intercept = _fit_sigmoid(margins, good)
-        machine = cls._fit_margins(features, good, cost)
-        return cls(machine.ratios, slope * machine.weights, slope * machine.bias + intercept)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = cls._fit_calibrated(*_in_sample_order(batches), cost)
+            parameters = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes()}
+            yield pa.RecordBatch.from_pylist([parameters | {"bias": model.bias}])
+
+        with scratch_scope():
+            sample = _training_sample(docs, labels, max_rows, max_indicators).coalesce(1)
+            fitted = sample.mapInArrow(train, "ratios binary, weights binary, bias double")
+            *vectors, bias = fitted.first()
+        return cls(*(np.frombuffer(vector, np.float32) for vector in vectors), bias)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of being good, for every row.
@@ -102,11 +103,26 @@ class QualityModel:
         """The rows, with all their columns, that score at least ``threshold``."""
         return docs.where(self._probability(docs.sparkSession) >= threshold)
 
+    @classmethod
+    def _fit_calibrated(cls, features: Sequence[np.ndarray], good: np.ndarray, cost: float) -> Self:
+        folds = np.arange(len(good)) % _CALIBRATION_FOLDS
+        margins = np.zeros(len(good))
+        for fold in range(_CALIBRATION_FOLDS):
+            seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
+            machine = cls._fit_margins([features[row] for row in seen], good[seen], cost)
+            margins[unseen] = [machine._margin(features[row]) for row in unseen]
+        slope, intercept = _fit_sigmoid(margins, good)
+        machine = cls._fit_margins(features, good, cost)
+        return cls(machine.ratios, slope * machine.weights, slope * machine.bias + intercept)
+
     @classmethod
     def _fit_margins(cls, features: Sequence[np.ndarray], good: np.ndarray, cost: float) -> Self:
         ratios = log_count_ratios(features, good)
-        values = [_unit_length(ratios[row]) for row in features]
-        weights, bias = dual_coordinate_descent(features, values, np.where(good, 1.0, -1.0), cost)
+
+        def values_of(row: int) -> np.ndarray:
+            return _unit_length(ratios.take(features[row]))
+
+        weights, bias = dual_coordinate_descent(features, values_of, np.where(good, 1, -1), cost)
         return cls(ratios, weights, bias)
 
     def _margin(self, features: np.ndarray) -> float:
@@ -138,7 +154,10 @@ def log_count_ratios(features: Sequence[np.ndarray], good: np.ndarray) -> np.nda
 
 
 def dual_coordinate_descent(
-    features: Sequence[np.ndarray], values: Sequence[np.ndarray], signs: np.ndarray, cost: float
+    features: Sequence[np.ndarray],
+    values_of: Callable[[int], np.ndarray],
+    signs: np.ndarray,
+    cost: float,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the L2-regularised hinge loss over sparse rows.
 
@@ -146,18 +165,17 @@ def dual_coordinate_descent(
     """
     weights, bias = np.zeros(_FEATURES, np.float32), 0.0
     duals = [0.0] * len(signs)
-    curvatures = [float(row @ row) + 1 for row in values]
     shuffler = np.random.default_rng(0)
 
     def improves(rows: np.ndarray) -> bool:
         nonlocal bias
         violation = 0.0
         for row in shuffler.permutation(rows).tolist():
-            sign = float(signs[row])
-            gradient = sign * (float(weights.take(features[row]) @ values[row]) + bias) - 1
-            dual = min(max(duals[row] - gradient / curvatures[row], 0.0), cost)
+            sign, values = float(signs[row]), values_of(row)
+            gradient = sign * (float(weights.take(features[row]) @ values) + bias) - 1
+            dual = min(max(duals[row] - gradient / (float(values @ values) + 1), 0.0), cost)
             if step := sign * (dual - duals[row]):
-                weights[features[row]] += step * values[row]
+                weights[features[row]] += step * values
                 bias += step
                 duals[row] = dual
                 violation = max(violation, abs(gradient))
@@ -172,11 +190,10 @@ def dual_coordinate_descent(
     return weights, bias
 
 
-@scratch_scope()
 def _training_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_indicators: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The features of each sampled document, and whether it is good."""
+) -> DataFrame:
+    """Each sampled document's random ``rank``, whether it is ``good``, and its ``features``."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in row_chunks(batches):
@@ -199,10 +216,18 @@ def _training_sample(
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_indicators, side="right")
     if fitting < len(sizes):
         sample = sample.where(F.col("rank") < sizes["rank"][fitting].as_py())
-    table = sample.toArrow()
-    order = np.argsort(table["rank"].to_numpy())
-    features = [row.values.to_numpy() for row in table["features"]]
-    return [features[row] for row in order], table["good"].to_numpy()[order]
+    return sample
+
+
+def _in_sample_order(batches: Iterable[pa.RecordBatch]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The features and the labels by rank, so that the model does not depend on partitioning."""
+    rows = [
+        (rank.as_py(), features.values.to_numpy(), good.as_py())
+        for batch in batches
+        for rank, good, features in zip(*batch.columns, strict=True)
+    ]
+    rows.sort(key=lambda row: row[0])
+    return [features for _, features, _ in rows], np.array([good for *_, good in rows], bool)
 
 
 def _indicators(texts: Sequence[bytes]) -> list[np.ndarray]:

@@ -39,7 +39,8 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     def objective(weight, bias):
         return (weight**2 + bias**2) / 2 + np.maximum(1 - signs * (weight * points + bias), 0).sum()
 
-    weights, bias = dual_coordinate_descent([np.array([0])] * 40, points[:, None], signs, cost=1)
+    features = [np.array([0])] * 40
+    weights, bias = dual_coordinate_descent(features, lambda row: points[[row]], signs, cost=1)
     grid = np.linspace(-3, 3, 121)
     assert objective(weights[0], bias) < 1.02 * min(objective(w, b) for w in grid for b in grid)
 
@@ -74,5 +75,5 @@ def test_without_a_usable_label_every_text_scores_a_half(spark):
 def test_the_training_sample_keeps_both_its_bounds(spark, max_rows, max_indicators, size):
     docs = documents(spark, [(n, "ka") for n in range(20)] * 2)
     labels = table(spark, "doc_id quality", [(n, 1) for n in range(20)] * 2)
-    features, _ = quality._training_sample(docs, labels, max_rows, max_indicators)
-    assert [len(row) for row in features] == [2] * size
+    sample = quality._training_sample(docs, labels, max_rows, max_indicators)
+    assert [len(row.features) for row in sample.collect()] == [2] * size
