@@ -33,16 +33,16 @@ _NORMALISED = alphabet(_SEPARATORS, lower_case=True)
 
 _SCREEN_BITS = 22
 
+# ``cleaned`` is the text without its leaks, or null if it has none.
 _LEAKS = pa.struct(
     {
         "n_words": pa.int64(),
         "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "item_ids": pa.list_(pa.string()),
+        "cleaned": pa.string(),
     }
 )
-_LEAKS_SCHEMA = (
-    "struct<n_words: long, spans: array<struct<start: long, end: long>>, item_ids: array<string>>"
-)
+_FINDS = "spans: array<struct<start: long, end: long>>, item_ids: array<string>"
 _WORDS_HIT = "aggregate(leaks.spans, 0L, (sum, span) -> sum + span.end - span.start)"
 
 
@@ -103,15 +103,9 @@ def remove_leaks(
     A document goes altogether if more than ``max_share`` of its words are hit. Those without a
     leak, null and empty texts included, are unchanged, and all other columns pass through.
     """
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_without, texts.to_pylist(), spans.to_pylist()), pa.string())
-
     judged = _with_leaks(docs, benchmark, limits)
     kept = judged.where(f"{_WORDS_HIT} <= {max_share} * leaks.n_words")
-    leaking = F.expr("IF(size(leaks.spans) > 0, document.text, NULL)")
-    return unwrap(kept, F.coalesce(cut(leaking, "leaks.spans"), "document.text"))
+    return unwrap(kept, F.coalesce("leaks.cleaned", "document.text"))
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, limits: LeakLimits) -> DataFrame:
@@ -121,16 +115,17 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, limits: LeakLimits) -> Da
     """
     rows = wrap(docs, row_key=ROW_KEY)
     *earlier, last = _shards(benchmark, limits)
-    scanned = derive(rows, leaks=f"CAST(NULL AS {_LEAKS_SCHEMA})")
+    scanned = derive(rows, known=f"CAST(NULL AS struct<{_FINDS}>)")
     if earlier:
-        finds = (scanned.select("row_key", _scan(items, limits)) for items in earlier)
-        stored = (materialize(found.where("size(leaks.spans) > 0").distinct()) for found in finds)
+        scans = (scanned.select("row_key", _scan(items, limits)) for items in earlier)
+        finds = (scan.select("row_key", "leaks.spans", "leaks.item_ids") for scan in scans)
+        stored = (materialize(found.where("size(spans) > 0").distinct()) for found in finds)
         together = (
-            "struct(0L AS n_words, flatten(collect_list(leaks.spans)) AS spans,"
-            " flatten(collect_list(leaks.item_ids)) AS item_ids)"
+            "struct(flatten(collect_list(spans)) AS spans,"
+            " flatten(collect_list(item_ids)) AS item_ids)"
         )
-        known = reduce(DataFrame.union, stored).groupBy("row_key").agg(*named(leaks=together))
-        entries = "sum(size(leaks.spans) + size(leaks.item_ids))"
+        known = reduce(DataFrame.union, stored).groupBy("row_key").agg(*named(known=together))
+        entries = "sum(size(known.spans) + size(known.item_ids))"
         scanned = attach(rows, materialize(known), ["row_key"], "left", entries)
     return scanned.select("document", _scan(last, limits))
 
@@ -143,24 +138,27 @@ def _shards(benchmark: DataFrame, limits: LeakLimits) -> list[DataFrame]:
 
 
 def _scan(items: DataFrame, limits: LeakLimits) -> Column:
-    """The column ``leaks``, with those of one more shard of items added."""
+    """The column ``leaks``: those of these items, together with those already ``known``."""
     shared = items.sparkSession.sparkContext.broadcast(_LeakFinder(items.collect(), limits))
 
-    @F.arrow_udf(_LEAKS_SCHEMA)
+    @F.arrow_udf(f"struct<n_words: long, {_FINDS}, cleaned: string>")
     def add_leaks(texts: pa.Array, known: pa.Array) -> pa.Array:
-        found = (leaks for _, chunk in text_chunks(texts) for leaks in shared.value.scan(chunk))
-        return pa.array(map(_combine, found, known.to_pylist()), _LEAKS)
+        leaks = []
+        for rows, chunk in text_chunks(texts):
+            leaks += map(_combine, chunk, shared.value.scan(chunk), known[rows].to_pylist())
+        return pa.array(leaks, _LEAKS)
 
     # This keeps the optimiser from copying the scan into a filter on its result.
-    return add_leaks.asNondeterministic()("document.text", "leaks").alias("leaks")
+    return add_leaks.asNondeterministic()("document.text", "known").alias("leaks")
 
 
-def _combine(found: tuple[int, list, set], known: dict | None) -> tuple[int, list, list]:
+def _combine(text: bytes, found: tuple[int, list, set], known: dict | None) -> tuple:
     n_words, spans, item_ids = found
     if known:
         spans = spans + [(span["start"], span["end"]) for span in known["spans"]]
         item_ids = item_ids.union(known["item_ids"])
-    return n_words, merge_spans(spans), sorted(item_ids - {None})
+    spans = merge_spans(spans)
+    return n_words, spans, sorted(item_ids - {None}), _without(text, spans) if spans else None
 
 
 class _LeakFinder:
@@ -231,12 +229,9 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SCREEN_BITS)).view(np.int64)
 
 
-def _without(text: str | None, spans: list[dict]) -> str | None:
-    if text is None:
-        return None
-    encoded = text.encode()
-    words = Words([encoded], _NORMALISED)
+def _without(text: bytes, spans: list[tuple[int, int]]) -> str:
+    words = Words([text], _NORMALISED)
     starts, ends = words.starts - words.offsets[0], words.ends - words.offsets[0]
-    cuts = [(starts[span["start"]], ends[span["end"] - 1]) for span in spans]
-    gaps = pairwise([(0, 0), *cuts, (len(encoded), len(encoded))])
-    return b"\n".join(encoded[start:end] for (_, start), (end, _) in gaps).decode()
+    cuts = [(starts[start], ends[end - 1]) for start, end in spans]
+    gaps = pairwise([(0, 0), *cuts, (len(text), len(text))])
+    return b"\n".join(text[start:end] for (_, start), (end, _) in gaps).decode(errors="replace")
