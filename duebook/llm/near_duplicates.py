@@ -14,6 +14,7 @@ No bucket is expanded into its pairs:
    those components that could be similar enough, and they are verified too.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,12 @@ from pyspark.sql import functions as F
 
 from duebook.functions.expressions import derive, named
 from duebook.llm.corpus import ROW_KEY, attach, unwrap, wrap
-from duebook.llm.set_overlap import pairs_across_components, verified
+from duebook.llm.set_overlap import (
+    outsider_entries,
+    pairs_across_components,
+    prefix_entries,
+    verified,
+)
 from duebook.llm.words import (
     LOWER_CASED,
     Words,
@@ -39,6 +45,10 @@ from duebook.operators.components import connected_components
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.sources.scratch import materialize
 
+# The first search between components may make this many comparisons, or this many per prefix entry.
+_FEW_COMPARISONS = 500_000
+_COMPARISONS_PER_ENTRY = 4
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -143,13 +153,32 @@ def _connect(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     to_best_hub = spokes.groupBy(*named(a="node")).agg(*named(b="max(hub).node")).where("a != b")
     links = materialize(verified(to_best_hub, sets, banding.min_percent))
     components = materialize(connected_components(links).drop("size"))
-
     unsettled = attach(sets, materialize(_in_split_buckets(spokes, components)), ["node"], "inner")
-    candidates = materialize(pairs_across_components(unsettled, banding.min_percent))
-    further_links = materialize(verified(candidates, sets, banding.min_percent))
-    if further_links.isEmpty():
-        return components
-    return materialize(connected_components(links.unionByName(further_links)).drop("size"))
+    return _settle(materialize(unsettled), components, banding.min_percent)
+
+
+def _settle(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
+    """The components, merged wherever two of the sets are similar.
+
+    While there are too many pairs to try, a random share of them is, and the allowance doubles.
+    Most members of a loose group find a link that way, which leaves few pairs for the final, full
+    search.
+    """
+    entries = materialize(prefix_entries(sets, min_percent))
+    allowance = max(_FEW_COMPARISONS, _COMPARISONS_PER_ENTRY * entries.count())
+    parts = math.inf
+    while parts > 1:
+        outsiders = materialize(outsider_entries(entries))
+        if not (comparisons := outsiders.selectExpr("sum(holders)").first()[0]):
+            break
+        parts, allowance = math.ceil(comparisons / allowance), 2 * allowance
+        pairs = materialize(pairs_across_components(entries, outsiders, min_percent, parts))
+        links = materialize(verified(pairs, sets, min_percent))
+        if not links.isEmpty():
+            components = materialize(connected_components(links.union(components)).drop("size"))
+            entries = _with_component(entries.drop("component"), components)
+            entries = materialize(entries) if parts > 1 else entries
+    return components
 
 
 def _spokes(nodes: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Exact Jaccard tests between sets of hashes, given as ``node`` and ``shingles``."""
+"""Exact Jaccard tests between sets of hashes, given as ``node`` and ``shingles``.
+
+Two similar sets must meet among the rarest few shingles of each (the prefix and position filters of
+Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). So a passage that
+many documents quote pairs none of them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,66 +24,68 @@ def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     return joined.where(is_similar).select("a", "b")
 
 
-def pairs_across_components(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) that include all similar ones whose ``component`` differs.
+def prefix_entries(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The shingles at which a set could first meet a similar one of another ``component``.
 
-    Two similar sets must meet among the rarest few shingles of each (the prefix and position
-    filters of Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). So a
-    passage that many documents quote pairs none of them. Nor are the members of a shingle's
-    largest component joined with each other, so a large group of near copies costs its size.
+    Each comes with the set's ``size`` and its shingles ``remaining`` from there on. Shingles that
+    no other component holds count as the rarest, so a set with too many of them has no entry at
+    all. The entries stay valid when components merge.
     """
-    prefixes = materialize(_prefixes(sets, min_percent))
-    largest = (
-        prefixes.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(*named(largest="max(struct(count, component)).component", components="count(*)"))
-        .where("components > 1")
+    entries = derive(sets, size="size(shingles)").select(
+        "node", "component", "size", F.explode("shingles").alias("shingle")
     )
-    by_shingle = Grouping.measure(prefixes, "shingle")
-    outsiders = (
-        by_shingle.join(prefixes, largest)
-        .where("component != largest")
-        .select("shingle", *named(other="struct(node, component, size, remaining)"))
+    measures = named(
+        holders="count(*)", smallest="min(size)", crosses="min(component) != max(component)"
     )
-    most_in_common = "least(remaining, other.remaining)"
+    crossing = entries.groupBy("shingle").agg(*measures).where("crosses").drop("crosses")
+    by_rarity = "sort_array(collect_list(struct(holders, shingle, smallest)))"
+    # No partner has fewer shingles than the smallest holder, or than the similarity itself allows.
+    smallest_partner = f"greatest(entry.smallest, bigint(size) * {min_percent} div 100)"
     return (
-        by_shingle.join(prefixes, outsiders)
-        .where("component != other.component")
-        .where(_reaches(most_in_common, "size", "other.size", min_percent))
-        .select(*named(a="least(node, other.node)", b="greatest(node, other.node)"))
-        .distinct()
+        join_lookup(entries, materialize(crossing), ["shingle"])
+        .groupBy("node", "component", "size")
+        .agg(*named(by_rarity=by_rarity, shared="int(count(*))"))
+        .select("*", F.posexplode("by_rarity").alias("position", "entry"))
+        .transform(derive, remaining="shared - position")
+        .where(_reaches("remaining", "size", smallest_partner, min_percent))
+        .select("entry.shingle", "node", "component", "size", "remaining")
     )
 
 
-def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
-    """The shingles at which each set can first meet a similar one, and how many are ``remaining``.
+def outsider_entries(entries: DataFrame) -> DataFrame:
+    """The entries that are not of their shingle's largest component, with its ``holders``.
 
-    Shingles that no other component holds count as the rarest and are left out. A set with too many
-    of them has no prefix at all.
+    Every pair across components has one of these, so a settled group is never joined with itself.
     """
-    entries = derive(sets, size="size(shingles)").select(
-        "node", "component", "size", F.explode("shingles").alias("shingle")
+    largest = (
+        entries.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(*named(largest="max(struct(count, component))", holders="sum(count)"))
+        .where("largest.count < holders")
     )
-    crossing = (
-        entries.groupBy("shingle")
-        .agg(*named(holders="count(*)", crosses="min(component) != max(component)"))
-        .where("crosses")
-        .drop("crosses")
+    compared = join_lookup(entries, materialize(largest), ["shingle"])
+    return compared.where("component != largest.component").drop("largest")
+
+
+def pairs_across_components(
+    entries: DataFrame, outsiders: DataFrame, min_percent: int, parts: int = 1
+) -> DataFrame:
+    """Pairs (``a``, ``b``) that include all similar ones whose ``component`` differs.
+
+    With several ``parts``, the nodes are dealt out at random and paired only within their part.
+    """
+    part = f"pmod(xxhash64({parts}, node), {parts})"
+    others = outsiders.select(
+        "shingle", *named(part=part, other="struct(node, component, size, remaining)")
     )
-    needed = f"int((bigint(size) * {min_percent} + 99) div 100)"
-    prefix = F.expr(f"slice(by_rarity.shingle, 1, greatest(shared - {needed} + 1, 0))")
+    most_in_common = "least(remaining, other.remaining)"
     return (
-        join_lookup(entries, materialize(crossing), ["shingle"])
-        .groupBy("node", "component", "size")
-        .agg(
-            *named(
-                by_rarity="sort_array(collect_list(struct(holders, shingle)))",
-                shared="int(count(*))",
-            )
-        )
-        .select("*", F.posexplode(prefix).alias("position", "shingle"))
-        .select("shingle", "node", "component", "size", *named(remaining="shared - position"))
+        join_lookup(derive(entries, part=part), others, ["shingle", "part"])
+        .where("component != other.component")
+        .where(_reaches(most_in_common, "size", "other.size", min_percent))
+        .select(*named(a="least(node, other.node)", b="greatest(node, other.node)"))
+        .distinct()
     )
 
 

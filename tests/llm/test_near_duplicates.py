@@ -5,13 +5,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from duebook.llm import near_duplicates
 from duebook.llm.near_duplicates import (
     Banding,
     drop_near_duplicates,
     half_keys,
     near_duplicate_components,
 )
-from duebook.llm.set_overlap import pairs_across_components
+from duebook.llm.set_overlap import outsider_entries, pairs_across_components, prefix_entries
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -57,6 +58,22 @@ def test_components_equal_those_of_all_pairs(spark, rng, at_either_size):
     assert_same_rows(found.collect(), brute_force(rows, 4))
 
 
+def test_a_loose_group_is_connected_without_trying_most_pairs(spark, rng, monkeypatch):
+    tried, verified = [], near_duplicates.verified
+
+    def counting(pairs, *arguments):
+        tried.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "verified", counting)
+    monkeypatch.setattr(near_duplicates, "_FEW_COMPARISONS", 1)
+    original = prose(rng, 45)
+    rows = [(n, edited(rng, original, 2)) for n in range(600)]
+    found = near_duplicate_components(documents(spark, rows), Banding(shingle_words=3))
+    assert_same_rows(found.collect(), brute_force(rows, 3))
+    assert len(tried) > 2 and sum(tried) < 0.1 * 600 * 599 / 2
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, rng):
     long_text = prose(rng, 200_000)
     same_start = long_text[: len(long_text) // 2] + prose(rng, 100_000)
@@ -86,6 +103,6 @@ def test_neither_a_common_passage_nor_a_settled_group_is_paired(spark):
     settled = [(n, 50, [*range(-99, 0), 100 * n]) for n in range(50, 80)]
     outsider = (99, 99, list(range(-99, 0)))
     layout = "node long, component long, shingles array<long>"
-    sets = spark.createDataFrame([*quoting, *settled, outsider], layout)
-    pairs = pairs_across_components(sets, 80)
+    entries = prefix_entries(spark.createDataFrame([*quoting, *settled, outsider], layout), 80)
+    pairs = pairs_across_components(entries, outsider_entries(entries), 80)
     assert_same_rows(pairs.collect(), [(n, 99) for n in range(50, 80)])
