@@ -212,16 +212,10 @@ def _spokes(nodes: DataFrame) -> DataFrame:
 
 def _in_split_buckets(spokes: DataFrame, components: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all who have a hub in common with another component."""
-    spokes = derive(spokes, hub="hub.node")
-    return (
-        Grouping.measure(spokes, "hub")
-        .with_aggregates(
-            _with_component(spokes, components), lowest="min(component)", highest="max(component)"
-        )
-        .where("lowest != highest")
-        .select("node", "component")
-        .distinct()
-    )
+    labelled = _with_component(derive(spokes, hub="hub.node"), components)
+    hubs = labelled.groupBy("hub").agg(*named(is_split="min(component) != max(component)"))
+    split_hubs = materialize(hubs.where("is_split"))
+    return attach(labelled, split_hubs, ["hub"], "left_semi").select("node", "component").distinct()
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
