@@ -178,20 +178,22 @@ def _refine(sizes: DataFrame, quotas: DataFrame, free_bits: int) -> DataFrame:
 
     boundary = ["source_key", "threshold"]
     placed = derive(sizes.where("size > 0"), threshold=bucket_start(free_bits))
-    histogram = (
+    histograms = (
         attach(placed, quotas.select(*boundary), boundary, "left_semi")
-        .groupBy(*boundary, *named(bucket=bucket_start(free_bits - _BUCKET_BITS)))
+        .groupBy(*boundary, *named(start=bucket_start(free_bits - _BUCKET_BITS)))
         .agg(*named(words="sum(size)", lowest="min(hash)", highest="max(hash)"))
+        .groupBy(*boundary)
+        .agg(*named(buckets="sort_array(collect_list(struct(start, words, lowest, highest)))"))
     )
-    before = "sum(words) OVER (PARTITION BY source_key, budget ORDER BY bucket) - words"
-    return (
-        histogram.join(quotas, boundary)
-        .transform(derive, missing=f"missing - ({before})")
-        .where("missing > 0 AND missing <= words")
-        .transform(
-            derive,
-            threshold="IF(lowest = highest, lowest + int(2 * missing >= words), bucket)",
-            missing="IF(lowest = highest, 0, missing)",
-        )
-        .select(*quotas.columns)
+    beyond = "struct(walk.missing - walk.bucket.words AS missing, following AS bucket)"
+    walk = (
+        "aggregate(slice(buckets, 2, size(buckets)), struct(missing, buckets[0] AS bucket),"
+        f" (walk, following) -> IF(walk.missing > walk.bucket.words, {beyond}, walk))"
     )
+    is_single = "walk.bucket.lowest = walk.bucket.highest"
+    nearest = "walk.bucket.lowest + int(2 * walk.missing >= walk.bucket.words)"
+    return derive(
+        derive(attach(histograms, quotas, boundary, "inner"), walk=walk),
+        threshold=f"IF({is_single}, {nearest}, walk.bucket.start)",
+        missing=f"IF({is_single}, 0, walk.missing)",
+    ).select(*quotas.columns)
