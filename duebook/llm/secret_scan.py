@@ -35,9 +35,15 @@ KNOWN_FORMATS = {
 RANDOM = "random"
 REDACTED = "[REDACTED]"
 
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# How every assigned secret ends. This is found much faster than the names with which they start.
+_ASSIGNED_VALUE = r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}"""
+# The other known formats consist of token characters only, and of at least this many.
+_SHORTEST_KEY = 16
+
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+", "/", "_", "-")
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
+# Java looks up listed characters in one bit set, whereas it would test ranges one by one.
+_TOKEN_CHARACTER = f"[{''.join(_CLASSES)}]"
 # The model's table has a row and a column for each of these, whether tokens use it or not.
 _CODES = range(ord(min(_CLASS_OF)), ord(max(_CLASS_OF)) + 1)
 
@@ -105,14 +111,20 @@ class SecretScanner:
         )
 
     def _with_spans(self, rows: DataFrame) -> DataFrame:
-        token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{max(self.min_length, 2)},}}"
+        """One pass over a text takes out its long tokens, and keys are sought among those."""
+        min_length = max(self.min_length, 2)
+        long_token = literal(_token(min(min_length, _SHORTEST_KEY)))
+        long_tokens = f"array_join(regexp_extract_all(text, {long_token}, 0), ' ')"
         is_random = f"{self.log_likelihood_ratio('found')} >= {literal(float(self.threshold))}"
-        kinds = KNOWN_FORMATS | {RANDOM: (token, is_random)}
-        ranked = ", ".join(
-            f"transform({match_spans('text', pattern, keep)}, "
+        kinds = KNOWN_FORMATS | {RANDOM: (_token(min_length), is_random)}
+        excerpts = dict.fromkeys(kinds, "long_tokens")
+        excerpts["assign"] = f"IF(text RLIKE {literal(_ASSIGNED_VALUE)}, text, '')"
+        per_kind = ", ".join(
+            f"transform({match_spans('text', pattern, keep, excerpts[kind])}, "
             f"span -> struct(span.start AS start, {rank} AS rank, span.end AS end))"
-            for rank, (pattern, keep) in enumerate(kinds.values())
+            for rank, (kind, (pattern, keep)) in enumerate(kinds.items())
         )
+        ranked = let("long_tokens", long_tokens, f"sort_array(concat({per_kind}))")
         is_news = f"span.rank < {len(KNOWN_FORMATS)} OR number = 0 OR span.end > reach[number - 1]"
         news = let(
             "reach",
@@ -124,7 +136,7 @@ class SecretScanner:
             f"transform(IF(size(ranked) > 1, {news}, ranked), "
             f"span -> struct({kind} AS kind, span.start AS start, span.end AS end))"
         )
-        return derive(rows, spans=let("ranked", f"sort_array(concat({ranked}))", spans))
+        return derive(rows, spans=let("ranked", ranked, spans))
 
 
 def bootstrap_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
@@ -169,6 +181,11 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     )
 
 
+def _token(min_length: int) -> str:
+    """The pattern of a whole run of token characters that is at least this long."""
+    return f"{_TOKEN_CHARACTER}{{{min_length},}}"
+
+
 def _transitions(counts: Mapping[str, int]) -> dict[str, float]:
     """For each pair of characters, the probability that the second follows the first.
 

@@ -7,11 +7,14 @@ from duebook.functions.expressions import literal
 from duebook.llm.corpus import let
 
 
-def match_spans(text: str, pattern: str, keep: str = "true") -> str:
+def match_spans(text: str, pattern: str, keep: str = "true", excerpt: str | None = None) -> str:
     """The ``start`` and exclusive ``end`` of the pattern's leftmost, non-overlapping matches.
 
     ``keep`` is a condition on ``found``, the matched text. Spark does not tell where matches are,
     so their places follow from their lengths and those of the gaps between them.
+
+    An ``excerpt`` that has the same matches as the text is searched in its place. The text itself
+    is then read only if there is a match to locate.
     """
     regex = literal(pattern)
     gaps = f"slice(split({text}, {regex}), 1, size(matches))"
@@ -21,7 +24,7 @@ def match_spans(text: str, pattern: str, keep: str = "true") -> str:
     located = f"filter({spans}, span -> span IS NOT NULL)"
     return let(
         "matches",
-        f"regexp_extract_all({text}, {regex}, 0)",
+        f"regexp_extract_all({excerpt or text}, {regex}, 0)",
         f"IF(exists(matches, found -> {keep}), {located}, array())",
     )
 

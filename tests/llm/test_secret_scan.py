@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from dataclasses import replace
 
 import pytest
 
@@ -54,6 +55,18 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, scanner, rng
     assert flagged <= set(keys) and len(flagged) >= 0.95 * len(keys)
 
 
+@pytest.mark.parametrize("min_length", [8, 24, 25, 64])
+def test_the_shortest_scored_token_has_no_bearing_on_known_formats(spark, scanner, min_length):
+    tokens = ["q8Zr4Tn0", "q8Zr4Tn0Vx7Lk2Pw9Bd5Hs1J"]
+    known = ["AKIA" + "X7" * 6, "9f" * 16, "token:'1234.678"]
+    text = "é".join([*tokens, *known])
+    flags_every_token = replace(scanner, min_length=min_length, threshold=-1000)
+    spans = flags_every_token.scan(documents(spark, [(1, text)])).first().spans
+    assert [span for span in spans if span.kind != "random"] == known_spans(text)
+    scored = [token for token in tokens if len(token) >= min_length]
+    assert [text[span.start : span.end] for span in spans] == [*scored, *known]
+
+
 def test_redaction_replaces_overlapping_spans_once_and_nothing_else(spark, scanner):
     key = "0f" * 20
     redacted = {
