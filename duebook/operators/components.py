@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = labelling.replace(_label_small_graph(edges))
     for leaders in reversed(contractions):
         labels = labelling.replace(_relabel(leaders, "leader", labels))
-    by_leader = Grouping.measure(labels, "leader")
-    return by_leader.with_aggregates(labels, component="min(node)", size="count(*)").drop("leader")
+    groups = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
+    return join_lookup(labels, reusable(groups), ["leader"]).drop("leader")
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
