@@ -121,16 +121,10 @@ def _label_rows(docs: DataFrame, banding: Banding) -> DataFrame:
     nodes = materialize(
         signatures.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(*named(row_key="min(row_key)", halves="first(halves)"))
+        .agg(*named(row_key="min(row_key)", halves="first(halves)", copies="count(*)"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _connect(nodes, texts, banding)
-    members = _with_component(nodes.select("node", "digest", "row_key.id"), components)
-    least_ids = (
-        Grouping.measure(components, "component")
-        .with_aggregates(members, least_id="min(id)")
-        .select("digest", "least_id")
-    )
+    least_ids = materialize(_least_ids(nodes, _connect(nodes, texts, banding)))
     labelled = join_lookup(signatures.drop("halves"), least_ids, ["digest"], "left")
     return labelled.select(
         "row_key",
@@ -143,6 +137,17 @@ def _label_rows(docs: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
+def _least_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``digest`` and its group's ``least_id``, for the nodes that have copies or links."""
+    members = materialize(
+        nodes.join(components, "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .select("digest", "row_key.id", *named(component="coalesce(component, node)"))
+    )
+    groups = materialize(members.groupBy("component").agg(*named(least_id="min(id)")))
+    return join_lookup(members, groups, ["component"]).select("digest", "least_id")
+
+
 def _connect(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     """``node`` and ``component`` for the nodes that are linked with another."""
     spokes = materialize(_spokes(nodes))
