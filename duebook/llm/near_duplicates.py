@@ -30,6 +30,7 @@ from duebook.llm.set_overlap import (
     outsider_entries,
     pairs_across_components,
     prefix_entries,
+    similar,
     verified,
 )
 from duebook.llm.words import (
@@ -151,17 +152,30 @@ def _least_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _connect(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
     """``node`` and ``component`` for the nodes that are linked with another."""
     spokes = materialize(_spokes(nodes))
-    colliding = nodes.select("node", "row_key").join(spokes.select("node").distinct(), "node")
+    colliding = nodes.select("node", "row_key").join(_best_hubs(spokes), "node")
     sets = materialize(
         _shingle_sets(attach(texts, materialize(colliding), ["row_key"], "inner"), banding)
     )
-    to_best_hub = spokes.groupBy(*named(a="node")).agg(*named(b="max(hub).node")).where("a != b")
-    links = materialize(verified(to_best_hub, sets, banding.min_percent))
+    links = _links_to_hubs(sets, banding.min_percent)
     components = materialize(connected_components(links).drop("size"))
     unsettled = attach(sets, materialize(_in_split_buckets(spokes, components)), ["node"], "inner")
     return _settle(materialize(unsettled), components, banding.min_percent)
 
 
+def _best_hubs(spokes: DataFrame) -> DataFrame:
+    """Each ``node`` with the most typical ``hub`` that it has, and whether it ``is_hub`` itself."""
+    best = spokes.groupBy("node").agg(*named(hub="max(hub).node"))
+    chosen = best.where("node != hub").select(*named(node="hub", is_hub="true")).distinct()
+    return best.join(chosen, "node", "left")
+
+
+def _links_to_hubs(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The nodes that are similar to their hub. A set names its hub, so one join is enough."""
+    members = sets.where("node != hub").select(*named(a="node", b="hub", set_a="shingles"))
+    hubs = sets.where("is_hub").select(*named(b="node", set_b="shingles"))
+    return similar(join_lookup(members, hubs, ["b"]), min_percent)
+
+
 def _settle(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
     """The components, merged wherever two of the sets are similar.
 
@@ -255,10 +269,11 @@ def _shingle_sets(texts: DataFrame, banding: Banding) -> DataFrame:
         for rows, chunk in row_chunks(batches):
             sets = [found.view(np.int64) for found in shingle_hashes(chunk, banding.shingle_words)]
             shingles = pa.array(sets, pa.list_(pa.int64()))
-            yield pa.record_batch({"node": rows["node"], "shingles": shingles})
+            yield rows.drop_columns("text").append_column("shingles", shingles)
 
-    distinct = texts.select("node", "text").dropDuplicates(["node"])
-    return distinct.mapInArrow(shingle, "node long, shingles array<long>")
+    # Texts that had to be shuffled to meet their nodes lie by this key already.
+    distinct = texts.dropDuplicates(["row_key"]).select("node", "hub", "is_hub", "text")
+    return distinct.mapInArrow(shingle, "node long, hub long, is_hub boolean, shingles array<long>")
 
 
 def shingle_hashes(texts: Sequence[bytes], length: int) -> list[np.ndarray]:

@@ -19,9 +19,14 @@ def verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     for end in ("a", "b"):
         lookup = sets.select(*named(**{end: "node", f"set_{end}": "shingles"}))
         joined = Grouping.measure(pairs, end).join(joined, lookup)
+    return similar(joined, min_percent)
+
+
+def similar(pairs: DataFrame, min_percent: int) -> DataFrame:
+    """Like ``verified``, for pairs that come with their sets, ``set_a`` and ``set_b``."""
     common = "size(array_intersect(set_a, set_b))"
     is_similar = _reaches(common, "size(set_a)", "size(set_b)", min_percent)
-    return joined.where(is_similar).select("a", "b")
+    return pairs.where(is_similar).select("a", "b")
 
 
 def prefix_entries(sets: DataFrame, min_percent: int) -> DataFrame:
