@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.expressions import derive, named
 from duebook.operators.grouping import Grouping, join_lookup
 from duebook.sizing import task_rows
-from duebook.sources.scratch import WorkingTable, materialize, reusable
+from duebook.sources.scratch import WorkingTable, materialize, reusable, scratch_scope
 
 
 def linked_components(memberships: DataFrame) -> DataFrame:
@@ -29,7 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020), until
     what is left has been counted and fits a single task.
     """
-    graph, labelling = WorkingTable(), WorkingTable()
+    labels = _label_graph(edges, WorkingTable())
+    groups = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
+    return join_lookup(labels, reusable(groups), ["leader"]).drop("leader")
+
+
+@scratch_scope()
+def _label_graph(edges: DataFrame, labelling: WorkingTable) -> DataFrame:
+    """Each ``node`` with its component's ``leader``. Only ``labelling`` outlasts the passes."""
+    graph = WorkingTable()
     edges = graph.replace(edges.select("a", "b").distinct())
     contractions = []
     while edges.count() > task_rows(edges.sparkSession):
@@ -40,8 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = labelling.replace(_label_small_graph(edges))
     for leaders in reversed(contractions):
         labels = labelling.replace(_relabel(leaders, "leader", labels))
-    groups = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
-    return join_lookup(labels, reusable(groups), ["leader"]).drop("leader")
+    return labels
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -24,17 +24,17 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts as long as the enclosing ``scratch_scope`` or, without one, as the application.
     """
-    return _new_folder(spark).path
+    return _new_folder(spark, _cleanup.get()).path
 
 
-def _new_folder(spark: SparkSession) -> TemporaryFolder:
+def _new_folder(spark: SparkSession, cleanup: ExitStack | None) -> TemporaryFolder:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
         shared = tempfile.gettempdir()
     folder = TemporaryFolder(spark, shared)
-    if cleanup := _cleanup.get():
+    if cleanup:
         cleanup.callback(folder.remove)
     return folder
 
@@ -64,14 +64,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class WorkingTable:
-    """The state of a loop: a scratch table whose every version removes the one before it."""
+    """The state of a loop: a scratch table whose every version removes the one before it.
+
+    It belongs to the ``scratch_scope`` in which it was created. So each pass may have a scope of
+    its own, which clears away all that the pass stored except the next version.
+    """
 
     def __init__(self):
+        self._cleanup = _cleanup.get()
         self._folder: TemporaryFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store and return the next version. Nothing derived from the last can be read any more."""
-        superseded, self._folder = self._folder, _new_folder(rows.sparkSession)
+        superseded, self._folder = self._folder, _new_folder(rows.sparkSession, self._cleanup)
         stored = store(rows, f"{self._folder.path}/rows")
         if superseded:
             superseded.remove()

@@ -3,6 +3,7 @@
 import csv
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -208,3 +209,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(spark)
+
+
+def test_a_working_table_outlasts_the_scope_of_a_pass_but_not_its_own(spark):
+    with scratch.scratch_scope():
+        state = scratch.WorkingTable()
+        with scratch.scratch_scope():
+            step = scratch.materialize(spark.range(3))
+            rows = state.replace(step)
+        used, kept = (Path(urlparse(table.inputFiles()[0]).path) for table in (step, rows))
+        assert rows.count() == 3 and kept.exists() and not used.exists()
+    assert not kept.exists()
