@@ -15,7 +15,7 @@ from duebook.llm import recipe
 from duebook.llm.corpus import read_table
 from duebook.llm.decontamination import remove_leaks
 from duebook.llm.near_duplicates import drop_near_duplicates
-from duebook.sources.scratch import WorkingTable
+from duebook.sources.scratch import WorkingTable, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,11 +68,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents.
 
     Each stage's result is written to the shared checkpoint folder and replaces the one before it,
-    so a lost executor costs only tasks of the current stage.
+    so a lost executor costs only tasks of the current stage. A stage's intermediate tables go as
+    soon as its result is written.
     """
     docs, stored = read_table(spark, sf_dir, "documents"), WorkingTable()
     for _, stage in STAGES:
-        docs = stored.replace(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = stored.replace(stage(spark, docs, sf_dir))
     return docs
 
 

@@ -11,8 +11,10 @@ from duebook.llm import queries
 from duebook.llm.__main__ import main
 from duebook.llm.corpus import read_table
 from duebook.llm.fingerprints import Fingerprinter
+from duebook.sources.scratch import CHECKPOINT_SETTING
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import edited, prose, table, with_clashing_columns
+from tests.session_settings import configured
 
 
 @pytest.fixture
@@ -91,5 +93,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, rng):
     assert sum(len(text.split()) for _, text in mix if text) == pytest.approx(1.5 * 63 * 60, abs=35)
 
 
-def test_the_pipeline_takes_empty_tables(spark, tmp_path):
-    assert run_pipeline(spark, tmp_path, [], [], []) == []
+def test_the_pipeline_takes_empty_tables_and_keeps_only_its_result(spark, tmp_path):
+    with (
+        configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        configured(spark, {CHECKPOINT_SETTING: str(tmp_path / "scratch")}),
+    ):
+        assert run_pipeline(spark, tmp_path, [], [], []) == []
+    assert len(list((tmp_path / "scratch").iterdir())) == 1
