@@ -49,6 +49,8 @@ from duebook.sources.scratch import materialize
 # The first search between components may make this many comparisons, or this many per prefix entry.
 _FEW_COMPARISONS = 500_000
 _COMPARISONS_PER_ENTRY = 4
+# A hub's set is copied once for about this many nodes, so that no group gathers in one task.
+_NODES_PER_REPLICA = 32
 
 
 @dataclass(frozen=True)
@@ -163,17 +165,27 @@ def _connect(nodes: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _best_hubs(spokes: DataFrame) -> DataFrame:
-    """Each ``node`` with the most typical ``hub`` that it has, and whether it ``is_hub`` itself."""
-    best = spokes.groupBy("node").agg(*named(hub="max(hub).node"))
-    chosen = best.where("node != hub").select(*named(node="hub", is_hub="true")).distinct()
-    return best.join(chosen, "node", "left")
+    """Each ``node`` with its most typical ``hub``, and the ``replica`` of it that it will meet.
+
+    A node that others have chosen also has its own number of ``replicas``.
+    """
+    best = materialize(spokes.groupBy("node").agg(*named(hub="max(hub).node")))
+    needed = f"int(ceil(count(*) / {_NODES_PER_REPLICA}))"
+    chosen = materialize(best.where("node != hub").groupBy("hub").agg(*named(replicas=needed)))
+    return (
+        join_lookup(best, chosen, ["hub"], "left")
+        .select("node", "hub", *named(replica="pmod(hash(node), replicas)"))
+        .join(chosen.withColumnRenamed("hub", "node"), "node", "left")
+    )
 
 
 def _links_to_hubs(sets: DataFrame, min_percent: int) -> DataFrame:
     """The nodes that are similar to their hub. A set names its hub, so one join is enough."""
-    members = sets.where("node != hub").select(*named(a="node", b="hub", set_a="shingles"))
-    hubs = sets.where("is_hub").select(*named(b="node", set_b="shingles"))
-    return similar(join_lookup(members, hubs, ["b"]), min_percent)
+    members = sets.select("replica", *named(a="node", b="hub", set_a="shingles")).where("a != b")
+    hubs = sets.select(
+        *named(b="node", set_b="shingles", replica="explode(sequence(0, replicas - 1))")
+    )
+    return similar(members.join(hubs, ["b", "replica"]), min_percent)
 
 
 def _settle(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
@@ -265,6 +277,8 @@ def _signatures(texts: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, banding: Banding) -> DataFrame:
+    """One row per ``row_key``, with the ``shingles`` in place of that key and the text."""
+
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in row_chunks(batches):
             sets = [found.view(np.int64) for found in shingle_hashes(chunk, banding.shingle_words)]
@@ -272,8 +286,9 @@ def _shingle_sets(texts: DataFrame, banding: Banding) -> DataFrame:
             yield rows.drop_columns("text").append_column("shingles", shingles)
 
     # Texts that had to be shuffled to meet their nodes lie by this key already.
-    distinct = texts.dropDuplicates(["row_key"]).select("node", "hub", "is_hub", "text")
-    return distinct.mapInArrow(shingle, "node long, hub long, is_hub boolean, shingles array<long>")
+    distinct = texts.dropDuplicates(["row_key"]).drop("row_key")
+    others = distinct.drop("text").schema.toDDL()
+    return distinct.mapInArrow(shingle, f"{others}, shingles array<long>")
 
 
 def shingle_hashes(texts: Sequence[bytes], length: int) -> list[np.ndarray]:

@@ -74,6 +74,14 @@ def test_a_loose_group_is_connected_without_trying_most_pairs(spark, rng, monkey
     assert len(tried) > 2 and sum(tried) < 0.1 * 600 * 599 / 2
 
 
+def test_the_nodes_of_a_large_group_are_spread_over_replicas_of_their_hub(spark):
+    spokes = spark.range(1000).selectExpr("id AS node", "struct(1 AS typicality, 0L AS node) hub")
+    chosen = near_duplicates._best_hubs(spokes).toPandas()
+    (replicas,) = chosen.replicas.dropna()
+    assert set(chosen.replica) == set(range(int(replicas)))
+    assert chosen.replica.value_counts().max() < 64
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, rng):
     long_text = prose(rng, 200_000)
     same_start = long_text[: len(long_text) // 2] + prose(rng, 100_000)
