@@ -44,7 +44,7 @@ from duebook.llm.words import (
 )
 from duebook.operators.components import connected_components
 from duebook.operators.grouping import Grouping, join_lookup
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import WorkingTable, materialize, scratch_scope
 
 # The first search between components may make this many comparisons, or this many per prefix entry.
 _FEW_COMPARISONS = 500_000
@@ -120,14 +120,16 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = DEFAULT_BANDING) ->
 def _label_rows(docs: DataFrame, banding: Banding) -> DataFrame:
     texts = docs.select(*named(row_key=ROW_KEY), "text")
     signatures = materialize(_signatures(texts, banding))
-    # Writing the nodes fixes their numbers for every later reader and retry.
-    nodes = materialize(
-        signatures.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(*named(row_key="min(row_key)", halves="first(halves)", copies="count(*)"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    least_ids = materialize(_least_ids(nodes, _connect(nodes, texts, banding)))
+    groups = WorkingTable()
+    with scratch_scope():
+        # Writing the nodes fixes their numbers for every later reader and retry.
+        nodes = materialize(
+            signatures.where("digest IS NOT NULL")
+            .groupBy("digest")
+            .agg(*named(row_key="min(row_key)", halves="first(halves)", copies="count(*)"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        least_ids = groups.replace(_least_ids(nodes, _connect(nodes, texts, banding)))
     labelled = join_lookup(signatures.drop("halves"), least_ids, ["digest"], "left")
     return labelled.select(
         "row_key",
