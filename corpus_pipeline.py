@@ -5,6 +5,8 @@
 The corpus folder holds ``documents``, ``labels`` and ``benchmark`` as ``<table>.parquet``. Every
 stage takes the documents that the one before it kept and returns documents with the same columns,
 whatever they are called. Texts count in full, and an empty table passes through as an empty one.
+
+The stages that run Python set the session to small Arrow batches, to bound the executors' memory.
 """
 
 import argparse
@@ -12,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.llm import recipe
-from duebook.llm.corpus import read_table
+from duebook.llm.corpus import read_table, use_small_batches
 from duebook.llm.decontamination import remove_leaks
 from duebook.llm.near_duplicates import drop_near_duplicates
 from duebook.sources.scratch import WorkingTable, scratch_scope
@@ -23,6 +25,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Null texts are judged like empty ones, and copies alike. Without labels everything stays.
     """
+    use_small_batches(spark)
     return recipe.fit_quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -31,6 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A repeated row stays once. Other rows without words, or without an id, all stay.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Each row is judged on its own. Null and empty texts stay, as does all if the benchmark is empty.
     """
+    use_small_batches(spark)
     return remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -17,6 +17,9 @@ from duebook.sizing import task_rows
 # Tells rows apart even where ids repeat or are missing. Only copies of a row share it.
 ROW_KEY = "struct(bigint(doc_id) AS id, xxhash64(text) AS text_hash)"
 
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 256
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table that a folder holds as ``<name>.parquet``."""
@@ -75,6 +78,16 @@ def attach(
     return join_lookup(rows, verdicts, keys, how)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session hand Python ``BATCH_ROWS`` rows at a time, unless it has a size of its own.
+
+    On its way a batch is copied several times outside the executor's heap, which at Spark's default
+    size takes hundreds of megabytes. No result changes.
+    """
+    if spark.conf.get(BATCH_ROWS_SETTING, None) is None:
+        spark.conf.set(BATCH_ROWS_SETTING, BATCH_ROWS)
+
+
 def let(name: str, value: str, body: str) -> str:
     """An expression that computes ``value`` once and calls it ``name`` within ``body``.
 
