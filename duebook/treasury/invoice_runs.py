@@ -2,7 +2,7 @@
 
 An account's bills are laid end to end along a line of money. A run then is a stretch of that line,
 and from a given ``start`` it is found by one lookup: does any bill end at the start plus the
-amount? So runs may have any length, and no payment is paired with all of its vendor's bills.
+amount? So runs may have any length. Likely starts are tried first, and then all the others.
 """
 
 from functools import reduce
@@ -16,11 +16,12 @@ from duebook.operators.ordered import OrderedGroups
 from duebook.sources.scratch import materialize, reusable
 from duebook.treasury.bank import ACCOUNT
 from duebook.treasury.remittance_notes import latest_offers
+from duebook.treasury.run_search import sole_runs
 
 # Why a start is tried, from the most telling reason to the least.
-AT_QUOTED_BILL, WHERE_PAYING_LEFT_OFF, AMONG_OTHER_BILLS = 1, 2, 3
+AT_QUOTED_BILL, WHERE_PAYING_LEFT_OFF, AMONG_OTHER_BILLS, ANYWHERE = 1, 2, 3, 4
 
-# Besides, all runs up to this length are listed by their total, so these need no start at all.
+# Runs up to this length are listed by their total, and go before longer ones with no likely start.
 _LISTED_RUN_LENGTH = 5
 
 _PAYMENT = ("payment_id", *ACCOUNT, "amount", "day")
@@ -45,6 +46,9 @@ def find_runs(lumps: DataFrame, queue: DataFrame) -> DataFrame:
     start of the account, from the end of the settlement before it, and from each bill posted since
     the last unexplained payment. Its best reason must lead to a single run, all posted by its day.
     Each run found is a settlement for later payments to follow, so the search is repeated.
+
+    A payment that is still unexplained then is tried from every bill of its account, and gets the
+    run that adds up, however long, if there is only one.
     """
     quoting = lumps.select(*_PAYMENT, "quoted_total", *named(bill="explode(quoted)"))
     quoted = materialize(join_lookup(quoting, queue, [*ACCOUNT, "bill"]))
@@ -56,18 +60,22 @@ def find_runs(lumps: DataFrame, queue: DataFrame) -> DataFrame:
         _starts(pending, "0", WHERE_PAYING_LEFT_OFF),
         _starts_of_listed_runs(pending, queue),
     ]
-    runs = []
+    runs, unexplained, tried_all = [], pending, False
     while True:
         starts = [
             *fixed_starts,
             _starts_after_settlements(pending, settled),
             _starts_at_new_bills(pending, queue),
         ]
-        runs.append(found := materialize(_runs_from(reduce(DataFrame.union, starts), queue)))
+        found = materialize(_runs_from(reduce(DataFrame.union, starts), queue))
+        if not tried_all and found.isEmpty():
+            anywhere = _starts(sole_runs(unexplained, queue), "start", ANYWHERE)
+            found, tried_all = materialize(_runs_from(anywhere, queue)), True
+        runs.append(found)
         if found.isEmpty():
             return reduce(DataFrame.union, runs).select("payment_id", "bill", "reason")
         settled = settled.union(found.select(*settled.columns))
-        unexplained = pending.join(found, "payment_id", "left_anti")
+        unexplained = materialize(unexplained.join(found, "payment_id", "left_anti"))
         advanced = found.select(*ACCOUNT).distinct()
         pending = materialize(join_lookup(unexplained, advanced, ACCOUNT, "left_semi"))
         fixed_starts = []

@@ -4,9 +4,11 @@ from duebook import Ledger
 from duebook.enrichment.rules import parse_dates
 from duebook.functions.expressions import derive
 from duebook.treasury.bank import apply_unassigned_payments, double_payments
+from duebook.treasury.invoice_runs import payable_in_turn
 from duebook.treasury.lump_sums import match_lump_payments
+from duebook.treasury.run_search import sole_runs
 from tests.awkward_ledger import AwkwardLedger, write_ledger
-from tests.builders import invoices, payment, payments, values
+from tests.builders import frame, invoices, payment, payments, values
 from tests.comparison import assert_same_rows
 
 AMOUNTS = ["invoice_amount", "amount_paid"]
@@ -118,6 +120,46 @@ def test_long_runs_and_successive_statements_are_found(spark):
     assert_same_rows(found, [*expected, (5, None, "none"), (7, None, "none")])
 
 
+def test_a_long_run_behind_a_payment_on_account_is_found_and_followed(spark):
+    amounts = [*(2**n for n in range(1, 9)), 5000, 5000]
+    rows = [
+        {"vendor_num": "V", "invoice_amount": amount, "posting_date": f"2025-06-{n + 10}"}
+        for n, amount in enumerate(amounts)
+    ]
+    cleared = [
+        payment(1, 77, "2025-06-12", remittance_text="on account"),
+        payment(2, sum(amounts[2:8])),
+        payment(3, 5000),
+    ]
+    matched = match_lump_payments(parse_dates(invoices(spark, *rows)), payments(spark, *cleared))
+    run = [(2, f"I{n}", "amount") for n in range(2, 8)]
+    found = values(matched, "payment_id", "invoice_num", "evidence")
+    assert_same_rows(found, [(1, None, "none"), *run, (3, "I8", "statement")])
+
+
+def test_the_search_by_blocks_equals_trying_every_run(spark, at_either_size):
+    amounts = [1 + n * n % 17 for n in range(24)]
+    early, late = "2025-06-01", "2025-06-09"
+    posted = [late if n == 11 else early for n in range(24)]
+    account = {"vendor_num": "string", "currency": "string", "day": "date"}
+    layout = account | {"invoice_num": "int", "balance": "decimal(18,2)", "is_payable": "boolean"}
+    rows = [("V", "USD", posted[n], n, amount, True) for n, amount in enumerate(amounts)]
+    queue = payable_in_turn(frame(spark, layout, rows))
+    paid = [(day, total) for day in (early, late) for total in range(1, sum(amounts) + 2)]
+    expected = []
+    for number, (day, total) in enumerate(paid):
+        starts = [
+            sum(amounts[:first])
+            for end in range(25)
+            for first in range(end)
+            if sum(amounts[first:end]) == total and max(posted[first:end]) <= day
+        ]
+        expected += [(number, *starts)] if len(starts) == 1 else []
+    layout = account | {"amount": "decimal(18,2)", "payment_id": "bigint"}
+    cleared = frame(spark, layout, [("V", "USD", *row, n) for n, row in enumerate(paid)])
+    assert_same_rows(values(sole_runs(cleared, queue), "payment_id", "start"), expected)
+
+
 def test_notes_quote_any_ending_or_several_words_and_may_pay_in_instalments(spark):
     references = "AB-7001234 CD-7654321 2025/101 X-2025 EF-555 GH-9030 JK-8017 LM-44".split()
     rows = [{"vendor_num": "V", "invoice_reference": reference} for reference in references]
