@@ -34,10 +34,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text``, a line per block, for every row.
 
     A null ``html`` gives an empty text. A page that has no host in its ``url``, or is alone on its
-    host, is judged by its markup only. Copies of a page do not count as its template, and repeated
-    rows get the same result. Pages with one path are ordered by their hashes, and of two equally
-    near neighbours the earlier is taken. Pages count in full, however long. An empty table gives no
-    rows, and other columns are ignored.
+    host, is judged by its markup only. A page's neighbours are the nearest pages with other lines,
+    however many copies lie between, and repeated rows get the same result. Pages with one path are
+    ordered by their hashes, and of two equally near neighbours the earlier is taken. Pages count in
+    full, however long. An empty table gives no rows, and other columns are ignored.
     """
     keyed = pages.select("page_id", "url", "html", *named(page_key=_PAGE_KEY))
     deletions = materialize(_template_lines(keyed))
@@ -88,10 +88,14 @@ def _template_lines(pages: DataFrame) -> DataFrame:
         .dropDuplicates(["page_key"])
     )
     page = "struct(host, path, lines)"
+    # Only the first of adjacent copies offers neighbours, so each of them looks past the others.
     return (
-        OrderedGroups.throughout(outlines, "host", "path", "page_key")
-        .with_previous(before=page)
-        .with_next(after=page)
+        OrderedGroups.throughout(outlines, "host", "path", "xxhash64(lines)", "page_key")
+        .with_previous(previous=page)
+        .derive(is_copy="previous.host <=> host AND previous.lines <=> lines")
+        .with_previous(before_copies="IF(is_copy, NULL, previous)")
+        .with_next(after=f"IF(is_copy, NULL, {page})")
+        .derive(before="IF(is_copy, before_copies, previous)")
         .rows.select("page_key", "stakes", "before", "after", *named(page=page))
         .mapInArrow(difference, f"{key}, shared array<int>")
         .where("size(shared) > 0")
@@ -113,11 +117,7 @@ def _shared_lines(
     A neighbour that has most of the page's text may be another version of the same article. Then
     only what the other neighbour has as well is taken for the template.
     """
-    neighbours = [
-        other
-        for other in (before, after)
-        if other and other["host"] == page["host"] and other["lines"] != page["lines"]
-    ]
+    neighbours = [other for other in (before, after) if other and other["host"] == page["host"]]
     neighbours.sort(key=lambda other: -len(commonprefix([other["path"], page["path"]])))
     shared = {line for line, stake in enumerate(stakes) if stake and neighbours}
     for other in neighbours:

@@ -51,6 +51,20 @@ def test_differencing_removes_each_section_s_template(spark, rng, at_either_size
     assert_same_rows(extract(spark, [*rows, rows[0]]), [*expected, expected[0]])
 
 
+def test_every_copy_of_a_page_meets_the_nearest_different_page(spark, rng, at_either_size):
+    copied, other = prose(rng, 40), prose(rng, 40)
+    articles = {
+        **{f"http://a.test/1{tail}": copied for tail in ("", "?page=1", "?utm_source=x", "#top")},
+        "http://a.test/2": other,
+        "http://b.test/0": other,
+        **{f"http://b.test/1/{n}": copied for n in range(20)},
+    }
+    rows = [(n, url, bare_page("news", [text])) for n, (url, text) in enumerate(articles.items())]
+    only_copies = [(None, f"http://c.test/{n}", "<div>Write to us</div>") for n in range(3)]
+    expected = [*enumerate(articles.values()), *[(None, "Write to us")] * 3]
+    assert_same_rows(extract(spark, rows + only_copies), expected)
+
+
 def test_a_line_that_marked_articles_share_stays_but_a_box_within_them_goes(spark, rng):
     own = [prose(rng, 30) for _ in range(3)]
     layout = "<article><p>{}<p>Continued below.<div class=x7>Print this page</div></article>"
