@@ -18,6 +18,7 @@ from duebook.llm.recipe import (
     MIX_BUDGET,
     QUALITY_HELD_OUT,
     SITE_RULES,
+    URL_VOCABULARY,
     fit_quality_model,
     fit_secret_scanner,
     plan_mixture,
@@ -105,7 +106,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule or terms."""
-    judged = judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
+    judged = judge_urls(read_table(spark, folder, "pages"), SITE_RULES, URL_VOCABULARY)
     return judged.select(
         "page_id",
         "host",

@@ -7,7 +7,7 @@ from duebook.llm.corpus import fold
 from duebook.llm.mixing import Mixture, cycling_weights
 from duebook.llm.quality import QualityModel
 from duebook.llm.secret_scan import SecretScanner, bootstrap_samples
-from duebook.llm.url_filter import ALLOW, BLOCK, Rule
+from duebook.llm.url_filter import ALLOW, BLOCK, DEFAULT_VOCABULARY, Rule, Vocabulary
 
 # The labels of these documents are never learned from, so the classifier can be judged on them.
 QUALITY_HELD_OUT = flag(f"{fold(5)} = 0")
@@ -24,6 +24,29 @@ SITE_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# The starter vocabulary, widened to advert, tracking and adult sites. A word that names such a
+# trade needs one more hint to block. Campaign tags like "utm" are left out: ordinary pages carry
+# them. Rating marks like "x" also stand in sizes and versions, so they weigh least.
+URL_VOCABULARY = Vocabulary(
+    strict=(
+        *DEFAULT_VOCABULARY.strict,
+        *("adclick", "adserver", "adserving", "adtracker", "clicktracker", "popunder"),
+        *("camgirl", "camgirls", "pornstar", "pornstars", "sexcam", "sexcams", "sexchat"),
+    ),
+    soft={
+        **DEFAULT_VOCABULARY.soft,
+        **dict.fromkeys(("adnetwork", "ads", "adtech", "advert", "adverts", "adware"), 1.0),
+        **dict.fromkeys(("advertising", "affiliate", "banner", "banners", "popup"), 0.5),
+        **dict.fromkeys(("clickthrough", "remarketing", "retargeting"), 1.0),
+        **dict.fromkeys(("beacon", "click", "clicks", "impression", "pixel"), 0.5),
+        **dict.fromkeys(("telemetry", "track", "tracker", "trackers", "tracking"), 0.5),
+        **dict.fromkeys(("adult", "bdsm", "erotic", "erotica", "fetish", "nsfw"), 1.25),
+        **dict.fromkeys(("escorts", "hookup", "nudes", "striptease", "swingers"), 1.0),
+        **dict.fromkeys(("babes", "hardcore", "naked", "sexy", "uncensored"), 0.5),
+        **dict.fromkeys(("18+", "x", "xx"), 0.25),
+    },
+)
+
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A classifier trained on the labels that are not held out."""

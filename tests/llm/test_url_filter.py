@@ -2,6 +2,7 @@
 
 import pytest
 
+from duebook.llm.queries import url_verdicts
 from duebook.llm.recipe import SITE_RULES
 from duebook.llm.url_filter import Rule, Vocabulary, judge_urls, keep_allowed
 from tests.comparison import assert_same_rows
@@ -48,6 +49,27 @@ def test_the_longest_rule_decides_before_the_vocabulary(spark):
     assert_same_rows(found, [*expected.values()] * 2)
 
 
+def test_advert_tracking_and_adult_sites_are_blocked_in_production(spark, tmp_path):
+    # All these addresses are made up for the test.
+    expected = {
+        "http://m.ads-track.test/en/1": "block",
+        "http://pixel.adverts.test/": "block",
+        "http://adserver.test/": "block",
+        "http://tracker.test/click/beacon": "block",
+        "http://adult-x.test/en/1": "block",
+        "http://uncensored-erotica.test/": "block",
+        "http://free-bets.test/": "block",
+        "http://school.test/adult-education?utm_source=feed": "allow",
+        "http://parcels.test/track?tracking=1&ref=x": "allow",
+        "http://tools.test/free/win-x64": "allow",
+        "http://paper.test/classified-ads?page=2&ref=x": "allow",
+    }
+    rows = table(spark, "page_id url", list(enumerate(expected)))
+    rows.write.parquet(str(tmp_path / "pages.parquet"))
+    found = url_verdicts(spark, str(tmp_path)).select("page_id", "verdict").collect()
+    assert_same_rows(found, list(enumerate(expected.values())))
+
+
 def test_allowed_pages_keep_their_columns_and_a_tie_blocks(spark):
     rules = [Rule("allow", "a.test"), Rule("block", "a.test")]
     rows = pages(spark, "http://a.test/", "http://casino.test/")
