@@ -6,9 +6,10 @@ from duebook.controls.data_quality import row_fingerprint
 from duebook.functions.expressions import array_of, derive, first_match, named
 from duebook.functions.money import reporting_rate, to_usd, total
 from duebook.operators.grouping import Grouping
+from duebook.operators.sieve import sift
 from duebook.schema import INVOICE, require_columns
 from duebook.settings import DEFAULT_SETTINGS, Settings
-from duebook.sources.scratch import materialize, scratch_scope, store
+from duebook.sources.scratch import materialize, reusable, scratch_scope, store
 
 
 @scratch_scope()
@@ -53,9 +54,13 @@ def compare_exports(
         .where("differs")
         .transform(derive, change_kind=kind)
     )
-    changed = numbers.where("change_kind = 'changed'").select("invoice_num")
-    details = _changed_columns(
-        Grouping.measure(rows, "invoice_num").join_groups(rows, changed), columns
+    changed = numbers.where("change_kind = 'changed'").select(
+        "invoice_num", *named(is_pair="old_rows + new_rows = 2")
+    )
+    likely, _ = sift(rows, changed, ["invoice_num"])
+    versions = reusable(Grouping.measure(rows, "invoice_num").join_groups(likely, changed))
+    details = _changed_in_pairs(versions.where("is_pair"), columns).union(
+        _changed_columns(versions.where("NOT is_pair"), columns)
     )
     return numbers.join(details, numbers.invoice_num.eqNullSafe(details.number), "left").select(
         "invoice_num",
@@ -67,13 +72,27 @@ def compare_exports(
     )
 
 
+def _cells(columns: list[str]) -> str:
+    return f"array({', '.join(f'string({name})' for name in columns)})"
+
+
+def _changed_in_pairs(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Like ``_changed_columns``, for numbers with one row on each side, which meet whole."""
+    names = f"filter({array_of(columns)}, (name, place) -> NOT cells[place] <=> earlier[place])"
+    return (
+        rows.select("side", *named(number="invoice_num", cells=_cells(columns)))
+        .transform(derive, earlier="lag(cells) OVER (PARTITION BY number ORDER BY side)")
+        .where("side > 0")
+        .select("number", *named(names=f"array_join({names}, ',')"))
+    )
+
+
 def _changed_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per ``number``, the ``names`` of the columns in which one side has a value of its own."""
-    cells = ", ".join(f"string({name})" for name in columns)
     names = f"transform(sort_array(collect_set(place)), found -> {array_of(columns)}[found])"
     return (
         rows.selectExpr(
-            "invoice_num AS number", "side", f"posexplode(array({cells})) AS (place, value)"
+            "invoice_num AS number", "side", f"posexplode({_cells(columns)}) AS (place, value)"
         )
         .groupBy("number", "place", "value")
         .agg(*named(on_one_side="min(side) = max(side)"))
