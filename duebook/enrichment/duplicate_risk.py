@@ -2,31 +2,75 @@
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.expressions import derive, flag
+from duebook.functions.expressions import derive, flag, identifier, named
 from duebook.operators.predecessor import with_predecessor
+from duebook.operators.sieve import join_sparse
 from duebook.schema import INVOICE
+from duebook.sizing import is_small
+from duebook.sources.scratch import materialize
 
 DUPLICATE_WINDOW_DAYS = 30
 
 # Time in periods as long as that window, so only neighbouring periods bear on each other.
 POSTING_PERIOD = f"floor(unix_date(nvl(posting_date, DATE '0001-01-01')) / {DUPLICATE_WINDOW_DAYS})"
 
+_ORDER = ("posting_date", "invoice_num")
+_PLACE = ("vendor_num", *_ORDER)
+_TAG = f"xxhash64({', '.join(_PLACE)})"
 
-def flag_duplicate_risk(invoices: DataFrame) -> DataFrame:
+
+def flag_duplicate_risk(invoices: DataFrame, narrow: bool = False) -> DataFrame:
     """Flag invoices that repeat the amount of their vendor's previous one within 30 days.
 
     Only neighbours are compared, so amounts A, B, A flag nothing, and the rule must see all of a
     vendor's invoices: filter afterwards. Currency and status play no role. Invoices of one day are
     ordered by number and then by their other columns, so the input's order does not matter.
     Needs parsed dates.
+
+    With ``narrow``, a large input is scanned several times instead of being shuffled whole. That
+    suits a stored table that is about to be shuffled into another order anyway.
+    """
+    tie_breakers = [name for name in INVOICE if name in invoices.columns and name not in _PLACE]
+    compare = _compare_narrowly if narrow and not is_small(invoices) else _compare_rows
+    return compare(invoices, tie_breakers)
+
+
+def _compare_narrowly(invoices: DataFrame, tie_breakers: list[str]) -> DataFrame:
+    """Like ``_compare_rows``, but shuffles only the columns that decide.
+
+    A row that is alone with the hash of its vendor, day and number needs no tie broken, and that
+    ``_tag`` leads its flag back to it. Rows that share a tag, even by chance, travel whole.
     """
-    order = ["posting_date", "invoice_num"]
-    others = set(invoices.columns) - {"vendor_num", *order}
+    columns = list(map(identifier, invoices.columns))
+    tagged = derive(invoices, _tag=_TAG)
+    shared = materialize(tagged.groupBy("_tag").agg(*named(_tied="count(*) > 1")).where("_tied"))
+    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in tie_breakers)
+    if_tied = named(
+        _rank=f"IF(_tied, struct({nulls_last}), NULL)",
+        _row=f"IF(_tied, struct({', '.join(columns)}), NULL)",
+    )
+    narrow = join_sparse(tagged, shared, ["_tag"], "left").select(
+        *_PLACE, "invoice_amount", *if_tied
+    )
+    notable = materialize(
+        _compare_rows(narrow, ["_rank"])
+        .where("duplicate_risk_flag OR _row IS NOT NULL")
+        .select("_row", *named(_tag=_TAG, _flag="duplicate_risk_flag"))
+    )
+    verdicts = notable.where("_row IS NULL").select("_tag", "_flag")
+    verdicts = materialize(verdicts.unionByName(shared, allowMissingColumns=True))
+    alone = join_sparse(tagged, verdicts, ["_tag"], "left").where("_tied IS NULL")
+    tied = notable.where("_row IS NOT NULL").select("_row.*", "_flag")
+    flagged = alone.selectExpr(*columns, "_flag").union(tied)
+    return derive(flagged, duplicate_risk_flag=flag("_flag")).drop("_flag")
+
+
+def _compare_rows(invoices: DataFrame, tie_breakers: list[str]) -> DataFrame:
     compared = with_predecessor(
         invoices,
         key="vendor_num",
-        order=order,
-        tie_breakers=[name for name in INVOICE if name in others],
+        order=_ORDER,
+        tie_breakers=tie_breakers,
         value="struct(invoice_amount, posting_date)",
     )
     repeats = flag(

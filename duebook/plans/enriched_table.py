@@ -5,12 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.changes.feed import CHANGE_ORDER, IS_DELETE, winning_changes
-from duebook.enrichment.duplicate_risk import POSTING_PERIOD
-from duebook.enrichment.enrich import enrich_invoices
+from duebook.enrichment.duplicate_risk import POSTING_PERIOD, flag_duplicate_risk
+from duebook.enrichment.enrich import restate
 from duebook.enrichment.rules import parse_dates
 from duebook.functions.expressions import array_of, derive, named
 from duebook.operators.grouping import join_lookup
-from duebook.schema import ENRICHED_INVOICE, INVOICE, INVOICE_CHANGE, pick
+from duebook.operators.sieve import join_sparse, sift
+from duebook.schema import ENRICHED_INVOICE, INVOICE, INVOICE_CHANGE, pick, require_columns
 from duebook.settings import DEFAULT_SETTINGS, Settings
 from duebook.sources.batch_tables import BatchLog, Clustering, UpsertTable
 from duebook.sources.pinned_settings import pin_settings
@@ -25,6 +26,7 @@ _PLACEMENT = {"invoice_num": "string", "period": "bigint"}
 _BY_NUMBER = Clustering.by_key("invoice_num")
 _BY_PERIOD = Clustering("vendor_num", POSTING_PERIOD)
 _STEPS = (-1, 0, 1)
+_VENDOR_PERIOD = ("vendor_num", "period")
 
 
 class EnrichedTable:
@@ -48,9 +50,10 @@ class EnrichedTable:
         """Enrich and store the export, unless the table has one already."""
         pin_settings(self._spark, self._folder, self._settings)
         if not self._table.is_loaded:
-            self._add_to_index(parse_dates(export, self._settings), clustered=True)
-            enriched = enrich_invoices(export, self._settings)
-            self._table.load(materialize(derive(enriched, row_id="monotonically_increasing_id()")))
+            require_columns(export.columns)
+            dated = parse_dates(export, self._settings)
+            self._add_to_index(dated, clustered=True)
+            self._table.load(flag_duplicate_risk(dated, narrow=True), widen=self._as_loaded)
 
     def read(self) -> DataFrame:
         """The current invoices in all 57 columns."""
@@ -68,14 +71,9 @@ class EnrichedTable:
         replaced = reusable(outdated.select("row_id", "vendor_num", "posting_date"))
         inserted = news.where(f"NOT {IS_DELETE}").selectExpr(*_CARRIED)
         touched = replaced.unionByName(inserted, allowMissingColumns=True)
-        neighbourhood = (
-            _neighbours(nearby.where("is_removed IS NULL"), touched)
-            .join(replaced, "row_id", "left_anti")
-            .unionByName(inserted, allowMissingColumns=True)
-        )
-        rewritten = enrich_invoices(reusable(neighbourhood), self._settings).where(
-            "was_flagged IS NULL OR (is_affected AND was_flagged != duplicate_risk_flag)"
-        )
+        current = nearby.where("is_removed IS NULL")
+        remaining = join_sparse(current, replaced.select("row_id"), ["row_id"], "left_anti")
+        rewritten = restate(_flagged_anew(remaining, inserted, touched), self._settings)
 
         # Deletes stay on record to hold off older changes. A row that keeps its id is overwritten.
         deleted = news.where(IS_DELETE).select(*_IDENTITY)
@@ -87,6 +85,10 @@ class EnrichedTable:
         edits = rewritten.unionByName(removed, allowMissingColumns=True)
         self._table.merge(revision, derive(edits, revision=revision))
 
+    def _as_loaded(self, flagged: DataFrame) -> DataFrame:
+        """The ids are drawn by the tasks that write them, so a retry cannot repeat one."""
+        return derive(restate(flagged, self._settings), row_id="monotonically_increasing_id()")
+
     def _add_to_index(self, invoices: DataFrame, clustered: bool = False) -> None:
         """This comes before the rows are stored. After a stop, a surplus entry does no harm."""
         self._index.combine()
@@ -101,22 +103,26 @@ class EnrichedTable:
 
 
 def _with_numbers_of(changes: DataFrame, rows: DataFrame) -> DataFrame:
-    return join_lookup(rows, changes.select("invoice_num"), ["invoice_num"], "left_semi")
+    return join_sparse(rows, changes.select("invoice_num"), ["invoice_num"], "left_semi")
 
 
 def _unapplied(winners: DataFrame, known: DataFrame) -> DataFrame:
     """The changes that are later than the last one applied to their number."""
     sequence = f"struct({', '.join(CHANGE_ORDER)})"
     applied = known.groupBy("invoice_num").agg(*named(applied=f"max({sequence})"))
-    compared = winners.join(applied, "invoice_num", "left")
-    return materialize(compared.where(f"applied IS NULL OR applied < {sequence}").drop("applied"))
+    stale = winners.join(applied, "invoice_num").where(f"applied >= {sequence}")
+    numbers = materialize(stale.select("invoice_num"))
+    if numbers.isEmpty():
+        return winners
+    return materialize(join_sparse(winners, numbers, ["invoice_num"], "left_anti"))
 
 
-def _neighbours(current: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows around the touched vendors and dates, with their old flag as ``was_flagged``.
+def _flagged_anew(remaining: DataFrame, inserted: DataFrame, touched: DataFrame) -> DataFrame:
+    """The inserted rows with their duplicate flag, and the remaining ones whose flag changes.
 
     Time is cut into periods as long as the duplicate window. A touched period and the next one are
-    ``is_affected``. The period before is read only to be compared with.
+    ``is_affected``. The period before is read only to be compared with, as is any other that slips
+    through the sieve.
     """
     periods = reusable(
         derive(touched, step=f"explode({array_of(_STEPS)})")
@@ -124,5 +130,9 @@ def _neighbours(current: DataFrame, touched: DataFrame) -> DataFrame:
         .agg(*named(is_affected="max(step) >= 0"))
     )
     extras = named(was_flagged="duplicate_risk_flag", period=POSTING_PERIOD)
-    rows = current.select(*_CARRIED, *extras)
-    return join_lookup(rows, periods, ["vendor_num", "period"]).drop("period")
+    neighbours, _ = sift(remaining.select(*_CARRIED, *extras), periods, _VENDOR_PERIOD)
+    neighbourhood = reusable(neighbours.unionByName(inserted, allowMissingColumns=True))
+    rows = flag_duplicate_risk(neighbourhood, narrow=True)
+    differing = rows.where("was_flagged != duplicate_risk_flag")
+    altered = join_lookup(differing, periods.where("is_affected"), _VENDOR_PERIOD, "left_semi")
+    return rows.where("was_flagged IS NULL").unionByName(altered)

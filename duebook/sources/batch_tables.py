@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.expressions import derive, empty, one_of
 from duebook.operators.grouping import join_lookup
+from duebook.operators.sieve import join_sparse
 from duebook.operators.top import latest_per_key
 from duebook.schema import ddl
 from duebook.sources.filesystem import Location
@@ -95,19 +96,19 @@ class BatchLog:
         partition_by: Sequence[str] = (),
         clustered: bool = False,
         replaces: Collection[str] = (),
+        widen: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Store a batch, and retire those it replaces. Columns that the rows lack are null."""
-        present = set(rows.columns)
-        rows = rows.selectExpr(
-            *(
-                f"CAST({column if column in present else 'NULL'} AS {sql_type}) AS {column}"
-                for column, sql_type in self._layout.items()
-            )
-        )
+        """Store a batch, and retire those it replaces. Columns that the rows lack are null.
+
+        ``widen`` adds columns row by row after the clustering, so that they are not shuffled.
+        """
+        rows = rows if widen else self._in_layout(rows)
         if clustered:
             rows = derive(rows, **{_PART: self._clustering.partition}).hint("rebalance", _PART)
             rows = rows.sortWithinPartitions(_PART, self._clustering.order)
             partition_by = [_PART]
+        if widen:
+            rows = self._in_layout(widen(rows), extra=[_PART] if clustered else [])
         rows.write.partitionBy(*partition_by).parquet(self._folder(name), mode="overwrite")
         self._commit({name: clustered}, replaces)
 
@@ -151,6 +152,14 @@ class BatchLog:
         names = [batch for batch in self.batches() if batch.replace(_COMBINED, "") <= name]
         return self.read(names)
 
+    def _in_layout(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        present = set(rows.columns)
+        columns = [
+            f"CAST({column if column in present else 'NULL'} AS {sql_type}) AS {column}"
+            for column, sql_type in self._layout.items()
+        ]
+        return rows.selectExpr(*columns, *extra)
+
     def _scan(
         self, names: Sequence[str], extra: Mapping[str, str] | None = None, condition: str = "true"
     ) -> DataFrame:
@@ -238,10 +247,10 @@ class UpsertTable:
         """A number that rises with every merge."""
         return self._merged.version
 
-    def load(self, rows: DataFrame) -> None:
+    def load(self, rows: DataFrame, widen: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Store the initial rows, unless there is a base. Their keys may repeat or be null."""
         if not self.is_loaded:
-            self._base.write("loaded", rows, clustered=True)
+            self._base.write("loaded", rows, clustered=True, widen=widen)
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label has been merged."""
@@ -287,7 +296,7 @@ class UpsertTable:
         if not self.is_loaded:
             return self._winners(merged)
         changed = merged.select(self._key)
-        untouched = join_lookup(base, changed, [self._key], "left_anti")
+        untouched = join_sparse(base, changed, [self._key], "left_anti")
         if self._base.batches()[0].endswith(self._FOLDED):
             earlier_winners = base.where(f"{self._sequence[0]} IS NOT NULL")
             merged = merged.unionByName(
