@@ -6,7 +6,7 @@ from duebook.changes.feed import IS_INSERT
 from duebook.enrichment.duplicate_risk import DUPLICATE_WINDOW_DAYS, POSTING_PERIOD
 from duebook.enrichment.rules import parse_dates
 from duebook.functions.expressions import array_of, derive, named
-from duebook.operators.grouping import Grouping, join_lookup
+from duebook.operators.grouping import Grouping
 from duebook.operators.ordered import OrderedGroups
 from duebook.schema import INVOICE_CHANGE, TYPED_INVOICE, pick
 from duebook.settings import DEFAULT_SETTINGS, Settings
@@ -61,7 +61,7 @@ class DuplicateAlertStream(MicroBatchJob):
         exported = self._exported.read(partitions=periods)
         inserted = self._inserts.read(partitions=periods)
         known = derive(exported.union(inserted), period=POSTING_PERIOD)
-        related = reusable(join_lookup(known, charges, [*_CHARGE, "period"]))
+        related = reusable(_join_by_period(known, charges))
         in_question = related.where(f"{_ARRIVAL} >= first_new")
         self._alerts.merge(name, _alerts(in_question, related))
 
@@ -70,6 +70,15 @@ class DuplicateAlertStream(MicroBatchJob):
         return self._alerts.read()
 
 
+def _join_by_period(bills: DataFrame, charges: DataFrame) -> DataFrame:
+    """Join on charge and period, with neither side passing through the driver.
+
+    Spark sizes the charges by their compressed files, before each is repeated for the periods
+    around it. Left to choose, it would broadcast many times its own limit in every micro-batch.
+    """
+    return Grouping.measure(bills, *_CHARGE, "period").join(bills, charges.hint("merge"))
+
+
 def _alerts(inserts: DataFrame, known: DataFrame) -> DataFrame:
     """Count each insert's matches without pairing it with them.
 
@@ -80,7 +89,7 @@ def _alerts(inserts: DataFrame, known: DataFrame) -> DataFrame:
     around = named(day="posting_date", period="explode(sequence(period - 1, period + 1))")
     days = inserts.select(*_CHARGE, *around).distinct()
     candidates = (
-        join_lookup(known, days, [*_CHARGE, "period"])
+        _join_by_period(known, days)
         .where(f"abs(datediff(posting_date, day)) <= {DUPLICATE_WINDOW_DAYS}")
         .groupBy(*_CHARGE, "day", *named(number="invoice_num"))
         .agg(*named(arrival=f"min({_ARRIVAL})"))
