@@ -54,7 +54,8 @@ def run_enrichment(
 
     # Sorting before the other columns are derived halves what the sort has to move.
     export_order = F.asc_nulls_last("posting_date"), F.asc_nulls_last("invoice_num")
-    enriched = restate(sort_evenly(flag_duplicate_risk(invoices), *export_order), settings)
+    flagged = flag_duplicate_risk(invoices, narrow=True)
+    enriched = restate(sort_evenly(flagged, *export_order), settings)
     observed = Observation()
     write_csv(enriched.observe(observed, *kpi_measures()), target)
     store_audit(UNKNOWN_CURRENCY, unknown_currencies(invoices, settings), target)
