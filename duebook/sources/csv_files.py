@@ -22,6 +22,8 @@ _DIALECT = {
 # This keeps a file of enriched invoices below 100 MB, which suits one task and any spreadsheet.
 _ROWS_PER_FILE = 200_000
 
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def read_csv(
     spark: SparkSession, path: str, layout: Mapping[str, str], multiline: bool = True
@@ -98,14 +100,17 @@ def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
     return enriched
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Write a folder of CSV files with headers and ISO dates, replacing an earlier one.
 
-    Sorted rows stay sorted when the files are taken in the order of their names.
+    Sorted rows stay sorted when the files are taken in the order of their names. ``compressed``
+    files are gzipped, which suits those that only ``read_csv`` will open.
 
     Raises:
         ValueError: If the path holds anything but an earlier table.
     """
     Location(rows.sparkSession, path).require_replaceable()
     writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    if compressed:
+        writer = writer.options(**_QUICK_GZIP)
     writer.csv(path, mode="overwrite", emptyValue="", **_DIALECT)

@@ -33,6 +33,16 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     assert_same_rows(read.collect(), [*rows, (None, "x")])
 
 
+@pytest.mark.parametrize("block_bytes", [100, 10_000_000])
+def test_a_compressed_csv_is_smaller_and_reads_the_same(spark, tmp_path, block_bytes):
+    rows = [(f"{n:05d}", ' a,"b"\r\n\\é\n') for n in range(1000)]
+    layout = {"first": "string", "last": "string"}
+    csv_files.write_csv(frame(spark, layout, rows).coalesce(1), str(tmp_path), compressed=True)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.glob("part-*")) < 5 * len(rows)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        assert_same_rows(csv_files.read_csv(spark, str(tmp_path), layout).collect(), rows)
+
+
 def test_enriched_invoices_survive_a_csv_round_trip(spark, data_dir, tmp_path):
     written = enrich_invoices(Ledger(spark, str(data_dir / "sf0.001")).invoices)
     csv_files.write_csv(written, str(tmp_path))
