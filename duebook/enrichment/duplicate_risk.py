@@ -45,13 +45,12 @@ def _compare_narrowly(invoices: DataFrame, tie_breakers: list[str]) -> DataFrame
     tagged = derive(invoices, _tag=_TAG)
     shared = materialize(tagged.groupBy("_tag").agg(*named(_tied="count(*) > 1")).where("_tied"))
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in tie_breakers)
-    if_tied = named(
-        _rank=f"IF(_tied, struct({nulls_last}), NULL)",
-        _row=f"IF(_tied, struct({', '.join(columns)}), NULL)",
-    )
-    narrow = join_sparse(tagged, shared, ["_tag"], "left").select(
-        *_PLACE, "invoice_amount", *if_tied
-    )
+    deciding = *_PLACE, "invoice_amount"
+    whole = named(_rank=f"struct({nulls_last})", _row=f"struct({', '.join(columns)})")
+    # Tied rows have a scan of their own, so that the others are never unpacked in full.
+    with_ties = join_sparse(tagged, shared, ["_tag"], "left_semi").select(*deciding, *whole)
+    without_ties = join_sparse(tagged, shared, ["_tag"], "left_anti").select(*deciding)
+    narrow = without_ties.unionByName(with_ties, allowMissingColumns=True)
     notable = materialize(
         _compare_rows(narrow, ["_rank"])
         .where("duplicate_risk_flag OR _row IS NOT NULL")
